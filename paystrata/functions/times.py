@@ -44,15 +44,15 @@ def month_number(key: Column) -> Column:
 
 def whole_seconds(moment: Column) -> Column:
     """Drop the fraction of a second."""
-    return moment - F.make_dt_interval(secs=F.extract(F.lit("second"), moment) % 1)
+    origin = midnight(date.min)
+    return origin + seconds_between(origin, moment).cast("interval second")
 
 
 def slot_start(moment: Column, minutes: int) -> Column:
-    """The start of the clock slot that holds ``moment``; ``minutes`` must divide an hour."""
-    if minutes <= 0 or 60 % minutes:
-        raise ValueError(f"slots of {minutes} minutes do not divide an hour")
-    minute = F.minute(moment)
-    return day_of(moment).cast(TIME) + F.make_dt_interval(hours=F.hour(moment), mins=minute - minute % minutes)
+    """The start of the clock slot that holds ``moment``; ``minutes`` should divide a day."""
+    origin = midnight(date.min)
+    seconds = seconds_between(origin, moment)
+    return origin + (seconds - seconds % (60 * minutes)).cast("interval second")
 
 
 def hour_start(moment: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.scratch import scratch_folder
+
 HASHED_FEATURES = 2**12
 MAX_ITERATIONS = 25
 
@@ -25,6 +27,9 @@ def with_probability(
         return scored.withColumn(name, F.lit((positives + 1) / (examples + 2)))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     labelled = hasher.transform(training).select("features", F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4).fit(labelled)
-    predicted = model.transform(hasher.transform(scored))
+    # A freshly fitted model holds its training summary and through it the session, which cannot be sent
+    # to executors once it has observed metrics. A saved model holds only the coefficients.
+    saved = str(scratch_folder(training.sparkSession) / "model")
+    LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4).fit(labelled).save(saved)
+    predicted = LogisticRegressionModel.load(saved).transform(hasher.transform(scored))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias(name))

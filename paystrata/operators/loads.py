@@ -62,10 +62,7 @@ def swap_rows(
 
     Only the folders that lose a row are rewritten.
     """
-    touched = []
-    if not table.is_empty():
-        matches = found_in(table.read_located().where(range_of(outgoing, on[0])), outgoing, on)
-        touched = [folder for (folder,) in matches.select("folder").distinct().collect()]
+    touched = table.folders_holding(lambda stored: found_in(stored.where(range_of(outgoing, on[0])), outgoing, on))
     if touched:
         kept = absent_from(table.read(touched), outgoing, on)
         table.replace(kept.unionByName(table.layout.conform(incoming)), touched, marks)

@@ -12,7 +12,6 @@ from paystrata.plans import marts
 from paystrata.plans.layers import with_date_and_roubles
 from paystrata.plans.warehouse import FACT, WIDE, Warehouse
 from paystrata.plans.wide import WIDE_QUARANTINE
-from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules
 from paystrata.schemas import DATE, ID, schema
 from paystrata.scratch import pinned
 from paystrata.session import in_parallel
@@ -68,7 +67,7 @@ def restate_corrected_wide_rows(warehouse: Warehouse) -> None:
         return
     star = warehouse.star()
     corrected = star.with_facts(found_in(star.facts.where(range_of(corrections, "tx_id")), corrections, FACT.key))
-    with pinned(flag_broken_rules(corrected.wide_candidates(keep_unmatched=True), WIDE_RULES)) as rows:
+    with pinned(corrected.wide_candidates()) as rows:
         swap_rows(warehouse.table(WIDE_QUARANTINE), rows, rows.where(present("reason")), WIDE.key)
         swap_rows(warehouse.wide, rows, rows.where(F.col("reason").isNull()), WIDE.key, marks)
 

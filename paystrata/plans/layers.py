@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata import schemas
 from paystrata.functions.money import FIXED_RATES, Rates, to_roubles
 from paystrata.functions.times import day_of, month_key, whole_seconds
-from paystrata.quality.constraints import WIDE_RULES, flag_unknown_keys, obeying
+from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules, flag_unknown_keys, obeying
 
 
 def with_date_and_roubles(payments: DataFrame, rates: Rates = FIXED_RATES) -> DataFrame:
@@ -51,11 +51,14 @@ class Star(NamedTuple):
         categories = self.merchants.select("merchant_id", "category").where(F.col("category").isNotNull())
         return self.facts.join(categories, "merchant_id")
 
-    def wide_candidates(self, keep_unmatched: bool = False) -> DataFrame:
-        """Payments in the shape of the wide table, whether or not they obey its column rules."""
-        joined = self.joined(keep_unmatched)
-        return joined.withColumn("tx_ts", whole_seconds(F.col("tx_ts"))).select(*schemas.WIDE, "tx_month")
-
     def wide(self) -> DataFrame:
         """The rows that the wide table takes."""
-        return obeying(self.wide_candidates(), WIDE_RULES)
+        return _in_wide_shape(obeying(self.joined(), WIDE_RULES))
+
+    def wide_candidates(self) -> DataFrame:
+        """Every payment in the shape of the wide table, with the ``reason`` if the table must refuse it."""
+        return _in_wide_shape(flag_broken_rules(self.joined(keep_unmatched=True), WIDE_RULES), "reason")
+
+
+def _in_wide_shape(joined: DataFrame, *extra: str) -> DataFrame:
+    return joined.withColumn("tx_ts", whole_seconds(F.col("tx_ts"))).select(*schemas.WIDE, "tx_month", *extra)

@@ -12,7 +12,8 @@ from paystrata.functions.times import hour_start
 from paystrata.operators.increments import above_watermark, between_dates, high_watermark, in_arrival_order, window_start
 from paystrata.operators.keyed import flag_found, found_in, join_null_safe, present, union_all
 from paystrata.operators.loads import insert_if_absent
-from paystrata.plans import corrections, dimensions, fact, history, jobs, marts, wide
+from paystrata.plans import corrections, dimensions, fact, history, jobs, marts
+from paystrata.plans.compaction import compact
 from paystrata.plans.layers import to_facts
 from paystrata.plans.staging import stage_payments
 from paystrata.plans.warehouse import DAILY_MART, Warehouse
@@ -237,7 +238,7 @@ def compact_wide_months(spark: SparkSession, data_dir: str) -> DataFrame:
     early = loaded_before(EARLY_APPEND_END)
     for staged in (data.first_load.where(early), data.first_load.where(~early), data.second_load):
         table.append(data.star(staged).wide())
-    outcomes = [(done.partition, done.files_before, done.files_after) for done in wide.compact(table)]
+    outcomes = [(done.partition, done.files_before, done.files_after) for done in compact(table)]
     files = literal_rows(spark, schema(tx_month=INT, files_before=COUNT, files_after=COUNT), outcomes)
     contents = table.read().groupBy("tx_month").agg(
         F.count("*").alias("row_count"),

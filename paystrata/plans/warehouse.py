@@ -1,7 +1,5 @@
 """The warehouse: a folder of tables in the layers ``stg``, ``dds``, ``mart`` and ``dwh``."""
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from paystrata.schemas import COUNT, FLAG, ID, TIME, schema
 from paystrata.scratch import scratch_folder
 from paystrata.sources.table import Layout, Table, by_hash, by_month
 
-BY_CLIENT = by_hash("client_id", 16)
+BY_CLIENT = by_hash("client_id", 8)
 
 
 def null() -> Column:
@@ -80,13 +78,12 @@ WIDE = Layout(
 CORE_TABLES = (STAGING, CLIENTS, MERCHANTS, FACT, DAILY_MART, CLIENT_MART, WIDE)
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``. All state lives there, so a new object carries on where any other stopped."""
 
-    spark: SparkSession
-    root: str
-    rates: Rates = field(default_factory=lambda: FIXED_RATES)
+    def __init__(self, spark: SparkSession, root: str, rates: Rates = FIXED_RATES):
+        self.spark, self.root, self.rates = spark, str(root), rates
+        self._opened: dict[str, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -98,7 +95,9 @@ class Warehouse:
 
     def table(self, layout: Layout) -> Table:
         """Open a table, creating it empty if it is missing."""
-        return Table(self.spark, self.path_of(layout), layout).create()
+        if layout.name not in self._opened:
+            self._opened[layout.name] = Table(self.spark, self.path_of(layout), layout).create()
+        return self._opened[layout.name]
 
     def create_tables(self) -> list[Table]:
         """Create whichever core tables are missing; existing rows are kept."""

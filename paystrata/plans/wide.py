@@ -1,11 +1,5 @@
 """The wide table: facts with their city, segment and category, stored by month for ad hoc questions."""
 
-import math
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame
-
 from paystrata import schemas
 from paystrata.functions.times import load_time
 from paystrata.operators.increments import above_watermark
@@ -13,11 +7,8 @@ from paystrata.operators.keyed import absent_from
 from paystrata.operators.loads import admit
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import WIDE, Warehouse
-from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules
-from paystrata.quality.gates import Check, enforce
-from paystrata.quality.reconcile import row_counts
 from paystrata.schemas import TEXT, TIME, schema
-from paystrata.sources.table import Layout, Table, partition_of
+from paystrata.sources.table import Layout
 
 WIDE_QUARANTINE = Layout(
     "dwh.wide_quarantine",
@@ -27,12 +18,9 @@ WIDE_QUARANTINE = Layout(
     defaults={"loaded_at": load_time},
 )
 
-TARGET_FILE_BYTES = 256 * 2**20
-
 
 def _admit(warehouse: Warehouse, star: Star, by_key: bool) -> int:
-    flagged = flag_broken_rules(star.wide_candidates(keep_unmatched=True), WIDE_RULES)
-    return admit(warehouse.wide, warehouse.table(WIDE_QUARANTINE), flagged, by_key)
+    return admit(warehouse.wide, warehouse.table(WIDE_QUARANTINE), star.wide_candidates(), by_key)
 
 
 def load_new_wide_rows(warehouse: Warehouse, star: Star) -> int:
@@ -53,39 +41,3 @@ def repair_wide(warehouse: Warehouse) -> int:
     """Append every stored fact that the wide table's watermark has passed over."""
     star = warehouse.star()
     return _admit(warehouse, star.with_facts(absent_from(star.facts, warehouse.wide.read(), WIDE.key)), by_key=False)
-
-
-@dataclass(frozen=True)
-class Compaction:
-    partition: int
-    files_before: int
-    files_after: int
-
-
-def _file_sizes(table: Table, folders: list[str]) -> list[int]:
-    return [size for folder in folders for size in (table.data / folder).sizes("*.parquet").values()]
-
-
-def _require_same_count(old: DataFrame, new: DataFrame) -> None:
-    enforce([Check.from_report("compaction", row_counts(old=old, new=new))])
-
-
-def compact_partition(table: Table, partition: int, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a partition into files near ``target_bytes`` that cover disjoint ranges of the sort key.
-
-    The old files stay in use until the new ones are complete and counted. A partition that came from
-    a single write and has no more files than it needs is left alone.
-    """
-    folders = table.folders({partition})
-    sizes = _file_sizes(table, folders)
-    files = min(len(sizes), math.ceil(sum(sizes) / target_bytes))
-    if len(folders) > 1 or files < len(sizes):
-        rows = table.read(folders)
-        table.replace(rows, folders, audit=partial(_require_same_count, rows), files=files)
-    return Compaction(partition, len(sizes), len(_file_sizes(table, table.folders({partition}))))
-
-
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Compact every partition. Each is published by itself, so a stopped run keeps its progress."""
-    partitions = sorted({partition_of(folder) for folder in table.folders()})
-    return [compact_partition(table, partition, target_bytes) for partition in partitions]

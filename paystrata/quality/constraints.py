@@ -5,6 +5,7 @@ Each constraint comes as a report that lists what breaks it and as a ``require_`
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,8 +94,8 @@ def non_negative(column: str) -> Rule:
 
 
 def in_range(column: str, kind: DecimalType) -> Rule:
-    limit = 10 ** (kind.precision - kind.scale)
-    return Rule("in_range", column, lambda value: value.isNull() | (F.abs(value) < limit))
+    limit = Decimal(10) ** (kind.precision - kind.scale)
+    return Rule("in_range", column, lambda value: F.coalesce(F.abs(value) < limit, F.lit(True)))
 
 
 WIDE_RULES = (

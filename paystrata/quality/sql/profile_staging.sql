@@ -8,7 +8,9 @@ WITH cells AS (
     UNION ALL SELECT 'tx_ts', tx_ts, tx_ts > loaded_at FROM transactions_raw
     UNION ALL SELECT 'loaded_at', loaded_at, false FROM transactions_raw
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count, max(copies) AS top_count, count(*) FILTER (odd) AS unexpected_count
-FROM (SELECT *, count(cell) OVER (PARTITION BY column_name, cell) AS copies FROM cells)
+SELECT column_name, count(copies) AS row_count, count(copies) - count(cell) AS null_count,
+       count(DISTINCT cell) AS distinct_count, coalesce(max(copies), 0) AS top_count,
+       count(*) FILTER (odd) AS unexpected_count
+FROM (SELECT column_name FROM (DESCRIBE transactions_raw))
+LEFT JOIN (SELECT *, count(cell) OVER (PARTITION BY column_name, cell) AS copies FROM cells) USING (column_name)
 GROUP BY 1

@@ -39,9 +39,9 @@ MERCHANT_MART = Layout(
 )
 
 
-def merchant_rows(payments: DataFrame, merchants: DataFrame) -> DataFrame:
+def merchant_rows(star: Star) -> DataFrame:
     """Volume, paying and repeat clients, exact ticket percentiles and decline share for every merchant."""
-    payments = payments.where(present("merchant_id"))
+    payments = star.facts.where(present("merchant_id"))
     per_client = payments.groupBy("merchant_id", "client_id").agg(
         F.count("*").alias("tx"),
         measures.declines().alias("declined"),
@@ -59,7 +59,7 @@ def merchant_rows(payments: DataFrame, merchants: DataFrame) -> DataFrame:
         payments.where(is_success()), ["merchant_id"], "amount_rub", median_rub=Fraction(1, 2), p95_rub=Fraction(95, 100)
     )
     return (
-        merchants.join(totals, "merchant_id", "left")
+        star.merchants.join(totals, "merchant_id", "left")
         .join(tickets, "merchant_id", "left")
         .withColumns({name: or_zero(name) for name in ("tx_count", "clients", "repeat_clients", "total_rub")})
         .select(*MERCHANT_MART.schema.names)
@@ -68,7 +68,7 @@ def merchant_rows(payments: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def rebuild_merchant_mart(warehouse: Warehouse, star: Star) -> int:
     """Replace the stored merchant mart and return its number of rows."""
-    return full_refresh(warehouse.table(MERCHANT_MART), merchant_rows(star.facts, star.merchants))
+    return full_refresh(warehouse.table(MERCHANT_MART), merchant_rows(star))
 
 
 def market_leaders(star: Star, count: int = 3) -> DataFrame:

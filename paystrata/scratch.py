@@ -21,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, _shared_root(spark)) / f"paystrata-{uuid.uuid4().hex}"
+    folder = Location.at(spark, _shared_root(spark)) / f"paystrata-{uuid.uuid4().hex}"
     folder.make_new_folder()
     folder.discard_on_exit()
     return folder

@@ -1,6 +1,7 @@
 """Paths on whatever file system the session can reach: HDFS, an object store or a local disk."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -8,18 +9,25 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, addressed through Hadoop's file system API."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._text = self._path.toString()
+    def __init__(self, path_class, file_system, text: str):
+        self._path_class, self._fs, self._text = path_class, file_system, text
         self._made_here = False
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Location":
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        parsed = path_class(str(path))
+        return cls(path_class, parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed.toString())
+
+    @cached_property
+    def _path(self):
+        return self._path_class(self._text)
+
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self._path_class, self._fs, f"{self}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from paystrata.functions.times import month_key
-from paystrata.schemas import INT, TEXT
+from paystrata.schemas import INT
 from paystrata.session import literal_rows
 from paystrata.sources.files import Location
 
@@ -101,8 +101,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self.data = Location(spark, f"{path}/data")
-        self._versions = Location(spark, f"{path}/versions")
+        home = Location.at(spark, path)
+        self.data, self._versions = home / "data", home / "versions"
 
     def create(self) -> "Table":
         """Create the table empty if it is missing; existing rows are kept."""
@@ -135,18 +135,19 @@ class Table:
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The published rows, or those in ``folders``. Later writes do not affect the result."""
-        return self.read_located(folders).drop("folder")
-
-    def read_located(self, folders: Collection[str] | None = None) -> DataFrame:
-        """``read``, with each row's ``folder``."""
         folders = self.folders() if folders is None else folders
-        schema = self.layout.stored_schema
         if not folders:
-            return literal_rows(self.spark, schema.add("folder", TEXT)).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.data))
-        rows = reader.parquet(*[f"{self.data}/{name}" for name in folders])
-        parts = [F.concat(F.lit(f"{name}="), name) for name in ("write", *self.layout.partition_columns)]
-        return rows.withColumn("folder", F.concat_ws("/", *parts)).drop("write")
+            return literal_rows(self.spark, self.layout.stored_schema).limit(0)
+        return self._scan(folders).drop("write")
+
+    def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders of the published rows that ``pick`` keeps."""
+        folders = self.folders()
+        if not folders:
+            return []
+        levels = ["write", *self.layout.partition_columns]
+        found = pick(self._scan(folders)).select(*levels).distinct().collect()
+        return ["/".join(f"{level}={row[level]}" for level in levels) for row in found]
 
     def appended_since(self, number: int) -> DataFrame | None:
         """The rows added after version ``number``; ``None`` if rows have also been replaced since."""
@@ -188,6 +189,10 @@ class Table:
         stored = [leaf for name in writes for leaf in self._leaves(name) or [name]]
         return [f"{self.data}/{name}" for name in sorted(set(stored) - set(self.folders()))]
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", str(self.data))
+        return reader.parquet(*[f"{self.data}/{name}" for name in folders])
+
     def _leaves(self, write: str) -> list[str]:
         if not self.layout.partitioning:
             return [write]

@@ -3,7 +3,6 @@
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from paystrata.schemas import INPUTS
 
@@ -21,10 +20,10 @@ def _sorted_columns(table: pa.Table) -> dict[str, list]:
     return table.sort_by([(name, "ascending") for name in exact]).to_pydict()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
     """The result has the statement's columns, in its order and with its types, and the same rows in them."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
-    actual = result.toArrow().select([name for name in result.columns if name in expected.column_names])
+    actual = result.select([name for name in result.column_names if name in expected.column_names])
     assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     actual_columns = _sorted_columns(actual)
