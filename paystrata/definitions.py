@@ -12,9 +12,12 @@ from pathlib import Path
 LAYERS = Path(__file__).with_name("layers.sql")
 
 
+def over_layers(select: str) -> str:
+    """Complete a statement that uses the layers into one that needs only the input tables."""
+    return f"{LAYERS.read_text('utf-8')}SELECT * FROM (\n{select}\n)"
+
+
 def definition_of(query: Callable) -> str | None:
     """One SQL statement over the input tables, or ``None`` for a query whose result SQL cannot fix."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    return f"{LAYERS.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return over_layers(path.read_text("utf-8")) if path.exists() else None

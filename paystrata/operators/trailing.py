@@ -38,10 +38,10 @@ def _across_tasks(rows: DataFrame, key: str, time: str, row_id: str, sums: Mappi
     columns = sorted({column for column, _ in sums.values()})
     offsets = sorted({0, *[span + 1 for _, span in sums.values()]})
     probes = rows.select(key, row_id, time, F.explode(F.lit(offsets)).alias("_earlier"))
-    merged = rows.select(key, row_id, time, *columns).unionByName(
+    merged = rows.select(key, row_id, time, F.struct(*columns).alias("_values")).unionByName(
         probes.withColumn(time, F.col(time) - F.col("_earlier")), allowMissingColumns=True
     )
-    totals = {f"_total_{column}": running_sum(F.col(column)) for column in columns}
+    totals = {f"_total_{column}": running_sum(F.col("_values")[column]) for column in columns}
     readings = scan_in_order(merged, [key], [time, "_earlier", row_id], **totals).where(F.col("_earlier").isNotNull())
 
     def total_until(column: str, earlier: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from paystrata.quality.gates import Check, enforce
 from paystrata.quality.reconcile import row_counts
-from paystrata.sources.table import Table, partition_of
+from paystrata.sources.table import Table, has_disjoint_files, partition_of
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -33,15 +33,14 @@ def _require_same_count(old: DataFrame, new: DataFrame) -> None:
 def compact_partition(table: Table, partition: int | None, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite a partition into files near ``target_bytes`` that cover disjoint ranges of the sort key.
 
-    The old files stay in use until the new ones are complete and counted. A partition that came from
-    a single write and whose files average half the target or more is left alone.
+    The old files stay in use until the new ones are complete and counted. A single file is left
+    alone, and so is a partition that has gained nothing since it was last compacted.
     """
     chosen = None if partition is None else {partition}
     folders = table.folders(chosen)
     sizes = _file_sizes(table, folders)
-    files = min(len(sizes), math.ceil(sum(sizes) / target_bytes))
-    if len(folders) > 1 or 0 < 2 * files <= len(sizes):
-        rows = table.read(folders)
+    if len(sizes) > 1 and not (len(folders) == 1 and has_disjoint_files(folders[0])):
+        rows, files = table.read(folders), min(len(sizes), math.ceil(sum(sizes) / target_bytes))
         table.replace(rows, folders, audit=partial(_require_same_count, rows), files=files)
     return Compaction(partition, len(sizes), len(_file_sizes(table, table.folders(chosen))))
 

@@ -15,13 +15,14 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Container, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from paystrata.functions.times import month_key
-from paystrata.schemas import INT
+from paystrata.schemas import ID, INT
 from paystrata.session import literal_rows
 from paystrata.sources.files import Location
 
@@ -88,13 +89,32 @@ class Version:
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    largest_id: int | None = None
     marks: dict[str, int] = field(default_factory=dict)
 
+    def followed_by(self, folders: list[str], largest_id: int | None, marks: Marks | None) -> "Version":
+        raised = {name: max(value, self.marks.get(name, value)) for name, value in (marks or {}).items()}
+        return Version(self.number + 1, folders, largest_id, {**self.marks, **raised})
+
+
+class Written(NamedTuple):
+    folders: list[str]
+    rows: int
+    largest_id: int | None
+
+
+def _largest(*ids: int | None) -> int | None:
+    return max((each for each in ids if each is not None), default=None)
+
 
 def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def has_disjoint_files(folder: str) -> bool:
+    return folder.startswith("write=ranged-")
+
+
 class Table:
     """A stored table. Every method starts from the version that is published when it is called."""
 
@@ -122,7 +142,7 @@ class Table:
 
     def watermark(self) -> int:
         """The largest stored serial id, 0 for an empty table."""
-        return self.version().marks.get(self.layout.serial, 0)
+        return self.version().largest_id or 0
 
     def has_reached(self, marks: Marks) -> bool:
         """Whether a write carrying these marks, or later ones, has been published already."""
@@ -157,10 +177,11 @@ class Table:
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add rows by column name and return their number. An empty batch leaves the table untouched."""
         base = self.version()
-        written, count, reached = self._write(self._spread(rows))
-        if count or marks:
-            self._publish(_next_version(base, base.folders + written, {**reached, **(marks or {})}))
-        return count
+        written = self._write(rows)
+        if written.rows or marks:
+            largest_id = _largest(base.largest_id, written.largest_id)
+            self._publish(base.followed_by(base.folders + written.folders, largest_id, marks))
+        return written.rows
 
     def replace(
         self,
@@ -176,12 +197,15 @@ class Table:
         ``files`` asks for that many files with disjoint ranges of the sort key.
         """
         base = self.version()
-        written, count, reached = self._write(self._spread(rows, files))
+        written = self._write(rows, files)
         if audit:
-            audit(self.read(written))
+            audit(self.read(written.folders))
         kept = [] if folders is None else sorted(set(base.folders) - set(folders))
-        self._publish(_next_version(base, kept + written, {**reached, **(marks or {})}))
-        return count
+        largest_id = _largest(base.largest_id, written.largest_id)
+        if largest_id != written.largest_id and self._largest_id_in(folders) == largest_id:
+            largest_id = _largest(self._largest_id_in(kept), written.largest_id)
+        self._publish(base.followed_by(kept + written.folders, largest_id, marks))
+        return written.rows
 
     def unused_folders(self) -> list[str]:
         """Superseded or never published folders, for a retention policy to remove once no job uses them."""
@@ -189,6 +213,9 @@ class Table:
         stored = [leaf for name in writes for leaf in self._leaves(name) or [name]]
         return [f"{self.data}/{name}" for name in sorted(set(stored) - set(self.folders()))]
 
+    def _largest_id_in(self, folders: Collection[str] | None) -> int | None:
+        return self.read(folders).agg(F.max(self.layout.serial)).first()[0]
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", str(self.data))
         return reader.parquet(*[f"{self.data}/{name}" for name in folders])
@@ -198,18 +225,20 @@ class Table:
             return [write]
         return [f"{write}/{partition}" for partition in (self.data / write).sizes("*=*")]
 
-    def _spread(self, rows: DataFrame, files: int | None = None) -> DataFrame:
+    def _spread(self, rows: DataFrame, files: int | None) -> DataFrame:
         """Deal rows to tasks. Rebalancing merges small partitions and splits large ones, however hot."""
         layout = self.layout
         if files:
             return layout.conform(rows).repartitionByRange(files, *layout.partition_columns, *layout.sort_by)
         return layout.conform(rows).hint("rebalance", *layout.partition_columns)
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int, Marks]:
-        """Write rows to a new, unpublished folder; return its leaf folders, the row count and the serial mark."""
-        layout, name, observation = self.layout, f"write=w{uuid.uuid4().hex}", Observation()
-        measures = [F.count("*").alias("rows")] + ([F.max(layout.serial).alias("serial")] if layout.serial else [])
-        rows = rows.observe(observation, *measures)
+    def _write(self, rows: DataFrame, files: int | None = None) -> Written:
+        """Write rows to a new, unpublished folder, measuring them in the writing tasks themselves."""
+        layout, observation = self.layout, Observation()
+        name = f"write={'ranged' if files else 'batch'}-{uuid.uuid4().hex}"
+        serial = F.col(layout.serial) if layout.serial else F.lit(None).cast(ID)
+        measures = F.count("*").alias("rows"), F.max(serial).alias("largest_id")
+        rows = self._spread(rows, files).observe(observation, *measures)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_columns, *layout.sort_by)
         folder = self.data / name
@@ -218,13 +247,8 @@ class Table:
         measured = observation.get
         if not measured["rows"]:
             folder.discard()
-            return [], 0, {}
-        return self._leaves(name), measured["rows"], {layout.serial: measured["serial"]} if layout.serial else {}
+            return Written([], **measured)
+        return Written(self._leaves(name), **measured)
 
     def _publish(self, version: Version) -> None:
         self._versions.add_file(f"{version.number:08d}.json", json.dumps(asdict(version)))
-
-
-def _next_version(base: Version, folders: list[str], marks: Marks) -> Version:
-    raised = {name: max(value, base.marks.get(name, value)) for name, value in marks.items()}
-    return Version(base.number + 1, folders, {**base.marks, **raised})

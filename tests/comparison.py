@@ -4,6 +4,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from paystrata.definitions import over_layers
 from paystrata.schemas import INPUTS
 
 
@@ -32,3 +33,8 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
         wanted = [value and pytest.approx(value, rel=1e-9) for value in values] if is_float else values
         differences = [pair for pair in zip(actual_columns[name], wanted) if pair[0] != pair[1]]
         assert not differences, f"{name} differs in {len(differences)} rows, first: {differences[:3]}"
+
+
+def query_layers(data_dir, select: str) -> list[tuple]:
+    """The rows of a statement over the input tables and the layers defined on them."""
+    return connect(data_dir).sql(over_layers(select)).fetchall()
