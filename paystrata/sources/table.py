@@ -226,11 +226,14 @@ class Table:
         return [f"{write}/{partition}" for partition in (self.data / write).sizes("*=*")]
 
     def _spread(self, rows: DataFrame, files: int | None) -> DataFrame:
-        """Deal rows to tasks. Rebalancing merges small partitions and splits large ones, however hot."""
-        layout = self.layout
+        """Deal rows to tasks, so that not every task writes a file to every partition.
+
+        Rebalancing merges small partitions and splits large ones, however hot.
+        """
+        layout, rows = self.layout, self.layout.conform(rows)
         if files:
-            return layout.conform(rows).repartitionByRange(files, *layout.partition_columns, *layout.sort_by)
-        return layout.conform(rows).hint("rebalance", *layout.partition_columns)
+            return rows.repartitionByRange(files, *layout.partition_columns, *layout.sort_by)
+        return rows.hint("rebalance", *layout.partition_columns) if layout.partitioning else rows
 
     def _write(self, rows: DataFrame, files: int | None = None) -> Written:
         """Write rows to a new, unpublished folder, measuring them in the writing tasks themselves."""
