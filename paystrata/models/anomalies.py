@@ -1,10 +1,12 @@
 """How far each payment departs from its client's habits, learned without labels.
 
-A surprise is a negative log probability under the client's other payments. Clients with few payments
-lean on the habits of their segment. Habits are a fixed number of counts and sums, built from totals per
-client and merchant, so payments are aggregated once and joined once however large a client is.
+Each payment is judged against the other payments only. Habits are a fixed number of counts and sums,
+rolled up from totals per client and merchant, so payments are aggregated once and joined once however
+large a client is. Where a client has few payments, the habits of the merchant or of everyone fill in.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,89 +17,106 @@ from paystrata.operators.keyed import join_null_safe
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize, materialize_and_measure
 
-# The segment's or category's habits weigh as much as this many of a member's own payments.
+PAIR = ["client_id", "merchant_id"]
+# The wider habit weighs as much as this many payments of the narrower one.
 PRIOR_PAYMENTS = 10.0
 MIN_VARIANCE = 0.05
 HOURS_PER_BAND = 3
 CURRENCIES = (HOME_CURRENCY, *FIXED_RATES)
-# The number of classes of each habit; class 0 takes nulls and unlisted values.
-CLASSES = {"hour": 24 // HOURS_PER_BAND + 1, "currency": len(CURRENCIES) + 1}
-CLASS_COUNTS = {habit: [f"{habit}_{number}" for number in range(size)] for habit, size in CLASSES.items()}
-SUMS = ("payments", "priced", "excess", "excess_squared", *CLASS_COUNTS["hour"], *CLASS_COUNTS["currency"])
-PAIR = ["client_id", "merchant_id"]
+# Names of the counts per class. Class 0 takes nulls and unlisted values.
+HOUR_COUNTS = [f"hour_{number}" for number in range(24 // HOURS_PER_BAND + 1)]
+CURRENCY_COUNTS = [f"currency_{number}" for number in range(len(CURRENCIES) + 1)]
 
 
-def _class_of(habit: str) -> Column:
-    classes = {
-        "hour": F.floor(F.hour("tx_ts") / HOURS_PER_BAND) + 1,
-        "currency": F.array_position(F.lit(list(CURRENCIES)), F.col("currency")),
-    }
-    return or_zero(classes[habit]).cast("int")
+def _hour_class() -> Column:
+    return or_zero(F.floor(F.hour("tx_ts") / HOURS_PER_BAND) + 1).cast("int")
+
+
+def _currency_class() -> Column:
+    return or_zero(F.array_position(F.lit(list(CURRENCIES)), F.col("currency"))).cast("int")
+
+
+def _described(facts: DataFrame) -> DataFrame:
+    """A zero amount is a card check rather than a purchase, and has no ``size``."""
+    size = F.when(F.col("amount_rub") != 0, log_amount())
+    return facts.select("tx_id", *PAIR, size.alias("size"), _hour_class().alias("hour"), _currency_class().alias("currency"))
 
 
-def _pair_totals(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*PAIR).agg(
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _pair_totals(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(*PAIR).agg(
         F.count("*").alias("payments"),
-        F.count("amount_rub").alias("priced"),
-        or_zero(F.sum(log_amount())).alias("size"),
-        or_zero(F.sum(log_amount() ** 2)).alias("size_squared"),
-        *[
-            F.count_if(_class_of(habit) == number).alias(name)
-            for habit, names in CLASS_COUNTS.items()
-            for number, name in enumerate(names)
-        ],
+        F.count("size").alias("priced"),
+        or_zero(F.sum("size")).alias("size"),
+        or_zero(F.sum(F.col("size") ** 2)).alias("size_squared"),
+        *[F.count_if(F.col("hour") == number).alias(name) for number, name in enumerate(HOUR_COUNTS)],
+        *[F.count_if(F.col("currency") == number).alias(name) for number, name in enumerate(CURRENCY_COUNTS)],
     )
 
 
-def _merchant_norms(pairs: DataFrame, merchants: DataFrame, all_payments: int) -> DataFrame:
-    """Each merchant's share of all payments and its usual log amount, which leans on that of its category."""
-    totals = pairs.groupBy("merchant_id").agg(*[F.sum(name).alias(name) for name in ("payments", "priced", "size")])
+def _merchant_habits(pairs: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Each merchant's counts, and its ``usual_size``, which leans on that of its category."""
+    totals = pairs.groupBy("merchant_id").agg(*_sums(["payments", "priced", "size", *HOUR_COUNTS]))
     totals = materialize(totals.join(merchants.select("merchant_id", "category"), "merchant_id", "left"))
     categories = totals.groupBy("category").agg(or_zero(F.try_divide(F.sum("size"), F.sum("priced"))).alias("typical"))
     usual = (F.col("size") + PRIOR_PAYMENTS * F.col("typical")) / (F.col("priced") + PRIOR_PAYMENTS)
     return join_null_safe(totals, categories, ["category"]).select(
-        "merchant_id", (F.col("payments") / all_payments).alias("popularity"), usual.alias("usual_size")
+        "merchant_id", F.struct("payments", *HOUR_COUNTS).alias("merchant"), usual.alias("usual_size")
     )
 
 
 def _client_habits(pairs: DataFrame, clients: DataFrame) -> DataFrame:
-    """Per client, structs ``own`` and ``peers`` of the sums for the client and for the client's segment.
+    """Each client's counts and summed ``excess``: how far their log amounts lie above those usual at their merchants.
 
-    ``excess`` is a payment's log amount above what is usual at its merchant.
+    The ``variance`` around a client's own mean is the median of the segment's clients, so that outliers
+    cannot widen it and hide one another.
     """
     usual, priced, size = F.col("usual_size"), F.col("priced"), F.col("size")
     shifted = pairs.withColumns(
-        {"excess": size - priced * usual, "excess_squared": F.col("size_squared") - 2 * usual * size + priced * usual**2}
+        {"excess": size - priced * usual, "squared": F.col("size_squared") - 2 * usual * size + priced * usual**2}
     )
-    sums = [F.sum(name).alias(name) for name in SUMS]
-    own = materialize(shifted.groupBy("client_id").agg(*sums).join(clients.select("client_id", "segment"), "client_id", "left"))
-    segments = own.groupBy("segment").agg(F.struct(*sums).alias("peers"))
-    return join_null_safe(own, segments, ["segment"]).select("client_id", F.struct(*SUMS).alias("own"), "peers")
-
-
-def _surprise(times_seen: Column, prior_share: Column) -> Column:
-    """``times_seen`` includes the payment itself, which is taken out."""
-    return -F.log((times_seen - 1 + PRIOR_PAYMENTS * prior_share) / (F.col("own.payments") - 1 + PRIOR_PAYMENTS))
+    counts = ["payments", "priced", "excess", *CURRENCY_COUNTS]
+    totals = shifted.groupBy("client_id").agg(*_sums([*counts, "squared"]))
+    totals = materialize(totals.join(clients.select("client_id", "segment"), "client_id", "left"))
+    own_variance = F.try_divide(F.col("squared") - F.try_divide(F.col("excess") ** 2, priced), priced - 1)
+    variance = F.greatest(F.percentile_approx(own_variance, 0.5), F.lit(MIN_VARIANCE))
+    segments = totals.groupBy("segment").agg(variance.alias("variance"))
+    return join_null_safe(totals, segments, ["segment"]).select("client_id", F.struct(*counts, "variance").alias("client"))
 
 
-def _class_surprise(habit: str) -> Column:
-    own, peers = (
-        F.get(F.array(*[F.col(side)[name] for name in CLASS_COUNTS[habit]]), _class_of(habit)) for side in ("own", "peers")
-    )
-    return _surprise(own, peers / F.col("peers.payments"))
+def _share_among_others(times_seen: Column, habits: str, prior_share: Column) -> Column:
+    """The share of a member's other payments that are alike; ``times_seen`` still includes the payment itself."""
+    return (times_seen - 1 + PRIOR_PAYMENTS * prior_share) / (F.col(habits)["payments"] - 1 + PRIOR_PAYMENTS)
 
 
-def _amount_surprise() -> Column:
-    """Half the squared z-score of the payment's excess among the client's other payments; 0 without an amount."""
-    excess = log_amount() - F.col("usual_size")
+def _surprises() -> dict[str, Column]:
+    """Non-negative terms on a logarithmic scale, so that they can be added.
 
-    def mean_of_others(name: str, value: Column) -> Column:
-        among_peers = F.try_divide(F.col("peers")[name], F.col("peers.priced"))
-        return (F.col("own")[name] - value + PRIOR_PAYMENTS * among_peers) / (F.col("own.priced") - 1 + PRIOR_PAYMENTS)
+    Currency and merchant count by how much rarer they are for the client than for everyone, so that a
+    small shop or a foreign currency is no anomaly in itself.
+    """
 
-    mean = mean_of_others("excess", excess)
-    variance = F.greatest(mean_of_others("excess_squared", excess**2) - mean**2, F.lit(MIN_VARIANCE))
-    return or_zero((excess - mean) ** 2 / (2 * variance))
+    def alike(habits: str, counts: list[str], own_class: str) -> Column:
+        return F.get(F.array(*[F.col(habits)[name] for name in counts]), F.col(own_class))
+
+    def rarer_for_client(times_seen: Column, seen_by_all: Column) -> Column:
+        overall = seen_by_all / F.col("everyone.payments")
+        return F.log1p(overall / _share_among_others(times_seen, "client", overall))
+
+    hour_share = alike("everyone", HOUR_COUNTS, "hour") / F.col("everyone.payments")
+    for habits in ("merchant", "pair"):
+        hour_share = _share_among_others(alike(habits, HOUR_COUNTS, "hour"), habits, hour_share)
+    excess = F.col("size") - F.col("usual_size")
+    usual_excess = (F.col("client.excess") - excess) / (F.col("client.priced") - 1 + PRIOR_PAYMENTS)
+    return {
+        "amount": or_zero((excess - usual_excess) ** 2 / (2 * F.col("client.variance"))),
+        "hour": F.log(1 / hour_share),
+        "currency": rarer_for_client(*[alike(habits, CURRENCY_COUNTS, "currency") for habits in ("client", "everyone")]),
+        "merchant": rarer_for_client(F.col("pair.payments"), F.col("merchant.payments")),
+    }
 
 
 def anomaly_scores(star: Star) -> DataFrame:
@@ -105,22 +124,20 @@ def anomaly_scores(star: Star) -> DataFrame:
 
     Payments without a client are judged against one another, and so are those without a merchant.
     """
-    pairs, measured = materialize_and_measure(_pair_totals(star.facts), payments=F.sum("payments"))
-    norms = materialize(_merchant_norms(pairs, star.merchants, measured["payments"] or 1))
-    pairs = join_null_safe(pairs, norms, ["merchant_id"])
-    context = join_null_safe(
-        pairs.select(*PAIR, F.col("payments").alias("visits"), "popularity", "usual_size"),
+    payments = _described(star.facts)
+    overall = {name: or_zero(F.sum(name)) for name in ("payments", *HOUR_COUNTS, *CURRENCY_COUNTS)}
+    pairs, everyone = materialize_and_measure(_pair_totals(payments), **overall)
+    pairs = join_null_safe(pairs, materialize(_merchant_habits(pairs, star.merchants)), ["merchant_id"])
+    habits = join_null_safe(
+        pairs.select(*PAIR, F.struct("payments", *HOUR_COUNTS).alias("pair"), "merchant", "usual_size"),
         materialize(_client_habits(pairs, star.clients)),
         ["client_id"],
     )
-    surprises = {
-        "amount": _amount_surprise(),
-        "hour": _class_surprise("hour"),
-        "currency": _class_surprise("currency"),
-        "merchant": _surprise(F.col("visits"), F.col("popularity")),
-    }
-    scored = join_null_safe(star.facts, context, PAIR).select(
-        "tx_id", *PAIR, *[value.alias(f"{name}_surprise") for name, value in surprises.items()]
+    surprises = _surprises()
+    scored = (
+        join_null_safe(payments, habits, PAIR)
+        .withColumn("everyone", F.struct(*[F.lit(count).alias(name) for name, count in everyone.items()]))
+        .select("tx_id", *PAIR, *[value.alias(f"{name}_surprise") for name, value in surprises.items()])
     )
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
     largest = F.greatest(*[F.struct(part.alias("size"), F.lit(name).alias("reason")) for name, part in parts.items()])

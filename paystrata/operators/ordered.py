@@ -13,12 +13,12 @@ key there are no fences and only the ordinary window is left. The input is read
 materialize it first if it is costly.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.paystrata.sliceRows"
 SLICES_PER_SHUFFLE_PARTITION = 4
@@ -26,6 +26,7 @@ MIN_SLICE_ROWS = 2_000
 # Bounds the sample, the fences and the broadcast carry table, whatever the size of the input.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_sum(value: Column) -> Scan:
     """The sum of ``value`` up to and including each row, nulls counting as 0."""
     value = F.coalesce(value, F.lit(0))
@@ -62,6 +67,16 @@ def running_count() -> Scan:
     return running_sum(F.lit(1))
 
 
+def group_sum(value: Column) -> Scan:
+    """The sum of ``value`` over the row's whole group."""
+    return Scan(
+        within=lambda window: F.sum(value).over(_whole(window)),
+        summary=lambda position: F.sum(value),
+        carry=lambda summary, window: F.sum(summary).over(_whole(window)),
+        merge=lambda within, carried: F.coalesce(carried, within),
+    )
+
+
 def running_min(value: Column) -> Scan:
     """The smallest ``value`` up to and including each row."""
     return Scan(
@@ -104,24 +119,37 @@ def next_row(*columns: str) -> Scan:
     )
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where large keys are cut: a constant sorted array of ``count`` positions, and a test for a cut key's rows."""
+
+    fences: Column
+    count: int
+    is_cut_key: Column
+
+
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed within ``keys`` (none for the whole table) along ``order``.
 
     The order is ascending with nulls first and must leave no ties within a key. Null keys form a
     group like any other.
     """
-    position = F.struct(*keys, *order)
-    fences, fence_count = _choose_fences(rows, keys, position)
-    if not fence_count:
+    cuts = find_cuts(rows, keys, order)
+    if cuts is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
-    sliced = rows.withColumn("_slice", _slice_number(position, fences, fence_count))
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    scanned = sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
-    carries = _carries(sliced, keys, position, fences, scans)
+    position, slice_key = F.struct(*keys, *order), [*keys, "_slice"]
+    window = Window.partitionBy(*slice_key).orderBy(*order)
+    scanned = (
+        _with_slice(rows, position, cuts)
+        # Rows that arrive partitioned by their keys alone would satisfy the window and stay in one task.
+        .repartition(*slice_key)
+        .withColumns({name: scan.within(window) for name, scan in scans.items()})
+    )
+    carries = _carries(_with_slice(rows.where(cuts.is_cut_key), position, cuts), keys, position, scans)
     return (
-        scanned.join(F.broadcast(carries), F.struct(*keys, "_slice") == F.col("_owner"), "left")
+        scanned.join(F.broadcast(carries), F.struct(*slice_key) == F.col("_owner"), "left")
         .withColumns({name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
         .drop("_slice", "_owner", "_carried")
     )
@@ -131,64 +159,48 @@ def _slice_rows(rows: DataFrame, total: int) -> int:
     conf = rows.sparkSession.conf
     slices = SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     wanted = int(conf.get(SLICE_ROWS_SETTING, None) or max(total // slices, MIN_SLICE_ROWS))
-    return max(wanted, -(-total // MAX_SLICES))
-
-
-def large_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that a sample shows to fill a slice or more; there cannot be more of them than slices."""
-    slice_rows = _slice_rows(rows, rows.count())
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sampled = rows.select(key).sample(step / slice_rows, seed=0).groupBy(key).count()
-    return [value for value, _ in sampled.where(F.col("count") > step).collect()]
-
+    return max(wanted, math.ceil(total / MAX_SLICES))
 
-def _same_key(keys: Sequence[str], one: Column, other: Column) -> Column:
-    same = other.isNotNull()
-    for name in keys:
-        same &= one[name].eqNullSafe(other[name])
-    return same
 
-
-def _choose_fences(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[Column | None, int]:
-    """A constant sorted array of the positions at which large keys are cut, and its length."""
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Sample the rows and choose where to cut the keys that fill more than a slice; ``None`` if none does."""
     total = rows.count()
     slice_rows = _slice_rows(rows, total)
     if total <= slice_rows:
-        return None, 0
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    positions = rows.select(position.alias("position"))
-    sample = F.col("sample")
+        return None
+    step, position = min(SAMPLES_PER_SLICE, slice_rows), F.struct(*keys, *order)
+
+    def key_hash(of: Column) -> Column:
+        return F.xxhash64(*[of[name] for name in keys]) if keys else F.lit(0)
 
     def ends_full_slice(sampled: Column, index: Column) -> Column:
-        return (index % step == 0) & _same_key(keys, sampled, F.get(sample, index - step))
+        return (index > 0) & (index % step == 0) & (key_hash(sampled) == key_hash(F.get("sample", index - step)))
 
     chosen = (
-        positions.sample(step / slice_rows, seed=0)
+        rows.select(position.alias("position"))
+        .sample(step / slice_rows, seed=0)
         .agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .select(F.filter(sample, ends_full_slice).alias("fences"))
+        .select(F.filter("sample", ends_full_slice).alias("fences"))
     )
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, count = chosen.select(F.to_json("fences", exact_times), F.size("fences")).first()
-    return F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType), exact_times), count
-
-
-def _slice_number(position: Column, fences: Column, fence_count: int) -> Column:
-    """The number of fences at or below ``position``, by binary search."""
+    text, hashes = chosen.select(F.to_json("fences", EXACT_TIMES), F.transform("fences", key_hash)).first()
+    if not hashes:
+        return None
+    fences = F.from_json(F.lit(text), chosen.schema["fences"].dataType, EXACT_TIMES)
+    return Cuts(fences, len(hashes), key_hash(position).isin(*set(hashes)))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(fences, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-    strides = [2**power for power in reversed(range(fence_count.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_slice(rows: DataFrame, position: Column, cuts: Cuts) -> DataFrame:
+    """Add ``_slice``, the number of fences at or below the row, by a binary search with one projection per step."""
+    rows, passed = rows.withColumns({"_position": position, "_slice": F.lit(0)}), F.col("_slice")
+    for power in reversed(range(cuts.count.bit_length())):
+        ahead = passed + 2**power
+        reached = F.get(cuts.fences, ahead - 1) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(reached, ahead).otherwise(passed))
+    return rows.drop("_position")
 
 
-def _carries(
-    sliced: DataFrame, keys: Sequence[str], position: Column, fences: Column, scans: Mapping[str, Scan]
-) -> DataFrame:
+def _carries(sliced: DataFrame, keys: Sequence[str], position: Column, scans: Mapping[str, Scan]) -> DataFrame:
     """What each slice of a cut key takes from the key's other slices: at most two rows per fence."""
-    if keys:
-        lower, upper = F.get(fences, F.col("_slice") - 1), F.get(fences, F.col("_slice"))
-        sliced = sliced.where(_same_key(keys, position, lower) | _same_key(keys, position, upper))
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *[scan.summary(position).alias(name) for name, scan in scans.items()]
     )

@@ -3,40 +3,45 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.keyed import join_null_safe
-from paystrata.operators.ordered import running_sum, scan_in_order
+from paystrata.operators.keyed import join_null_safe, present
+from paystrata.operators.ordered import group_sum, running_sum, scan_in_order
 from paystrata.scratch import materialize
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Equal values collapse before the shuffle, so the largest tie costs one row."""
-    return materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The number of ``copies`` of each non-null value per key. Even the largest tie becomes one row."""
+    return materialize(rows.where(present(value)).groupBy(*keys, value).agg(F.count("*").alias("copies")))
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: Fraction) -> DataFrame:
-    """Per key: ``value_count``, the number n of non-null values, and for each quantile q the value at
-    ascending position ceil(q * n), repeats kept."""
-    histogram = _histogram(rows, keys, value)
-    sizes = histogram.groupBy(*keys).agg(F.sum("_rows").alias("value_count"))
-    cumulative = scan_in_order(histogram, keys, [value], _through=running_sum(F.col("_rows")))
-
-    def first_value_reaching(share: Fraction):
-        reached = F.col("_through") * share.denominator >= F.col("value_count") * share.numerator
+def histogram_quantiles(counts: DataFrame, keys: Sequence[str], value: str, **quantiles: Fraction) -> DataFrame:
+    """``exact_quantiles`` of distinct rows that each stand for ``copies`` values."""
+    order = [value, *[name for name in counts.columns if name not in {*keys, value, "copies"}]]
+    copies = F.col("copies")
+    cumulative = scan_in_order(counts, keys, order, through=running_sum(copies), value_count=group_sum(copies))
+
+    def first_value_reaching(share: Fraction) -> Column:
+        reached = F.col("through") * share.denominator >= F.col("value_count") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
-    return (
-        join_null_safe(cumulative, sizes, keys)
-        .groupBy(*keys, "value_count")
-        .agg(*[first_value_reaching(share).alias(name) for name, share in quantiles.items()])
+    return cumulative.groupBy(*keys, "value_count").agg(
+        *[first_value_reaching(share).alias(name) for name, share in quantiles.items()]
     )
 
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: Fraction) -> DataFrame:
+    """Per key, the ``value_count`` n of non-null values and each named quantile q of them.
+
+    A quantile is the value at ascending position ceil(q * n), repeats kept.
+    """
+    return histogram_quantiles(histogram(rows, keys, value), keys, value, **quantiles)
+
+
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with the same keys and a strictly larger non-null ``value``."""
-    histogram = _histogram(rows, keys, value).withColumn("_negated", -F.col(value))
-    cumulative = scan_in_order(histogram, keys, ["_negated"], _through=running_sum(F.col("_rows")))
-    ranks = cumulative.select(*keys, value, (F.col("_through") - F.col("_rows") + 1).alias(name))
+    counts = histogram(rows, keys, value).withColumn("negated", -F.col(value))
+    cumulative = scan_in_order(counts, keys, ["negated"], through=running_sum(F.col("copies")))
+    ranks = cumulative.select(*keys, value, (F.col("through") - F.col("copies") + 1).alias(name))
     return join_null_safe(rows, ranks, [*keys, value])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.measures import or_zero
-from paystrata.operators.ordered import large_keys, running_sum, scan_in_order
+from paystrata.operators.ordered import find_cuts, running_sum, scan_in_order
 
 
 class Trailing(NamedTuple):
@@ -55,9 +55,8 @@ def _across_tasks(rows: DataFrame, key: str, time: str, row_id: str, sums: Mappi
 
 def trailing_sums(rows: DataFrame, key: str, time: str, row_id: str, **sums: Trailing) -> DataFrame:
     """``key``, the unique ``row_id`` and each of ``sums`` within the key. Keys and the 64-bit ``time`` are non-null."""
-    large = large_keys(rows, key)
-    if not large:
+    cuts = find_cuts(rows, [key], [])
+    if cuts is None:
         return _within_one_task(rows, key, time, row_id, sums)
-    is_large = F.col(key).isin(large)
-    ordinary = _within_one_task(rows.where(~is_large), key, time, row_id, sums)
-    return ordinary.unionByName(_across_tasks(rows.where(is_large), key, time, row_id, sums))
+    ordinary = _within_one_task(rows.where(~cuts.is_cut_key), key, time, row_id, sums)
+    return ordinary.unionByName(_across_tasks(rows.where(cuts.is_cut_key), key, time, row_id, sums))

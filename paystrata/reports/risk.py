@@ -11,7 +11,7 @@ from paystrata.functions.times import MICROS_PER_SECOND, epoch_micros, micros
 from paystrata.operators.asof import asof_join
 from paystrata.operators.keyed import present
 from paystrata.operators.ordered import previous_row, running_sum, scan_in_order
-from paystrata.operators.ranks import exact_quantiles
+from paystrata.operators.ranks import histogram, histogram_quantiles
 from paystrata.operators.trailing import Trailing, trailing_sums
 from paystrata.schemas import INT, MART_TOTAL, TOTAL
 from paystrata.scratch import materialize
@@ -88,11 +88,12 @@ def velocity(payments: DataFrame, burst_payments: int = 5) -> DataFrame:
 def outliers(payments: DataFrame, min_payments: int = 20, spreads: int = 10) -> DataFrame:
     """Successful payments more than ``spreads`` median absolute deviations above their merchant's exact median."""
     paid = payments.where(is_success() & present("merchant_id", "amount")).select("tx_id", "merchant_id", "amount_rub")
-    medians = exact_quantiles(paid, ["merchant_id"], "amount_rub", median_rub=MEDIAN)
+    tickets = histogram(paid, ["merchant_id"], "amount_rub")
+    medians = histogram_quantiles(tickets, ["merchant_id"], "amount_rub", median_rub=MEDIAN)
     medians = materialize(medians.where(F.col("value_count") >= min_payments).drop("value_count"))
     excess = F.col("amount_rub") - F.col("median_rub")
-    deviations = paid.join(medians, "merchant_id").withColumn("deviation", F.abs(excess).cast(MART_TOTAL))
-    usual = exact_quantiles(deviations, ["merchant_id", "median_rub"], "deviation", spread_rub=MEDIAN)
+    deviations = tickets.join(medians, "merchant_id").withColumn("deviation", F.abs(excess).cast(MART_TOTAL))
+    usual = histogram_quantiles(deviations, ["merchant_id", "median_rub"], "deviation", spread_rub=MEDIAN)
     return (
         paid.join(materialize(usual.where(F.col("spread_rub") > 0)), "merchant_id")
         .where(excess > F.col("spread_rub") * spreads)

@@ -43,6 +43,7 @@ def test_scans_equal_a_sequential_pass(spark, slicing, keys):
         rare=ordered.latest(F.when(value == 0, F.col("id"))),
         before=ordered.previous_row("id"),
         after=ordered.next_row("id"),
+        size=ordered.group_sum(F.lit(1)),
     )
     expected = []
     for row in rows:
@@ -51,8 +52,8 @@ def test_scans_equal_a_sequential_pass(spark, slicing, keys):
         seen = [other[3] for other in group[:place] if other[3] is not None]
         rare = [None, *[other[0] for other in group[:place] if other[3] == 0]][-1]
         ids = [None, *[other[0] for other in group], None]
-        expected.append((row[0], place, sum(seen), min(seen, default=None), rare, ids[place - 1], ids[place + 1]))
-    assert values(scanned, "id", "place", "total", "lowest", "rare", "before.id", "after.id") == expected
+        expected.append((row[0], place, sum(seen), min(seen, default=None), rare, ids[place - 1], ids[place + 1], len(group)))
+    assert values(scanned, "id", "place", "total", "lowest", "rare", "before.id", "after.id", "size") == expected
     assert ("_slice" in plan_of(scanned)) == (slicing == "sliced")
 
 
