@@ -119,7 +119,8 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 def _compact(warehouse: Warehouse, options: Options) -> dict:
     """Merge the small files of the core tables."""
     done = [each for table in warehouse.create_tables() for each in compact(table, options.target_bytes)]
-    return dict(files_before=sum(each.files_before for each in done), files_after=sum(each.files_after for each in done))
+    before, after = sum(each.files_before for each in done), sum(each.files_after for each in done)
+    return dict(files_before=before, files_after=after)
 
 
 def _unused(warehouse: Warehouse, options: Options) -> None:
@@ -181,7 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__, parents=parents)
+        name, purpose = job.__name__.lstrip("_"), job.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.add_argument("warehouse", help="the folder that holds the tables")
         added.set_defaults(run=job)
         return added

@@ -39,7 +39,8 @@ def _currency_class() -> Column:
 def _described(facts: DataFrame) -> DataFrame:
     """A zero amount is a card check rather than a purchase, and has no ``size``."""
     size = F.when(F.col("amount_rub") != 0, log_amount())
-    return facts.select("tx_id", *PAIR, size.alias("size"), _hour_class().alias("hour"), _currency_class().alias("currency"))
+    traits = {"size": size, "hour": _hour_class(), "currency": _currency_class()}
+    return facts.withColumns(traits).select("tx_id", *PAIR, *traits)
 
 
 def _sums(names: Iterable[str]) -> list[Column]:
@@ -84,7 +85,8 @@ def _client_habits(pairs: DataFrame, clients: DataFrame) -> DataFrame:
     own_variance = F.try_divide(F.col("squared") - F.try_divide(F.col("excess") ** 2, priced), priced - 1)
     variance = F.greatest(F.percentile_approx(own_variance, 0.5), F.lit(MIN_VARIANCE))
     segments = totals.groupBy("segment").agg(variance.alias("variance"))
-    return join_null_safe(totals, segments, ["segment"]).select("client_id", F.struct(*counts, "variance").alias("client"))
+    habits = F.struct(*counts, "variance")
+    return join_null_safe(totals, segments, ["segment"]).select("client_id", habits.alias("client"))
 
 
 def _share_among_others(times_seen: Column, habits: str, prior_share: Column) -> Column:
@@ -111,10 +113,11 @@ def _surprises() -> dict[str, Column]:
         hour_share = _share_among_others(alike(habits, HOUR_COUNTS, "hour"), habits, hour_share)
     excess = F.col("size") - F.col("usual_size")
     usual_excess = (F.col("client.excess") - excess) / (F.col("client.priced") - 1 + PRIOR_PAYMENTS)
+    same_currency = [alike(habits, CURRENCY_COUNTS, "currency") for habits in ("client", "everyone")]
     return {
         "amount": or_zero((excess - usual_excess) ** 2 / (2 * F.col("client.variance"))),
         "hour": F.log(1 / hour_share),
-        "currency": rarer_for_client(*[alike(habits, CURRENCY_COUNTS, "currency") for habits in ("client", "everyone")]),
+        "currency": rarer_for_client(*same_currency),
         "merchant": rarer_for_client(F.col("pair.payments"), F.col("merchant.payments")),
     }
 

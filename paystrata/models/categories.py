@@ -23,7 +23,7 @@ def _trait_shares(facts: DataFrame, merchants: DataFrame) -> DataFrame:
 
     Every payment has the trait ``any``, through which every merchant meets every category.
     """
-    facets = {"amount": amount_band(), "hour": F.hour("tx_ts"), "weekend": is_weekend(F.col("tx_date")), "any": F.lit(1)}
+    facets = dict(amount=amount_band(), hour=F.hour("tx_ts"), weekend=is_weekend(F.col("tx_date")), any=F.lit(1))
     traits = [F.concat_ws(":", F.lit(name), value.cast("string")) for name, value in facets.items()]
     return (
         facts.select("merchant_id", F.explode(F.array(*traits)).alias("trait"))
@@ -69,8 +69,9 @@ def _scores(shares: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def inferred_categories(star: Star, min_payments: int = 30) -> DataFrame:
     """The likeliest category and its probability for each merchant with enough payments, beside the stored one."""
-    counts = star.facts.groupBy("merchant_id").agg(F.count("*").alias("tx_count")).where(F.col("tx_count") >= min_payments)
-    merchants = materialize(counts.join(star.merchants.select("merchant_id", "category"), "merchant_id"))
+    counts = star.facts.groupBy("merchant_id").agg(F.count("*").alias("tx_count"))
+    busy = counts.where(F.col("tx_count") >= min_payments)
+    merchants = materialize(busy.join(star.merchants.select("merchant_id", "category"), "merchant_id"))
     shares = materialize(_trait_shares(star.facts, merchants))
     scores = _scores(shares, materialize(_category_profiles(shares, merchants)))
     behind = F.col("score") - F.max("score").over(Window.partitionBy("merchant_id"))

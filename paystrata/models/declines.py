@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.measures import is_declined, is_success
+from paystrata.functions.measures import is_declined, is_success, or_zero
 from paystrata.models.features import amount_band
 from paystrata.models.logistic import with_probability
 from paystrata.operators.keyed import present
 from paystrata.plans.layers import Star
-from paystrata.scratch import materialize, materialize_and_measure
+from paystrata.scratch import materialize
 
 FOLDS = 5
 # The fold of the payments to score: no training payment is left out of their track records.
@@ -18,25 +18,35 @@ SCORING_FOLD = -1
 # A member's own record counts as much as the average once this many declines are expected of it.
 PRIOR_DECLINES = 3.0
 CATEGORICAL = ("amount_band", "hour", "currency", "segment", "category")
-MEMBERS = ("client", "merchant")
+TRACK_RECORDS = {"client_id": "client_record", "merchant_id": "merchant_record"}
 
 
-def _track_records(training: DataFrame, member: str, base_rate: float) -> DataFrame:
+def _with_categorical_features(star: Star) -> DataFrame:
+    return (
+        star.joined(keep_unmatched=True)
+        .withColumns({"amount_band": amount_band(), "hour": F.hour("tx_ts")})
+        .withColumns({name: F.col(name).cast("string") for name in CATEGORICAL})
+    )
+
+
+def _track_records(training: DataFrame, key: str, base_rate: float) -> DataFrame:
     """Per member and fold, the log of actual over expected declines in the other folds.
 
     A training payment must not see its own outcome or that of its retries, so folds are whole days.
     """
-    key = f"{member}_id"
-    counts = training.where(present(key)).groupBy(key, "fold").agg(
-        F.count("*").alias("payments"), F.count_if("declined").alias("declines")
+    counts = materialize(
+        training.where(present(key))
+        .groupBy(key, "fold")
+        .agg(F.count("*").alias("payments"), F.count_if("declined").alias("declines"))
     )
-    for_scoring = counts.select(key, F.lit(SCORING_FOLD), F.lit(0), F.lit(0)).distinct()
+    for_scoring = counts.select(key, F.lit(SCORING_FOLD), F.lit(0), F.lit(0)).toDF(*counts.columns).distinct()
 
-    def elsewhere(name: str):
+    def elsewhere(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy(key)) - F.col(name)
 
     ratio = (elsewhere("declines") + PRIOR_DECLINES) / (elsewhere("payments") * base_rate + PRIOR_DECLINES)
-    return materialize(counts.union(for_scoring).select(key, "fold", F.log(ratio).alias(f"{member}_record")))
+    record = F.round(F.log(ratio), 1).alias(TRACK_RECORDS[key])
+    return materialize(counts.unionByName(for_scoring).select(key, "fold", record))
 
 
 def decline_probabilities(star: Star, trained_before: date) -> DataFrame:
@@ -45,23 +55,17 @@ def decline_probabilities(star: Star, trained_before: date) -> DataFrame:
     The model is a logistic regression on amount, hour, currency, segment, category and the earlier
     track records of the client and the merchant. No later status has any influence.
     """
-    is_training = F.col("fold") != SCORING_FOLD
-    fold = F.when(F.col("tx_date") < trained_before, F.pmod(F.unix_date("tx_date"), F.lit(FOLDS))).otherwise(SCORING_FOLD)
-    settled = (
-        star.joined(keep_unmatched=True)
-        .where((is_success() | is_declined()) & present("tx_ts"))
-        .withColumns({"declined": is_declined(), "fold": fold, "amount_band": amount_band(), "hour": F.hour("tx_ts")})
-        .select("tx_id", "client_id", "merchant_id", "declined", "fold", *[F.col(name).cast("string") for name in CATEGORICAL])
-    )
-    payments, measured = materialize_and_measure(settled, base_rate=F.avg(F.when(is_training, F.col("declined").cast("int"))))
-    described = payments
-    for member in MEMBERS:
-        records = _track_records(payments.where(is_training), member, measured["base_rate"] or 0.0)
-        described = described.join(records, [f"{member}_id", "fold"], "left")
-    described = materialize(described)
+    payments = star.facts.where(is_success() | is_declined()).withColumn("declined", is_declined())
+    is_earlier = F.col("tx_date") < trained_before
+    training = payments.where(is_earlier).withColumn("fold", F.pmod(F.unix_date("tx_date"), F.lit(FOLDS)))
+    later = payments.where(~is_earlier)
+    (base_rate,) = training.agg(or_zero(F.avg(F.col("declined").cast("int")))).first()
+    records = {key: _track_records(training, key, base_rate) for key in TRACK_RECORDS}
+    for key, table in records.items():
+        training = training.join(table, [key, "fold"], "left")
+        later = later.join(table.where(F.col("fold") == SCORING_FOLD).drop("fold"), key, "left")
 
-    features = [*CATEGORICAL, *[f"{member}_record" for member in MEMBERS]]
-    scored = with_probability(
-        described.where(is_training), described.where(~is_training), features, "declined", "decline_probability", 1e-3
-    )
+    training, later = (_with_categorical_features(star.with_facts(rows)) for rows in (training, later))
+    features = [*CATEGORICAL, *TRACK_RECORDS.values()]
+    scored = with_probability(training, later, features, "declined", "decline_probability", penalty=1e-3)
     return scored.select("tx_id", "declined", "decline_probability")

@@ -62,9 +62,9 @@ def lapse_probabilities(star: Star, predicted_from: date) -> DataFrame:
         "log_latest": F.log1p("latest_tx"),
         "log_recent": F.log("recent_tx"),
     }
-    snapshots = materialize(_snapshots(star, cutoffs).withColumns(features))
+    coarse = {name: F.round(value, 1) for name, value in features.items()}
+    snapshots = materialize(_snapshots(star, cutoffs).withColumns(coarse))
     is_current = F.col("cutoff") == predicted_from
-    scored = with_probability(
-        snapshots.where(~is_current), snapshots.where(is_current), [*features, "segment"], "lapsed", "lapse_probability", 1e-4
-    )
+    training, current = snapshots.where(~is_current), snapshots.where(is_current)
+    scored = with_probability(training, current, [*features, "segment"], "lapsed", "lapse_probability", penalty=1e-4)
     return scored.select("client_id", "recent_tx", "lapsed", "lapse_probability")

@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.scratch import scratch_folder
+from paystrata.functions.measures import or_zero
+from paystrata.scratch import materialize_and_measure, scratch_folder
 
 HASHED_FEATURES = 2**12
 MAX_ITERATIONS = 25
@@ -20,16 +21,21 @@ def with_probability(
     """Add to ``scored`` the probability of the boolean ``label`` under a logistic regression fitted on ``training``.
 
     Text features are categorical and hashed, so no vocabulary is gathered and unseen values do no harm.
-    Null features are ignored. Without examples of both outcomes every row gets the smoothed base rate.
+    Null features are ignored. Equal examples are fitted as one weighted row, so with coarse features the
+    fit stops growing with the data. Without examples of both outcomes every row gets the smoothed base rate.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, examples):
-        return scored.withColumn(name, F.lit((positives + 1) / (examples + 2)))
+    examples, counts = materialize_and_measure(
+        training.groupBy(*features, F.col(label).cast("int").alias("label")).agg(F.count("*").alias("weight")),
+        total=or_zero(F.sum("weight")),
+        positive=or_zero(F.sum(F.col("label") * F.col("weight"))),
+    )
+    if counts["positive"] in (0, counts["total"]):
+        return scored.withColumn(name, F.lit((counts["positive"] + 1) / (counts["total"] + 2)))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    labelled = hasher.transform(training).select("features", F.col(label).cast("double").alias("label"))
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
     # A freshly fitted model holds its training summary and through it the session, which cannot be sent
     # to executors once it has observed metrics. A saved model holds only the coefficients.
     saved = str(scratch_folder(training.sparkSession) / "model")
-    LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4).fit(labelled).save(saved)
+    regression.fit(hasher.transform(examples)).save(saved)
     predicted = LogisticRegressionModel.load(saved).transform(hasher.transform(scored))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias(name))

@@ -48,7 +48,7 @@ def on_dates(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(F.col("tx_month").isin(*set(map(month_of, days))) & F.col("tx_date").isin(*days))
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
+def in_arrival_order(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
     """Divide all rows into ``count`` (two or more) deliveries of similar size by ``arrival``; nulls come last."""
     shares = [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] or [None] * len(shares)

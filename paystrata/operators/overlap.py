@@ -57,14 +57,16 @@ def _ordinary_overlaps(links: DataFrame, profiles: DataFrame, min_shared: int) -
 
     An ordinary member's list of sets is bounded, so the work is linear in the number of links.
     """
-    lists = links.join(profiles, "item").groupBy("member").agg(F.collect_list(F.struct("item", "size", "hubs")).alias("sets"))
-    counted = (
-        lists.select("sets", F.explode("sets").alias("one"))
+    meetings = (
+        links.join(profiles, "item")
+        .groupBy("member")
+        .agg(F.collect_list(F.struct("item", "size", "hubs")).alias("sets"))
+        .select("sets", F.explode("sets").alias("one"))
         .select("one", F.explode("sets").alias("two"))
         .where(F.col("one.item") < F.col("two.item"))
         .select("one.*", *[F.col("two")[name].alias(f"other_{name}") for name in ("item", "size", "hubs")])
     )
-    counted = counted.groupBy(*counted.columns).agg(F.count("*").alias("shared"))
+    counted = meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared"))
     kept = materialize(counted.where(F.col("shared") + F.least("hubs", "other_hubs") >= min_shared))
     return kept.unionByName(kept.toDF("other_item", "other_size", "other_hubs", "item", "size", "hubs", "shared"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from paystrata.quality.gates import Check, enforce
 from paystrata.quality.reconcile import row_counts
-from paystrata.sources.table import Table, has_disjoint_files, partition_of
+from paystrata.sources.table import Table, have_disjoint_files, partition_of
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -39,7 +39,7 @@ def compact_partition(table: Table, partition: int | None, target_bytes: int = T
     chosen = None if partition is None else {partition}
     folders = table.folders(chosen)
     sizes = _file_sizes(table, folders)
-    if len(sizes) > 1 and not (len(folders) == 1 and has_disjoint_files(folders[0])):
+    if len(sizes) > 1 and not have_disjoint_files(folders):
         rows, files = table.read(folders), min(len(sizes), math.ceil(sum(sizes) / target_bytes))
         table.replace(rows, folders, audit=partial(_require_same_count, rows), files=files)
     return Compaction(partition, len(sizes), len(_file_sizes(table, table.folders(chosen))))

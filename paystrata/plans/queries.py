@@ -9,7 +9,13 @@ from paystrata import schemas
 from paystrata.dataset import AS_OF, FIRST_LOAD_END, Dataset, loaded_before
 from paystrata.functions.measures import money_total, or_zero, spend
 from paystrata.functions.times import hour_start
-from paystrata.operators.increments import above_watermark, between_dates, high_watermark, in_arrival_order, window_start
+from paystrata.operators.increments import (
+    above_watermark,
+    between_dates,
+    high_watermark,
+    in_arrival_order,
+    window_start,
+)
 from paystrata.operators.keyed import flag_found, found_in, join_null_safe, present, union_all
 from paystrata.operators.loads import insert_if_absent
 from paystrata.plans import corrections, dimensions, fact, history, jobs, marts
@@ -117,8 +123,8 @@ def insert_resent_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.append(data.staged)
     for _ in range(2):
         insert_if_absent(staging, data.resent, first_by=["resend_id"])
-    resent = found_in(staging.read().select("tx_id", *schemas.PAYMENT), data.resent.select("tx_id").distinct(), ["tx_id"])
-    return _flag_added(resent, data.staged, "tx_id", "inserted")
+    resent = found_in(staging.read(), data.resent.select("tx_id").distinct(), ["tx_id"])
+    return _flag_added(resent.select("tx_id", *schemas.PAYMENT), data.staged, "tx_id", "inserted")
 
 
 def repair_watermark_skips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +170,8 @@ def mart_daily_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart's rows for the trailing window, computed without storing anything."""
     star = Dataset(spark, data_dir).star()
     recent = star.with_facts(between_dates(star.facts, window_start(AS_OF)))
-    return marts.daily_rows(recent).where(present(*DAILY_MART.key)).transform(DAILY_MART.conform).select(*schemas.DAILY_MART)
+    complete = marts.daily_rows(recent).where(present(*DAILY_MART.key))
+    return DAILY_MART.conform(complete).select(*schemas.DAILY_MART)
 
 
 def mart_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +330,7 @@ def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 client history after the newer half of the exports, the older half, and that half again."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     history.start_history(warehouse, data.clients)
-    older, newer = in_arrival_order(data.client_exports, "export_id", 2)
+    older, newer = in_arrival_order(data.client_exports, "export_id")
     for delivery in (newer, older, older):
         history.merge_into_history(warehouse, delivery)
     return warehouse.table(history.CLIENT_HISTORY).read().select(*history.CLIENT_HISTORY.schema.names)

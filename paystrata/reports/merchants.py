@@ -21,6 +21,8 @@ from paystrata.schemas import COUNT, ID, PERCENT, ROUBLES, TEXT, TOTAL, schema
 from paystrata.scratch import materialize
 from paystrata.sources.table import Layout
 
+TICKET_QUANTILES = {"median_rub": Fraction(1, 2), "p95_rub": Fraction(95, 100)}
+
 MERCHANT_MART = Layout(
     "mart.merchant_stats",
     schema(
@@ -55,9 +57,7 @@ def merchant_rows(star: Star) -> DataFrame:
         F.count_if(present("client_id") & (F.col("paid") > 1)).alias("repeat_clients"),
         money_total("rub").alias("total_rub"),
     )
-    tickets = exact_quantiles(
-        payments.where(is_success()), ["merchant_id"], "amount_rub", median_rub=Fraction(1, 2), p95_rub=Fraction(95, 100)
-    )
+    tickets = exact_quantiles(payments.where(is_success()), ["merchant_id"], "amount_rub", **TICKET_QUANTILES)
     return (
         star.merchants.join(totals, "merchant_id", "left")
         .join(tickets, "merchant_id", "left")
@@ -92,7 +92,8 @@ def market_leaders(star: Star, count: int = 3) -> DataFrame:
 
 def growth_by_month(star: Star) -> DataFrame:
     """Each merchant's monthly spend, its change from the calendar month before and its rank in its category."""
-    monthly = star.facts.where(is_success() & present("tx_ts")).groupBy("merchant_id", "tx_month").agg(spend().alias("sum_rub"))
+    paid = star.facts.where(is_success() & present("tx_ts"))
+    monthly = paid.groupBy("merchant_id", "tx_month").agg(spend().alias("sum_rub"))
     month_before = Window.partitionBy("merchant_id").orderBy(month_number(F.col("tx_month"))).rangeBetween(-1, -1)
     compared = materialize(
         monthly.withColumn("prior_rub", or_zero(F.sum("sum_rub").over(month_before)).cast(TOTAL)).join(

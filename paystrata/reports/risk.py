@@ -81,8 +81,8 @@ def velocity(payments: DataFrame, burst_payments: int = 5) -> DataFrame:
         tx_24h=Trailing("one", long),
         rub_24h=Trailing("spent", long),
     )
-    is_burst = F.col("tx_10m") >= burst_payments
-    return summed.select("tx_id", "client_id", "tx_10m", "tx_24h", F.col("rub_24h").cast(TOTAL), is_burst.alias("is_burst"))
+    is_burst = (F.col("tx_10m") >= burst_payments).alias("is_burst")
+    return summed.select("tx_id", "client_id", "tx_10m", "tx_24h", F.col("rub_24h").cast(TOTAL), is_burst)
 
 
 def outliers(payments: DataFrame, min_payments: int = 20, spreads: int = 10) -> DataFrame:

@@ -17,8 +17,12 @@ from paystrata.scratch import materialize
 
 def by_city_and_category(wide: DataFrame) -> DataFrame:
     """Successful payments and their spend per city and category, largest spend first."""
-    totals = wide.where(is_success()).groupBy("city", "category").agg(F.count("*").alias("tx"), spend().alias("sum_rub"))
-    return totals.orderBy(F.desc("sum_rub"), "city", "category")
+    return (
+        wide.where(is_success())
+        .groupBy("city", "category")
+        .agg(F.count("*").alias("tx"), spend().alias("sum_rub"))
+        .orderBy(F.desc("sum_rub"), "city", "category")
+    )
 
 
 def by_day_segment_and_currency(wide: DataFrame, first: date, last: date) -> DataFrame:
@@ -115,8 +119,9 @@ def by_historic_segment(payments: DataFrame, clients: DataFrame, exports: DataFr
         .groupBy("client_id", "tx_month", exported.alias("exported"))
         .agg(F.count("*").alias("tx"), F.sum("amount_rub").alias("sum_rub"))
     )
+    first_seen = clients.select("client_id", F.struct("city", "segment").alias("first_seen"))
     return (
-        per_client.join(clients.select("client_id", F.struct("city", "segment").alias("first_seen")), "client_id", "left")
+        per_client.join(first_seen, "client_id", "left")
         .withColumn("profile", F.coalesce("exported", "first_seen"))
         .where(present("profile"))
         .groupBy("tx_month", "profile.city", "profile.segment")

@@ -22,8 +22,8 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> "Database":
         """The database that the session configures as ``spark.paystrata.database.<name>.<JDBC option>``."""
-        prefix = f"{SETTINGS_PREFIX}.{name}."
-        options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        prefix, settings = f"{SETTINGS_PREFIX}.{name}.", spark.conf.getAll
+        options = {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
         if "url" not in options:
             raise KeyError(f"{prefix}url is not set")
         return cls(spark, {"numPartitions": str(DEFAULT_CONNECTIONS), **options})

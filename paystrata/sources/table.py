@@ -4,7 +4,7 @@ Plain Parquet has no transactions: a stopped append shows half its rows and a fa
 destroys the old ones. So every write goes to a folder of its own, and a small numbered file then
 names the folders that make up the table::
 
-    dds/fact_transactions/data/write=<id>/tx_month=202610/part-*.parquet
+    dds/fact_transactions/data/write=<id>/block=0/tx_month=202610/part-*.parquet
     dds/fact_transactions/versions/00000007.json
 
 Readers take the highest number and so see a write entirely or not at all. Published files are
@@ -28,6 +28,9 @@ from paystrata.sources.files import Location
 
 Marks = Mapping[str, int]
 
+# A folder is the unit that an update rewrites, so even the largest write is divided into folders of bounded size.
+FILES_PER_FOLDER = 128
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -78,7 +81,7 @@ class Layout:
         """Pick the table's columns by name, cast them to its types and add the partition column."""
         defaulted = self.defaults.keys() - rows.columns
         typed = rows.withColumns({name: self.defaults[name]() for name in defaulted}).selectExpr(
-            *[f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
+            *[f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`" for each in self.schema]
         )
         return typed.select("*", self.partitioning.column()) if self.partitioning else typed
 
@@ -111,8 +114,10 @@ def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def has_disjoint_files(folder: str) -> bool:
-    return folder.startswith("write=ranged-")
+def have_disjoint_files(folders: Collection[str]) -> bool:
+    """Whether the folders all come from one write that divided its rows into ranges of the sort key."""
+    writes = {folder.partition("/")[0] for folder in folders}
+    return len(writes) == 1 and writes.pop().startswith("write=ranged-")
 
 
 class Table:
@@ -158,14 +163,14 @@ class Table:
         folders = self.folders() if folders is None else folders
         if not folders:
             return literal_rows(self.spark, self.layout.stored_schema).limit(0)
-        return self._scan(folders).drop("write")
+        return self._scan(folders).drop("write", "block")
 
     def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders of the published rows that ``pick`` keeps."""
         folders = self.folders()
         if not folders:
             return []
-        levels = ["write", *self.layout.partition_columns]
+        levels = ["write", "block", *self.layout.partition_columns]
         found = pick(self._scan(folders)).select(*levels).distinct().collect()
         return ["/".join(f"{level}={row[level]}" for level in levels) for row in found]
 
@@ -221,9 +226,10 @@ class Table:
         return reader.parquet(*[f"{self.data}/{name}" for name in folders])
 
     def _leaves(self, write: str) -> list[str]:
-        if not self.layout.partitioning:
-            return [write]
-        return [f"{write}/{partition}" for partition in (self.data / write).sizes("*=*")]
+        folders = [write]
+        for level in ("block", *self.layout.partition_columns):
+            folders = [f"{folder}/{name}" for folder in folders for name in (self.data / folder).sizes(f"{level}=*")]
+        return folders
 
     def _spread(self, rows: DataFrame, files: int | None) -> DataFrame:
         """Deal rows to tasks, so that not every task writes a file to every partition.
@@ -241,12 +247,16 @@ class Table:
         name = f"write={'ranged' if files else 'batch'}-{uuid.uuid4().hex}"
         serial = F.col(layout.serial) if layout.serial else F.lit(None).cast(ID)
         measures = F.count("*").alias("rows"), F.max(serial).alias("largest_id")
-        rows = self._spread(rows, files).observe(observation, *measures)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_columns, *layout.sort_by)
+        levels = ["block", *layout.partition_columns]
+        arranged = (
+            self._spread(rows, files)
+            .observe(observation, *measures)
+            .selectExpr("*", f"spark_partition_id() div {FILES_PER_FOLDER} AS block")
+            .sortWithinPartitions(*levels, *layout.sort_by)
+        )
         folder = self.data / name
         folder.make_new_folder()
-        rows.write.mode("append").partitionBy(*layout.partition_columns).parquet(str(folder))
+        arranged.write.mode("append").partitionBy(*levels).parquet(str(folder))
         measured = observation.get
         if not measured["rows"]:
             folder.discard()

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from paystrata.operators.keyed import found_in
-from paystrata.operators.loads import range_of
+from paystrata.operators.loads import insert_if_absent, range_of
 from paystrata.plans import marts
 from paystrata.plans.fact import load_facts_by_key
 from paystrata.plans.jobs import all_checks, run_checks
 from paystrata.plans.warehouse import FACT, Warehouse
 from paystrata.plans.wide import load_wide_rows_by_key
 from paystrata.quality.gates import Check
-from paystrata.schemas import INPUTS
 from paystrata.session import in_parallel
 from paystrata.sources.table import Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
@@ -22,7 +21,11 @@ def load_delivery(warehouse: Warehouse, staged: DataFrame, _marks: Marks) -> Non
     The wide table is offered all of the delivery's facts, new or not: an earlier attempt may have
     stopped right after the fact.
     """
-    load_facts_by_key(warehouse, staged)
+    in_parallel(
+        warehouse.spark,
+        lambda: insert_if_absent(warehouse.staging, staged),
+        lambda: load_facts_by_key(warehouse, staged),
+    )
     star = warehouse.star()
     delivered = found_in(star.facts.where(range_of(staged, "tx_id")), staged, FACT.key)
     in_parallel(
@@ -34,11 +37,11 @@ def load_delivery(warehouse: Warehouse, staged: DataFrame, _marks: Marks) -> Non
 
 
 def maintain_warehouse(warehouse: Warehouse, inbox: str, pace: Pace = Pace(), strict: bool = True) -> list[Check]:
-    """Keep fact, marts and wide table current from the staged payments that arrive in ``inbox``.
+    """Keep staging, fact, marts and wide table current from the staged payments that arrive in ``inbox``.
 
     The checks between layers read all history, so they run once the inbox is drained, not per batch.
     """
     warehouse.create_tables()
-    run_stream(warehouse, "warehouse", read_inbox(warehouse.spark, inbox, "transactions_raw", pace), load_delivery, pace)
-    delivered = warehouse.spark.read.schema(INPUTS["transactions_raw"]).parquet(inbox)
-    return run_checks(warehouse, all_checks(warehouse, delivered.select("tx_id").distinct()), strict)
+    staged = read_inbox(warehouse.spark, inbox, "transactions_raw", pace)
+    run_stream(warehouse, "warehouse", staged, load_delivery, pace)
+    return run_checks(warehouse, all_checks(warehouse, warehouse.staging.read()), strict)

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a folder of input tables in several deliveries with a restart after each."""
+"""The streaming jobs, run over a folder of input tables delivery by delivery, with a restart after each."""
 
 from datetime import date
 from functools import partial
@@ -45,7 +45,8 @@ def stream_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after all staged payments have streamed through every layer by key."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_with_dimensions()
-    replay(warehouse, partial(cycle.maintain_warehouse, strict=False), _staged_deliveries(data))
+    deliveries = in_arrival_order(data.staged, "loaded_at", count=3)
+    replay(warehouse, partial(cycle.maintain_warehouse, strict=False), deliveries)
     return warehouse.wide.read().select(*schemas.WIDE)
 
 

@@ -56,8 +56,9 @@ def match_reversals(warehouse: Warehouse, staged_inbox: str, resent_inbox: str,
     """Keep a table of the successful payments that were resent as reversed within 72 hours of being staged."""
     staged = read_inbox(warehouse.spark, staged_inbox, "transactions_raw", pace).where(is_success())
     resent = read_inbox(warehouse.spark, resent_inbox, "transactions_resent", pace).where(F.col("status") == REVERSED)
+    valued = with_date_and_roubles(staged, warehouse.rates)
     sides = [
-        SUCCESSES_SEEN.conform(with_date_and_roubles(staged, warehouse.rates).withColumnRenamed("loaded_at", "staged_at")),
+        SUCCESSES_SEEN.conform(valued.withColumnRenamed("loaded_at", "staged_at")),
         REVERSALS_SEEN.conform(resent.withColumnRenamed("loaded_at", "reversed_at")),
     ]
     run_stream(warehouse, "reversals", union_all(sides), match_arrivals, pace)

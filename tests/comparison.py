@@ -25,7 +25,7 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
     """The result has the statement's columns, in its order and with its types, and the same rows in them."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
     actual = result.select([name for name in result.column_names if name in expected.column_names])
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual_columns = _sorted_columns(actual)
     for name, values in _sorted_columns(expected).items():

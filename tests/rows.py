@@ -1,6 +1,8 @@
 """Building small inputs and reading small results."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,7 +44,7 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows as tuples, nulls first, with decimals, dates and times as text."""
     found = (rows.select(*columns) if columns else rows).collect()
     found.sort(key=lambda row: [(value is not None, value) for value in row])
-    return [tuple(value if isinstance(value, int | float | str | None) else str(value) for value in row) for row in found]
+    return [tuple(str(value) if isinstance(value, Decimal | date) else value for value in row) for row in found]
 
 
 def column(rows: DataFrame, name: str) -> list:

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from paystrata.plans.layers import Star
 from paystrata.reports import estimates, queries
@@ -30,7 +29,9 @@ def test_distinct_clients_are_within_five_percent(spark, data_dir):
 
 
 def test_ticket_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = query_layers(data_dir, "SELECT city, category, list(spent ORDER BY spent) FROM wide WHERE spent IS NOT NULL GROUP BY ALL")
+    exact = query_layers(
+        data_dir, "SELECT city, category, list(spent ORDER BY spent) FROM wide WHERE spent IS NOT NULL GROUP BY ALL"
+    )
     found = {row[:2]: row for row in queries.approx_ticket_quantiles(spark, data_dir).collect()}
     assert len(found) == len(exact)
     for city, category, tickets in exact:
@@ -57,8 +58,8 @@ def test_heavy_merchants_are_all_found_and_light_ones_are_not(spark, data_dir):
 
 
 def test_heavy_merchants_stand_out_among_far_more_than_the_sketch_holds(spark):
-    merchant = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN -2 WHEN id % 300 = 5 THEN -3 ELSE id END")
-    payments = spark.range(600_000).select(merchant.alias("merchant_id"), F.lit(1).alias("tx_month"), F.lit(1).alias("tx_ts"))
+    merchant = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN -2 WHEN id % 300 = 5 THEN -3 ELSE id END"
+    payments = spark.range(600_000).selectExpr(f"{merchant} AS merchant_id", "1 AS tx_month", "1 AS tx_ts")
     found = dict(values(estimates.heavy_merchants(payments), "merchant_id", "tx_estimate"))
     assert found == pytest.approx({-1: 200_000, -2: 6_000}, abs=1_200)
 
@@ -70,11 +71,14 @@ def test_audience_overlaps_are_within_five_percent_of_the_union(spark, data_dir)
     for one, other, either, both in found:
         first, second = set(audiences[one]), set(audiences[other])
         assert one < other and 0 <= both <= either
-        assert (either, both) == pytest.approx((len(first | second), len(first & second)), abs=0.05 * len(first | second))
+        union, intersection = len(first | second), len(first & second)
+        assert (either, both) == pytest.approx((union, intersection), abs=0.05 * union)
 
 
 def test_audience_overlaps_hold_for_audiences_larger_than_a_sketch(spark):
-    facts = spark.range(600_000).selectExpr("id % 400000 AS client_id", "id div 300000 AS merchant_id", "'success' AS status")
+    facts = spark.range(600_000).selectExpr(
+        "id % 400000 AS client_id", "id div 300000 AS merchant_id", "'success' AS status"
+    )
     merchants = spark.range(2).selectExpr("id AS merchant_id", "string(id) AS category")
     ((*_, either, both),) = values(estimates.audience_overlap(Star(facts, None, merchants)))
     assert (either, both) == pytest.approx((400_000, 200_000), abs=20_000)

@@ -33,7 +33,9 @@ def test_average_ticket_is_rounded_only_once(spark):
     assert values(rows.agg(measures.average_ticket(measures.spend(), measures.priced_successes()))) == [("10.00",)]
 
 
-@pytest.mark.parametrize(("part", "whole", "expected"), [(1, 32, "3.13"), (1, 3, "33.33"), (5, 5, "100.00"), (0, 0, None)])
+@pytest.mark.parametrize(
+    ("part", "whole", "expected"), [(1, 32, "3.13"), (1, 3, "33.33"), (5, 5, "100.00"), (0, 0, None)]
+)
 def test_percentage(spark, part, whole, expected):
     assert values(spark.range(1).select(measures.percentage(F.lit(part), F.lit(whole)))) == [(expected,)]
 
@@ -78,11 +80,13 @@ def test_time_arithmetic_ignores_the_session_zone(spark, moment):
 
 
 def test_month_numbers_are_consecutive_across_years(spark):
-    assert values(spark.range(1).select(times.month_number(F.lit(202601)) - times.month_number(F.lit(202512)))) == [(1,)]
+    december, january = (times.month_number(F.lit(key)) for key in (202512, 202601))
+    assert values(spark.range(1).select(january - december)) == [(1,)]
 
 
 def test_a_draw_is_the_start_of_an_md5_digest(spark):
-    expected = [(number, int(hashlib.md5(f"5:f:{number}".encode()).hexdigest()[:8], 16) / 2**32) for number in (-1, 0, 1)]
+    digests = {number: hashlib.md5(f"5:f:{number}".encode()).hexdigest() for number in (-1, 0, 1)}
+    expected = [(number, int(digest[:8], 16) / 2**32) for number, digest in digests.items()]
     assert values(spark.range(-1, 2).select("id", draws.draw(5, "f", F.col("id")))) == expected
 
 

@@ -19,11 +19,10 @@ from tests.rows import frame, values
 
 def random_sets(seed: int) -> dict[int, set[int]]:
     """Sets of many sizes over a few very common and many rare members, some of them identical."""
-    source = random.Random(seed)
-    sets = {
-        item: {member for member in range(6) if source.random() < 0.8} | set(source.sample(range(6, 40), source.choice([0, 1, 3, 9])))
-        for item in range(-5, 55)
-    }
+    source, sets = random.Random(seed), {}
+    for item in range(-5, 55):
+        common = {member for member in range(6) if source.random() < 0.8}
+        sets[item] = common.union(source.sample(range(6, 40), source.choice([0, 1, 3, 9])))
     sets |= {60: sets[1], 61: sets[1], 62: set(range(40)), 63: {99}, 64: {99}}
     return {item: members for item, members in sets.items() if members}
 
@@ -83,7 +82,8 @@ def dense_pagerank(nodes: list[int], weights: dict[tuple, int], iterations: int)
     scores = np.full(len(nodes), 1 / len(nodes))
     for _ in range(iterations):
         scores = 0.15 / len(nodes) + 0.85 * scores @ steps
-    return list(zip(nodes, matrix.sum(axis=0), matrix.sum(axis=1), [pytest.approx(score, rel=1e-9) for score in scores]))
+    nearly = [pytest.approx(score, rel=1e-9) for score in scores]
+    return list(zip(nodes, matrix.sum(axis=0), matrix.sum(axis=1), nearly))
 
 
 def test_pagerank_with_a_hub_in_lanes_and_dead_ends(spark):

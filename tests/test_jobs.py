@@ -56,7 +56,8 @@ def test_the_three_jobs_give_the_worked_example(spark, staged_example):
 
 def test_the_two_standard_reports_come_in_order(loaded_example):
     assert [row.client_id for row in top_spenders(loaded_example.client_mart.read()).collect()] == [2, 1, 3, 4]
-    assert [(row.city, row.category, row.tx, str(row.sum_rub)) for row in by_city_and_category(loaded_example.wide.read()).collect()] == [
+    spend = by_city_and_category(loaded_example.wide.read()).collect()
+    assert [(row.city, row.category, row.tx, str(row.sum_rub)) for row in spend] == [
         ("Казань", "Кафе", 2, "3110.60"),
         ("Москва", "Продукты", 2, "20.01"),
         ("Казань", "Продукты", 1, "15.00"),
@@ -121,7 +122,8 @@ def test_an_orphan_waits_in_quarantine_until_its_client_arrives(spark, loaded_ex
     stage(warehouse, payment(10), payment(11, client=99), payment(12, client=99, merchant=99))
     assert [fact.load_new_facts(warehouse, warehouse.staging.read()) for _ in range(2)] == [1, 0]
     quarantine = warehouse.table(FACT_QUARANTINE)
-    assert values(quarantine.read(), "tx_id", "reason") == [(11, "unknown_client"), (12, "unknown_client,unknown_merchant")]
+    reasons = values(quarantine.read(), "tx_id", "reason")
+    assert reasons == [(11, "unknown_client"), (12, "unknown_client,unknown_merchant")]
 
     export = frame(spark, "client_exports", [(1, 99, "Клиент 99", "Казань", "mass", None, None)])
     dimensions.load_dimension(warehouse.clients, export)
@@ -209,7 +211,9 @@ def test_catching_up_after_another_job_wrote_the_marts_counts_nothing_twice(load
     assert jobs.run_repair(loaded_example).passed
 
 
-@pytest.mark.parametrize("layout", [FACT_QUARANTINE, FACT, DAILY_MART, CLIENT_MART, WIDE_QUARANTINE, WIDE], ids=lambda layout: layout.name)
+@pytest.mark.parametrize(
+    "layout", [FACT_QUARANTINE, FACT, DAILY_MART, CLIENT_MART, WIDE_QUARANTINE, WIDE], ids=lambda layout: layout.name
+)
 def test_a_cycle_stopped_at_any_write_is_completed_by_the_next(spark, loaded_example, layout):
     stage(loaded_example, payment(10, client=99), payment(11, currency=None), payment(12))
     with stopping_at_publish(table=layout.name), pytest.raises(Stopped):
@@ -220,7 +224,8 @@ def test_a_cycle_stopped_at_any_write_is_completed_by_the_next(spark, loaded_exa
     figures = jobs.run_cycle(warehouse, TODAY, strict=False).figures
     assert figures["fact_rub"] == figures["daily_rub"] == figures["client_rub"] == Decimal("3345.61")
     assert (figures["fact_rows"], figures["wide_rows"]) == (10, 9)
-    assert [column(warehouse.table(each).read(), "tx_id") for each in (FACT_QUARANTINE, WIDE_QUARANTINE)] == [[10], [11]]
+    assert column(warehouse.table(FACT_QUARANTINE).read(), "tx_id") == [10]
+    assert column(warehouse.table(WIDE_QUARANTINE).read(), "tx_id") == [11]
 
 
 CORRECTIONS = [
@@ -249,7 +254,8 @@ def test_a_restatement_remembers_the_old_date_across_a_stop(spark, loaded_exampl
 
 def test_a_late_export_splits_the_history_and_revives_a_record_that_changed_nothing(spark, warehouse):
     def export(number: int, city: str, month: int):
-        return frame(spark, "client_exports", [(number, 1, "Клиент 1", city, "mass", None, f"2026-0{month}-01 00:00:00")])
+        changed_at = f"2026-0{month}-01 00:00:00"
+        return frame(spark, "client_exports", [(number, 1, "Клиент 1", city, "mass", None, changed_at)])
 
     history.start_history(warehouse, frame(spark, "dim_client", example.CLIENTS[:1]))
     deliveries = [export(1, "Москва", 5), export(2, "Казань", 3), export(2, "Казань", 3)]

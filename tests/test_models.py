@@ -60,7 +60,8 @@ def test_every_later_settled_payment_gets_a_decline_probability(run, data_dir):
     scored = run(queries.predict_declines, data_dir)
     assert list(zip(scored.tx_id, scored.declined)) == query_layers(
         data_dir,
-        "SELECT tx_id, status = 'declined' FROM payments WHERE status IN ('success', 'declined') AND tx_ts >= '2026-09-01' ORDER BY 1",
+        """SELECT tx_id, status = 'declined' FROM payments
+           WHERE status IN ('success', 'declined') AND tx_ts >= '2026-09-01' ORDER BY 1""",
     )
     assert scored.decline_probability.between(0, 1).all()
 
@@ -75,10 +76,11 @@ def test_decline_probabilities_rank_well_and_are_calibrated(run, data_root, scal
 def test_decline_probabilities_ignore_later_statuses(run, supplied_dir, altered):
     all_declined = altered(
         "transactions_raw",
-        "SELECT * REPLACE (if(tx_ts >= '2026-09-01' AND status = 'success', 'declined', status) AS status) FROM transactions_raw",
+        """SELECT * REPLACE (if(tx_ts >= '2026-09-01' AND status = 'success', 'declined', status) AS status)
+           FROM transactions_raw""",
     )
-    before, after = (run(queries.predict_declines, folder).decline_probability for folder in (supplied_dir, all_declined))
-    assert np.allclose(before, after, atol=1e-6)
+    before, after = (run(queries.predict_declines, folder) for folder in (supplied_dir, all_declined))
+    assert np.allclose(before.decline_probability, after.decline_probability, atol=1e-6)
 
 
 def test_every_recent_client_gets_a_lapse_probability(run, data_dir):
@@ -106,7 +108,9 @@ def test_lapse_probabilities_ignore_later_payments(run, supplied_dir, altered):
 
 
 def test_segments_report_true_distances_and_explain_a_quarter_of_the_variance(run, data_dir):
-    paid = query_layers(data_dir, "SELECT client_id, category FROM joined WHERE status = 'success' AND category IS NOT NULL")
+    paid = query_layers(
+        data_dir, "SELECT client_id, category FROM joined WHERE status = 'success' AND category IS NOT NULL"
+    )
     counts = pd.crosstab(*map(pd.Series, zip(*paid)))
     counts = counts[counts.sum(axis=1) >= 10]
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -159,7 +163,8 @@ def test_the_forecast_stands_beside_exact_actuals_and_baselines(run, data_dir):
         """SELECT category, DATE '2026-09-27' + ahead,
                   coalesce(sum(spent) FILTER (tx_date = DATE '2026-09-27' + ahead), 0),
                   coalesce(sum(spent) FILTER (tx_date = DATE '2026-09-20' + ahead % 7), 0)
-           FROM (SELECT *, CAST(unnest(range(14)) AS INTEGER) AS ahead FROM successes JOIN dim_merchant USING (merchant_id))
+           FROM (SELECT *, CAST(unnest(range(14)) AS INTEGER) AS ahead FROM successes)
+           JOIN dim_merchant USING (merchant_id)
            WHERE category IS NOT NULL GROUP BY category, ahead HAVING min(tx_date) < '2026-09-27' ORDER BY 1, 2""",
     )
     assert np.isfinite(found.forecast_rub).all()
@@ -196,7 +201,9 @@ def test_most_stored_categories_are_recovered(run, supplied_dir):
 
 
 def test_a_merchants_own_category_does_not_influence_its_prediction(run, supplied_dir, altered):
-    relabelled = altered("dim_merchant", "SELECT * REPLACE (if(merchant_id = 1, 'other', category) AS category) FROM dim_merchant")
+    relabelled = altered(
+        "dim_merchant", "SELECT * REPLACE (if(merchant_id = 1, 'other', category) AS category) FROM dim_merchant"
+    )
     before, after = (run(queries.infer_merchant_category, folder).iloc[0] for folder in (supplied_dir, relabelled))
     assert (after.category, after.predicted_category) == ("other", before.predicted_category)
     assert after.confidence == pytest.approx(before.confidence)
@@ -219,7 +226,8 @@ def test_payments_by_a_stranger_rank_as_anomalies(run, altered):
     # Made up for the test: one payment in two hundred goes to another client, at night and much larger.
     tampered = altered(
         "transactions_raw",
-        """SELECT * REPLACE (-tx_id AS tx_id, 1 + tx_id % 900 AS client_id, CAST(amount * 8 AS DECIMAL(12, 2)) AS amount,
+        """SELECT * REPLACE (-tx_id AS tx_id, 1 + tx_id % 900 AS client_id,
+                             CAST(amount * 8 AS DECIMAL(12, 2)) AS amount,
                              date_trunc('day', tx_ts) + INTERVAL 4 HOUR AS tx_ts)
            FROM transactions_raw WHERE hash(tx_id) % 200 = 0 AND amount < 1000000
            UNION ALL FROM transactions_raw""",
@@ -232,9 +240,15 @@ def test_payments_by_a_stranger_rank_as_anomalies(run, altered):
 
 
 def test_the_main_reason_names_the_habit_that_was_broken(spark, tmp_path):
-    odd = dict(amount=dict(amount="90000.00"), hour=dict(at="2026-10-10 03:00:00"), currency=dict(currency="GBP"), merchant=dict(merchant=2))
+    odd = {
+        "amount": dict(amount="90000.00"),
+        "hour": dict(at="2026-10-10 03:00:00"),
+        "currency": dict(currency="GBP"),
+        "merchant": dict(merchant=2),
+    }
     payments = [payment(number, **change) for number, change in enumerate([*odd.values(), *[{}] * 50])]
     data_dir = write_inputs(tmp_path, transactions_raw=payments, dim_client=CLIENTS, dim_merchant=MERCHANTS)
-    _, reasons, scores = zip(*values(queries.score_payment_anomalies(spark, data_dir), "tx_id", "main_reason", "anomaly_score"))
+    scored = queries.score_payment_anomalies(spark, data_dir)
+    _, reasons, scores = zip(*values(scored, "tx_id", "main_reason", "anomaly_score"))
     assert list(reasons[:4]) == list(odd)
     assert min(scores[:4]) > max(scores[4:])

@@ -20,7 +20,8 @@ SCHEMA = "id bigint, key bigint, at bigint, value bigint"
 def skewed_rows(seed: int, count: int = 300, keys=(1, 1, 1, 1, 2, 2, None, None, 3, 4, 5)) -> list[tuple]:
     pick = random.Random(seed).choice
     rare = [(count + number, 100 + number, 0, 1) for number in range(5)]
-    return [(number, pick(keys), pick([5] * 10 + [*range(-9, 30)]), pick([None, 7, 7, *range(-4, 9)])) for number in range(count)] + rare
+    times, amounts = [5] * 10 + [*range(-9, 30)], [None, 7, 7, *range(-4, 9)]
+    return [(number, pick(keys), pick(times), pick(amounts)) for number in range(count)] + rare
 
 
 @pytest.fixture(params=["whole", "sliced"])
@@ -47,12 +48,14 @@ def test_scans_equal_a_sequential_pass(spark, slicing, keys):
     )
     expected = []
     for row in rows:
-        group = sorted((other for other in rows if not keys or other[1] == row[1]), key=lambda other: (other[2], other[0]))
+        group = [other for other in rows if not keys or other[1] == row[1]]
+        group.sort(key=lambda other: (other[2], other[0]))
         place = group.index(row) + 1
         seen = [other[3] for other in group[:place] if other[3] is not None]
         rare = [None, *[other[0] for other in group[:place] if other[3] == 0]][-1]
         ids = [None, *[other[0] for other in group], None]
-        expected.append((row[0], place, sum(seen), min(seen, default=None), rare, ids[place - 1], ids[place + 1], len(group)))
+        lowest, neighbours = min(seen, default=None), (ids[place - 1], ids[place + 1])
+        expected.append((row[0], place, sum(seen), lowest, rare, *neighbours, len(group)))
     assert values(scanned, "id", "place", "total", "lowest", "rare", "before.id", "after.id", "size") == expected
     assert ("_slice" in plan_of(scanned)) == (slicing == "sliced")
 
@@ -62,7 +65,8 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    scanned = ordered.scan_in_order(session.range(300_000).withColumn("key", key), ["key"], ["id"], place=ordered.running_count())
+    rows = session.range(300_000).withColumn("key", key).repartition("key")
+    scanned = ordered.scan_in_order(rows, ["key"], ["id"], place=ordered.running_count())
     tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("place").alias("place"))
     assert max(column(tasks, "place")) == 100_000
     assert max(column(tasks, "rows")) < 30_000
@@ -87,7 +91,8 @@ def test_trailing_sums_include_ties_and_both_ends(spark, slicing):
     def total(row, index: int, span: int) -> int:
         return sum(other[index] or 0 for other in rows if other[1] == row[1] and 0 <= row[2] - other[2] <= span)
 
-    assert values(summed, "id", *sums) == [(row[0], total(row, 3, 0), total(row, 3, 6), total(row, 0, 6)) for row in rows]
+    expected = [(row[0], total(row, 3, 0), total(row, 3, 6), total(row, 0, 6)) for row in rows]
+    assert values(summed, "id", *sums) == expected
 
 
 def test_exact_quantiles_take_the_value_at_a_position(spark, slicing):
@@ -114,6 +119,6 @@ def test_new_ids_are_consecutive_even_for_identical_rows(spark, slicing):
 
 @pytest.mark.parametrize("arrivals", [[5, None, 1, 1, 1, 9, 7], [None, None], [4], []])
 def test_deliveries_hold_every_row_once(spark, arrivals):
-    deliveries = in_arrival_order(frame(spark, "id int, arrival int", enumerate(arrivals)), "arrival")
+    deliveries = in_arrival_order(frame(spark, "id int, arrival int", enumerate(arrivals)), "arrival", count=3)
     assert len(deliveries) == 3
     assert sorted(number for rows in deliveries for number in column(rows, "id")) == list(range(len(arrivals)))

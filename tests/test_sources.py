@@ -125,9 +125,15 @@ def test_generated_payments_follow_their_distributions(spark):
     payments = synthetic.generate_payments(spark, datetime(2026, 3, 8, 3), rows=100_000, clients=50, merchants=5)
     bounds = [extreme(name) for name in ("client_id", "merchant_id", "tx_ts") for extreme in (F.min, F.max)]
     assert values(payments.agg(*bounds)) == [(1, 50, 1, 5, "2026-03-08 02:01:00", "2026-03-08 03:00:00")]
-    conditions = ["currency = 'RUB'", "currency = 'USD'", "status = 'declined'", "amount < 5005", "amount BETWEEN 10 AND 10000"]
-    shares = payments.selectExpr(*[f"avg(int({condition}))" for condition in conditions]).first()
-    assert list(shares) == pytest.approx([0.6, 0.2, 0.03, 0.5, 1], abs=0.006)
+    expected = {
+        "currency = 'RUB'": 0.6,
+        "currency = 'USD'": 0.2,
+        "status = 'declined'": 0.03,
+        "amount < 5005": 0.5,
+        "amount BETWEEN 10 AND 10000": 1,
+    }
+    shares = payments.selectExpr(*[f"avg(int({condition}))" for condition in expected]).first()
+    assert list(shares) == pytest.approx(list(expected.values()), abs=0.006)
 
 
 def test_generated_rows_depend_on_seed_and_batch_only(spark):

@@ -44,8 +44,8 @@ def stopped_once_then_restarted(job, table: str, on_run: int):
     ],
 )
 def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, monkeypatch, query, table):
-    def shuffled(rows, arrival):
-        return rows.randomSplit([1.0, 1.0], seed=3)
+    def shuffled(rows, arrival, count=2):
+        return rows.randomSplit([1.0] * count, seed=3)
 
     def replay_with_a_stop(warehouse, job, *streams):
         replay(warehouse, stopped_once_then_restarted(job, table, on_run=2), *streams)
@@ -56,7 +56,8 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, monke
 
 
 def test_files_load_once_and_get_new_ids_despite_a_stop(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(intake, "ingest_files", stopped_once_then_restarted(intake.ingest_files, "stg.transactions_raw", 2))
+    stopping = stopped_once_then_restarted(intake.ingest_files, "stg.transactions_raw", on_run=2)
+    monkeypatch.setattr(intake, "ingest_files", stopping)
     staged = queries.ingest_batch_files(spark, awkward_dir)
     assert_matches_sql(staged.toArrow(), definition_of(queries.ingest_batch_files), awkward_dir)
     ids, in_second_ingest = zip(*values(staged.select("tx_id", F.dayofmonth("batch_ts") >= 14)))
@@ -109,8 +110,10 @@ def test_a_reversal_may_arrive_before_its_payment(warehouse, deliver):
         return (resend_id, *payment(5, status="reversed", loaded=loaded))
 
     in_time, too_late = reversal(1, "2026-10-13 13:00:00"), reversal(2, "2026-10-13 13:00:00.000001")
-    reversals.match_reversals(warehouse, deliver("transactions_raw"), deliver("transactions_resent", in_time, too_late))
-    reversals.match_reversals(warehouse, deliver("transactions_raw", payment(5)), deliver("transactions_resent", in_time))
+    for staged, resent in (([], [in_time, too_late]), ([payment(5)], []), ([], [in_time])):
+        inboxes = deliver("transactions_raw", *staged), deliver("transactions_resent", *resent)
+        reversals.match_reversals(warehouse, *inboxes)
+        assert warehouse.table(reversals.REVERSED_PAYMENTS).is_empty() == (too_late in resent)
     assert values(warehouse.table(reversals.REVERSED_PAYMENTS).read()) == [(1, 5, 1, "100.00", 72 * 3600)]
 
 

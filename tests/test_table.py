@@ -137,6 +137,14 @@ def test_upsert_moves_a_row_and_rewrites_only_its_folder(table, notes):
     assert [folder.rpartition("=")[2] for folder in before - set(table.folders())] == ["202602"]
 
 
+def test_an_upsert_rewrites_only_a_bounded_part_of_a_large_partition(spark, table, notes, monkeypatch):
+    monkeypatch.setattr("paystrata.sources.table.FILES_PER_FOLDER", 2)
+    table.replace(spark.range(600).withColumn("day", F.lit(date(2026, 1, 1))), files=6)
+    before = set(table.folders())
+    loads.upsert(table, notes((599, None, "moved")))
+    assert (len(before), len(before - set(table.folders())), table.read().count()) == (3, 1, 600)
+
+
 def test_replace_window_drops_vanished_rows_and_keeps_older_ones(table, notes):
     table.append(notes((5, "2026-04-01", "vanishes")))
     january = table.folders({202601})
