@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import is_success
 from paystrata.operators.communities import find_communities
-from paystrata.operators.keyed import absent_from, flag_found, last_per_key, present, top_per_group
+from paystrata.operators.keyed import absent_from, flag_found, last_per_key, top_per_group
 from paystrata.operators.ordered import running_count, scan_in_order
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize, materialize_and_measure
@@ -76,7 +76,6 @@ def recommend(paid: DataFrame, count: int = 5) -> DataFrame:
 
 def backtested_recommendations(star: Star, trained_before: date, count: int = 5) -> DataFrame:
     """Recommendations from the payments before ``trained_before``, with whether each was ``paid_later``."""
-    successes = star.joined().where(is_success() & present("tx_ts"))
-    is_training = F.col("tx_date") < trained_before
-    recommended = recommend(successes.where(is_training).select(*PAIR).distinct(), count)
-    return flag_found(recommended, successes.where(~is_training).select(*PAIR).distinct(), PAIR, "paid_later")
+    is_earlier = F.col("tx_date") < trained_before
+    earlier, later = (star.with_facts(star.facts.where(period)).paid_pairs() for period in (is_earlier, ~is_earlier))
+    return flag_found(recommend(earlier, count), later, PAIR, "paid_later")

@@ -70,13 +70,13 @@ def swap_rows(
         table.append(incoming, marks)
 
 
-def upsert(table: Table, rows: DataFrame, on: Sequence[str] | None = None, marks: Marks | None = None) -> None:
-    """Put ``rows`` in the place of the stored rows that they match ``on``, by default the key."""
+def upsert(table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
+    """Insert ``rows``, which hold each key once, in the place of any stored rows with the same keys."""
     if table.is_empty():
         table.append(rows, marks)
         return
     with pinned(table.layout.conform(rows)) as changes:
-        swap_rows(table, changes, changes, on or table.layout.key, marks)
+        swap_rows(table, changes, changes, table.layout.key, marks)
 
 
 def _key_audit(table: Table):

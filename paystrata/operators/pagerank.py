@@ -7,7 +7,8 @@ from paystrata.functions.measures import or_zero
 from paystrata.operators.keyed import union_all
 from paystrata.scratch import materialize, materialize_and_measure
 
-EDGES_PER_LANE = 100_000
+EDGES_PER_LANE = 10_000
+MIN_EDGES_PER_TASK = 25_000
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame, edges_per_lane: int) -> DataFrame:
@@ -35,7 +36,10 @@ def _routes(edges: DataFrame, degrees: DataFrame) -> DataFrame:
         F.col("target").alias("node"),
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    return materialize(shares.join(degrees.select("node", "lanes"), "node"))
+    routes, measured = materialize_and_measure(shares.join(degrees.select("node", "lanes"), "node"), rows=F.count("*"))
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + measured["rows"] // MIN_EDGES_PER_TASK)
+    return routes.repartition(partitions, "source", "lane").sortWithinPartitions("source", "lane")
 
 
 def pagerank(
@@ -54,7 +58,7 @@ def pagerank(
     edges = materialize(edges)
     degrees, measured = materialize_and_measure(_degrees(nodes, edges, edges_per_lane), nodes=F.count("*"))
     node_count = max(measured["nodes"], 1)
-    routes = _routes(edges, degrees).repartition("source", "lane").sortWithinPartitions("source", "lane").persist()
+    routes = _routes(edges, degrees).persist()
 
     def score(even_share: float) -> Column:
         return even_share + damping * or_zero("received")

@@ -46,8 +46,10 @@ def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
 
 def _corrections_unseen_by(warehouse: Warehouse, follower: Table) -> tuple[DataFrame, Marks]:
     log = warehouse.table(CORRECTION_LOG)
-    seen = follower.version().marks.get(CORRECTION_LOG.name, 0)
-    return log.appended_since(seen), {CORRECTION_LOG.name: log.version().number}
+    seen, latest = follower.version().marks.get(CORRECTION_LOG.name, 0), log.version()
+    unseen = log.appended_since(seen, latest)
+    # A compacted log no longer tells what is new, and restating an old correction again does no harm.
+    return log.read(latest.folders) if unseen is None else unseen, {CORRECTION_LOG.name: latest.number}
 
 
 def restate_corrected_dates(warehouse: Warehouse) -> list[date]:

@@ -55,5 +55,5 @@ def add_placeholders(dimension: Table, payments: DataFrame) -> int:
 def complete_placeholders(dimension: Table, exports: DataFrame) -> None:
     """Give each placeholder all values of its earliest export, if it has one. Other rows never change."""
     key = dimension.layout.key
-    awaited = found_in(exports, dimension.read().where("is_placeholder"), key)
-    upsert(dimension, first_per_key(awaited, key, ["export_id"]))
+    earliest = first_per_key(exports, key, ["export_id"])
+    upsert(dimension, found_in(earliest, dimension.read().where("is_placeholder"), key))

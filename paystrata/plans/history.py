@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.keyed import found_in, last_per_key, present
-from paystrata.operators.loads import new_rows, upsert
+from paystrata.operators.keyed import found_in, last_per_key, present, union_all
+from paystrata.operators.loads import new_rows, swap_rows
 from paystrata.operators.ordered import next_row, previous_row, running_count, scan_in_order
 from paystrata.plans.warehouse import BY_CLIENT, Warehouse
 from paystrata.schemas import FLAG, ID, INT, TEXT, TIME, schema
@@ -38,6 +38,11 @@ def start_history(warehouse: Warehouse, clients: DataFrame) -> None:
         history.append(clients.withColumns({name: F.lit(value) for name, value in constants.items()}))
 
 
+def _timeline(records: DataFrame) -> DataFrame:
+    """One record per client and moment: of those with equal ``changed_at``, the highest ``export_id`` counts."""
+    return last_per_key(records, ["client_id", "changed_at"], ["export_id"])
+
+
 def _changes(records: DataFrame) -> DataFrame:
     """The records that differ from the client's record before them."""
     compared = scan_in_order(records, ["client_id"], ["changed_at"], before=previous_row(*TRACKED))
@@ -60,9 +65,8 @@ def _versions(changes: DataFrame) -> DataFrame:
 def merge_into_history(warehouse: Warehouse, exports: DataFrame) -> int:
     """Merge a delivery of exports, however late, repeated or disordered; return the number of new records.
 
-    Only the clients with a new record get their versions recomputed. Of records with equal
-    ``changed_at`` the highest ``export_id`` counts. Records are marked as merged after the history
-    is published, so offering a delivery again repairs a stop in between.
+    Only the clients with a new record get their versions recomputed. Records are marked as merged
+    after the history is published, so offering a delivery again repairs a stop in between.
     """
     history, merged = warehouse.table(CLIENT_HISTORY), warehouse.table(CLIENT_RECORDS)
     usable = CLIENT_RECORDS.conform(exports.where(present("client_id", "changed_at")))
@@ -70,11 +74,11 @@ def merge_into_history(warehouse: Warehouse, exports: DataFrame) -> int:
         if arrived.isEmpty():
             return 0
         first_versions = history.read().where(F.col("valid_from").isNull()).select("client_id", *TRACKED)
-        known = merged.read().unionByName(first_versions, allowMissingColumns=True)
-        records = found_in(known, arrived, ["client_id"]).unionByName(arrived)
+        records = union_all([merged.read(), arrived, first_versions])
         with (
-            pinned(last_per_key(records, ["client_id", "changed_at"], ["export_id"])) as timeline,
+            pinned(arrived.select("client_id").distinct()) as affected,
+            pinned(_timeline(found_in(records, affected, ["client_id"]))) as timeline,
             pinned(_changes(timeline)) as changes,
         ):
-            upsert(history, _versions(changes), on=["client_id"])
+            swap_rows(history, affected, _versions(changes), ["client_id"])
         return merged.append(arrived)

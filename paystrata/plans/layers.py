@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata import schemas
+from paystrata.functions.measures import is_success
 from paystrata.functions.money import FIXED_RATES, Rates, to_roubles
 from paystrata.functions.times import day_of, month_key, whole_seconds
 from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules, flag_unknown_keys, obeying
@@ -51,6 +52,11 @@ class Star(NamedTuple):
         categories = self.merchants.select("merchant_id", "category").where(F.col("category").isNotNull())
         return self.facts.join(categories, "merchant_id")
 
+    def paid_pairs(self) -> DataFrame:
+        """Each known client and known merchant between whom a payment succeeded, once."""
+        pairs = self.facts.where(is_success()).select("client_id", "merchant_id").distinct()
+        return self.with_facts(pairs).joined().select("client_id", "merchant_id")
+
     def wide(self) -> DataFrame:
         """The rows that the wide table takes."""
         return _in_wide_shape(obeying(self.joined(), WIDE_RULES))

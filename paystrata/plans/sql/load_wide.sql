@@ -1,3 +1,4 @@
-SELECT tx_id, tx_ts, tx_date, client_id, city, segment, merchant_id, category, amount, currency, amount_rub, status, tx_month
+SELECT tx_id, tx_ts, tx_date, client_id, city, segment, merchant_id, category,
+       amount, currency, amount_rub, status, tx_month
 FROM wide
 WHERE tx_id > 0 AND (in_first_load OR tx_id > (SELECT coalesce(max(tx_id), 0) FROM wide WHERE in_first_load))

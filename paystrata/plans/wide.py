@@ -3,7 +3,7 @@
 from paystrata import schemas
 from paystrata.functions.times import load_time
 from paystrata.operators.increments import above_watermark
-from paystrata.operators.keyed import absent_from
+from paystrata.operators.keyed import absent_from, present
 from paystrata.operators.loads import admit
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import WIDE, Warehouse
@@ -38,6 +38,10 @@ def load_wide_rows_by_key(warehouse: Warehouse, star: Star) -> int:
 
 
 def repair_wide(warehouse: Warehouse) -> int:
-    """Append every stored fact that the wide table's watermark has passed over."""
+    """Judge anew every stored fact that the wide table lacks, be it skipped or quarantined; return how many load."""
     star = warehouse.star()
-    return _admit(warehouse, star.with_facts(absent_from(star.facts, warehouse.wide.read(), WIDE.key)), by_key=False)
+    lacking = star.with_facts(absent_from(star.facts, warehouse.wide.read(), WIDE.key))
+    with pinned(lacking.wide_candidates()) as rows:
+        loaded = warehouse.wide.append(rows.where(~present("reason")))
+        warehouse.table(WIDE_QUARANTINE).replace(rows.where(present("reason")))
+    return loaded

@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT CAST(CAST(loaded_at AS DATE) - tx_date AS INTEGER) AS lag_days, count(*) AS tx, coalesce(sum(spent), 0) AS sum_rub
+    SELECT CAST(CAST(loaded_at AS DATE) - tx_date AS INTEGER) AS lag_days,
+           count(*) AS tx, coalesce(sum(spent), 0) AS sum_rub
     FROM payments
     WHERE tx_ts IS NOT NULL AND loaded_at IS NOT NULL
     GROUP BY 1

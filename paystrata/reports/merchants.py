@@ -75,10 +75,12 @@ def market_leaders(star: Star, count: int = 3) -> DataFrame:
     """The merchants with the highest spend in each client city and category, with their share of that market."""
     market = ["city", "category"]
     sales = materialize(
-        star.joined()
-        .where(is_success() & present(*market))
-        .groupBy(*market, "merchant_id")
+        star.facts.where(is_success())
+        .join(star.clients, "client_id")
+        .groupBy("city", "merchant_id")
         .agg(F.count("*").alias("tx"), spend().alias("sum_rub"))
+        .join(star.merchants.select("merchant_id", "category"), "merchant_id")
+        .where(present(*market))
     )
     markets = sales.groupBy(*market).agg(money_total("sum_rub").alias("market_rub"))
     share = fraction(F.col("sum_rub"), F.col("market_rub"))
@@ -107,14 +109,14 @@ def growth_by_month(star: Star) -> DataFrame:
     )
 
 
-def _audiences(payments: DataFrame) -> DataFrame:
-    paid = payments.where(is_success() & present("client_id", "merchant_id"))
-    return paid.select("merchant_id", "client_id").distinct().toDF("item", "member")
+def _as_audiences(pairs: DataFrame) -> DataFrame:
+    return pairs.select("merchant_id", "client_id").toDF("item", "member")
 
 
 def closest_audiences(payments: DataFrame, count: int = 5, min_shared: int = 3) -> DataFrame:
     """For each merchant, the others whose paying clients overlap most with its own, by exact Jaccard similarity."""
-    nearest = nearest_sets(_audiences(payments), count, min_shared)
+    paid = payments.where(is_success() & present("client_id", "merchant_id"))
+    nearest = nearest_sets(_as_audiences(paid).distinct(), count, min_shared)
     return nearest.toDF("merchant_id", "place", "other_merchant_id", "shared_clients", "similarity")
 
 
@@ -134,7 +136,7 @@ def flow_rank(star: Star) -> DataFrame:
 
 def local_markets(star: Star) -> DataFrame:
     """Divide the merchants into communities that share many paying clients, each named by its lowest id."""
-    found = find_communities(_audiences(star.joined())).withColumnRenamed("item", "merchant_id")
+    found = find_communities(_as_audiences(star.paid_pairs())).withColumnRenamed("item", "merchant_id")
     return star.merchants.join(found, "merchant_id", "left").select(
         "merchant_id",
         or_zero("strength").alias("strength"),

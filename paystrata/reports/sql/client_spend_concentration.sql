@@ -5,7 +5,8 @@ WITH ranked AS (
     WHERE total_rub > 0
     WINDOW by_spend AS (ORDER BY total_rub DESC, client_id)
 )
-SELECT client_id, total_rub, spend_rank, cumulative_rub, CAST(cumulative_rub AS DOUBLE) / grand_total AS cumulative_share,
+SELECT client_id, total_rub, spend_rank, cumulative_rub,
+       CAST(cumulative_rub AS DOUBLE) / grand_total AS cumulative_share,
        CASE WHEN cumulative_rub - total_rub < 0.80 * grand_total THEN 'A'
             WHEN cumulative_rub - total_rub < 0.95 * grand_total THEN 'B'
             ELSE 'C' END AS tier

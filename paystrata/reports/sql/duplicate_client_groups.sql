@@ -6,7 +6,8 @@ WITH RECURSIVE records AS (
     WHERE client_id IS NOT NULL
 ),
 links AS (
-    SELECT DISTINCT a.client_id AS from_id, b.client_id AS to_id FROM records AS a JOIN records AS b USING (person, place)
+    SELECT DISTINCT a.client_id AS from_id, b.client_id AS to_id
+    FROM records AS a JOIN records AS b USING (person, place)
 ),
 reached AS (
     SELECT client_id, client_id AS other_id FROM records

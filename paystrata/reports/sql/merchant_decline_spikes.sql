@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT merchant_id, tx_date AS report_date, count(*) AS tx_total, count(*) FILTER (status = 'declined') AS tx_declined
+    SELECT merchant_id, tx_date AS report_date,
+           count(*) AS tx_total, count(*) FILTER (status = 'declined') AS tx_declined
     FROM payments
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT merchant_id, tx_month, date_trunc('month', tx_date) AS first_day, category, coalesce(sum(spent), 0) AS sum_rub
+    SELECT merchant_id, tx_month, date_trunc('month', tx_date) AS first_day, category,
+           coalesce(sum(spent), 0) AS sum_rub
     FROM successes JOIN dim_merchant USING (merchant_id)
     WHERE tx_ts IS NOT NULL
     GROUP BY ALL

@@ -1,5 +1,8 @@
 WITH quotes AS (
-    SELECT currency, rate_date, arg_max(rate_rub, rate_id) AS rate_rub FROM fx_rates WHERE rate_rub IS NOT NULL GROUP BY ALL
+    SELECT currency, rate_date, arg_max(rate_rub, rate_id) AS rate_rub
+    FROM fx_rates
+    WHERE rate_rub IS NOT NULL
+    GROUP BY ALL
 ),
 valued AS (
     SELECT paid.*, CAST(round(CAST(amount AS DECIMAL(24, 2)) * if(paid.currency = 'RUB', 1, rate_rub), 2)

@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reread(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, with whole-table aggregates taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))

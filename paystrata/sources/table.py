@@ -14,6 +14,7 @@ never changed or removed. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Container, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -106,6 +107,10 @@ class Written(NamedTuple):
     largest_id: int | None
 
 
+def _file_name(version_number: int) -> str:
+    return f"{version_number:08d}.json"
+
+
 def _largest(*ids: int | None) -> int | None:
     return max((each for each in ids if each is not None), default=None)
 
@@ -128,19 +133,22 @@ class Table:
         self.layout = layout
         home = Location.at(spark, path)
         self.data, self._versions = home / "data", home / "versions"
+        self._last_seen: Version | None = None
 
     def create(self) -> "Table":
         """Create the table empty if it is missing; existing rows are kept."""
         if self._versions.last_name("*.json") is None:
-            self._publish(Version())
+            with suppress(FileExistsError):
+                self._publish(Version())
         return self
 
-    def version(self, number: int | None = None) -> Version:
-        """The latest version, or an earlier one by its number."""
-        name = self._versions.last_name("*.json") if number is None else f"{number:08d}.json"
-        if name is None:
-            raise FileNotFoundError(f"table {self.layout.name} has not been created")
-        return Version(**json.loads((self._versions / name).read_text()))
+    def version(self) -> Version:
+        """The latest version. All versions are listed only once; after that it suffices to look for the next."""
+        latest = self._last_seen or self._load(self._versions.last_name("*.json"))
+        while (self._versions / _file_name(latest.number + 1)).exists():
+            latest = self._load(_file_name(latest.number + 1))
+        self._last_seen = latest
+        return latest
 
     def is_empty(self) -> bool:
         return not self.version().folders
@@ -174,9 +182,9 @@ class Table:
         found = pick(self._scan(folders)).select(*levels).distinct().collect()
         return ["/".join(f"{level}={row[level]}" for level in levels) for row in found]
 
-    def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after version ``number``; ``None`` if rows have also been replaced since."""
-        before, now = set(self.version(number).folders), set(self.folders())
+    def appended_since(self, number: int, until: Version) -> DataFrame | None:
+        """The rows added between two versions; ``None`` if rows were also replaced in between."""
+        before, now = set(self._load(_file_name(number)).folders), set(until.folders)
         return self.read(sorted(now - before)) if before <= now else None
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
@@ -218,6 +226,11 @@ class Table:
         stored = [leaf for name in writes for leaf in self._leaves(name) or [name]]
         return [f"{self.data}/{name}" for name in sorted(set(stored) - set(self.folders()))]
 
+    def _load(self, file_name: str | None) -> Version:
+        if file_name is None:
+            raise FileNotFoundError(f"table {self.layout.name} has not been created")
+        return Version(**json.loads((self._versions / file_name).read_text()))
+
     def _largest_id_in(self, folders: Collection[str] | None) -> int | None:
         return self.read(folders).agg(F.max(self.layout.serial)).first()[0]
 
@@ -264,4 +277,4 @@ class Table:
         return Written(self._leaves(name), **measured)
 
     def _publish(self, version: Version) -> None:
-        self._versions.add_file(f"{version.number:08d}.json", json.dumps(asdict(version)))
+        self._versions.add_file(_file_name(version.number), json.dumps(asdict(version)))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from paystrata.operators.keyed import absent_from, present
-from paystrata.operators.loads import swap_rows
+from paystrata.operators.keyed import absent_from
 from paystrata.plans.layers import Star, to_facts
-from paystrata.plans.marts import add_to_client_mart, daily_rows
-from paystrata.plans.warehouse import CLIENT_MART, DAILY_MART, Warehouse
+from paystrata.plans.marts import add_to_client_mart, add_to_daily_mart
+from paystrata.plans.warehouse import CLIENT_MART, Warehouse
 from paystrata.sources.table import Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
 
@@ -15,19 +14,15 @@ def _star(warehouse: Warehouse, staged: DataFrame) -> Star:
     return Star(to_facts(staged, warehouse.rates), warehouse.clients.read(), warehouse.merchants.read())
 
 
-def store_daily_groups(warehouse: Warehouse, groups: DataFrame, marks: Marks) -> None:
-    """Overwrite the groups that a micro-batch changed with their new totals."""
-    complete = groups.where(present(*DAILY_MART.key))
-    swap_rows(warehouse.daily_mart, complete, complete, DAILY_MART.key, marks)
+def add_daily_payments(warehouse: Warehouse, staged: DataFrame, marks: Marks) -> None:
+    """Add a micro-batch to the daily mart's groups, however old their dates."""
+    add_to_daily_mart(warehouse, _star(warehouse, staged), marks)
 
 
 def maintain_daily_mart(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> None:
-    """Keep the daily mart current, late payments included.
-
-    A streaming aggregation holds the totals: its state is one row per mart row, whatever the volume.
-    """
+    """Keep the daily mart current, late payments included. The mart itself is the only state."""
     staged = read_inbox(warehouse.spark, inbox, "transactions_raw", pace)
-    run_stream(warehouse, "daily_mart", daily_rows(_star(warehouse, staged)), store_daily_groups, pace, "update")
+    run_stream(warehouse, "daily_mart", staged, add_daily_payments, pace)
 
 
 def add_client_payments(warehouse: Warehouse, staged: DataFrame, marks: Marks) -> None:

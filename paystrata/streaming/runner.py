@@ -1,7 +1,8 @@
 """Running a stream into warehouse tables.
 
 No job here sets an event-time watermark, because payments arrive weeks late and none may be dropped.
-State that would grow with history is therefore kept in tables rather than in Spark's state store.
+Spark's state store could therefore never evict anything, and a stateful query also runs without adaptive
+execution, which is what splits hot keys in joins. So the state of every job is kept in its tables.
 """
 
 from collections.abc import Callable
@@ -40,7 +41,6 @@ def run_stream(
     stream: DataFrame,
     load_batch: Callable[[Warehouse, DataFrame, Marks], object],
     pace: Pace,
-    output_mode: str = "append",
 ) -> None:
     """Feed each micro-batch to ``load_batch``, resuming from the checkpoint that ``name`` has in the warehouse.
 
@@ -49,14 +49,13 @@ def run_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Read once and handed to the warehouse's session: a stateful stream's own has adaptive execution off.
+        # Read once, and moved from the stream's own copy of the session to that of the tables it will meet.
         with pinned(batch, warehouse.spark) as rows:
             load_batch(warehouse, rows, {f"stream.{name}": batch_id})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

@@ -11,7 +11,8 @@ parsed AS (
            TRY_CAST(regexp_extract(client_text, '^[+-]?\d+$') AS BIGINT) AS client_id,
            TRY_CAST(regexp_extract(merchant_text, '^[+-]?\d+$') AS BIGINT) AS merchant_id,
            TRY_CAST(regexp_extract(amount_text, '^[+-]?(\d+\.?\d*|\.\d+)$') AS DECIMAL(12, 2)) AS amount,
-           TRY_CAST(regexp_extract(time_text, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP) AS tx_ts
+           TRY_CAST(regexp_extract(time_text, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$')
+                    AS TIMESTAMP) AS tx_ts
     FROM fields
 ),
 staged AS (
@@ -24,4 +25,5 @@ staged AS (
 )
 SELECT * FROM staged
 UNION ALL BY NAME
-SELECT message_id, if(body IS NULL, 'bad_json', 'bad_value') AS outcome FROM messages ANTI JOIN staged USING (message_id)
+SELECT message_id, if(body IS NULL, 'bad_json', 'bad_value') AS outcome
+FROM messages ANTI JOIN staged USING (message_id)

@@ -142,6 +142,7 @@ def test_placeholders_let_orphans_load_and_reach_the_marts_once_completed(spark,
     exports = [(2, 99, "Later", "B", "vip", None, None), (1, 99, "First", "A", "mass", None, None), (3, 1, *[None] * 5)]
     dimensions.complete_placeholders(warehouse.clients, frame(spark, "client_exports", exports))
     assert jobs.run_repair(warehouse).passed
+    assert warehouse.table(WIDE_QUARANTINE).is_empty()
     assert client_stats(warehouse)[0] == example.CLIENT_MART[0]
     assert client_stats(warehouse)[-1][:5] == (99, "First", "A", "mass", 1)
 

@@ -119,9 +119,9 @@ def test_marks_are_published_with_the_rows_and_never_fall(table, notes):
 def test_appended_since_knows_when_rows_were_replaced(table, notes):
     seen = table.version().number
     table.append(notes((5, None, "e")))
-    assert column(table.appended_since(seen), "id") == [5]
+    assert column(table.appended_since(seen, table.version()), "id") == [5]
     loads.upsert(table, notes((1, None, "moved")))
-    assert table.appended_since(seen) is None
+    assert table.appended_since(seen, table.version()) is None
 
 
 def test_insert_if_absent_keeps_stored_rows_and_takes_the_first_offer(table, notes):
