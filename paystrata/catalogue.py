@@ -1,4 +1,4 @@
-"""The reports and queries that can be run by name."""
+"""The tables, reports and queries that the command line knows by name."""
 
 import inspect
 from collections.abc import Callable
@@ -8,18 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.models import anomalies, categories, declines, forecast, lapse, recommendations, segments
 from paystrata.models import queries as model_queries
+from paystrata.plans import corrections, extract, fact, history, jobs, marts, wide
 from paystrata.plans import queries as plan_queries
 from paystrata.plans.layers import with_date_and_roubles
-from paystrata.plans.warehouse import Warehouse
+from paystrata.plans.warehouse import CORE_TABLES, Warehouse
 from paystrata.quality import constraints, monitors, reconcile
 from paystrata.quality import queries as quality_queries
 from paystrata.reports import clients, estimates, merchants, risk, spend
 from paystrata.reports import queries as report_queries
+from paystrata.sources.table import Table
+from paystrata.streaming import alerts, intake, reversals, sessions
 from paystrata.streaming import queries as stream_queries
+from paystrata.streaming.clients import CURRENT_CLIENTS
 
 Query = Callable[[SparkSession, str], DataFrame]
 Report = Callable[[Warehouse, date], DataFrame]
 
+ALL_TABLES = (
+    *CORE_TABLES,
+    fact.FACT_QUARANTINE,
+    wide.WIDE_QUARANTINE,
+    marts.DAILY_WITHHELD,
+    jobs.CHECK_LOG,
+    corrections.CORRECTION_LOG,
+    history.CLIENT_HISTORY,
+    history.CLIENT_RECORDS,
+    extract.EXTRACTED,
+    clients.STATEMENTS,
+    merchants.MERCHANT_MART,
+    estimates.AUDIENCE_SKETCHES,
+    intake.UNREADABLE_RECORDS,
+    intake.BAD_MESSAGES,
+    CURRENT_CLIENTS,
+    alerts.SLOT_COUNTS,
+    alerts.DECLINE_ALERTS,
+    sessions.SESSIONS,
+    reversals.SUCCESSES_SEEN,
+    reversals.REVERSALS_SEEN,
+    reversals.REVERSED_PAYMENTS,
+)
+
+
+def existing_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables that the jobs run so far have created."""
+    return [warehouse.table(layout) for layout in ALL_TABLES if warehouse.has(layout)]
+
 
 def folder_queries() -> dict[str, Query]:
     """Every query over a folder of input tables."""
@@ -65,6 +98,10 @@ def _layers_by_day(warehouse: Warehouse, as_of: date) -> DataFrame:
     return reconcile.layers_by("tx_date", **layers)
 
 
+def _distinct_clients(warehouse: Warehouse, as_of: date) -> DataFrame:
+    return estimates.distinct_clients(warehouse.table(estimates.AUDIENCE_SKETCHES).read())
+
+
 WAREHOUSE_REPORTS: dict[str, Report] = {
     "orphans": _orphans,
     "layers_by_day": _layers_by_day,
@@ -79,14 +116,12 @@ WAREHOUSE_REPORTS: dict[str, Report] = {
     "rolling_weeks": _of_star(spend.rolling_weeks),
     "top_clients": lambda warehouse, as_of: clients.top_spenders(warehouse.client_mart.read()),
     "value_scores": lambda warehouse, as_of: clients.value_scores(warehouse.star(), as_of),
-    "statements": _of_star(clients.statement_lines),
     "daily_activity": _of_facts(clients.daily_activity),
     "retention": _of_star(clients.retention),
     "spend_concentration": _of_star(clients.spend_concentration),
     "category_mix": _of_star(clients.category_mix),
     "category_sets": _of_star(clients.frequent_category_sets),
     "lookalikes": _of_facts(clients.lookalikes),
-    "merchant_figures": _of_star(merchants.merchant_rows),
     "market_leaders": _of_star(merchants.market_leaders),
     "merchant_growth": _of_star(merchants.growth_by_month),
     "merchant_affinity": _of_facts(merchants.closest_audiences),
@@ -97,6 +132,7 @@ WAREHOUSE_REPORTS: dict[str, Report] = {
     "decline_spikes": _of_facts(risk.decline_spikes),
     "velocity": _of_facts(risk.velocity),
     "unusual_amounts": _of_facts(risk.outliers),
+    "distinct_clients": _distinct_clients,
     "ticket_quantiles": _of_wide(estimates.ticket_quantiles),
     "heavy_merchants": _of_facts(estimates.heavy_merchants),
     "audience_overlap": _of_star(estimates.audience_overlap),

@@ -7,7 +7,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.catalogue import WAREHOUSE_REPORTS, folder_queries
+from paystrata.catalogue import WAREHOUSE_REPORTS, existing_tables, folder_queries
+from paystrata.functions.times import month_of
 from paystrata.operators.increments import REFRESH_WINDOW_DAYS
 from paystrata.plans import corrections, dimensions, history, jobs
 from paystrata.plans.compaction import TARGET_FILE_BYTES, compact
@@ -16,6 +17,9 @@ from paystrata.plans.staging import stage_payments
 from paystrata.plans.views import publish_views
 from paystrata.plans.warehouse import Warehouse
 from paystrata.quality.gates import CheckFailed
+from paystrata.reports.clients import write_statements
+from paystrata.reports.estimates import rebuild_audience_sketches
+from paystrata.reports.merchants import rebuild_merchant_mart
 from paystrata.schemas import INPUTS
 from paystrata.session import build_session, literal_rows
 from paystrata.sources import synthetic
@@ -106,6 +110,17 @@ def _history(warehouse: Warehouse, options: Options) -> dict:
     return dict(new_records=history.merge_into_history(warehouse, exports))
 
 
+def _statements(warehouse: Warehouse, options: Options) -> dict:
+    """Write the client statements of the as-of date's month."""
+    return dict(lines=write_statements(warehouse, warehouse.star(), month_of(options.as_of)))
+
+
+def _merchants(warehouse: Warehouse, options: Options) -> dict:
+    """Rebuild the merchant mart and the daily audience sketches of the merchant categories."""
+    star = warehouse.star()
+    return dict(merchants=rebuild_merchant_mart(warehouse, star), sketches=rebuild_audience_sketches(warehouse, star))
+
+
 def _extract(warehouse: Warehouse, options: Options) -> dict:
     """Pull new payments from the database set as spark.paystrata.database.<name>.<JDBC option>."""
     return dict(extracted=extract_new_payments(warehouse, Database.from_settings(warehouse.spark, options.database)))
@@ -117,24 +132,24 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> dict:
-    """Merge the small files of the core tables."""
-    done = [each for table in warehouse.create_tables() for each in compact(table, options.target_bytes)]
+    """Merge the small files of every table."""
+    done = [each for table in existing_tables(warehouse) for each in compact(table, options.target_bytes)]
     before, after = sum(each.files_before for each in done), sum(each.files_after for each in done)
     return dict(files_before=before, files_after=after)
 
 
 def _unused(warehouse: Warehouse, options: Options) -> None:
-    """List the folders that the core tables no longer use. Nothing is removed."""
-    for table in warehouse.create_tables():
+    """List the folders that the tables no longer use. Nothing is removed."""
+    for table in existing_tables(warehouse):
         for folder in table.unused_folders():
             print(folder)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Run a statement on the core tables, for example: SELECT * FROM mart.client_stats WHERE city = :city"""
+    """Run a statement on the tables, for example: SELECT * FROM mart.client_stats WHERE city = :city"""
     # The views name their folders by a glob, in which Spark would look for a stream's log and warn.
     warehouse.spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
-    publish_views(warehouse)
+    publish_views(warehouse, existing_tables(warehouse))
     return warehouse.spark.sql(options.statement, dict(pair.split("=", 1) for pair in options.param))
 
 
@@ -167,6 +182,8 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser], dated: a
     command(_repair, checked)
     command(_correct).add_argument("resent")
     command(_history).add_argument("client_exports")
+    command(_statements, dated)
+    command(_merchants)
     command(_extract).add_argument("database")
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)

@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.measures import is_success
 from paystrata.operators.communities import find_communities
 from paystrata.operators.keyed import absent_from, flag_found, last_per_key, top_per_group
 from paystrata.operators.ordered import running_count, scan_in_order

@@ -18,7 +18,9 @@ from paystrata.session import in_parallel
 from paystrata.sources.table import Layout, Marks, Table
 
 # Every payment that a correction changed or added, with the date it left and the date it entered.
-CORRECTION_LOG = Layout("dds.correction_log", schema(tx_id=ID, resend_id=ID, old_date=DATE, tx_date=DATE))
+CORRECTION_LOG = Layout(
+    "dds.correction_log", schema(tx_id=ID, resend_id=ID, old_date=DATE, tx_date=DATE), sort_by=("tx_id",)
+)
 
 
 def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
@@ -46,10 +48,9 @@ def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
 
 def _corrections_unseen_by(warehouse: Warehouse, follower: Table) -> tuple[DataFrame, Marks]:
     log = warehouse.table(CORRECTION_LOG)
-    seen, latest = follower.version().marks.get(CORRECTION_LOG.name, 0), log.version()
-    unseen = log.appended_since(seen, latest)
+    unseen = log.appended_since(follower.version().marks.get(CORRECTION_LOG.name, 0))
     # A compacted log no longer tells what is new, and restating an old correction again does no harm.
-    return log.read(latest.folders) if unseen is None else unseen, {CORRECTION_LOG.name: latest.number}
+    return log.read() if unseen is None else unseen, {CORRECTION_LOG.name: log.version().number}
 
 
 def restate_corrected_dates(warehouse: Warehouse) -> list[date]:
@@ -76,7 +77,7 @@ def restate_corrected_wide_rows(warehouse: Warehouse) -> None:
 
 def apply_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
     """Merge corrections into the fact and carry them to both marts and the wide table."""
-    warehouse.create_tables()
+    warehouse.open_tables()
     changed = merge_corrections(warehouse, resent)
     in_parallel(
         warehouse.spark,

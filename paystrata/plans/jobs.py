@@ -28,6 +28,7 @@ from paystrata.sources.table import Layout
 CHECK_LOG = Layout(
     "ops.check_log",
     schema(check_name=TEXT, passed=FLAG, detail=TEXT, checked_at=TIME),
+    sort_by=("checked_at",),
     defaults={"checked_at": load_time},
 )
 
@@ -85,7 +86,7 @@ def run_star(
     strict: bool = True,
 ) -> JobResult:
     """Load both dimensions, then the fact from ``staged`` (by default the staging table), and compare counts."""
-    warehouse.create_tables()
+    warehouse.open_tables()
     staged = warehouse.staging.read() if staged is None else staged
     new_clients, new_merchants = load_dimensions(warehouse, client_exports, merchant_exports)
     added = dict(new_clients=new_clients, new_merchants=new_merchants, new_facts=load_new_facts(warehouse, staged))
@@ -110,7 +111,7 @@ def run_marts(
 
     The first run, and any with ``window_days=None``, builds all dates. ``star`` defaults to the stored one.
     """
-    warehouse.create_tables()
+    warehouse.open_tables()
     star = star or warehouse.star()
     withheld, client_rows = in_parallel(
         warehouse.spark,
@@ -123,7 +124,7 @@ def run_marts(
 
 def run_wide(warehouse: Warehouse, star: Star | None = None, strict: bool = True) -> JobResult:
     """Append the new facts of ``star`` (by default the stored one) to the wide table and compare counts."""
-    warehouse.create_tables()
+    warehouse.open_tables()
     star = star or warehouse.star()
     added = dict(new_wide_rows=load_new_wide_rows(warehouse, star))
     return JobResult(added, run_checks(warehouse, wide_check(warehouse, star.facts), strict))
@@ -141,7 +142,7 @@ def run_cycle(
     Every step works out what is left to do from the stored tables, so after a stop at any point the
     remedy is to run the cycle again.
     """
-    warehouse.create_tables()
+    warehouse.open_tables()
     staged = warehouse.staging.read() if staged is None else staged
     new_facts = load_new_facts(warehouse, staged)
     star = warehouse.star()
@@ -161,7 +162,7 @@ def run_repair(warehouse: Warehouse, staged: DataFrame | None = None, strict: bo
     It loads the payments that quarantine can now release or that a watermark skipped, and adds them
     to the wide table and to all dates of the marts. It compares ids over the whole history.
     """
-    warehouse.create_tables()
+    warehouse.open_tables()
     staged = warehouse.staging.read() if staged is None else staged
     added = dict(released_facts=release_quarantine(warehouse), skipped_facts=repair_fact(warehouse, staged))
     added["new_wide_rows"], _, _ = in_parallel(

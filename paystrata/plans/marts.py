@@ -6,7 +6,6 @@ and sums. Either way a reader sees the old mart or the new one, never a mix.
 
 from collections.abc import Collection
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from paystrata.session import in_parallel
 from paystrata.sources.table import Layout, Marks, Table
 
 # The groups that the latest refresh left out of the daily mart for a null date, city or category.
-DAILY_WITHHELD = Layout("mart.daily_withheld", DAILY_MART.schema, defaults=DAILY_MART.defaults)
+DAILY_WITHHELD = Layout("mart.daily_withheld", DAILY_MART.schema, sort_by=DAILY_MART.key, defaults=DAILY_MART.defaults)
 
 DAILY_SUMS = ("tx_total", "tx_success", "tx_declined", "tx_priced", "sum_rub")
 CLIENT_SUMS = ("tx_count", "tx_declined", "tx_priced", "total_rub")
@@ -150,44 +149,36 @@ def add_to_client_mart(
         upsert(mart, _describe_clients(increment.clients, totals, "inner"), marks=marks)
 
 
-class Backlog(NamedTuple):
-    """The stored star at one moment, what it has ``gained`` since a mart last caught up, and the marks of that moment.
+def _unseen_by(warehouse: Warehouse, mart: Table) -> tuple[Star | None, Marks]:
+    """What the star has gained since ``mart`` last caught up, and the marks of having caught up now.
 
-    ``gained`` is ``None``, and a rebuild is due, if rows of the star have been replaced or another job
-    has written to the mart in the meantime.
+    There is no such increment, and a rebuild is due, if rows of the star have been replaced or
+    another job has written to the mart in the meantime.
     """
-
-    star: Star
-    gained: Star | None
-    marks: Marks
-
-
-def _backlog_of(warehouse: Warehouse, mart: Table) -> Backlog:
-    versions = {table: table.version() for table in (warehouse.fact, warehouse.clients, warehouse.merchants)}
-    star, state = Star(*[table.read(version.folders) for table, version in versions.items()]), mart.version()
-    marks = {table.layout.name: version.number for table, version in versions.items()} | {"caught_up": state.number + 1}
+    sources, state = (warehouse.fact, warehouse.clients, warehouse.merchants), mart.version()
+    marks = {source.layout.name: source.version().number for source in sources} | {"caught_up": state.number + 1}
     if state.marks.get("caught_up") != state.number:
-        return Backlog(star, None, marks)
-    gained = [table.appended_since(state.marks[table.layout.name], version) for table, version in versions.items()]
-    return Backlog(star, None if any(rows is None for rows in gained) else Star(*gained), marks)
+        return None, marks
+    gained = [source.appended_since(state.marks[source.layout.name]) for source in sources]
+    return None if any(rows is None for rows in gained) else Star(*gained), marks
 
 
 def catch_up_daily_mart(warehouse: Warehouse) -> None:
     """Bring every date of the daily mart level with the stored star, reading only new facts where possible."""
-    star, gained, marks = _backlog_of(warehouse, warehouse.daily_mart)
+    gained, marks = _unseen_by(warehouse, warehouse.daily_mart)
     if gained is None:
-        rebuild_daily_mart(warehouse, star, marks)
+        rebuild_daily_mart(warehouse, warehouse.star(), marks)
     elif not gained.facts.isEmpty():
-        add_to_daily_mart(warehouse, star.with_facts(gained.facts), marks)
+        add_to_daily_mart(warehouse, warehouse.star().with_facts(gained.facts), marks)
 
 
 def catch_up_client_mart(warehouse: Warehouse) -> None:
     """Bring the client mart level with the stored star, reading only new facts where possible."""
-    star, gained, marks = _backlog_of(warehouse, warehouse.client_mart)
+    gained, marks = _unseen_by(warehouse, warehouse.client_mart)
     if gained is None:
-        rebuild_client_mart(warehouse, star, marks)
+        rebuild_client_mart(warehouse, warehouse.star(), marks)
     elif not (gained.facts.isEmpty() and gained.clients.isEmpty()):
-        add_to_client_mart(warehouse, star.with_facts(gained.facts), marks, gained.clients)
+        add_to_client_mart(warehouse, warehouse.star().with_facts(gained.facts), marks, gained.clients)
 
 
 def daily_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.staging.append(data.staged)
     return union_all(
         table.read().agg(F.lit(table.layout.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in warehouse.create_tables()
+        for table in warehouse.open_tables()
     )
 
 

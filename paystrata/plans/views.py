@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-from paystrata.plans.warehouse import CORE_TABLES, Warehouse
-from paystrata.sources.table import Layout, Table
+from paystrata.plans.warehouse import Warehouse
+from paystrata.sources.table import Table
 
 
 def _select_published(table: Table) -> str:
@@ -15,14 +15,13 @@ def _select_published(table: Table) -> str:
     return f"SELECT {', '.join(columns.names)} FROM parquet.`{files}` WITH (basePath = '{table.data}')"
 
 
-def publish_views(warehouse: Warehouse, layouts: Iterable[Layout] = CORE_TABLES, prefix: str = "") -> None:
+def publish_views(warehouse: Warehouse, tables: Iterable[Table], prefix: str = "") -> None:
     """Point a catalog view such as ``mart.client_stats`` at each table's published version.
 
     Run it after the jobs: a view keeps showing the version it was made for. ``prefix`` goes before each
     schema's name, for catalogs that several warehouses share.
     """
-    for layout in layouts:
-        layer, _, name = layout.name.partition(".")
-        view = f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {_select_published(warehouse.table(layout))}"
+    for table in tables:
+        layer, _, name = table.layout.name.partition(".")
         warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION '{warehouse.root}/catalog/{layer}'")
-        warehouse.spark.sql(view)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {_select_published(table)}")

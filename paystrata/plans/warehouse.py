@@ -79,7 +79,10 @@ CORE_TABLES = (STAGING, CLIENTS, MERCHANTS, FACT, DAILY_MART, CLIENT_MART, WIDE)
 
 
 class Warehouse:
-    """The tables under ``root``. All state lives there, so a new object carries on where any other stopped."""
+    """The tables under ``root``. All state lives there, so a new object carries on where any other stopped.
+
+    Tables stay as this object found them, plus its own writes, until ``refresh`` or the start of a job.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rates: Rates = FIXED_RATES):
         self.spark, self.root, self.rates = spark, str(root), rates
@@ -99,8 +102,17 @@ class Warehouse:
             self._opened[layout.name] = Table(self.spark, self.path_of(layout), layout).create()
         return self._opened[layout.name]
 
-    def create_tables(self) -> list[Table]:
-        """Create whichever core tables are missing; existing rows are kept."""
+    def has(self, layout: Layout) -> bool:
+        return Table(self.spark, self.path_of(layout), layout).exists()
+
+    def refresh(self) -> None:
+        """Pick up what other writers have published."""
+        for table in self._opened.values():
+            table.refresh()
+
+    def open_tables(self) -> list[Table]:
+        """The core tables at their latest versions. Missing ones are created; existing rows are kept."""
+        self.refresh()
         return [self.table(layout) for layout in CORE_TABLES]
 
     @property

@@ -65,9 +65,13 @@ def statement_lines(star: Star) -> DataFrame:
     return found_in(lines, star.clients, ["client_id"]).join(names, "merchant_id", "left")
 
 
-def write_statements(warehouse: Warehouse, star: Star) -> int:
-    """Replace the stored statements, one folder per month, and return the number of lines."""
-    return warehouse.table(STATEMENTS).replace(statement_lines(star))
+def write_statements(warehouse: Warehouse, star: Star, month: int | None = None) -> int:
+    """Replace the statements of a month such as 202610, or of all, in one folder per month; return the lines."""
+    statements = warehouse.table(STATEMENTS)
+    if month is None:
+        return statements.replace(statement_lines(star))
+    lines = statement_lines(star.with_facts(star.facts.where(F.col("tx_month") == month)))
+    return statements.replace(lines, statements.folders({month}))
 
 
 def daily_activity(payments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ names the folders that make up the table::
     dds/fact_transactions/versions/00000007.json
 
 Readers take the highest number and so see a write entirely or not at all. Published files are
-never changed or removed. A table has one writer at a time.
+never changed or removed. Of two writers that start from the same version, the second is refused.
 """
 
 import json
@@ -33,6 +33,10 @@ Marks = Mapping[str, int]
 FILES_PER_FOLDER = 128
 
 
+class WriteConflict(RuntimeError):
+    """Another writer published the table first. Nothing has changed, and the job can be run again."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A folder column ``name``: the never-null integer that ``of`` derives from column ``source``."""
@@ -126,29 +130,32 @@ def have_disjoint_files(folders: Collection[str]) -> bool:
 
 
 class Table:
-    """A stored table. Every method starts from the version that is published when it is called."""
+    """A stored table as this object first found it, plus its own writes. ``refresh`` picks up other writers'."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
         home = Location.at(spark, path)
         self.data, self._versions = home / "data", home / "versions"
-        self._last_seen: Version | None = None
+        self._current: Version | None = None
+
+    def exists(self) -> bool:
+        return (self._versions / _file_name(0)).exists()
 
     def create(self) -> "Table":
         """Create the table empty if it is missing; existing rows are kept."""
-        if self._versions.last_name("*.json") is None:
-            with suppress(FileExistsError):
+        if not self.exists():
+            with suppress(WriteConflict):
                 self._publish(Version())
         return self
 
+    def refresh(self) -> None:
+        self._current = None
+
     def version(self) -> Version:
-        """The latest version. All versions are listed only once; after that it suffices to look for the next."""
-        latest = self._last_seen or self._load(self._versions.last_name("*.json"))
-        while (self._versions / _file_name(latest.number + 1)).exists():
-            latest = self._load(_file_name(latest.number + 1))
-        self._last_seen = latest
-        return latest
+        if self._current is None:
+            self._current = self._load(self._versions.last_name("*.json"))
+        return self._current
 
     def is_empty(self) -> bool:
         return not self.version().folders
@@ -182,9 +189,9 @@ class Table:
         found = pick(self._scan(folders)).select(*levels).distinct().collect()
         return ["/".join(f"{level}={row[level]}" for level in levels) for row in found]
 
-    def appended_since(self, number: int, until: Version) -> DataFrame | None:
-        """The rows added between two versions; ``None`` if rows were also replaced in between."""
-        before, now = set(self._load(_file_name(number)).folders), set(until.folders)
+    def appended_since(self, number: int) -> DataFrame | None:
+        """The rows added after version ``number``; ``None`` if rows have also been replaced since."""
+        before, now = set(self._load(_file_name(number)).folders), set(self.folders())
         return self.read(sorted(now - before)) if before <= now else None
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
@@ -277,4 +284,8 @@ class Table:
         return Written(self._leaves(name), **measured)
 
     def _publish(self, version: Version) -> None:
-        self._versions.add_file(_file_name(version.number), json.dumps(asdict(version)))
+        try:
+            self._versions.add_file(_file_name(version.number), json.dumps(asdict(version)))
+        except FileExistsError as taken:
+            raise WriteConflict(f"{self.layout.name} was published by another writer") from taken
+        self._current = version

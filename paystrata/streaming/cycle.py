@@ -41,7 +41,7 @@ def maintain_warehouse(warehouse: Warehouse, inbox: str, pace: Pace = Pace(), st
 
     The checks between layers read all history, so they run once the inbox is drained, not per batch.
     """
-    warehouse.create_tables()
+    warehouse.open_tables()
     staged = read_inbox(warehouse.spark, inbox, "transactions_raw", pace)
     run_stream(warehouse, "warehouse", staged, load_delivery, pace)
     return run_checks(warehouse, all_checks(warehouse, warehouse.staging.read()), strict)

@@ -19,6 +19,7 @@ from paystrata.streaming.runner import Pace, read_inbox, run_stream
 UNREADABLE_RECORDS = Layout(
     "stg.unreadable_records",
     schema(source_file=TEXT, unreadable_record=TEXT, loaded_at=TIME),
+    sort_by=("loaded_at",),
     defaults={"loaded_at": load_time},
 )
 BAD_MESSAGES = Layout(

@@ -49,6 +49,7 @@ def run_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        warehouse.refresh()
         # Read once, and moved from the stream's own copy of the session to that of the tables it will meet.
         with pinned(batch, warehouse.spark) as rows:
             load_batch(warehouse, rows, {f"stream.{name}": batch_id})

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from paystrata.catalogue import WAREHOUSE_REPORTS
 from paystrata.cli import main
+from paystrata.reports.clients import STATEMENTS
 from tests.example import TODAY, payment, stage
 from tests.rows import write_rows
 
@@ -36,6 +37,8 @@ def test_a_failed_check_sets_the_exit_status_and_repair_clears_it(loaded_example
     assert "staged_rows=9, fact_rows=8" in capsys.readouterr().err
     assert main(["star", loaded_example.root, "--lenient"]) == 0
     assert main(["repair", loaded_example.root]) == 0
+    assert main(["sql", loaded_example.root, "SELECT detail FROM ops.check_log WHERE NOT passed"]) == 0
+    assert capsys.readouterr().out.count("staged_rows=9, fact_rows=8") == 2
 
 
 def test_commands_that_take_files(loaded_example, tmp_path, capsys):
@@ -52,6 +55,14 @@ def test_commands_that_take_files(loaded_example, tmp_path, capsys):
     assert loaded_example.staging.watermark() == 11
 
 
+def test_statements_are_written_month_by_month(loaded_example, capsys):
+    for day in ("2026-10-10", "2026-09-30", "2026-10-31"):
+        assert main(["statements", loaded_example.root, "--as-of", day]) == 0
+    assert main(["merchants", loaded_example.root]) == 0
+    assert capsys.readouterr().out.split() == ["lines=8", "lines=0", "lines=8", "merchants=2", "sketches=3"]
+    assert loaded_example.table(STATEMENTS).read().count() == 8
+
+
 def test_a_query_runs_on_a_folder(spark, data_root, capsys):
     assert main(["query", str(data_root / "sf0.001"), "top_clients"]) == 0
     assert "total_rub" in capsys.readouterr().out

@@ -17,6 +17,7 @@ from paystrata.quality import constraints
 from paystrata.quality.gates import CheckFailed
 from paystrata.reports.clients import top_spenders
 from paystrata.reports.spend import by_city_and_category
+from paystrata.sources.table import WriteConflict
 from tests import example
 from tests.example import TODAY, payment, stage
 from tests.rows import column, frame, values
@@ -65,10 +66,10 @@ def test_the_two_standard_reports_come_in_order(loaded_example):
 
 
 def test_analysts_query_the_tables_by_name_with_bound_parameters(spark, staged_example):
-    publish_views(staged_example, prefix="example_")
+    publish_views(staged_example, staged_example.open_tables(), prefix="example_")
     assert spark.table("example_mart.client_stats").isEmpty()
     jobs.run_cycle(staged_example, TODAY)
-    publish_views(staged_example, prefix="example_")
+    publish_views(staged_example, staged_example.open_tables(), prefix="example_")
     found = spark.sql("SELECT client_id FROM example_mart.client_stats WHERE city = :city", {"city": "Казань"})
     assert column(found, "client_id") == [2, 4]
 
@@ -80,6 +81,15 @@ def test_a_rerun_changes_nothing(loaded_example):
     assert column(loaded_example.table(jobs.CHECK_LOG).read(), "passed") == [True] * 6
 
 
+def test_of_two_overlapping_loads_the_second_is_refused_and_doubles_nothing(spark, staged_example):
+    slower = Warehouse(spark, staged_example.root)
+    assert slower.fact.watermark() == 0
+    fact.load_new_facts(staged_example, staged_example.staging.read())
+    with pytest.raises(WriteConflict):
+        fact.load_new_facts(slower, slower.staging.read())
+    assert jobs.run_cycle(slower, TODAY).figures["fact_rows"] == 8
+
+
 def test_a_warehouse_without_payments_passes_its_checks(spark, warehouse):
     warehouse.clients.append(frame(spark, "dim_client", example.CLIENTS))
     assert jobs.run_cycle(warehouse, TODAY).passed

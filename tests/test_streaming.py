@@ -26,6 +26,7 @@ def stopped_once_then_restarted(job, table: str, on_run: int):
             with stopping_at_publish(table=table, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
                 job(warehouse, *inboxes)
         job(Warehouse(warehouse.spark, warehouse.root), *inboxes)
+        warehouse.refresh()
 
     return run
 

@@ -12,7 +12,7 @@ from paystrata.quality.gates import CheckFailed
 from paystrata.schemas import DATE, ID, TEXT, schema
 from paystrata.scratch import materialize, pinned, scratch_folder
 from paystrata.sources.files import Location
-from paystrata.sources.table import Layout, Table, by_month
+from paystrata.sources.table import Layout, Table, WriteConflict, by_month
 from tests.rows import column, frame, values
 from tests.stops import Stopped, stopping_at_publish
 
@@ -103,9 +103,11 @@ def test_files_written_before_a_stop_are_invisible_and_listed_as_unused(table, n
     assert pq.read_table(unused)["id"].to_pylist() == [50]
 
 
-def test_a_write_that_another_has_overtaken_is_refused(table, notes):
-    with pytest.raises(FileExistsError):
-        table.replace(notes(), audit=lambda written: table.append(notes((5, None, "first"))))
+def test_a_write_that_another_has_overtaken_is_refused(spark, table, notes, tmp_path):
+    Table(spark, str(tmp_path), NOTES).append(notes((5, None, "first")))
+    with pytest.raises(WriteConflict):
+        loads.insert_if_absent(table, notes((5, None, "second")))
+    table.refresh()
     assert column(table.read(), "id") == [1, 2, 3, 4, 5]
 
 
@@ -119,9 +121,9 @@ def test_marks_are_published_with_the_rows_and_never_fall(table, notes):
 def test_appended_since_knows_when_rows_were_replaced(table, notes):
     seen = table.version().number
     table.append(notes((5, None, "e")))
-    assert column(table.appended_since(seen, table.version()), "id") == [5]
+    assert column(table.appended_since(seen), "id") == [5]
     loads.upsert(table, notes((1, None, "moved")))
-    assert table.appended_since(seen, table.version()) is None
+    assert table.appended_since(seen) is None
 
 
 def test_insert_if_absent_keeps_stored_rows_and_takes_the_first_offer(table, notes):
