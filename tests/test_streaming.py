@@ -1,5 +1,7 @@
 """Streaming results do not depend on the order of arrival, on batching or on stops."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -72,7 +74,9 @@ def deliver(tmp_path):
 
     def add(table: str, *rows) -> str:
         inbox = tmp_path / table
-        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
+        hidden = inbox / ".arriving"
+        write_rows(hidden, table, rows)
+        hidden.rename(inbox / f"{len(list(inbox.glob('*.parquet')))}.parquet")
         return str(inbox)
 
     return add
@@ -86,6 +90,25 @@ def test_a_delivery_sent_twice_adds_nothing(staged_example, deliver):
     assert column(staged_example.client_mart.read(), "tx_count") == [0, 1, 3, 4]
 
 
+def test_a_continuous_stream_picks_up_deliveries_until_it_is_stopped(spark, warehouse, deliver):
+    inbox = deliver("transactions_raw")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(sessions.maintain_sessions, warehouse, inbox, Pace(every="200 milliseconds"))
+        while not spark.streams.active and not running.done():
+            wait([running], timeout=0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver("transactions_raw", payment(1))
+                # The first wait may be answered by a listing that began before the file was there.
+                for _ in range(2):
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    running.result()
+    assert column(warehouse.table(sessions.SESSIONS).read(), "tx_count") == [1]
+
+
 def test_a_late_payment_joins_two_sessions(warehouse, deliver):
     def arrive(*times: str) -> list[tuple]:
         inbox = deliver("transactions_raw", *[payment(0, at=f"2026-03-08 {time}") for time in times])
