@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.operators.keyed import found_in, last_per_key, present
-from paystrata.operators.loads import range_of, swap_rows
+from paystrata.operators.loads import insert_if_absent, range_of, swap_rows
 from paystrata.plans import marts
+from paystrata.plans.fact import load_new_facts
 from paystrata.plans.layers import with_date_and_roubles
 from paystrata.plans.warehouse import FACT, WIDE, Warehouse
-from paystrata.plans.wide import WIDE_QUARANTINE
+from paystrata.plans.wide import WIDE_QUARANTINE, load_new_wide_rows
 from paystrata.schemas import DATE, ID, schema
 from paystrata.scratch import pinned
 from paystrata.session import in_parallel
@@ -76,8 +77,15 @@ def restate_corrected_wide_rows(warehouse: Warehouse) -> None:
 
 
 def apply_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
-    """Merge corrections into the fact and carry them to both marts and the wide table."""
+    """Merge corrections into the fact and carry them to both marts and the wide table.
+
+    Waiting payments are loaded first, or a correction with a high id would lift the watermarks past them.
+    A payment known only from its correction is also staged, so that the layers' counts still agree.
+    """
     warehouse.open_tables()
+    insert_if_absent(warehouse.staging, resent, first_by=["resend_id"])
+    load_new_facts(warehouse, warehouse.staging.read())
+    load_new_wide_rows(warehouse, warehouse.star())
     changed = merge_corrections(warehouse, resent)
     in_parallel(
         warehouse.spark,

@@ -33,6 +33,7 @@ def stream_landing_files(spark: SparkSession, landing: str, max_files: int) -> D
     """The records of all files under ``landing`` as a stream, each with its ``source_file``.
 
     ``unreadable_record`` holds the text of a record that does not fit the schema, and is otherwise null.
+    A file whose header names other columns, or another order, stops the stream rather than being misread.
     """
     schema = StructType([*BATCH_SCHEMA, StructField("unreadable_record", TEXT)])
     # Spark reads any field equal to nullValue as null, by default also the quoted empty one. With a
@@ -40,6 +41,7 @@ def stream_landing_files(spark: SparkSession, landing: str, max_files: int) -> D
     reader = spark.readStream.schema(schema).options(
         **CSV_FORMAT,
         nullValue=uuid.uuid4().hex,
+        enforceSchema="false",
         multiLine="true",
         recursiveFileLookup="true",
         mode="PERMISSIVE",

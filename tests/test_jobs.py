@@ -252,10 +252,18 @@ def test_corrections_reach_every_layer_and_older_records_are_ignored(spark, load
         assert corrections.apply_corrections(warehouse, frame(spark, "transactions_resent", records)) == changed
     for table in (warehouse.fact, warehouse.wide):
         assert values(table.read().where("tx_id = 6"), "tx_date", "amount_rub") == [("2026-08-01", "31.00")]
-    jobs.run_checks(warehouse, jobs.all_checks(warehouse, warehouse.fact.read()), strict=True)
+    jobs.run_checks(warehouse, jobs.all_checks(warehouse, warehouse.staging.read()), strict=True)
     assert_marts_equal_a_rebuild(warehouse)
 
 
+def test_a_correction_that_overtakes_the_load_hides_no_waiting_payment(spark, loaded_example):
+    stage(loaded_example, payment(10), payment(11))
+    correction = frame(spark, "transactions_resent", [(1, *payment(11, amount="5.00"))])
+    corrections.apply_corrections(loaded_example, correction)
+    figures = jobs.run_cycle(loaded_example, TODAY).figures
+    assert (figures["wide_rows"], figures["fact_rub"]) == (10, Decimal("3250.61"))
+
+
 def test_a_restatement_remembers_the_old_date_across_a_stop(spark, loaded_example):
     with stopping_at_publish(table=FACT.name, after=True), pytest.raises(Stopped):
         corrections.apply_corrections(loaded_example, frame(spark, "transactions_resent", CORRECTIONS[:2]))

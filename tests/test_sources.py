@@ -2,6 +2,7 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paystrata import schemas
@@ -83,6 +84,15 @@ def test_unreadable_csv_records_are_quarantined_and_no_file_loads_twice(warehous
     ]
 
 
+def test_a_file_with_swapped_columns_is_not_loaded(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "batch.csv").write_text("batch_ts,merchant_id,client_id,amount,currency,status,tx_ts\n,1,2,,,,\n")
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        ingest_files(warehouse, str(landing))
+    assert warehouse.staging.is_empty()
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     """An in-memory Derby database inside the session's own process, with the source tables and no rows."""
