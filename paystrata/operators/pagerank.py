@@ -36,9 +36,10 @@ def _routes(edges: DataFrame, degrees: DataFrame) -> DataFrame:
         F.col("target").alias("node"),
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    routes, measured = materialize_and_measure(shares.join(degrees.select("node", "lanes"), "node"), rows=F.count("*"))
+    routes, measured = materialize_and_measure(shares.join(degrees.select("node", "lanes"), "node"), edges=F.count("*"))
     most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, 1 + measured["rows"] // MIN_EDGES_PER_TASK)
+    # At least two, because a join does not take a single partition as partitioned by its keys.
+    partitions = min(most, 2 + measured["edges"] // MIN_EDGES_PER_TASK)
     return routes.repartition(partitions, "source", "lane").sortWithinPartitions("source", "lane")
 
 
@@ -65,6 +66,8 @@ def pagerank(
 
     even_share, received = 1 / node_count, degrees.select("node", "lanes", F.lit(0.0).alias("received"))
     try:
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        routes.count()
         for _ in range(iterations):
             lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
             senders = received.select(F.col("node").alias("source"), lane.alias("lane"), "received")

@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from paystrata.dataset import Dataset
+from paystrata.operators import pagerank
 from paystrata.operators.increments import above_watermark, between_dates
 from paystrata.plans import marts
 from paystrata.quality import monitors
 from paystrata.reports import queries, spend
+from paystrata.scratch import materialize_and_measure
 from tests.rows import plan_of
 
 
@@ -82,3 +84,17 @@ def test_the_star_join_splits_hot_keys_when_dimensions_are_too_large_to_broadcas
 def test_reports_need_no_cross_join_forced_broadcast_or_python(shuffling_session, data, query):
     plan = plan_of(query(shuffling_session, data.folder))
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", plan)
+
+
+def test_pagerank_does_not_shuffle_its_edges_in_every_iteration(shuffling_session, monkeypatch):
+    plans = []
+
+    def recording(rows, **measures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize_and_measure(rows, **measures)
+
+    monkeypatch.setattr(pagerank, "materialize_and_measure", recording)
+    edges = shuffling_session.range(50).selectExpr("id AS source", "id * id % 50 AS target", "1L AS weight")
+    pagerank.pagerank(shuffling_session.range(50).toDF("node"), edges, iterations=1)
+    between_join_and_edges = re.search("SortMergeJoin(.*?)InMemoryTableScan", plans[-1], re.DOTALL)[1]
+    assert "Exchange" not in between_join_and_edges
