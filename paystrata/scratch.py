@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -60,3 +60,10 @@ def pinned(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
         yield _write_and_reread(rows, folder, reader)
     finally:
         folder.discard()
+
+
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for many steps, all of whose results are removed at the end of the block."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(pinned(rows))

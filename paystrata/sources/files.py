@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+WRITE_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder, addressed through Hadoop's file system API."""
@@ -51,12 +53,13 @@ class Location:
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: bytes) -> None:
         """Make a new file appear in this folder whole or not at all."""
         draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            for start in range(0, len(content), WRITE_BYTES):
+                stream.write(bytearray(content[start : start + WRITE_BYTES]))
         finally:
             stream.close()
         if target.exists() or not self._fs.rename(draft._path, target._path):

@@ -285,7 +285,7 @@ class Table:
 
     def _publish(self, version: Version) -> None:
         try:
-            self._versions.add_file(_file_name(version.number), json.dumps(asdict(version)))
+            self._versions.add_file(_file_name(version.number), json.dumps(asdict(version)).encode())
         except FileExistsError as taken:
             raise WriteConflict(f"{self.layout.name} was published by another writer") from taken
         self._current = version
