@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import starts_of
 from paystrata.llm.corpus import doc_id, text_of
-from paystrata.llm.vocabularies import TOKEN_ID, load_vocabularies
+from paystrata.llm.vocabularies import LOOK_UP_BYTES, TOKEN_ID, load_vocabularies
 from paystrata.llm.workers import ship_package, slices
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
@@ -111,7 +111,7 @@ def _cut_pieces(
         return digest >> 1
 
     for batch in batches:
-        for doc_ids, texts in slices(batch.columns):
+        for doc_ids, texts in slices(batch.columns, LOOK_UP_BYTES):
             ids, counts = vocabulary.encode_texts(texts)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(TOKEN_ID, copy=False), counts + 1
             pieces = []

@@ -8,23 +8,25 @@ import base64
 import os
 from abc import ABC, abstractmethod
 from functools import cached_property, lru_cache
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from paystrata.llm.arrays import starts_of
 from paystrata.llm.words import Words, strings
 from paystrata.llm.workers import lists_of
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 40
+REMEMBERED_BYTES = 64 << 20
+# Every look-up passes over all remembered words, so it pays to look up much text at once.
+LOOK_UP_BYTES = 4 << 20
+WORDS_PER_CALL = 128
 # How byte-level vocabularies in the rank-file format split text before merging.
 RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE_SPACE_PROBE = " One  two's,\n\nthree\t4 \r\n\v\ffive "
@@ -51,7 +53,7 @@ class Tokens(NamedTuple):
 
 class Vocabulary(ABC):
     def __init__(self):
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     @abstractmethod
     def _encode_each(self, words: list[str]) -> Tokens:
@@ -64,24 +66,24 @@ class Vocabulary(ABC):
 
     def encode_words(self, words: Words) -> Tokens:
         """The tokens of each text's words; the white space between them yields none."""
-        encoded = self._look_up(strings(words.distinct))
-        lengths = np.fromiter(map(len, encoded), np.int64) // TOKEN_ID.itemsize
-        by_word = lists_of(np.frombuffer(b"".join(encoded), TOKEN_ID), lengths)
-        return Tokens(by_word.take(words.codes).flatten().to_numpy(), words.total(lengths))
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if unknown:
-            ids, counts = self._encode_each([words[place] for place in unknown])
-            for place, start, count in zip(unknown, starts_of(counts).tolist(), counts.tolist()):
-                encoded[place] = ids[start : start + count].tobytes()
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+        by_word = self._look_up(words.distinct.cast(pa.string()))
+        return Tokens(by_word.take(words.codes).flatten().to_numpy(), words.total(by_word.value_lengths()))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words; those not met before are encoded and remembered."""
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        rows, places = np.full(len(words), -1), pc.index_in(self._words, value_set=words)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unknown = words.filter(rows < 0)
+        if len(unknown):
+            rows[rows < 0] = len(self._words) + np.arange(len(unknown))
+            spelled, starts = strings(unknown), range(0, len(unknown), WORDS_PER_CALL)
+            encoded = [self._encode_each(spelled[start : start + WORDS_PER_CALL]) for start in starts]
+            ids = lists_of(*map(np.concatenate, zip(*encoded)))
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, ids])
+        return self._ids.take(rows)
 
 
 class TokenizerFile(Vocabulary):
