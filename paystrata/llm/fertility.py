@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paystrata.llm import text_counts
 from paystrata.llm.arrays import equal_runs, owners_of, sort_runs, sums_of
 from paystrata.llm.corpus import doc_id, label, text_of
-from paystrata.llm.vocabularies import Vocabulary, load_vocabularies
+from paystrata.llm.vocabularies import LOOK_UP_BYTES, Vocabulary, load_vocabularies
 from paystrata.llm.words import Words, strings
 from paystrata.llm.workers import batch_function, struct_of
 from paystrata.operators.keyed import join_null_safe
@@ -42,7 +42,7 @@ class Limits:
     Short texts scatter more, so their band of characters widens by ``scatter`` over the root of their words.
     """
 
-    fewer_chars: float = 0.8
+    fewer_chars: float = 0.85
     more_chars: float = 1.5
     more_fallback: float = 0.1
     less_variety: float = 0.75
@@ -66,12 +66,12 @@ def _token_measures(vocabulary: Vocabulary, words: Words, characters: np.ndarray
 
 def _measure(texts: pa.Array, vocabularies: Sequence[str]) -> pa.StructArray:
     words, whole = Words.of(texts), strings(texts)
-    characters = text_counts.word_characters(words)
-    means = np.mean([_token_measures(each, words, characters) for each in load_vocabularies(*vocabularies)], axis=0)
+    characters, symbols, content = text_counts.characters(words)
+    means = np.mean([_token_measures(each, words, content) for each in load_vocabularies(*vocabularies)], axis=0)
     return struct_of(
         n_words=words.counts,
         word_chars=characters,
-        n_symbols=text_counts.symbols(words),
+        n_symbols=symbols,
         n_dup_lines=pa.array(map(text_counts.duplicate_lines, whole), pa.int64()),
         n_repeat_words=text_counts.repeated_words(words),
         **{name: pa.array(values, mask=words.counts == 0) for name, values in zip(TOKEN_MEASURES, means)},
@@ -82,10 +82,13 @@ def _measure(texts: pa.Array, vocabularies: Sequence[str]) -> pa.StructArray:
 def measure_documents(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     """``doc_id``, ``lang``, ``script``, the ``COUNTS``, and the ``TOKEN_MEASURES`` averaged over the vocabulary files.
 
+    ``chars_per_token`` counts letters, marks and digits only: a run of symbols is one token but says nothing.
     ``token_entropy`` is in bits, and ``variety`` is that entropy on a scale from 0 to 1 for texts of any length.
     """
     fields = [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in TOKEN_MEASURES), "script string"]
-    measure = batch_function(docs.sparkSession, partial(_measure, vocabularies=vocabularies), ", ".join(fields))
+    measure = batch_function(
+        docs.sparkSession, partial(_measure, vocabularies=vocabularies), ", ".join(fields), LOOK_UP_BYTES
+    )
     lang = label("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
     return docs.select(doc_id(), lang, measure(text_of()).alias("measured")).select("doc_id", "lang", "measured.*")
 

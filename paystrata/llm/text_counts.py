@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from paystrata.llm.arrays import sums_of
 from paystrata.llm.corpus import WHITE_SPACE
-from paystrata.llm.words import Words, character_classes, code_points
+from paystrata.llm.words import Words, character_classes, code_points, strings
 
 SYMBOL = "[#*$%&|<>]"
+CONTENT = r"[\p{L}\p{M}\p{N}]"
 REPEAT_WINDOW = 3
 SCRIPTS = (
     "Latin",
@@ -33,12 +35,16 @@ SCRIPTS = (
 OTHER_SCRIPT = "Other"
 
 
-def word_characters(words: Words) -> np.ndarray:
-    return words.total(pc.utf8_length(words.distinct))
+@cache
+def _character_kinds() -> np.ndarray:
+    return character_classes([SYMBOL, CONTENT])
 
 
-def symbols(words: Words) -> np.ndarray:
-    return words.total(pc.count_substring_regex(words.distinct, SYMBOL))
+def characters(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: the code points in its words, the symbols among them, and the letters, marks and digits."""
+    lengths = pc.utf8_length(words.distinct).to_numpy()
+    kinds = _character_kinds().take(code_points("".join(strings(words.distinct))))
+    return words.total(lengths), words.total(sums_of(kinds == 1, lengths)), words.total(sums_of(kinds == 2, lengths))
 
 
 def duplicate_lines(text: str) -> int:
@@ -69,5 +75,5 @@ def _script_numbers() -> np.ndarray:
 
 def main_script(text: str) -> str:
     """The listed script with most characters in the text, or ``Other`` if none has any."""
-    characters = np.bincount(_script_numbers().take(code_points(text)), minlength=2)[1:]
-    return SCRIPTS[characters.argmax()] if characters.any() else OTHER_SCRIPT
+    counts = np.bincount(_script_numbers().take(code_points(text)), minlength=2)[1:]
+    return SCRIPTS[counts.argmax()] if counts.any() else OTHER_SCRIPT
