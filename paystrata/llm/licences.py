@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.corpus import doc_id, label, text_of
 from paystrata.llm.known_licences import known_texts
-from paystrata.operators.keyed import present
 from paystrata.scratch import materialize
 
 # Spellings that mean the same in a licence, each with the one that is kept.
@@ -51,36 +50,43 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
+LINE_START = r"\n[^\p{L}\p{N}\n©(]*+"
 # A line of a licence may itself begin with "copyright" after wrapping, but then one of these words follows.
-IN_RUNNING_TEXT = r"\s*+(?:and|holders?|interest|laws?|licen[cs]e|notices?|owners?|statement)\b"
-COPYRIGHT_LINE = rf"(?:copyright\b(?!{IN_RUNNING_TEXT})|©|\(c\) *+(?:\d{{4}}|copyright)).{{0,200}}+$"
+IN_RUNNING_TEXT = r"\W*+(?:and|holders?|interest|laws?|licen[cs]e|notices?|owners?|statement)\b"
+COPYRIGHT_LINE = rf"(?:copyright\b(?!{IN_RUNNING_TEXT})|©|\(c\) *+(?:\d{{4}}|copyright))[^\n]{{0,200}}+(?=\n)"
 LIST_MARK = r"\(?(?:\d{1,2}|[a-z])[.)][ \t]"
-BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+PUNCTUATION = r"[^a-z \n\p{L}\p{N}]++"
 SCOPES = ("text", "paragraph", "line")
 
 
-def _without_line_marks(text: Column) -> Column:
-    """The steps that look at lines: lower case, no copyright lines and no list numbering."""
-    return F.regexp_replace(F.lower(text), f"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARK})", "")
+def _with_wording(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``wording``: its lines as runs of lower-case letters and digits, in the usual spelling.
 
-
-def _with_digest(passages: DataFrame) -> DataFrame:
-    """Replace ``passage`` by the ``digest`` of its words in their usual spelling, articles aside; null without any."""
-    spaced = F.concat(F.lit(" "), F.replace(F.col("passage"), F.lit("&"), F.lit(" and ")), F.lit(" "))
+    Copyright lines, list numbering and articles are left out.
+    """
+    framed = F.concat(F.lit("\n"), F.lower("text"), F.lit("\n"))
+    unmarked = F.regexp_replace(framed, f"{LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARK})", "\n")
+    spaced = _replace(F.regexp_replace(_replace(unmarked, "&", " and "), PUNCTUATION, " "), "\n", " \n ")
     respelled = words = F.col("words")
-    for variant, usual in EQUIVALENT_SPELLINGS.items():
-        respelled = F.replace(respelled, F.lit(f" {variant} "), F.lit(f" {usual} "))
-    has_variant = words.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)}) ")
-    canonical = F.trim(F.regexp_replace(F.when(has_variant, respelled).otherwise(words), " (?:an?|the)(?= )", ""))
+    variants = [variant.replace(" ", r"\s++") for variant in EQUIVALENT_SPELLINGS]
+    for variant, usual in zip(variants, EQUIVALENT_SPELLINGS.values()):
+        respelled = F.regexp_replace(respelled, f" {variant}(?= )", f" {usual}")
+    in_usual_spelling = F.when(words.rlike(f" (?:{'|'.join(variants)}) "), respelled).otherwise(words)
     return (
-        passages.withColumn("words", F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
-        .withColumn("canonical", canonical)
-        .withColumn("digest", F.when(F.col("canonical") != "", F.sha2("canonical", 256)))
-        .drop("passage", "words", "canonical")
+        rows.withColumn("words", F.regexp_replace(spaced, " (?:an?|the)(?= )", ""))
+        .withColumn("wording", _replace(in_usual_spelling, " ", ""))
+        .drop("text", "words")
     )
 
 
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _digest(wording: Column) -> Column:
+    return F.sha2(_replace(wording, "\n", ""), 256).alias("digest")
+
+
 def built_in_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of common short licences, standard headers and one-line notices."""
     entries = json.dumps([{"licence": licence, "text": text} for licence, text in known_texts()])
@@ -93,20 +99,22 @@ def licence_digests(licences: DataFrame) -> DataFrame:
 
     The result is stored, so that the planner knows its size and broadcasts it only while it is small.
     """
-    digests = _with_digest(licences.select(label("licence"), _without_line_marks(text_of()).alias("passage")))
-    named = materialize(digests.groupBy("digest").agg(F.min("licence").alias("licence")).coalesce(1))
-    return named.where(present("digest", "licence"))
+    worded = _with_wording(licences.select(label("licence"), text_of().alias("text")))
+    named = materialize(worded.groupBy(_digest(F.col("wording"))).agg(F.min("licence").alias("licence")))
+    return named.where(F.isnotnull("licence") & (F.col("digest") != _digest(F.lit(""))))
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """Each document's entire text, paragraphs and lines, with the number of their ``scope`` and their ``place``."""
-    whole, paragraphs, lines = F.array("body"), F.col("paragraphs"), F.split("body", "\n")
+    """The ``digest`` of each document's entire text, paragraphs and lines, with their ``scope`` and ``place``."""
+    whole, paragraphs, lines = F.array("wording"), F.col("paragraphs"), F.split("wording", "\n")
     scopes = F.array(whole, F.array_except(paragraphs, whole), F.array_except(lines, paragraphs))
     return (
-        docs.select(doc_id(), F.xxhash64(text_of()).alias("text_hash"), _without_line_marks(text_of()).alias("body"))
-        .withColumn("paragraphs", F.split("body", BLANK_LINE))
+        _with_wording(docs.select(doc_id(), F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text")))
+        .withColumn("wording", F.btrim("wording", F.lit("\n")))
+        .withColumn("paragraphs", F.split("wording", r"\n\n+"))
         .select("doc_id", "text_hash", F.posexplode_outer(scopes).alias("scope", "passages"))
         .select("doc_id", "text_hash", "scope", F.posexplode_outer("passages").alias("place", "passage"))
+        .select("doc_id", "text_hash", "scope", "place", _digest(F.col("passage")))
     )
 
 
@@ -116,14 +124,14 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     Returns ``doc_id``, the canonical ``digest`` of the entire text, its ``licence``, the ``scope`` at which
     that matched (``text``, else the first ``paragraph``, else the first ``line``) and all ``licences`` found.
 
-    A text that is null, empty or without words has a null digest, and one that matches nothing has a
-    null licence and scope. Rows equal in id and text give one row; a null id is an id. Other columns are
+    A text that is null or without words has the digest of the empty text and matches nothing, which gives
+    a null licence and scope. Rows equal in id and text give one row; a null id is an id. Other columns are
     ignored, and no rows give no rows.
     """
     known = licence_digests(built_in_licences(docs.sparkSession) if licences is None else licences)
     is_whole, is_known = F.col("scope") == 0, F.isnotnull("licence")
     return (
-        _with_digest(_passages(docs))
+        _passages(docs)
         .join(known, "digest", "left")
         .where(is_whole | is_known)
         .groupBy("doc_id", "text_hash")
@@ -132,5 +140,6 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
             F.min(F.when(is_known, F.struct("scope", "place", "licence"))).alias("first"),
             F.sort_array(F.collect_set("licence")).alias("licences"),
         )
-        .select("doc_id", "digest", "first.licence", F.get(F.lit(list(SCOPES)), "first.scope").alias("scope"), "licences")
+        .withColumn("scope", F.get(F.lit(list(SCOPES)), "first.scope"))
+        .select("doc_id", "digest", "first.licence", "scope", "licences")
     )
