@@ -91,7 +91,7 @@ def train_language_model(
     max_languages: int = 256,
     landmarks: int = 512,
     longest_gram: int = 4,
-    ridge: float = 0.05,
+    ridge: float = 1.0,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the rows of ``labelled`` that have a ``lang`` and a letter in their ``text``.
