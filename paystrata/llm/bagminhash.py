@@ -119,7 +119,8 @@ def _record_points(earliest: np.ndarray, horizons: np.ndarray, owners, seeds, ti
     while len(times):
         draws = scramble(seeds + np.arange(block, 2 * block, dtype=np.uint64)[:, None] * GOLDEN_RATIO)
         points = np.cumsum(np.vstack([times, _waiting_times(draws)]), axis=0)
-        np.minimum.at(earliest.ravel(), (owners * components + _choices(draws, components)).ravel(), points[:-1].ravel())
+        cells = owners * components + _choices(draws, components)
+        np.minimum.at(earliest.ravel(), cells.ravel(), points[:-1].ravel())
         running = np.flatnonzero(points[-1] <= horizons[owners])
         owners, seeds, times, block = owners[running], seeds[running], points[-1, running], 2 * block
 

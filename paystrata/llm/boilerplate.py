@@ -84,8 +84,8 @@ def boilerplate_edits(docs: DataFrame, min_sites: int = 10, site: str = "source"
     Every input row gives one row, also a repeated one or one with a null id. Null and empty texts come
     back as they are. Other columns are ignored, and no rows give no rows.
     """
-    edited = _edited(docs, min_sites, site, sketch_bits)
-    return edited.select(F.col("row.doc_id").cast("long").alias("doc_id"), F.col("cleaned").alias("text"), "removed_lines")
+    columns = F.col("row.doc_id").cast("long").alias("doc_id"), F.col("cleaned").alias("text"), "removed_lines"
+    return _edited(docs, min_sites, site, sketch_bits).select(*columns)
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10) -> DataFrame:

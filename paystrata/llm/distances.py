@@ -60,7 +60,7 @@ def _nearest_in_block(queries: Vectors, candidates: Vectors, count: int) -> Neig
 
 
 def nearest(queries: Vectors, candidates: Vectors, count: int) -> list[Neighbours]:
-    """For blocks of queries, the ``count`` candidates at the smallest Euclidean distance, other than the query itself."""
+    """For blocks of queries, the ``count`` candidates nearest in Euclidean distance, a query itself aside."""
     step = max(BLOCK_PAIRS // len(candidates.ids), 1)
     blocks = (queries.take(slice(start, start + step)) for start in range(0, len(queries.ids), step))
     return [_nearest_in_block(block, candidates, count) for block in blocks]

@@ -54,8 +54,8 @@ class Mix:
 
     def shares(self) -> DataFrame:
         """One row per input row: its ``size``, its source's size and target, and the size ``taken`` in ``copies``."""
-        taken = (F.col("size") * F.col("copies")).alias("taken")
-        return self._with_copies(self.sized).select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+        counted = self._with_copies(self.sized).withColumn("taken", F.col("size") * F.col("copies"))
+        return counted.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
     def take(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned on, with all their columns, each as often as the mix takes it."""
@@ -125,8 +125,8 @@ def plan_mix(
     weighted = join_null_safe(supplies, wanted, ["source"], "left")
     sources = _targets(materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0)))), budget, max_epochs)
 
-    queues = materialize(sized.groupBy("source", "ticket").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("size")))
-    turns = materialize(_turns(queues, sources, max_epochs))
+    queues = sized.groupBy("source", "ticket").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("size"))
+    turns = materialize(_turns(materialize(queues), sources, max_epochs))
     in_order = scan_in_order(turns, [], ["finish", "source", "epoch", "ticket"], served=running_sum(F.col("size")))
     schedule = in_order.where(F.col("served") <= budget)
     cuts = schedule.groupBy("source").agg(F.max(F.struct("epoch", "ticket")).alias("last"))

@@ -96,7 +96,7 @@ def _texts_of(docs: DataFrame, followers: DataFrame, store: Store) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs`` (``one``, ``other``) that reach the threshold. A hub goes in ``one``, as work is dealt by ``other``."""
+    """The ``pairs`` (``one``, ``other``) that reach the threshold. Work is dealt by ``other``: no hubs there."""
     between = batch_function(pairs.sparkSession, similarity.between, "double", SLICE_BYTES)
     with_texts = pairs.join(texts.toDF("one", "one_text"), "one").join(texts.toDF("other", "other_text"), "other")
     return with_texts.where(between("one_text", "other_text") >= similarity.threshold).select(*pairs.columns)
@@ -108,10 +108,14 @@ def _with_root(rows: DataFrame, components: DataFrame, node: str = "text_id") ->
     return found.withColumn("root", F.coalesce("found", node)).drop("found")
 
 
+def _is_mixed(name: str) -> Column:
+    return (F.min(name) != F.max(name)).alias("mixed")
+
+
 def _unsettled(followers: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """``text_id`` and ``root`` of the followers who share a bucket with a follower of another class."""
     rooted = store(_with_root(followers.drop("leader"), components))
-    mixed = store(rooted.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed"))
+    mixed = store(rooted.groupBy("bucket").agg(_is_mixed("root")).where("mixed"))
     return store(found_in(rooted, mixed, ["bucket"]).select("text_id", "root").distinct())
 
 
@@ -122,7 +126,7 @@ def _prefixes(bags: DataFrame, similarity: Similarity, store: Store) -> DataFram
     this ``token`` on: the most that the bag can share with a partner if this is their first in common.
     """
     postings = bags.select("text_id", F.xxhash64("root").alias("class"), F.explode("tokens").alias("token"))
-    spread = postings.groupBy("token").agg(F.count("*").alias("texts"), (F.min("class") != F.max("class")).alias("mixed"))
+    spread = postings.groupBy("token").agg(F.count("*").alias("texts"), _is_mixed("class"))
     rarest_first = (
         postings.drop("class")
         .join(store(spread.where("mixed").drop("mixed")), "token")
@@ -203,9 +207,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         members = materialize(members if mergers is None else _with_root(members, mergers, "root"))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_id")
     classes = materialize(members.groupBy("root").agg(F.min(rank).alias("first"), F.sum("count").alias("class_size")))
-    return members.join(classes, "root").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (rank == F.col("first")).alias("kept"), "text_id"
-    )
+    class_id, kept = F.col("first.doc_id").alias("class_id"), (rank == F.col("first")).alias("kept")
+    return members.join(classes, "root").select("doc_id", class_id, "class_size", kept, "text_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -142,8 +142,9 @@ class VectorIndex:
             .join(queries, "id")
             .withColumn("is_query", F.lit(True))
         )
-        dealt = members.unionByName(visitors).repartition(self.shards, "shard").sortWithinPartitions("shard", "is_query")
-        return _ranked(dealt.mapInArrow(partial(_search_shards, count=count), NEIGHBOUR_COLUMNS), count)
+        dealt = members.unionByName(visitors).repartition(self.shards, "shard")
+        members_first = dealt.sortWithinPartitions("shard", "is_query")
+        return _ranked(members_first.mapInArrow(partial(_search_shards, count=count), NEIGHBOUR_COLUMNS), count)
 
     def brute_force(self, queries: Vectors, count: int) -> DataFrame:
         """The true neighbours of a block of queries, from one scan of all vectors."""

@@ -10,7 +10,7 @@ from tests.rows import frame, plan_of, values
 
 # The holders and years in these copies are made up.
 MIT_COPY = f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019 Some One\r\n{known_licences.MIT}"
-RESPELLED = known_licences.MIT.replace("sublicense", "sub-\nlicense").replace("NONINF", "NON-INF").replace(" and ", " & ")
+RESPELLED = known_licences.MIT.replace("sublic", "sub-\nlic").replace("NONINF", "NON-INF").replace(" and ", " & ")
 BSD_COPY = "© 2001 Org\nAll rights reserved.\n" + known_licences.BODIES["BSD-3-Clause"].replace("HOLDER ", "OWNER ")
 CASES = {
     "titled copy": (MIT_COPY, "MIT", "text"),
@@ -20,7 +20,7 @@ CASES = {
     "one word changed": (MIT_COPY.replace("without restriction", "with restriction"), None, None),
     "one clause added": (f"{MIT_COPY}It shall not be used for evil.", None, None),
     "header paragraph": (f"{known_licences.MPL_HEADER}\n{prose(1)}", "MPL-2.0", "paragraph"),
-    "two notices": (f"{prose(2)}\nLicensed under CC BY-NC 4.0.\nreleased under the MIT licence", "CC-BY-NC-4.0", "line"),
+    "two notices": (f"{prose(2)}\nLicensed under CC BY-NC 4.0.\nreleased under MIT licence", "CC-BY-NC-4.0", "line"),
     "denied notice": ("This is not released under the MIT License.", None, None),
     **{
         f"{licence} in comments {width} wide": (

@@ -84,7 +84,8 @@ def test_links_that_miss_the_leader_of_their_only_bucket_are_found(spark):
     crowded = [text for text, bucket in zip(texts, buckets) if bucket == max(buckets, key=buckets.count)]
     expected = brute_force_classes(crowded)
     assert 1 < sum(doc != first for doc, first in expected) < len(crowded) // 2
-    assert values(near_duplicate_classes(documents(spark, enumerate(crowded)), one_bucket), "doc_id", "class_id") == expected
+    found = near_duplicate_classes(documents(spark, enumerate(crowded)), one_bucket)
+    assert values(found, "doc_id", "class_id") == expected
 
 
 def test_large_families_and_a_common_passage_need_few_comparisons(spark, monkeypatch):

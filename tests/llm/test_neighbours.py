@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -54,7 +55,7 @@ def test_the_query_ranks_exact_distances_and_reaches_its_recall(spark, data_root
     stored = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     vectors = np.array(stored["embedding"].to_pylist())
     found = queries.nearest_embeddings(spark, str(data_root / "sf0.1")).collect()
-    assert [row[:2] for row in found] == [(query, rank) for query in range(0, len(vectors), 100) for rank in range(1, 11)]
+    assert [row[:2] for row in found] == list(product(range(0, len(vectors), 100), range(1, 11)))
     assert [row.score for row in found] == pytest.approx(
         [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found], rel=1e-12
     )

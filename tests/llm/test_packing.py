@@ -85,7 +85,7 @@ def test_odd_rows_survive_the_round_trip_through_several_shards(odd_docs, tokeni
     packed = pack_documents(odd_docs, tokenizer, capacity=128, shard_pieces=500)
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert max(sequence_lengths(pieces)) <= 128
-    unpacked = [(*row[:4], sequences[row.sequence_id].ids[4 * row.offset : 4 * (row.offset + row.length)]) for row in pieces]
+    unpacked = [(*row[:4], sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length]) for row in pieces]
     assert in_order(unpacked) == expected_pieces(tokenizer, ODD_ROWS, 128)
 
 
