@@ -7,12 +7,16 @@ labels under constraints", 2009), and the modularity of the item graph follows e
 per member and label. Every step is linear in the number of links.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.scratch import materialize, materialize_and_measure
+from paystrata.scratch import materialize, materialize_and_measure, release
+
+log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 100
 MIN_GAIN = 0.002
 
 
@@ -43,14 +47,17 @@ def _relabel(links: DataFrame, counts: DataFrame, strengths: DataFrame, total_st
         .agg(_best_label(F.col("items") - degree * F.col("label_share")))
     )
     turnout = choices.groupBy("label").agg(F.sum(degree * (degree - 1) / total_strength).alias("label_share"))
-    return materialize(
+    turnout = materialize(turnout)
+    labels = materialize(
         links.join(choices.drop("degree"), "member")
         .groupBy("item", "strength", "label")
         .agg(F.sum(degree - 1).alias("votes"))
-        .join(materialize(turnout), "label")
+        .join(turnout, "label")
         .groupBy("item", "strength")
         .agg(_best_label(F.col("votes") - F.col("strength") * F.col("label_share")))
     )
+    release(choices, turnout)
+    return labels
 
 
 def find_communities(links: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -58,7 +65,7 @@ def find_communities(links: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
 
     ``strength`` is the total weight of the item's edges and ``community`` the lowest item in its
     community. Where no division beats leaving all items together, they are left together, so
-    modularity is never negative.
+    modularity is never negative. A warning is logged if it is still rising after ``max_iterations``.
     """
     links = materialize(links)
     degrees = materialize(links.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1))
@@ -75,11 +82,14 @@ def find_communities(links: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     for _ in range(max_iterations):
         counts, strengths, modularity = _tally(shared.drop("strength"), labels, measured["total"])
         if modularity > best_modularity:
+            release(best)
             best, best_modularity = labels, modularity
         if modularity < previous + MIN_GAIN:
             break
         labels, previous = _relabel(shared, counts, strengths, measured["total"]), modularity
+        release(counts, strengths)
+    else:
+        log.warning("the search for communities was stopped after %d iterations", max_iterations)
 
-    best = materialize(best)
     names = materialize(best.groupBy("label").agg(F.min("item").alias("community")))
     return best.join(names, "label").select("item", "strength", "community")

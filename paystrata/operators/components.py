@@ -7,32 +7,30 @@ never grows, and a chain of any length collapses in a logarithmic number of step
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.scratch import materialize, materialize_and_measure
+from paystrata.scratch import materialize, materialize_and_measure, release
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """Materialized, so that adaptive execution can split a hub's edges in the join that follows."""
-    return materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
-
-
-def _rewired(edges: DataFrame, high: Column, low: Column) -> tuple[DataFrame, int]:
+def _rewired(edges: DataFrame, end: str, high: Column, low: Column) -> tuple[DataFrame, int]:
+    """New edges, which may use the ``lowest`` neighbour of each old one's ``end``, and how many have moved."""
+    # Materialized, so that adaptive execution can split a hub's edges in the join.
+    lowest = materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
+    joined = edges.join(lowest, F.col(end) == F.col("node"), "left")
     moved = (high != F.col("high")) | (low != F.col("low"))
-    distinct = edges.groupBy(high.alias("high"), low.alias("low")).agg(F.max(moved).alias("moved"))
+    distinct = joined.groupBy(high.alias("high"), low.alias("low")).agg(F.max(moved).alias("moved"))
     stored, measured = materialize_and_measure(distinct, moves=F.count_if("moved"))
-    return stored.drop("moved"), measured["moves"]
+    release(lowest, edges)
+    return stored, measured["moves"]
 
 
 def _large_star(edges: DataFrame) -> tuple[DataFrame, int]:
     """Every node hands its higher neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return _rewired(joined, F.col("high"), F.coalesce("lowest", "low"))
+    return _rewired(edges, "low", F.col("high"), F.coalesce("lowest", "low"))
 
 
 def _small_star(edges: DataFrame) -> tuple[DataFrame, int]:
     """Every node hands its other lower neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
     handed = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _rewired(joined, handed, F.col("lowest"))
+    return _rewired(edges, "high", handed, F.col("lowest"))
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

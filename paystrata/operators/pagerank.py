@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import or_zero
 from paystrata.operators.keyed import union_all
-from paystrata.scratch import materialize, materialize_and_measure
+from paystrata.scratch import materialize, materialize_and_measure, release
 
 EDGES_PER_LANE = 10_000
 MIN_EDGES_PER_TASK = 25_000
@@ -76,7 +76,9 @@ def pagerank(
                 .groupBy("node", "lanes")
                 .agg(F.sum(score(even_share) * F.col("share")).alias("received"))
             )
+            sent = received
             received, measured = materialize_and_measure(delivered, total=or_zero(F.sum("received")))
+            release(sent)
             even_share = (1 - damping * measured["total"]) / node_count
     finally:
         routes.unpersist()

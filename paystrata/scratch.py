@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from paystrata.sources.files import Location
 
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -39,7 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet rather than ``checkpoint()``: later steps can prune columns, and the planner sees the
     true size instead of an estimate that grows with every iteration.
     """
-    return _write_and_reread(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    stored = _write_and_reread(rows, folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Free the storage of materialized results that nothing will read again. Other DataFrames are passed over."""
+    for stored in results:
+        if folder := _folder_of.pop(stored, None):
+            folder.discard()
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
