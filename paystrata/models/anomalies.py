@@ -1,8 +1,8 @@
 """How far each payment departs from its client's habits, learned without labels.
 
-Each payment is judged against the other payments only. Habits are a fixed number of counts and sums,
-rolled up from totals per client and merchant, so payments are aggregated once and joined once however
-large a client is. Where a client has few payments, the habits of the merchant or of everyone fill in.
+Each payment is judged against the other payments only. Habits are counts and sums rolled up from totals
+per client, merchant and currency, so payments are aggregated once and joined once however large a client
+is. Where a client has few payments, the habits of the merchant or of everyone fill in.
 """
 
 from collections.abc import Iterable
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.measures import or_zero
-from paystrata.functions.money import FIXED_RATES, HOME_CURRENCY
 from paystrata.models.features import log_amount
 from paystrata.operators.keyed import join_null_safe
 from paystrata.plans.layers import Star
@@ -22,42 +21,43 @@ PAIR = ["client_id", "merchant_id"]
 PRIOR_PAYMENTS = 10.0
 MIN_VARIANCE = 0.05
 HOURS_PER_BAND = 3
-CURRENCIES = (HOME_CURRENCY, *FIXED_RATES)
-# Names of the counts per class. Class 0 takes nulls and unlisted values.
+# Names of the counts per band of hours. Band 0 takes the payments without a time.
 HOUR_COUNTS = [f"hour_{number}" for number in range(24 // HOURS_PER_BAND + 1)]
-CURRENCY_COUNTS = [f"currency_{number}" for number in range(len(CURRENCIES) + 1)]
 
 
 def _hour_class() -> Column:
     return or_zero(F.floor(F.hour("tx_ts") / HOURS_PER_BAND) + 1).cast("int")
 
 
-def _currency_class() -> Column:
-    return or_zero(F.array_position(F.lit(list(CURRENCIES)), F.col("currency"))).cast("int")
-
-
 def _described(facts: DataFrame) -> DataFrame:
     """A zero amount is a card check rather than a purchase, and has no ``size``."""
     size = F.when(F.col("amount_rub") != 0, log_amount())
-    traits = {"size": size, "hour": _hour_class(), "currency": _currency_class()}
-    return facts.withColumns(traits).select("tx_id", *PAIR, *traits)
+    traits = {"size": size, "hour": _hour_class()}
+    return facts.withColumns(traits).select("tx_id", *PAIR, "currency", *traits)
 
 
 def _sums(names: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _pair_totals(payments: DataFrame) -> DataFrame:
-    return payments.groupBy(*PAIR).agg(
+def _totals(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(*PAIR, "currency").agg(
         F.count("*").alias("payments"),
         F.count("size").alias("priced"),
         or_zero(F.sum("size")).alias("size"),
         or_zero(F.sum(F.col("size") ** 2)).alias("size_squared"),
         *[F.count_if(F.col("hour") == number).alias(name) for number, name in enumerate(HOUR_COUNTS)],
-        *[F.count_if(F.col("currency") == number).alias(name) for number, name in enumerate(CURRENCY_COUNTS)],
     )
 
 
+def _with_payments_per(totals: DataFrame, **keys: list[str]) -> DataFrame:
+    """Add, under each name, the number of payments that agree with the row in those keys."""
+    counted = totals
+    for name, key in keys.items():
+        counted = join_null_safe(counted, materialize(totals.groupBy(*key).agg(F.sum("payments").alias(name))), key)
+    return counted
+
+
 def _merchant_habits(pairs: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each merchant's counts, and its ``usual_size``, which leans on that of its category."""
     totals = pairs.groupBy("merchant_id").agg(*_sums(["payments", "priced", "size", *HOUR_COUNTS]))
@@ -79,7 +79,7 @@ def _client_habits(pairs: DataFrame, clients: DataFrame) -> DataFrame:
     shifted = pairs.withColumns(
         {"excess": size - priced * usual, "squared": F.col("size_squared") - 2 * usual * size + priced * usual**2}
     )
-    counts = ["payments", "priced", "excess", *CURRENCY_COUNTS]
+    counts = ["payments", "priced", "excess", *HOUR_COUNTS]
     totals = shifted.groupBy("client_id").agg(*_sums([*counts, "squared"]))
     totals = materialize(totals.join(clients.select("client_id", "segment"), "client_id", "left"))
     own_variance = F.try_divide(F.col("squared") - F.try_divide(F.col("excess") ** 2, priced), priced - 1)
@@ -98,27 +98,27 @@ def _surprises() -> dict[str, Column]:
     """Non-negative terms on a logarithmic scale, so that they can be added.
 
     Currency and merchant count by how much rarer they are for the client than for everyone, so that a
-    small shop or a foreign currency is no anomaly in itself.
+    small shop or a foreign currency is no anomaly in itself. An hour counts by how rare it is at the
+    merchant, and on top of that if it is rarer for the client than for everyone.
     """
 
-    def alike(habits: str, counts: list[str], own_class: str) -> Column:
-        return F.get(F.array(*[F.col(habits)[name] for name in counts]), F.col(own_class))
+    def in_same_hours(habits: str) -> Column:
+        return F.get(F.array(*[F.col(habits)[name] for name in HOUR_COUNTS]), F.col("hour"))
 
     def rarer_for_client(times_seen: Column, seen_by_all: Column) -> Column:
         overall = seen_by_all / F.col("everyone.payments")
-        return F.log1p(overall / _share_among_others(times_seen, "client", overall))
+        return overall / _share_among_others(times_seen, "client", overall)
 
-    hour_share = alike("everyone", HOUR_COUNTS, "hour") / F.col("everyone.payments")
-    for habits in ("merchant", "pair"):
-        hour_share = _share_among_others(alike(habits, HOUR_COUNTS, "hour"), habits, hour_share)
+    hour_share = in_same_hours("everyone") / F.col("everyone.payments")
+    merchant_hour_share = _share_among_others(in_same_hours("merchant"), "merchant", hour_share)
+    hour_rarity = F.greatest(rarer_for_client(in_same_hours("client"), in_same_hours("everyone")), F.lit(1.0))
     excess = F.col("size") - F.col("usual_size")
     usual_excess = (F.col("client.excess") - excess) / (F.col("client.priced") - 1 + PRIOR_PAYMENTS)
-    same_currency = [alike(habits, CURRENCY_COUNTS, "currency") for habits in ("client", "everyone")]
     return {
         "amount": or_zero((excess - usual_excess) ** 2 / (2 * F.col("client.variance"))),
-        "hour": F.log(1 / hour_share),
-        "currency": rarer_for_client(*same_currency),
-        "merchant": rarer_for_client(F.col("pair.payments"), F.col("merchant.payments")),
+        "hour": F.log(hour_rarity / merchant_hour_share),
+        "currency": F.log1p(rarer_for_client(F.col("by_client_in_currency"), F.col("in_currency"))),
+        "merchant": F.log1p(rarer_for_client(F.col("by_client_at_merchant"), F.col("merchant.payments"))),
     }
 
 
@@ -128,17 +128,20 @@ def anomaly_scores(star: Star) -> DataFrame:
     Payments without a client are judged against one another, and so are those without a merchant.
     """
     payments = _described(star.facts)
-    overall = {name: or_zero(F.sum(name)) for name in ("payments", *HOUR_COUNTS, *CURRENCY_COUNTS)}
-    pairs, everyone = materialize_and_measure(_pair_totals(payments), **overall)
-    pairs = join_null_safe(pairs, materialize(_merchant_habits(pairs, star.merchants)), ["merchant_id"])
-    habits = join_null_safe(
-        pairs.select(*PAIR, F.struct("payments", *HOUR_COUNTS).alias("pair"), "merchant", "usual_size"),
-        materialize(_client_habits(pairs, star.clients)),
-        ["client_id"],
+    overall = {name: or_zero(F.sum(name)) for name in ("payments", *HOUR_COUNTS)}
+    totals, everyone = materialize_and_measure(_totals(payments), **overall)
+    merchants = materialize(_merchant_habits(totals, star.merchants))
+    clients = materialize(_client_habits(join_null_safe(totals, merchants, ["merchant_id"]), star.clients))
+    counted = _with_payments_per(
+        totals.select(*PAIR, "currency", "payments"),
+        by_client_at_merchant=PAIR,
+        by_client_in_currency=["client_id", "currency"],
+        in_currency=["currency"],
     )
+    habits = join_null_safe(join_null_safe(counted, merchants, ["merchant_id"]), clients, ["client_id"])
     surprises = _surprises()
     scored = (
-        join_null_safe(payments, habits, PAIR)
+        join_null_safe(payments, habits, [*PAIR, "currency"])
         .withColumn("everyone", F.struct(*[F.lit(count).alias(name) for name, count in everyone.items()]))
         .select("tx_id", *PAIR, *[value.alias(f"{name}_surprise") for name, value in surprises.items()])
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import is_declined, is_success, or_zero
 from paystrata.models.features import amount_band
-from paystrata.models.logistic import with_probability
+from paystrata.models.logistic import Fit, with_probability
 from paystrata.operators.keyed import present
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize
@@ -49,7 +49,7 @@ def _track_records(training: DataFrame, key: str, base_rate: float) -> DataFrame
     return materialize(counts.unionByName(for_scoring).select(key, "fold", record))
 
 
-def decline_probabilities(star: Star, trained_before: date) -> DataFrame:
+def decline_probabilities(star: Star, trained_before: date, fit: Fit = Fit(penalty=1e-3)) -> DataFrame:
     """Learn from the settled payments before ``trained_before`` and score all later ones.
 
     The model is a logistic regression on amount, hour, currency, segment, category and the earlier
@@ -67,5 +67,5 @@ def decline_probabilities(star: Star, trained_before: date) -> DataFrame:
 
     training, later = (_with_categorical_features(star.with_facts(rows)) for rows in (training, later))
     features = [*CATEGORICAL, *TRACK_RECORDS.values()]
-    scored = with_probability(training, later, features, "declined", "decline_probability", penalty=1e-3)
+    scored = with_probability(training, later, features, "declined", "decline_probability", fit)
     return scored.select("tx_id", "declined", "decline_probability")

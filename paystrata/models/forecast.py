@@ -1,7 +1,7 @@
 """Daily spend per category, forecast as a weekly pattern times the recent level.
 
-Both are medians, so a single huge payment does not move them. Every group that is summarised here
-holds at most a few months of daily totals.
+Both are medians, so a single huge payment does not move them. The pattern is fitted on all earlier
+days, which are one row per category and day.
 """
 
 from datetime import date, timedelta
@@ -16,25 +16,23 @@ from paystrata.plans.layers import Star
 from paystrata.schemas import TOTAL
 from paystrata.scratch import materialize
 
-PATTERN_DAYS = 140
 LEVEL_DAYS = 35
 # How far the level follows the recent weeks rather than staying at that of the whole pattern.
 LEVEL_TRUST = 0.6
 
 
 def _daily_series(star: Star, first_day: date, days: int) -> DataFrame:
-    """Each known category's spend on every day from the start of the pattern, or its first payment, to the horizon."""
+    """Each known category's spend on every day from its first payment to the horizon."""
     daily = materialize(
         star.categorised()
         .where(is_success() & present("tx_ts"))
         .groupBy("category", F.col("tx_date").alias("report_date"))
         .agg(spend().alias("actual_rub"))
     )
-    start = F.greatest(F.min("report_date"), F.lit(first_day - timedelta(days=PATTERN_DAYS)))
     calendar = (
         daily.where(F.col("report_date") < first_day)
         .groupBy("category")
-        .agg(F.sequence(start, F.lit(first_day + timedelta(days=days - 1))).alias("days"))
+        .agg(F.sequence(F.min("report_date"), F.lit(first_day + timedelta(days=days - 1))).alias("days"))
         .select("category", F.explode("days").alias("report_date"))
     )
     filled = calendar.join(daily, ["category", "report_date"], "left")

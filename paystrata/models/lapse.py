@@ -1,58 +1,68 @@
 """Which recently active clients will stop paying."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.measures import is_success, or_zero
-from paystrata.models.logistic import with_probability
+from paystrata.models.logistic import Fit, with_probability
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize
 
 RECENT_DAYS = 60
 HORIZON_DAYS = 30
-LOOKBACK_DAYS = 120
-# How long before the prediction date each set of training examples is taken. None is later than one
-# horizon before it, so every training outcome is known by then.
 TRAINING_OFFSETS = (30, 45, 60, 75, 90)
 
 
-def _snapshots(star: Star, cutoffs: list[date]) -> DataFrame:
-    """One row per cutoff and client active in the days before it: their habits until then, and what followed."""
-    days_before = F.datediff("cutoff", "tx_date")
+def _snapshot(cutoff: date) -> Column:
+    """From a client's payments per day: their habits in all the time before ``cutoff``, and what followed."""
+    days_before = F.datediff(F.lit(cutoff), "tx_date")
 
-    def payments_within(first: int, last: int):
+    def payments_within(first: int, last: int) -> Column:
         return or_zero(F.sum(F.when(days_before.between(first, last), F.col("payments"))))
 
     past = F.when(days_before >= 1, days_before)
+    return F.struct(
+        F.lit(cutoff).alias("cutoff"),
+        payments_within(1, RECENT_DAYS).alias("recent_tx"),
+        payments_within(1, 14).alias("latest_tx"),
+        F.count(past).alias("active_days"),
+        F.min(past).alias("silent_days"),
+        F.max(past).alias("known_days"),
+        (payments_within(1 - HORIZON_DAYS, 0) == 0).alias("lapsed"),
+    )
+
+
+def _snapshots(star: Star, cutoffs: list[date]) -> DataFrame:
+    """One row per cutoff and client active in the days before it."""
     return (
         star.facts.where(is_success())
         .groupBy("client_id", "tx_date")
         .agg(F.count("*").alias("payments"))
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(days_before.between(1 - HORIZON_DAYS, LOOKBACK_DAYS))
-        .groupBy("client_id", "cutoff")
-        .agg(
-            payments_within(1, RECENT_DAYS).alias("recent_tx"),
-            payments_within(1, 14).alias("latest_tx"),
-            F.count(past).alias("active_days"),
-            F.min(past).alias("silent_days"),
-            F.max(past).alias("known_days"),
-            (payments_within(1 - HORIZON_DAYS, 0) == 0).alias("lapsed"),
-        )
-        .where(F.col("recent_tx") > 0)
+        .groupBy("client_id")
+        .agg(F.array(*map(_snapshot, cutoffs)).alias("snapshots"))
         .join(star.clients.select("client_id", "segment"), "client_id")
+        .select("client_id", "segment", F.inline("snapshots"))
+        .where(F.col("recent_tx") > 0)
     )
 
 
-def lapse_probabilities(star: Star, predicted_from: date) -> DataFrame:
+def lapse_probabilities(
+    star: Star, predicted_from: date, training_offsets: Sequence[int] = TRAINING_OFFSETS, fit: Fit = Fit(penalty=1e-4)
+) -> DataFrame:
     """For each client who paid in the 60 days before ``predicted_from``, the chance of no payment in the next 30.
 
     ``lapsed`` tells what then happened; the model is fitted on earlier periods and never sees it. Its
     strongest signal is the number of visits missed: the current silence times the client's usual pace.
+
+    ``training_offsets`` bound the labelled examples to one per client and offset: the client as seen that many
+    days before ``predicted_from``. Each must be at least 30, so that its outcome is known by then.
     """
-    cutoffs = [predicted_from - timedelta(days=days) for days in (0, *TRAINING_OFFSETS)]
+    if min(training_offsets) < HORIZON_DAYS:
+        raise ValueError(f"training offsets must be at least {HORIZON_DAYS} days")
+    cutoffs = [predicted_from - timedelta(days=days) for days in (0, *training_offsets)]
     silent_days = F.col("silent_days")
     pace = F.col("active_days") / (F.col("known_days") - silent_days + 14)
     features = {
@@ -66,5 +76,5 @@ def lapse_probabilities(star: Star, predicted_from: date) -> DataFrame:
     snapshots = materialize(_snapshots(star, cutoffs).withColumns(coarse))
     is_current = F.col("cutoff") == predicted_from
     training, current = snapshots.where(~is_current), snapshots.where(is_current)
-    scored = with_probability(training, current, [*features, "segment"], "lapsed", "lapse_probability", penalty=1e-4)
+    scored = with_probability(training, current, [*features, "segment"], "lapsed", "lapse_probability", fit)
     return scored.select("client_id", "recent_tx", "lapsed", "lapse_probability")

@@ -1,6 +1,8 @@
 """Fitting and applying a probability model."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -11,12 +13,24 @@ from pyspark.sql import functions as F
 from paystrata.functions.measures import or_zero
 from paystrata.scratch import materialize_and_measure, scratch_folder
 
-HASHED_FEATURES = 2**12
-MAX_ITERATIONS = 25
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """How a regression is fitted.
+
+    It runs until it converges, and logs a warning if ``max_iterations`` stop it first. The values of text
+    features share ``hash_slots`` coefficients, so raise that if they have thousands of values.
+    """
+
+    penalty: float
+    max_iterations: int = 1000
+    hash_slots: int = 2**12
 
 
 def with_probability(
-    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, name: str, penalty: float
+    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, name: str, fit: Fit
 ) -> DataFrame:
     """Add to ``scored`` the probability of the boolean ``label`` under a logistic regression fitted on ``training``.
 
@@ -31,11 +45,14 @@ def with_probability(
     )
     if counts["positive"] in (0, counts["total"]):
         return scored.withColumn(name, F.lit((counts["positive"] + 1) / (counts["total"] + 2)))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=fit.hash_slots)
+    regression = LogisticRegression(weightCol="weight", regParam=fit.penalty, maxIter=fit.max_iterations, tol=1e-4)
+    model = regression.fit(hasher.transform(examples))
+    if model.summary.totalIterations >= fit.max_iterations:
+        log.warning("the regression for %s was stopped after %d iterations", name, fit.max_iterations)
     # A freshly fitted model holds its training summary and through it the session, which cannot be sent
     # to executors once it has observed metrics. A saved model holds only the coefficients.
     saved = str(scratch_folder(training.sparkSession) / "model")
-    regression.fit(hasher.transform(examples)).save(saved)
+    model.save(saved)
     predicted = LogisticRegressionModel.load(saved).transform(hasher.transform(scored))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias(name))

@@ -1,5 +1,7 @@
 """Behavioural segments from the mix of categories that each client pays."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -12,6 +14,8 @@ from paystrata.operators.ordered import running_count, scan_in_order
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 
 def _profiles(star: Star, min_payments: int) -> DataFrame:
     """Per client, an array with the share of their successful payments in each category."""
@@ -30,12 +34,19 @@ def _profiles(star: Star, min_payments: int) -> DataFrame:
     )
 
 
-def behavioural_segments(star: Star, segments: int = 6, min_payments: int = 10, seed: int = 0) -> DataFrame:
-    """Cluster the clients with enough payments by k-means, with each one's squared distance to their cluster's mean."""
+def behavioural_segments(
+    star: Star, segments: int = 6, min_payments: int = 10, seed: int = 0, max_iterations: int = 300
+) -> DataFrame:
+    """Cluster the clients with enough payments by k-means, with each one's squared distance to their cluster's mean.
+
+    A warning is logged if the means are still moving after ``max_iterations``.
+    """
     profiles, measured = materialize_and_measure(_profiles(star, min_payments), clients=F.count("*"))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     if measured["clients"]:
-        model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(vectors)
+        model = KMeans(k=segments, seed=seed, tol=1e-3, maxIter=max_iterations, predictionCol="cluster_no").fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            log.warning("k-means was stopped after %d iterations", max_iterations)
         assigned = materialize(model.transform(vectors))
     else:
         assigned = vectors.withColumn("cluster_no", F.lit(0))

@@ -8,7 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from paystrata.dataset import Dataset
 from paystrata.models import queries
+from paystrata.models.declines import decline_probabilities
+from paystrata.models.logistic import Fit
+from paystrata.models.segments import behavioural_segments
+from paystrata.operators.communities import find_communities
 from tests.comparison import connect, query_layers
 from tests.example import CLIENTS, MERCHANTS, payment
 from tests.rows import values, write_inputs
@@ -156,6 +161,12 @@ def test_recommendations_beat_the_most_popular_merchants(run, supplied_dir):
     assert run(queries.recommend_merchants, supplied_dir).paid_later.sum() > baseline
 
 
+def test_recommendations_ignore_later_payments(run, supplied_dir, altered):
+    cut_off = altered("transactions_raw", "FROM transactions_raw WHERE tx_ts < '2026-09-01'")
+    before, after = (run(queries.recommend_merchants, folder) for folder in (supplied_dir, cut_off))
+    pd.testing.assert_frame_equal(before.drop(columns="paid_later"), after.drop(columns="paid_later"))
+
+
 def test_the_forecast_stands_beside_exact_actuals_and_baselines(run, data_dir):
     found = run(queries.forecast_daily_spend, data_dir)
     assert list(found.drop(columns="forecast_rub").itertuples(index=False, name=None)) == query_layers(
@@ -183,6 +194,12 @@ def test_the_forecast_ignores_later_payments(run, supplied_dir, altered):
     assert np.allclose(before, after)
 
 
+@pytest.mark.parametrize("query", [queries.forecast_daily_spend, queries.predict_client_lapse])
+def test_the_oldest_payments_still_count(run, supplied_dir, altered, query):
+    shortened = altered("transactions_raw", "FROM transactions_raw WHERE tx_ts >= '2026-03-20'")
+    assert not np.allclose(*(run(query, folder).iloc[:, -1] for folder in (supplied_dir, shortened)))
+
+
 def test_every_busy_merchant_gets_another_merchants_category(run, data_dir):
     found = run(queries.infer_merchant_category, data_dir)
     assert list(zip(found.merchant_id, found.tx_count, found.category)) == query_layers(
@@ -233,10 +250,33 @@ def test_payments_by_a_stranger_rank_as_anomalies(run, altered):
            UNION ALL FROM transactions_raw""",
     )
     scored = run(queries.score_payment_anomalies, tampered)
-    area = area_under_curve(scored.tx_id < 0, scored.anomaly_score)
-    if 0.965 <= area < 0.97:
-        pytest.xfail(f"known shortfall: the area is {area:.4f}")
-    assert area >= 0.97
+    assert area_under_curve(scored.tx_id < 0, scored.anomaly_score) >= 0.97
+
+
+@pytest.mark.parametrize(("finding", "least_area"), [("fraud", 0.85), ("mistake", 0.9)])
+def test_payments_that_the_risk_team_faulted_rank_above_genuine_ones(run, supplied_dir, finding, least_area):
+    cases = pd.read_parquet(f"{supplied_dir}/payment_reviews.parquet").sort_values("review_id")
+    cases = cases.drop_duplicates("tx_id", keep="last").merge(run(queries.score_payment_anomalies, supplied_dir))
+    cases = cases[cases.verdict.isin([finding, "genuine"])]
+    assert area_under_curve(cases.verdict == finding, cases.anomaly_score) >= least_area
+
+
+def test_each_clients_own_hours_and_currencies_are_learned(spark, tmp_path):
+    night, day = dict(client=1, currency="CNY", at="2026-10-10 03:00:00"), dict(client=2, at="2026-10-10 13:00:00")
+    probes = [night | dict(merchant=2), day | dict(merchant=2, at=night["at"]), night, night | dict(currency="GBP")]
+    payments = [payment(number, **habit) for number, habit in enumerate([*probes, *[night, day] * 50])]
+    data_dir = write_inputs(tmp_path, transactions_raw=payments, dim_client=CLIENTS, dim_merchant=MERCHANTS)
+    owl, lark, usual, foreign = queries.score_payment_anomalies(spark, data_dir).orderBy("tx_id").take(4)
+    assert lark.hour_surprise > owl.hour_surprise + 1
+    assert foreign.currency_surprise > usual.currency_surprise + 1
+
+
+def test_a_fit_that_is_stopped_early_says_so(spark, awkward_dir, caplog):
+    star = Dataset(spark, awkward_dir).star()
+    decline_probabilities(star, queries.HOLDOUT_START, Fit(penalty=0.1, max_iterations=1))
+    behavioural_segments(star, max_iterations=1)
+    find_communities(star.paid_pairs().toDF("member", "item"), max_iterations=1)
+    assert caplog.text.count("was stopped after 1 iterations") == 3
 
 
 def test_the_main_reason_names_the_habit_that_was_broken(spark, tmp_path):
