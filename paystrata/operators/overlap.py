@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.measures import or_zero
-from paystrata.operators.keyed import absent_from, flag_found, found_in, top_per_group
+from paystrata.operators.keyed import absent_from, found_in, top_per_group, union_all
 from paystrata.operators.ordered import running_count, scan_in_order
 from paystrata.scratch import materialize, materialize_and_measure
 
@@ -18,6 +18,9 @@ PAIR = ["item", "other_item"]
 # A member of more sets than this is a hub, and the pairs among its sets are never listed.
 HUB_DEGREE = 128
 SETS_PER_LANE = 1_000
+HUB_SETS_PER_LANE = 256
+# A set's hubs are folded into this many 64-bit words, from which the hubs that two sets share are bounded.
+SIGNATURE = [f"word_{number}" for number in range(4)]
 
 
 def _jaccard(shared: Column) -> Column:
@@ -42,13 +45,17 @@ def _count_shared(pairs: DataFrame, links: DataFrame, size: str) -> DataFrame:
 
 
 def _set_profiles(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Per set: its size, its number of hubs, and a 128-bit fingerprint of which hubs those are."""
-    is_hub = F.col("is_hub")
+    """Per set: its size, its number of hubs, and a 128-bit fingerprint and the signature of which hubs those are."""
+    is_hub, bit = F.isnotnull("rarity"), F.col("rarity") % (64 * len(SIGNATURE))
     halves = [F.bit_xor(F.when(is_hub, F.xxhash64("member", F.lit(half)))).alias(half) for half in ("upper", "lower")]
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    digests = [F.struct(*halves).alias("fingerprint")]
+    for number, word in enumerate(SIGNATURE):
+        digests.append(F.bit_xor(F.when(F.floor(bit / 64) == number, mask).otherwise(0)).alias(word))
     return (
-        flag_found(links, hubs, ["member"], "is_hub")
+        links.join(hubs, "member", "left")
         .groupBy("item")
-        .agg(F.count("*").alias("size"), F.count_if(is_hub).alias("hubs"), F.struct(*halves).alias("fingerprint"))
+        .agg(F.count("*").alias("size"), F.count_if(is_hub).alias("hubs"), *digests)
     )
 
 
@@ -60,10 +67,9 @@ def _ordinary_overlaps(links: DataFrame, profiles: DataFrame, min_shared: int) -
     meetings = (
         links.join(profiles, "item")
         .groupBy("member")
-        .agg(F.collect_list(F.struct("item", "size", "hubs")).alias("sets"))
-        .select("sets", F.explode("sets").alias("one"))
-        .select("one", F.explode("sets").alias("two"))
-        .where(F.col("one.item") < F.col("two.item"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "size", "hubs"))).alias("sets"))
+        .select("sets", F.posexplode("sets").alias("earlier", "two"))
+        .select("two", F.explode(F.slice("sets", 1, "earlier")).alias("one"))
         .select("one.*", *[F.col("two")[name].alias(f"other_{name}") for name in ("item", "size", "hubs")])
     )
     counted = meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared"))
@@ -71,43 +77,86 @@ def _ordinary_overlaps(links: DataFrame, profiles: DataFrame, min_shared: int) -
     return kept.unionByName(kept.toDF("other_item", "other_size", "other_hubs", "item", "size", "hubs", "shared"))
 
 
-def _hub_only_overlaps(seekers: DataFrame, profiles: DataFrame, hub_links: DataFrame, count: int) -> DataFrame:
-    """What ``seekers`` share in hubs with the sets that could rank on hubs alone.
+def _floors(overlaps: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each item's ``floor``, the similarity that its last place reaches at least, from lower bounds of ``shared``."""
+    shared = F.col("shared")
+    assured = overlaps.where(shared >= min_shared).groupBy(*PAIR).agg(F.max(_jaccard(shared)).alias("floor"))
+    last_places = top_per_group(assured, ["item"], [F.desc("floor")], count).where(F.col("place") == count)
+    return materialize(last_places.select("item", "floor"))
+
+
+def _hub_postings(hub_links: DataFrame, profiles: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each set under each of its hubs, as a seeker, and those that can rank on hubs alone again as the sought.
+
+    ``left`` counts a set's hubs from this one to its commonest. Among sets with the same hubs the smaller is
+    always the more similar, so the smallest few stand for all. A hub's sought sets are dealt to ``lanes``.
+    """
+    placed = scan_in_order(hub_links, ["item"], ["rarity"], place=running_count()).join(profiles, "item")
+    left = (F.col("hubs") - F.col("place") + 1).alias("left")
+    postings = materialize(placed.select("member", "item", "size", "hubs", *SIGNATURE, left))
+    sought = found_in(postings, top_per_group(profiles, ["hubs", "fingerprint"], ["size", "item"], count + 1), ["item"])
+    lanes = materialize(sought.groupBy("member").agg(F.ceil(F.count("*") / HUB_SETS_PER_LANE).alias("lanes")))
+    own_lane = F.pmod(F.xxhash64("item"), F.col("lanes"))
+    seekers, sought = (rows.join(lanes, "member").withColumn("lane", own_lane) for rows in (postings, sought))
+    return seekers, materialize(_as_other(sought.drop("lanes"), "member", "lane"))
+
 
-    Among sets with the same hubs the smaller is always the more similar, so the smallest few of
-    each fingerprint stand for all the others.
+def _hub_meetings(seekers: DataFrame, sought: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that meet in a hub's lane and whose ``best_case`` on hubs alone reaches the seeker's ``floor``.
+
+    They share no more hubs than either has left from their rarest common one on, and each differing bit
+    of their signatures is a hub that they do not share.
     """
-    stand_ins = top_per_group(profiles, ["hubs", "fingerprint"], ["size", "item"], count + 1)
-    sought = _as_other(hub_links.join(stand_ins.select("item", "size"), "item"), "member")
+    unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in SIGNATURE)
+    most = F.least("left", "other_left", F.shiftright(F.col("hubs") + F.col("other_hubs") - unshared, 1))
+    tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        hub_links.join(seekers.select("item", "size"), "item")
-        .join(sought, "member")
-        .where(F.col("item") != F.col("other_item"))
-        .groupBy(*PAIR, "size", "other_size")
-        .agg(F.count("*").alias("shared"))
+        # Few rows go into this join and many meet in it, so its tasks must not be merged by their bytes.
+        seekers.repartition(tasks, "member", "lane")
+        .join(sought, ["member", "lane"])
+        .where((most >= min_shared) & (_jaccard(most) >= F.col("floor")) & (F.col("item") != F.col("other_item")))
+        .groupBy(*PAIR, "size", "other_size", "hubs", "other_hubs")
+        .agg(F.max(_jaccard(most)).alias("best_case"))
     )
 
 
 def _add_hubs(ordinary: DataFrame, profiles: DataFrame, hub_links: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Complete ``shared`` with hubs for every pair that can still be among an item's best.
 
-    Ordinary members alone give each item a floor: the similarity that its last place reaches at
-    least. A pair that stays below it even if it shared all its hubs needs no further look.
+    A pair below an item's floor needs no further look. Floors start from the ordinary members and one lane
+    of the item's rarest hub, and rise with the most promising pairs of all lanes. Only pairs that can
+    still reach them have their shared hubs counted.
     """
-    shared = F.col("shared")
-    assured = ordinary.where(shared >= min_shared).select("item", _jaccard(shared).alias("floor"))
-    last_places = top_per_group(assured, ["item"], [F.desc("floor")], count).where(F.col("place") == count)
-    floors = materialize(last_places.drop("place"))
 
-    best_case = _jaccard(shared + F.least("hubs", "other_hubs"))
-    contenders = materialize(ordinary.join(floors, "item", "left").where(best_case >= or_zero("floor")))
-    shared_hubs = _count_shared(contenders, hub_links, "hubs").withColumnRenamed("shared", "shared_hubs")
-    completed = contenders.join(shared_hubs, PAIR, "left").withColumn("shared", shared + or_zero("shared_hubs"))
-
-    hub_rich = profiles.where(F.col("hubs") >= min_shared)
-    seekers = hub_rich.join(floors, "item", "left").where(F.col("hubs") / F.col("size") >= or_zero("floor"))
-    hub_only = absent_from(_hub_only_overlaps(seekers, hub_rich, hub_links, count), ordinary, PAIR)
-    return hub_only.unionByName(completed.select(*hub_only.columns))
+    def with_shared_hubs(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        counted = _count_shared(pairs, hub_links, "hubs").withColumnRenamed("shared", "shared_hubs")
+        return pairs.join(counted, PAIR, "left").withColumn("shared", F.col("shared") + or_zero("shared_hubs"))
+
+    def most_promising(meetings: DataFrame) -> DataFrame:
+        best = top_per_group(meetings, ["item"], [F.desc("best_case"), "other_item"], count)
+        return with_shared_hubs(best.withColumn("shared", F.lit(0)))
+
+    seekers, sought = _hub_postings(hub_links, profiles.where(F.col("hubs") >= min_shared), count)
+    at_rarest_hub = seekers.where(F.col("left") == F.col("hubs")).withColumn("floor", F.lit(0.0))
+    known = union_all([ordinary, materialize(most_promising(_hub_meetings(at_rarest_hub, sought, min_shared)))])
+    in_every_lane = (
+        seekers.join(_floors(known, count, min_shared), "item", "left")
+        .withColumn("floor", or_zero("floor"))
+        .where((F.col("left") >= min_shared) & (F.col("left") / F.col("size") >= F.col("floor")))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    )
+    meetings = materialize(_hub_meetings(in_every_lane, sought, min_shared))
+    floors = _floors(union_all([known, most_promising(meetings)]), count, min_shared)
+
+    best_case = _jaccard(F.col("shared") + F.least("hubs", "other_hubs"))
+    return with_shared_hubs(
+        union_all([ordinary.withColumn("best_case", best_case), meetings])
+        .join(floors, "item", "left")
+        .where(F.col("best_case") >= or_zero("floor"))
+        .groupBy(*PAIR, "size", "other_size", "hubs", "other_hubs")
+        .agg(or_zero(F.max("shared")).alias("shared"))
+    )
 
 
 def nearest_sets(links: DataFrame, count: int, min_shared: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -118,11 +167,12 @@ def nearest_sets(links: DataFrame, count: int, min_shared: int, hub_degree: int
     """
     links = materialize(links)
     crowded = links.groupBy("member").count().where(F.col("count") > hub_degree)
-    hubs, measured = materialize_and_measure(crowded, hubs=F.count("*"))
+    crowded, measured = materialize_and_measure(crowded, hubs=F.count("*"))
+    hubs = scan_in_order(crowded, [], ["count", "member"], rarity=running_count()).drop("count")
     profiles = materialize(_set_profiles(links, hubs))
-    overlaps = _ordinary_overlaps(absent_from(links, hubs, ["member"]), profiles, min_shared)
+    overlaps = _ordinary_overlaps(absent_from(links, crowded, ["member"]), profiles, min_shared)
     if measured["hubs"]:
-        overlaps = _add_hubs(overlaps, profiles, materialize(found_in(links, hubs, ["member"])), count, min_shared)
+        overlaps = _add_hubs(overlaps, profiles, materialize(links.join(hubs, "member")), count, min_shared)
     scored = overlaps.where(F.col("shared") >= min_shared).select(
         *PAIR, "shared", _jaccard(F.col("shared")).alias("similarity")
     )

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from paystrata.operators import overlap
 from paystrata.operators.communities import find_communities
 from paystrata.operators.components import connected_components
 from paystrata.operators.overlap import nearest_sets, similar_sets
@@ -35,9 +36,8 @@ def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
 
 
-@pytest.mark.parametrize("hub_degree", [1000, 20, 6, 0])
-def test_nearest_sets_are_exact_whichever_members_are_hubs(spark, hub_degree):
-    sets, expected = random_sets(hub_degree), []
+def four_nearest(sets: dict[int, set[int]]) -> list[tuple]:
+    expected = []
     for item, members in sorted(sets.items()):
         others = [other for other in sets if other != item and len(members & sets[other]) >= 3]
         others.sort(key=lambda other: (-jaccard(members, sets[other]), other))
@@ -45,7 +45,30 @@ def test_nearest_sets_are_exact_whichever_members_are_hubs(spark, hub_degree):
             (item, place, other, len(members & sets[other]), jaccard(members, sets[other]))
             for place, other in enumerate(others[:4], start=1)
         ]
-    assert values(nearest_sets(links_of(spark, sets), 4, 3, hub_degree)) == expected
+    return expected
+
+
+@pytest.mark.parametrize("hub_degree", [1000, 20, 6, 0])
+def test_nearest_sets_are_exact_whichever_members_are_hubs(spark, hub_degree):
+    sets = random_sets(hub_degree)
+    assert values(nearest_sets(links_of(spark, sets), 4, 3, hub_degree)) == four_nearest(sets)
+
+
+@pytest.mark.parametrize(("hubs", "most_counted"), [(40, 20), (600, 100)])
+def test_sets_with_all_different_hubs_are_exact_and_few_pairs_are_counted(spark, monkeypatch, hubs, most_counted):
+    """Six hundred hubs are more than a signature has bits."""
+    counted, count_shared = [], overlap._count_shared
+
+    def counting(pairs, *rest):
+        counted.append(pairs.count())
+        return count_shared(pairs, *rest)
+
+    monkeypatch.setattr(overlap, "_count_shared", counting)
+    monkeypatch.setattr(overlap, "HUB_SETS_PER_LANE", 8)
+    source = random.Random(hubs)
+    sets = {item: set(source.sample(range(hubs), 20)) for item in range(300)}
+    assert values(nearest_sets(links_of(spark, sets), 4, 3, hub_degree=3)) == four_nearest(sets)
+    assert sum(counted) < most_counted * len(sets)
 
 
 def test_members_of_every_set_do_not_make_the_work_quadratic(spark):
