@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from paystrata.functions.measures import is_success
-from paystrata.operators.keyed import present
+from paystrata.operators.keyed import present, union_all
 from paystrata.operators.loads import full_refresh
 from paystrata.operators.ordered import running_count, scan_in_order
 from paystrata.plans.layers import Star
@@ -46,8 +46,11 @@ def rebuild_audience_sketches(warehouse: Warehouse, star: Star) -> int:
 
 def distinct_clients(sketches: DataFrame) -> DataFrame:
     """Paying clients per month and category with all subtotals, from the stored daily sketches alone."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("clients"))
-    return sketches.cube("tx_month", "category").agg(estimate.alias("clients_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients_estimate")
+    keys = ["tx_month", "category"]
+    # A cube would give no overall row when there are no sketches.
+    subtotals = sketches.groupingSets([keys, *[[key] for key in keys]], *keys).agg(estimate)
+    return union_all([subtotals, sketches.agg(estimate)])
 
 
 def ticket_quantiles(wide: DataFrame) -> DataFrame:

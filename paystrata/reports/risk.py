@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.measures import DECLINED, declines, is_declined, is_success, spent
 from paystrata.functions.times import MICROS_PER_SECOND, epoch_micros, micros
 from paystrata.operators.asof import asof_join
-from paystrata.operators.keyed import present
+from paystrata.operators.keyed import found_in, present
 from paystrata.operators.ordered import previous_row, running_sum, scan_in_order
 from paystrata.operators.ranks import histogram, histogram_quantiles
 from paystrata.operators.trailing import Trailing, trailing_sums
@@ -27,7 +27,8 @@ def retries(payments: DataFrame, within: timedelta = timedelta(minutes=30)) -> D
         {"reversed_time": -epoch_micros(F.col("tx_ts")), "reversed_id": F.bitwise_not("tx_id")}
     )
     declined = attempts.where(is_declined()).select(*purchase, "reversed_time", "tx_id")
-    succeeded = attempts.where(is_success()).select(*purchase, "reversed_time", "reversed_id", "tx_id")
+    repeats = found_in(attempts.where(is_success()), declined, ["client_id", "merchant_id", "amount"])
+    succeeded = materialize(repeats.select(*purchase, "reversed_time", "reversed_id", "tx_id"))
     wait = F.col("reversed_time") - F.col("matched.reversed_time")
     recovered = wait <= micros(within)
     return asof_join(declined, succeeded, purchase, "reversed_time", "tx_id", "reversed_id").select(
