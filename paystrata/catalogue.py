@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.models import anomalies, categories, declines, forecast, lapse, recommendations, segments
 from paystrata.models import queries as model_queries
-from paystrata.plans import corrections, extract, fact, history, jobs, marts, wide
+from paystrata.plans import corrections, extract, fact, history, jobs, marts, operations, wide
 from paystrata.plans import queries as plan_queries
 from paystrata.plans.layers import with_date_and_roubles
 from paystrata.plans.warehouse import CORE_TABLES, Warehouse
@@ -31,6 +31,7 @@ ALL_TABLES = (
     marts.DAILY_WITHHELD,
     jobs.CHECK_LOG,
     corrections.CORRECTION_LOG,
+    corrections.CORRECTION_QUARANTINE,
     history.CLIENT_HISTORY,
     history.CLIENT_RECORDS,
     extract.EXTRACTED,
@@ -58,7 +59,7 @@ def folder_queries() -> dict[str, Query]:
     """Every query over a folder of input tables."""
     return {
         name: query
-        for module in (plan_queries, quality_queries, report_queries, stream_queries, model_queries)
+        for module in (plan_queries, operations, quality_queries, report_queries, stream_queries, model_queries)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,15 +3,16 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.catalogue import WAREHOUSE_REPORTS, existing_tables, folder_queries
 from paystrata.functions.times import month_of
 from paystrata.operators.increments import REFRESH_WINDOW_DAYS
-from paystrata.plans import corrections, dimensions, history, jobs
+from paystrata.plans import corrections, dimensions, history, jobs, retention
 from paystrata.plans.compaction import TARGET_FILE_BYTES, compact
+from paystrata.plans.export import run_export
 from paystrata.plans.extract import extract_new_payments
 from paystrata.plans.staging import stage_payments
 from paystrata.plans.views import publish_views
@@ -64,11 +65,13 @@ def _stage(warehouse: Warehouse, options: Options) -> dict:
     return dict(staged=stage_payments(warehouse, _read(warehouse.spark, "incoming_payments", options.batches)))
 
 
+def _exports(spark: SparkSession, options: Options) -> list[DataFrame]:
+    return [_read(spark, table, getattr(options, table)) for table in ("client_exports", "merchant_exports")]
+
+
 def _star(warehouse: Warehouse, options: Options) -> dict:
     """Load the dimensions from their exports and the fact from staging."""
-    client_exports = _read(warehouse.spark, "client_exports", options.client_exports)
-    merchant_exports = _read(warehouse.spark, "merchant_exports", options.merchant_exports)
-    return jobs.run_star(warehouse, client_exports, merchant_exports, strict=options.strict).figures
+    return jobs.run_star(warehouse, *_exports(warehouse.spark, options), strict=options.strict).figures
 
 
 def _marts(warehouse: Warehouse, options: Options) -> dict:
@@ -82,14 +85,15 @@ def _wide(warehouse: Warehouse, options: Options) -> dict:
 
 
 def _cycle(warehouse: Warehouse, options: Options) -> dict:
-    """Carry newly staged payments through the fact, both marts and the wide table."""
-    return jobs.run_cycle(warehouse, options.as_of, options.window_days, strict=options.strict).figures
+    """Stage any payments and load any exports, then carry what is new through fact, marts and wide table."""
+    payments = options.payments and _read(warehouse.spark, "incoming_payments", options.payments)
+    exports = _exports(warehouse.spark, options)
+    return jobs.run_hour(warehouse, options.as_of, payments, *exports, options.window_days, options.strict).figures
 
 
 def _check(warehouse: Warehouse, options: Options) -> dict:
     """Reconcile the stored layers without loading anything."""
-    checks = jobs.run_checks(warehouse, jobs.all_checks(warehouse, warehouse.staging.read()), strict=True)
-    return jobs.JobResult({}, checks).figures
+    return jobs.JobResult({}, jobs.run_checks(warehouse)).figures
 
 
 def _repair(warehouse: Warehouse, options: Options) -> dict:
@@ -126,9 +130,14 @@ def _extract(warehouse: Warehouse, options: Options) -> dict:
     return dict(extracted=extract_new_payments(warehouse, Database.from_settings(warehouse.spark, options.database)))
 
 
+def _export(warehouse: Warehouse, options: Options) -> dict:
+    """Send new wide rows to the store set as spark.paystrata.target.<name>.path or .database."""
+    return run_export(warehouse, options.target, strict=options.strict).figures
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Run a streaming job on its inbox; reversals takes the staged inbox and then the resent one."""
-    STREAMS[options.job](warehouse, *options.inbox, pace=Pace(options.every))
+    STREAMS[options.job](warehouse, *options.inbox, pace=Pace(options.every, new_checkpoint=options.new_checkpoint))
 
 
 def _compact(warehouse: Warehouse, options: Options) -> dict:
@@ -139,17 +148,22 @@ def _compact(warehouse: Warehouse, options: Options) -> dict:
 
 
 def _unused(warehouse: Warehouse, options: Options) -> None:
-    """List the folders that the tables no longer use. Nothing is removed."""
+    """List the folders that the tables stopped using long enough ago, with that age in hours. Nothing is removed."""
+    hour = timedelta(hours=1)
     for table in existing_tables(warehouse):
-        for folder in table.unused_folders():
-            print(folder)
+        for folder in retention.unused_folders(table, options.min_age_hours * hour):
+            print(f"{table.data / folder.name}\t{folder.age // hour}")
+
+
+def _views(warehouse: Warehouse, options: Options) -> None:
+    """Enter the tables in the catalog under names such as mart.client_stats, which then follow every load."""
+    warehouse.open_tables()
+    publish_views(warehouse, existing_tables(warehouse))
 
 
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run a statement on the tables, for example: SELECT * FROM mart.client_stats WHERE city = :city"""
-    # The views name their folders by a glob, in which Spark would look for a stream's log and warn.
-    warehouse.spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
-    publish_views(warehouse, existing_tables(warehouse))
+    _views(warehouse, options)
     return warehouse.spark.sql(options.statement, dict(pair.split("=", 1) for pair in options.param))
 
 
@@ -164,6 +178,9 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser], dated: a
     windowed = argparse.ArgumentParser(add_help=False, parents=[dated, checked])
     windowed.add_argument("--window-days", type=int, default=REFRESH_WINDOW_DAYS)
     windowed.add_argument("--all-dates", dest="window_days", action="store_const", const=None)
+    exported = argparse.ArgumentParser(add_help=False)
+    exported.add_argument("--client-exports")
+    exported.add_argument("--merchant-exports")
 
     generate = command(_generate)
     generate.add_argument("--rows", type=int, default=synthetic.BATCH_ROWS)
@@ -172,12 +189,10 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser], dated: a
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the batch's time")
     command(_stage).add_argument("batches")
-    star = command(_star, checked)
-    star.add_argument("--client-exports")
-    star.add_argument("--merchant-exports")
+    command(_star, checked, exported)
     command(_marts, windowed)
     command(_wide, checked)
-    command(_cycle, windowed)
+    command(_cycle, windowed, exported).add_argument("--payments", help="Parquet batches to stage first")
     command(_check)
     command(_repair, checked)
     command(_correct).add_argument("resent")
@@ -185,12 +200,15 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser], dated: a
     command(_statements, dated)
     command(_merchants)
     command(_extract).add_argument("database")
+    command(_export, checked).add_argument("target")
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", nargs="+")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    stream.add_argument("--new-checkpoint", action="store_true", help="replace a lost one; no file may be loaded yet")
     command(_compact).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
-    command(_unused)
+    command(_unused).add_argument("--min-age-hours", type=float, default=retention.MIN_AGE / timedelta(hours=1))
+    command(_views)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -6,13 +6,14 @@ Each package's ``queries`` module runs that package's code on such a folder thro
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import midnight
 from paystrata.plans.layers import Star, to_facts, with_date_and_roubles
 from paystrata.plans.warehouse import Warehouse
-from paystrata.session import in_parallel
+from paystrata.schemas import INT, schema
+from paystrata.session import in_parallel, literal_rows
 from paystrata.sources.inputs import Inputs
 
 # The business date of the queries, and the point at which they divide history into two loads.
@@ -25,6 +26,12 @@ def loaded_before(day: date) -> Column:
     return F.col("loaded_at").isNotNull() & (F.col("loaded_at") < midnight(day))
 
 
+def run_summary(spark: SparkSession, runs: list[dict], **columns) -> DataFrame:
+    """One row per run of a job, numbered in ``run_no``, with the named figures in the given types."""
+    rows = [(number, *[run[name] for name in columns]) for number, run in enumerate(runs, start=1)]
+    return literal_rows(spark, schema(run_no=INT, **columns), rows)
+
+
 class Dataset(Inputs):
     @property
     def first_load(self) -> DataFrame:

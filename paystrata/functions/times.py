@@ -4,7 +4,7 @@
 times that fall in a daylight-saving gap. Nothing here does.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def load_time() -> Column:
     return F.localtimestamp()
 
 
+def utc_now() -> datetime:
+    """The time in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def day_of(moment: Column) -> Column:
     return moment.cast(DATE)
 
@@ -32,9 +37,9 @@ def month_key(day: Column) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def month_of(day: date) -> int:
+def month_of(day: date | None) -> int:
     """``month_key`` of a Python date."""
-    return day.year * 100 + day.month
+    return day.year * 100 + day.month if day else 0
 
 
 def month_number(key: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import or_zero
 from paystrata.functions.times import month_of
+from paystrata.operators.keyed import is_among
 from paystrata.operators.ordered import running_count, scan_in_order
 from paystrata.schemas import ID
 from paystrata.scratch import pinned
@@ -22,9 +23,13 @@ def high_watermark(rows: DataFrame) -> DataFrame:
     return rows.agg(or_zero(F.max("tx_id")).alias("watermark"))
 
 
+def is_above(watermark: int | Column) -> Column:
+    """Whether a row has a strictly higher ``tx_id``. The filter reaches Parquet and JDBC scans."""
+    return F.col("tx_id") > F.lit(watermark).cast(ID)
+
+
 def above_watermark(rows: DataFrame, watermark: int | Column) -> DataFrame:
-    """The rows with a strictly higher ``tx_id``. The filter reaches Parquet and JDBC scans."""
-    return rows.where(F.col("tx_id") > F.lit(watermark).cast(ID))
+    return rows.where(is_above(watermark))
 
 
 def window_start(as_of: date, days: int = REFRESH_WINDOW_DAYS) -> date:
@@ -43,9 +48,9 @@ def between_dates(rows: DataFrame, first: date, last: date | None = None) -> Dat
     return rows.where((F.col("tx_date") <= last) & (F.col("tx_month") <= month_of(last)))
 
 
-def on_dates(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows dated on one of ``days``, reading only their months."""
-    return rows.where(F.col("tx_month").isin(*set(map(month_of, days))) & F.col("tx_date").isin(*days))
+def on_dates(rows: DataFrame, days: Collection[date | None]) -> DataFrame:
+    """The rows dated on one of ``days``, reading only their months; ``None`` is for undated rows."""
+    return rows.where(F.col("tx_month").isin(*set(map(month_of, days))) & is_among(F.col("tx_date"), days))
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Choosing and matching rows by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -21,6 +21,12 @@ def present(*columns: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
+def is_among(value: Column, options: Collection) -> Column:
+    """``isin``, for which ``None`` among the options matches null."""
+    listed = value.isin([option for option in options if option is not None])
+    return listed | value.isNull() if None in options else listed
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
@@ -71,7 +77,7 @@ def flag_found(rows: DataFrame, members: DataFrame, key: Sequence[str], flag: st
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which two nulls are equal."""
+    """An inner, left or semi equi-join in which two nulls are equal."""
     aliases = {name: f"_right_{name}" for name in key}
     same = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

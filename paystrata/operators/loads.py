@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import month_of
-from paystrata.operators.keyed import absent_from, first_per_key, found_in, present
+from paystrata.operators.keyed import absent_from, any_of, first_per_key, is_among, present
 from paystrata.quality.constraints import require_primary_key
-from paystrata.scratch import pinned
+from paystrata.session import in_parallel
 from paystrata.sources.table import Marks, Table
 
 
@@ -29,13 +29,24 @@ def range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(*bounds_of(rows, column))
 
 
-def new_rows(table: Table, rows: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
-    """One row, the lowest by ``first_by``, for each non-null key that ``table`` lacks."""
+def near_ids_of(rows: DataFrame, column: str, ranges: int = 32) -> Column:
+    """``range_of`` for a few scattered ids: up to ``ranges`` tight ranges, so an old id opens only its own file."""
+    low, high = (bound.cast("double") for bound in bounds_of(rows, column))
+    part = F.floor(F.try_divide(F.col(column) - low, high - low) * (ranges - 1))
+    spans = rows.groupBy(part).agg(F.min(column), F.max(column)).collect()
+    return any_of([F.lit(False), *[F.col(column).between(first, last) for _, first, last in spans]])
+
+
+def new_rows(table: Table, rows: DataFrame, first_by: Sequence[str] = (), within: Column | None = None) -> DataFrame:
+    """One row, the lowest by ``first_by``, for each non-null key that ``table`` lacks.
+
+    ``within`` is a filter that all the keys pass, if one is known; otherwise their range is measured.
+    """
     key = table.layout.key
     offered = first_per_key(rows.where(present(*key)), key, first_by)
     if table.is_empty():
         return offered
-    return absent_from(offered, table.read().where(range_of(rows, key[0])), key)
+    return absent_from(offered, table.read().where(range_of(rows, key[0]) if within is None else within), key)
 
 
 def insert_if_absent(table: Table, rows: DataFrame, first_by: Sequence[str] = ()) -> int:
@@ -43,40 +54,20 @@ def insert_if_absent(table: Table, rows: DataFrame, first_by: Sequence[str] = ()
     return table.append(new_rows(table, rows, first_by))
 
 
-def admit(table: Table, quarantine: Table, flagged: DataFrame, by_key: bool = False) -> int:
+def admit(table: Table, quarantine: Table, flagged: DataFrame, within: Column, by_key: bool = False) -> int:
     """Append the rows without a ``reason`` and return their number; keep the others in ``quarantine``.
 
-    The quarantine is published first. Were it second, a stop in between would leave the table's
-    watermark beyond rows that are stored nowhere. ``by_key`` skips keys that the table already has.
-    """
-    with pinned(flagged) as rows:
-        insert_if_absent(quarantine, rows.where(present("reason")))
-        accepted = rows.where(F.col("reason").isNull())
-        return insert_if_absent(table, accepted) if by_key else table.append(accepted)
-
-
-def swap_rows(
-    table: Table, outgoing: DataFrame, incoming: DataFrame, on: Sequence[str], marks: Marks | None = None
-) -> None:
-    """Remove the stored rows that match ``outgoing`` in the columns ``on``, and add ``incoming``.
-
-    Only the folders that lose a row are rewritten.
+    Both are written side by side, but the quarantine is published first. Were it second, a stop in between
+    would leave the table's watermark beyond rows that are stored nowhere. ``within`` is a filter that all
+    the keys pass, and ``by_key`` skips keys that the table already has.
     """
-    touched = table.folders_holding(lambda stored: found_in(stored.where(range_of(outgoing, on[0])), outgoing, on))
-    if touched:
-        kept = absent_from(table.read(touched), outgoing, on)
-        table.replace(kept.unionByName(table.layout.conform(incoming)), touched, marks)
-    else:
-        table.append(incoming, marks)
-
-
-def upsert(table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
-    """Insert ``rows``, which hold each key once, in the place of any stored rows with the same keys."""
-    if table.is_empty():
-        table.append(rows, marks)
-        return
-    with pinned(table.layout.conform(rows)) as changes:
-        swap_rows(table, changes, changes, table.layout.key, marks)
+    accepted, refused = flagged.where(~present("reason")), flagged.where(present("reason"))
+    written, _ = in_parallel(
+        table.spark,
+        lambda: table.write(new_rows(table, accepted, within=within) if by_key else accepted),
+        lambda: quarantine.append(new_rows(quarantine, refused, within=within)),
+    )
+    return table.append(written)
 
 
 def _key_audit(table: Table):
@@ -88,24 +79,32 @@ def full_refresh(table: Table, rows: DataFrame, marks: Marks | None = None) -> i
     return table.replace(rows, marks=marks, audit=_key_audit(table))
 
 
-def _replace_where(
-    table: Table, fresh: DataFrame, outdated: Column, months: Container[int], marks: Marks | None = None
+def replace_where(
+    table: Table,
+    fresh: DataFrame,
+    outdated: Column,
+    months: Container[int] | None,
+    marks: Marks | None = None,
+    keyed: bool = True,
 ) -> None:
-    folders = table.folders(months)
-    kept = table.read(folders).where(~outdated.eqNullSafe(True))
-    table.replace(kept.unionByName(table.layout.conform(fresh)), folders, marks, audit=_key_audit(table))
-
-
-def replace_window(table: Table, fresh: DataFrame, start: date) -> None:
-    """Replace all rows of a monthly table from ``start`` on, unless that breaks its key. Older rows stay.
+    """Replace the ``outdated`` rows, all of which lie in ``months``, unless that breaks the key of a ``keyed`` table.
 
     Unlike a dynamic partition overwrite, this also drops rows that ``fresh`` no longer has.
     """
+    folders = table.folders(months)
+    rows = table.read(folders).where(~outdated.eqNullSafe(True)).unionByName(table.layout.conform(fresh))
+    table.replace(rows, folders, marks, audit=_key_audit(table) if keyed else None)
+
+
+def replace_window(table: Table, fresh: DataFrame, start: date, keyed: bool = True) -> None:
+    """``replace_where`` for all rows of a monthly table from ``start`` on. Older and undated rows stay."""
     months = range(month_of(start), month_of(date.max) + 1)
-    _replace_where(table, fresh, F.col(table.layout.partitioning.source) >= start, months)
+    replace_where(table, fresh, F.col(table.layout.partitioning.source) >= start, months, keyed=keyed)
 
 
-def replace_dates(table: Table, fresh: DataFrame, days: Collection[date], marks: Marks | None = None) -> None:
-    """Replace all rows of a monthly table that are dated on one of ``days``, unless that breaks its key."""
-    outdated = F.col(table.layout.partitioning.source).isin(*days)
-    _replace_where(table, fresh, outdated, set(map(month_of, days)), marks)
+def replace_dates(
+    table: Table, fresh: DataFrame, days: Collection[date | None], marks: Marks | None = None, keyed: bool = True
+) -> None:
+    """``replace_where`` for all rows of a monthly table that are dated on one of ``days``; ``None`` is for undated."""
+    outdated = is_among(F.col(table.layout.partitioning.source), days)
+    replace_where(table, fresh, outdated, set(map(month_of, days)), marks, keyed)

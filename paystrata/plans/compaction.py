@@ -1,10 +1,11 @@
-"""Merging the small files that repeated appends leave behind."""
+"""Merging the small files that repeated appends leave behind, and dropping the rows that patches superseded."""
 
 import math
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paystrata.quality.gates import Check, enforce
 from paystrata.quality.reconcile import row_counts
@@ -30,22 +31,34 @@ def _require_same_count(old: DataFrame, new: DataFrame) -> None:
     enforce([Check.from_report("compaction", row_counts(old=old, new=new))])
 
 
-def compact_partition(table: Table, partition: int | None, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact_partition(
+    table: Table, partition: int | None, target_bytes: int = TARGET_FILE_BYTES, force: bool = False
+) -> Compaction:
     """Rewrite a partition into files near ``target_bytes`` that cover disjoint ranges of the sort key.
 
-    The old files stay in use until the new ones are complete and counted. A single file is left
-    alone, and so is a partition that has gained nothing since it was last compacted.
+    The old files stay in use until the new ones are complete and counted. Without ``force`` a single file
+    is left alone, and so is a partition that has gained nothing since it was last compacted.
     """
     chosen = None if partition is None else {partition}
     folders = table.folders(chosen)
     sizes = _file_sizes(table, folders)
-    if len(sizes) > 1 and not have_disjoint_files(folders):
+    if force or (len(sizes) > 1 and not have_disjoint_files(folders)):
         rows, files = table.read(folders), min(len(sizes), math.ceil(sum(sizes) / target_bytes))
         table.replace(rows, folders, audit=partial(_require_same_count, rows), files=files)
     return Compaction(partition, len(sizes), len(_file_sizes(table, table.folders(chosen))))
 
 
+def _patched_partitions(table: Table) -> set[int | None]:
+    if not table.version().patches:
+        return set()
+    partition = F.col(table.layout.partitioning.name) if table.layout.partitioning else F.lit(None)
+    return {number for (number,) in table.superseded_rows().select(partition).distinct().collect()}
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
     """Compact every partition. Each is published by itself, so a stopped run keeps its progress."""
     partitions = sorted(set(map(partition_of, table.folders()))) if table.layout.partitioning else [None]
-    return [compact_partition(table, partition, target_bytes) for partition in partitions]
+    patched = _patched_partitions(table)
+    done = [compact_partition(table, partition, target_bytes, partition in patched) for partition in partitions]
+    table.drop_patches()
+    return done

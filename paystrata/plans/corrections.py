@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata import schemas
-from paystrata.operators.keyed import found_in, last_per_key, present
-from paystrata.operators.loads import insert_if_absent, range_of, swap_rows
+from paystrata.operators.keyed import found_in, last_per_key, present, union_all
+from paystrata.operators.loads import insert_if_absent, range_of
 from paystrata.plans import marts
-from paystrata.plans.fact import load_new_facts
+from paystrata.plans.fact import flag_orphans, load_new_facts
 from paystrata.plans.layers import with_date_and_roubles
-from paystrata.plans.warehouse import FACT, WIDE, Warehouse
+from paystrata.plans.warehouse import FACT, Warehouse
 from paystrata.plans.wide import WIDE_QUARANTINE, load_new_wide_rows
-from paystrata.schemas import DATE, ID, schema
+from paystrata.schemas import DATE, ID, TEXT, TIME, schema
 from paystrata.scratch import pinned
 from paystrata.session import in_parallel
 from paystrata.sources.table import Layout, Marks, Table
@@ -22,6 +22,12 @@ from paystrata.sources.table import Layout, Marks, Table
 CORRECTION_LOG = Layout(
     "dds.correction_log", schema(tx_id=ID, resend_id=ID, old_date=DATE, tx_date=DATE), sort_by=("tx_id",)
 )
+CORRECTION_QUARANTINE = Layout(
+    "dds.correction_quarantine",
+    schema(resend_id=ID, tx_id=ID, **schemas.PAYMENT, loaded_at=TIME, reason=TEXT),
+    key=("resend_id",),
+    sort_by=("resend_id",),
+)
 
 
 def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
@@ -43,7 +49,7 @@ def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
     with pinned(unapplied.select(*schemas.FACT, "resend_id", "old_date")) as changes:
         changed = warehouse.table(CORRECTION_LOG).append(changes)
         if changed:
-            swap_rows(fact, changes, changes, FACT.key)
+            fact.patch(changes)
     return changed
 
 
@@ -54,11 +60,15 @@ def _corrections_unseen_by(warehouse: Warehouse, follower: Table) -> tuple[DataF
     return log.read() if unseen is None else unseen, {CORRECTION_LOG.name: log.version().number}
 
 
-def restate_corrected_dates(warehouse: Warehouse) -> list[date]:
-    """Recompute the daily mart on the dates that corrections have touched since the last restatement."""
-    corrections, marks = _corrections_unseen_by(warehouse, warehouse.daily_mart)
-    touched = corrections.select(F.explode(F.array("old_date", "tx_date")).alias("day")).where(present("day"))
-    days = sorted(day for (day,) in touched.distinct().collect())
+def restate_corrected_dates(warehouse: Warehouse) -> list[date | None]:
+    """Recompute the daily mart on the dates that corrections have touched since the last restatement.
+
+    ``None`` among them stands for the withheld groups without a date.
+    """
+    # The withheld groups are published after the mart, so their mark says that both are done.
+    corrections, marks = _corrections_unseen_by(warehouse, warehouse.table(marts.DAILY_WITHHELD))
+    touched = corrections.select(F.explode(F.array("old_date", "tx_date")).alias("day"))
+    days = [day for (day,) in touched.distinct().orderBy("day").collect()]
     if days:
         marts.refresh_daily_dates(warehouse, warehouse.star(), days, marks)
     return days
@@ -72,13 +82,28 @@ def restate_corrected_wide_rows(warehouse: Warehouse) -> None:
     star = warehouse.star()
     corrected = star.with_facts(found_in(star.facts.where(range_of(corrections, "tx_id")), corrections, FACT.key))
     with pinned(corrected.wide_candidates()) as rows:
-        swap_rows(warehouse.table(WIDE_QUARANTINE), rows, rows.where(present("reason")), WIDE.key)
-        swap_rows(warehouse.wide, rows, rows.where(F.col("reason").isNull()), WIDE.key, marks)
+        refused, accepted = rows.where(present("reason")), rows.where(~present("reason"))
+        warehouse.table(WIDE_QUARANTINE).patch(refused, removed=accepted)
+        warehouse.wide.patch(accepted, refused, marks)
+
+
+def _merge_with_known_keys(warehouse: Warehouse, resent: DataFrame) -> int:
+    """``merge_corrections``, and the client mart with it, for the records whose client and merchant are known."""
+    with pinned(flag_orphans(warehouse, resent)) as flagged:
+        insert_if_absent(warehouse.table(CORRECTION_QUARANTINE), flagged.where(present("reason")))
+        accepted = flagged.where(~present("reason"))
+        replaced = found_in(warehouse.fact.read().where(range_of(accepted, "tx_id")), accepted, FACT.key)
+        marts.catch_up_client_mart(warehouse)
+        changed = merge_corrections(warehouse, accepted)
+        if changed:
+            marts.restate_clients(warehouse, union_all(rows.select("client_id") for rows in (replaced, accepted)))
+    return changed
 
 
 def apply_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
     """Merge corrections into the fact and carry them to both marts and the wide table.
 
+    One that names an unknown client or merchant waits in a quarantine, and the payment stays as it was.
     Waiting payments are loaded first, or a correction with a high id would lift the watermarks past them.
     A payment known only from its correction is also staged, so that the layers' counts still agree.
     """
@@ -86,11 +111,19 @@ def apply_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
     insert_if_absent(warehouse.staging, resent, first_by=["resend_id"])
     load_new_facts(warehouse, warehouse.staging.read())
     load_new_wide_rows(warehouse, warehouse.star())
-    changed = merge_corrections(warehouse, resent)
+    changed = _merge_with_known_keys(warehouse, resent)
     in_parallel(
-        warehouse.spark,
-        lambda: restate_corrected_dates(warehouse),
-        lambda: marts.catch_up_client_mart(warehouse),
-        lambda: restate_corrected_wide_rows(warehouse),
+        warehouse.spark, lambda: restate_corrected_dates(warehouse), lambda: restate_corrected_wide_rows(warehouse)
     )
     return changed
+
+
+def release_corrections(warehouse: Warehouse) -> int:
+    """Merge the quarantined corrections whose client and merchant have arrived since; return how many facts changed."""
+    quarantine = warehouse.table(CORRECTION_QUARANTINE)
+    if quarantine.is_empty():
+        return 0
+    with pinned(flag_orphans(warehouse, quarantine.read().drop("reason")).where(~present("reason"))) as released:
+        changed = merge_corrections(warehouse, released)
+        quarantine.patch(released.limit(0), removed=released)
+    return changed

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.text import CLIENT_LABEL, MERCHANT_LABEL, numbered_name
 from paystrata.operators.keyed import first_per_key, found_in, present, union_all
-from paystrata.operators.loads import insert_if_absent, upsert
+from paystrata.operators.loads import insert_if_absent
 from paystrata.plans.warehouse import CLIENTS, MERCHANTS, Warehouse
 from paystrata.quality.constraints import missing_members
 from paystrata.session import in_parallel
@@ -56,4 +56,4 @@ def complete_placeholders(dimension: Table, exports: DataFrame) -> None:
     """Give each placeholder all values of its earliest export, if it has one. Other rows never change."""
     key = dimension.layout.key
     earliest = first_per_key(exports, key, ["export_id"])
-    upsert(dimension, found_in(earliest, dimension.read().where("is_placeholder"), key))
+    dimension.patch(found_in(earliest, dimension.read().where("is_placeholder"), key))

@@ -1,13 +1,13 @@
 """Moving staged payments into the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.functions.times import hour_start, load_time
-from paystrata.operators.increments import above_watermark
+from paystrata.operators.increments import is_above
 from paystrata.operators.keyed import absent_from, present
-from paystrata.operators.loads import admit, insert_if_absent, swap_rows
+from paystrata.operators.loads import admit, insert_if_absent, range_of
 from paystrata.plans.layers import to_facts
 from paystrata.plans.warehouse import FACT, Warehouse
 from paystrata.quality.constraints import flag_unknown_keys, require_primary_key
@@ -24,13 +24,14 @@ FACT_QUARANTINE = Layout(
 )
 
 
-def _flag_orphans(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+def flag_orphans(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """Add ``reason``: which of the payment's keys the stored dimensions lack, null if neither."""
     return flag_unknown_keys(payments, warehouse.clients.read(), warehouse.merchants.read())
 
 
-def _admit(warehouse: Warehouse, staged: DataFrame, by_key: bool) -> int:
-    flagged = _flag_orphans(warehouse, to_facts(staged, warehouse.rates))
-    return admit(warehouse.fact, warehouse.table(FACT_QUARANTINE), flagged, by_key)
+def _admit(warehouse: Warehouse, staged: DataFrame, within: Column, by_key: bool = False) -> int:
+    flagged = flag_orphans(warehouse, to_facts(staged, warehouse.rates))
+    return admit(warehouse.fact, warehouse.table(FACT_QUARANTINE), flagged, within, by_key)
 
 
 def load_new_facts(warehouse: Warehouse, staged: DataFrame) -> int:
@@ -39,21 +40,19 @@ def load_new_facts(warehouse: Warehouse, staged: DataFrame) -> int:
     Payments with an unknown client or merchant go to the quarantine. An id that reaches staging after
     a higher one has loaded is skipped; ``load_facts_by_key`` picks such rows up.
     """
-    increment = above_watermark(staged, warehouse.fact.watermark())
-    if increment.isEmpty():
-        return 0
-    require_primary_key(increment, FACT.name, FACT.key)
-    return _admit(warehouse, increment, by_key=False)
+    is_new = is_above(warehouse.fact.watermark())
+    increment = staged.where(is_new)
+    return _admit(warehouse, increment, is_new) if require_primary_key(increment, FACT.name, FACT.key) else 0
 
 
 def load_facts_by_key(warehouse: Warehouse, staged: DataFrame) -> int:
     """Append the staged payments whose id the fact lacks, in whatever order the ids arrive."""
-    return _admit(warehouse, staged, by_key=True)
+    return _admit(warehouse, staged, range_of(staged, "tx_id"), by_key=True)
 
 
 def repair_fact(warehouse: Warehouse, staged: DataFrame) -> int:
     """Load whatever the watermark loads have skipped, anywhere in the history of staging."""
-    return _admit(warehouse, absent_from(staged, warehouse.fact.read(), FACT.key), by_key=False)
+    return _admit(warehouse, absent_from(staged, warehouse.fact.read(), FACT.key), F.lit(True))
 
 
 def release_quarantine(warehouse: Warehouse) -> int:
@@ -62,10 +61,10 @@ def release_quarantine(warehouse: Warehouse) -> int:
     They leave the quarantine only after the fact is published, so a stop in between loses none.
     """
     quarantine = warehouse.table(FACT_QUARANTINE)
-    rechecked = _flag_orphans(warehouse, quarantine.read().select(*schemas.FACT))
+    rechecked = flag_orphans(warehouse, quarantine.read().select(*schemas.FACT))
     with pinned(rechecked.where(F.col("reason").isNull())) as released:
         loaded = insert_if_absent(warehouse.fact, released)
-        swap_rows(quarantine, released, released.limit(0), FACT.key)
+        quarantine.patch(released.limit(0), removed=released)
     return loaded
 
 
@@ -76,7 +75,7 @@ def load_whole_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     batch_hour, is_orphan = hour_start(F.col("loaded_at")), present("reason")
     verdicts = materialize(
-        _flag_orphans(warehouse, staged)
+        flag_orphans(warehouse, staged)
         .groupBy(batch_hour.alias("batch_hour"))
         .agg(
             F.count("*").alias("staged_rows"),

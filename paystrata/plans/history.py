@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.keyed import found_in, last_per_key, present, union_all
-from paystrata.operators.loads import new_rows, swap_rows
+from paystrata.operators.loads import new_rows
 from paystrata.operators.ordered import next_row, previous_row, running_count, scan_in_order
-from paystrata.plans.warehouse import BY_CLIENT, Warehouse
+from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import FLAG, ID, INT, TEXT, TIME, schema
 from paystrata.scratch import pinned
 from paystrata.sources.table import Layout
@@ -17,7 +17,6 @@ CLIENT_HISTORY = Layout(
     "dds.client_history",
     schema(client_id=ID, version_no=INT, **TRACKED, valid_from=TIME, valid_to=TIME, is_current=FLAG),
     key=("client_id", "version_no"),
-    partitioning=BY_CLIENT,
     sort_by=("client_id", "version_no"),
 )
 # All records merged so far. One that changed nothing is kept too: it starts to matter as soon as a
@@ -80,5 +79,5 @@ def merge_into_history(warehouse: Warehouse, exports: DataFrame) -> int:
             pinned(_timeline(found_in(records, affected, ["client_id"]))) as timeline,
             pinned(_changes(timeline)) as changes,
         ):
-            swap_rows(history, affected, _versions(changes), ["client_id"])
+            history.patch(_versions(changes), removed=found_in(history.read(), affected, ["client_id"]))
         return merged.append(arrived)

@@ -7,20 +7,23 @@ A failed reconciliation rolls nothing back. With ``strict``, the default, it mak
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paystrata.functions.measures import money_total, spend
 from paystrata.functions.times import load_time
 from paystrata.operators.increments import REFRESH_WINDOW_DAYS
 from paystrata.plans import marts
+from paystrata.plans.corrections import release_corrections, restate_corrected_wide_rows
 from paystrata.plans.dimensions import load_dimensions
 from paystrata.plans.fact import load_new_facts, release_quarantine, repair_fact
 from paystrata.plans.layers import Star
+from paystrata.plans.staging import stage_payments
 from paystrata.plans.warehouse import Warehouse
 from paystrata.plans.wide import load_new_wide_rows, repair_wide
 from paystrata.quality.gates import Check, enforce
-from paystrata.quality.reconcile import mart_totals, row_counts
+from paystrata.quality.reconcile import side_by_side
 from paystrata.schemas import FLAG, TEXT, TIME, schema
 from paystrata.session import in_parallel, literal_rows
 from paystrata.sources.table import Layout
@@ -31,6 +34,11 @@ CHECK_LOG = Layout(
     sort_by=("checked_at",),
     defaults={"checked_at": load_time},
 )
+# The figures that each check wants equal, named after their layer.
+STAR_CHECK = {"staging and fact row counts": ("staged_rows", "fact_rows")}
+MARTS_CHECK = {"fact and mart totals": ("fact_rub", "daily_rub", "client_rub")}
+WIDE_CHECK = {"fact and wide row counts": ("fact_rows", "wide_rows")}
+ALL_CHECKS = STAR_CHECK | MARTS_CHECK | WIDE_CHECK
 
 
 @dataclass(frozen=True)
@@ -50,34 +58,36 @@ class JobResult:
         return {**self.added, **{name: value for check in self.checks for name, value in check.measures.items()}}
 
 
-def star_check(warehouse: Warehouse, staged: DataFrame) -> dict[str, DataFrame]:
-    return {"staging and fact row counts": row_counts(staged=staged, fact=warehouse.fact.read())}
-
-
-def marts_check(warehouse: Warehouse, facts: DataFrame) -> dict[str, DataFrame]:
-    return {"fact and mart totals": mart_totals(facts, warehouse.daily_mart.read(), warehouse.client_mart.read())}
-
-
-def wide_check(warehouse: Warehouse, facts: DataFrame) -> dict[str, DataFrame]:
-    return {"fact and wide row counts": row_counts(fact=facts, wide=warehouse.wide.read())}
-
-
-def all_checks(warehouse: Warehouse, staged: DataFrame) -> dict[str, DataFrame]:
-    facts = warehouse.fact.read()
-    return star_check(warehouse, staged) | marts_check(warehouse, facts) | wide_check(warehouse, facts)
-
-
-def run_checks(warehouse: Warehouse, reports: Mapping[str, DataFrame], strict: bool) -> list[Check]:
-    """Evaluate named one-row reports and append their outcomes to the check log."""
-    spark = warehouse.spark
-    checks = in_parallel(spark, *[partial(Check.from_report, name, report) for name, report in reports.items()])
+def record_checks(warehouse: Warehouse, checks: list[Check], strict: bool) -> list[Check]:
+    """Append outcomes to the check log."""
     outcomes = [(check.name, check.passed, check.detail, load_time()) for check in checks]
-    warehouse.table(CHECK_LOG).append(literal_rows(spark, CHECK_LOG.schema, outcomes))
+    warehouse.table(CHECK_LOG).append(literal_rows(warehouse.spark, CHECK_LOG.schema, outcomes))
     if strict:
         enforce(checks)
     return checks
 
 
+def run_checks(
+    warehouse: Warehouse, wanted: Mapping[str, tuple[str, ...]] = ALL_CHECKS, strict: bool = True, **layers: DataFrame
+) -> list[Check]:
+    """Evaluate and record checks in one query that reads each layer once. ``layers`` stand in for stored ones."""
+    rows, names = F.count("*"), {name for figures in wanted.values() for name in figures}
+    measurable = {
+        "staged": (warehouse.staging, dict(staged_rows=rows)),
+        "fact": (warehouse.fact, dict(fact_rows=rows, fact_rub=spend())),
+        "daily": (warehouse.daily_mart, dict(daily_rub=money_total("sum_rub"))),
+        "client": (warehouse.client_mart, dict(client_rub=money_total("total_rub"))),
+        "wide": (warehouse.wide, dict(wide_rows=rows)),
+    }
+    aggregates = []
+    for layer, (table, figures) in measurable.items():
+        if needed := [value.alias(name) for name, value in figures.items() if name in names]:
+            aggregates.append((layers[layer] if layer in layers else table.read()).agg(*needed))
+    found = side_by_side(*aggregates).first()
+    checks = [Check.of_equal(check, {name: found[name] for name in figures}) for check, figures in wanted.items()]
+    return record_checks(warehouse, checks, strict)
+
+
 def run_star(
     warehouse: Warehouse,
     client_exports: DataFrame,
@@ -90,7 +100,7 @@ def run_star(
     staged = warehouse.staging.read() if staged is None else staged
     new_clients, new_merchants = load_dimensions(warehouse, client_exports, merchant_exports)
     added = dict(new_clients=new_clients, new_merchants=new_merchants, new_facts=load_new_facts(warehouse, staged))
-    return JobResult(added, run_checks(warehouse, star_check(warehouse, staged), strict))
+    return JobResult(added, run_checks(warehouse, STAR_CHECK, strict, staged=staged))
 
 
 def _refresh_daily(warehouse: Warehouse, star: Star, as_of: date, window_days: int | None) -> int:
@@ -119,7 +129,7 @@ def run_marts(
         lambda: marts.rebuild_client_mart(warehouse, star),
     )
     added = dict(withheld_groups=withheld, client_rows=client_rows)
-    return JobResult(added, run_checks(warehouse, marts_check(warehouse, star.facts), strict))
+    return JobResult(added, run_checks(warehouse, MARTS_CHECK, strict, fact=star.facts))
 
 
 def run_wide(warehouse: Warehouse, star: Star | None = None, strict: bool = True) -> JobResult:
@@ -127,7 +137,7 @@ def run_wide(warehouse: Warehouse, star: Star | None = None, strict: bool = True
     warehouse.open_tables()
     star = star or warehouse.star()
     added = dict(new_wide_rows=load_new_wide_rows(warehouse, star))
-    return JobResult(added, run_checks(warehouse, wide_check(warehouse, star.facts), strict))
+    return JobResult(added, run_checks(warehouse, WIDE_CHECK, strict, fact=star.facts))
 
 
 def run_cycle(
@@ -153,22 +163,48 @@ def run_cycle(
         lambda: load_new_wide_rows(warehouse, star),
     )
     added = dict(new_facts=new_facts, new_wide_rows=new_wide_rows, withheld_groups=withheld)
-    return JobResult(added, run_checks(warehouse, all_checks(warehouse, staged), strict))
+    return JobResult(added, run_checks(warehouse, strict=strict, staged=staged))
+
+
+def run_hour(
+    warehouse: Warehouse,
+    as_of: date,
+    payments: DataFrame | None,
+    client_exports: DataFrame,
+    merchant_exports: DataFrame,
+    window_days: int | None = REFRESH_WINDOW_DAYS,
+    strict: bool = True,
+) -> JobResult:
+    """Stage any ``payments`` and load both dimensions, then run the cycle: a new client's payments load at once.
+
+    Staging appends on every call: to repeat a run that got past it, leave the payments out.
+    """
+    warehouse.open_tables()
+    new_staged, (new_clients, new_merchants) = in_parallel(
+        warehouse.spark,
+        lambda: 0 if payments is None else stage_payments(warehouse, payments),
+        lambda: load_dimensions(warehouse, client_exports, merchant_exports),
+    )
+    cycle = run_cycle(warehouse, as_of, window_days, strict=strict)
+    added = dict(new_staged=new_staged, new_clients=new_clients, new_merchants=new_merchants)
+    return JobResult({**added, **cycle.added}, cycle.checks)
 
 
 def run_repair(warehouse: Warehouse, staged: DataFrame | None = None, strict: bool = True) -> JobResult:
     """Bring every layer level after a failed check, and run all checks again.
 
-    It loads the payments that quarantine can now release or that a watermark skipped, and adds them
-    to the wide table and to all dates of the marts. It compares ids over the whole history.
+    It loads the payments and corrections that quarantine can now release and the payments that a watermark
+    skipped, carries them to the wide table, and rebuilds both marts. It reads the whole history.
     """
     warehouse.open_tables()
     staged = warehouse.staging.read() if staged is None else staged
     added = dict(released_facts=release_quarantine(warehouse), skipped_facts=repair_fact(warehouse, staged))
+    added["released_corrections"] = release_corrections(warehouse)
+    restate_corrected_wide_rows(warehouse)
     added["new_wide_rows"], _, _ = in_parallel(
         warehouse.spark,
         lambda: repair_wide(warehouse),
-        lambda: marts.catch_up_daily_mart(warehouse),
-        lambda: marts.catch_up_client_mart(warehouse),
+        lambda: marts.catch_up_daily_mart(warehouse, rebuild=True),
+        lambda: marts.catch_up_client_mart(warehouse, rebuild=True),
     )
-    return JobResult(added, run_checks(warehouse, all_checks(warehouse, staged), strict))
+    return JobResult(added, run_checks(warehouse, strict=strict, staged=staged))

@@ -9,6 +9,7 @@ from paystrata import schemas
 from paystrata.functions.measures import is_success
 from paystrata.functions.money import FIXED_RATES, Rates, to_roubles
 from paystrata.functions.times import day_of, month_key, whole_seconds
+from paystrata.operators.keyed import flag_found, present
 from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules, flag_unknown_keys, obeying
 
 
@@ -38,6 +39,22 @@ class Star(NamedTuple):
         """Leave out the payments that the fact's foreign keys refuse."""
         return self.with_facts(flag_unknown_keys(*self).where(F.col("reason").isNull()).drop("reason"))
 
+    def without_unknown_merchants(self) -> "Star":
+        """``without_orphans`` for work that ends in a join to the clients, which drops unknown ones by itself."""
+        flagged = flag_found(self.facts, self.merchants, ["merchant_id"], "_known")
+        return self.with_facts(flagged.where(F.col("_known") | ~present("merchant_id")).drop("_known"))
+
+    def accepted_and_joined(self) -> DataFrame:
+        """``without_orphans`` and then ``joined`` with unmatched payments kept, in one join to each dimension."""
+        clients = self.clients.selectExpr("client_id", "city", "segment", "true AS _client")
+        merchants = self.merchants.selectExpr("merchant_id", "category", "true AS _merchant")
+        return (
+            self.facts.join(clients, "client_id", "left")
+            .join(merchants, "merchant_id", "left")
+            .where((F.col("_client") | ~present("client_id")) & (F.col("_merchant") | ~present("merchant_id")))
+            .drop("_client", "_merchant")
+        )
+
     def joined(self, keep_unmatched: bool = False) -> DataFrame:
         """Payments with ``city``, ``segment`` and ``category``.
 

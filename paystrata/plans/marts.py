@@ -4,7 +4,8 @@ Each can be recomputed from the facts, or brought up to date by adding new facts
 and sums. Either way a reader sees the old mart or the new one, never a mix.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,15 @@ from pyspark.sql import functions as F
 
 from paystrata.functions import measures
 from paystrata.operators.increments import REFRESH_WINDOW_DAYS, between_dates, on_dates, window_start
-from paystrata.operators.keyed import found_in, present, union_all
-from paystrata.operators.loads import full_refresh, replace_dates, replace_window, upsert
+from paystrata.operators.keyed import found_in, join_null_safe, present, union_all
+from paystrata.operators.loads import full_refresh, replace_dates, replace_window
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import CLIENT_MART, DAILY_MART, Warehouse
-from paystrata.scratch import pinned
-from paystrata.session import in_parallel
-from paystrata.sources.table import Layout, Marks, Table
+from paystrata.scratch import materialize_and_measure, pinned, release
+from paystrata.sources.table import Marks, Table
 
-# The groups that the latest refresh left out of the daily mart for a null date, city or category.
-DAILY_WITHHELD = Layout("mart.daily_withheld", DAILY_MART.schema, sort_by=DAILY_MART.key, defaults=DAILY_MART.defaults)
+# The groups that are left out of the daily mart for a null date, city or category.
+DAILY_WITHHELD = replace(DAILY_MART, name="mart.daily_withheld")
 
 DAILY_SUMS = ("tx_total", "tx_success", "tx_declined", "tx_priced", "sum_rub")
 CLIENT_SUMS = ("tx_count", "tx_declined", "tx_priced", "total_rub")
@@ -36,22 +36,23 @@ def _with_ratios(totals: DataFrame, count: str, spend: str) -> DataFrame:
     )
 
 
-def daily_rows(star: Star) -> DataFrame:
-    """The daily mart's measures for every group in ``star``, those with a null in the key included."""
-    totals = (
-        star.joined()
-        .groupBy(F.col("tx_date").alias("report_date"), "city", "category")
-        .agg(
-            F.count("*").alias("tx_total"),
-            measures.successes().alias("tx_success"),
-            measures.declines().alias("tx_declined"),
-            measures.priced_successes().alias("tx_priced"),
-            measures.spend().alias("sum_rub"),
-        )
+def daily_groups(joined: DataFrame) -> DataFrame:
+    """The daily mart's measures for every group of payments with city and category, null keys included."""
+    totals = joined.groupBy(F.col("tx_date").alias("report_date"), "city", "category").agg(
+        F.count("*").alias("tx_total"),
+        measures.successes().alias("tx_success"),
+        measures.declines().alias("tx_declined"),
+        measures.priced_successes().alias("tx_priced"),
+        measures.spend().alias("sum_rub"),
     )
     return _with_ratios(totals, "tx_total", "sum_rub")
 
 
+def daily_rows(star: Star) -> DataFrame:
+    """``daily_groups`` of the payments that have a known client and a known merchant."""
+    return daily_groups(star.joined())
+
+
 def client_totals(facts: DataFrame) -> DataFrame:
     """Counts and sums per client. They are taken before any join, so a hot client travels as one row."""
     return (
@@ -78,48 +79,58 @@ def client_rows(star: Star) -> DataFrame:
     return _describe_clients(star.clients, client_totals(star.facts), "left")
 
 
-def _publish_daily(warehouse: Warehouse, star: Star, publish) -> int:
-    """Hand the complete groups to ``publish`` and store the others as withheld; return the number withheld."""
+def _publish_daily(warehouse: Warehouse, star: Star, publish: Callable[[Table, DataFrame, bool], object]) -> int:
+    """Have ``publish`` store the complete groups in the mart and then the others, in the same way, as withheld.
+
+    Its last argument tells whether the table's key must hold. Returns the number of groups withheld.
+    """
     complete = present(*DAILY_MART.key)
-    with pinned(daily_rows(star)) as groups:
-        _, withheld = in_parallel(
-            warehouse.spark,
-            lambda: publish(warehouse.daily_mart, groups.where(complete)),
-            lambda: warehouse.table(DAILY_WITHHELD).replace(groups.where(~complete)),
-        )
-    return withheld
+    groups, measured = materialize_and_measure(daily_rows(star), withheld=F.count_if(~complete))
+    try:
+        publish(warehouse.daily_mart, groups.where(complete), True)
+        publish(warehouse.table(DAILY_WITHHELD), groups.where(~complete), False)
+    finally:
+        release(groups)
+    return measured["withheld"]
 
 
 def rebuild_daily_mart(warehouse: Warehouse, star: Star, marks: Marks | None = None) -> int:
     """Recompute all dates, for a first load or after very late payments. Returns the number of groups withheld."""
-    return _publish_daily(warehouse, star, lambda mart, rows: full_refresh(mart, rows, marks))
+
+    def rebuild(table: Table, rows: DataFrame, keyed: bool) -> int:
+        return full_refresh(table, rows, marks) if keyed else table.replace(rows, marks=marks)
+
+    return _publish_daily(warehouse, star, rebuild)
 
 
 def refresh_daily_window(warehouse: Warehouse, star: Star, as_of: date, days: int = REFRESH_WINDOW_DAYS) -> int:
-    """Recompute the dates from ``days`` before ``as_of`` on. Returns the number of groups withheld.
+    """Recompute the dates from ``days`` before ``as_of`` on. Returns the number of their groups withheld.
 
     Older rows are frozen: a payment that arrives later than the window never reaches them.
     """
     start = window_start(as_of, days)
     recent = star.with_facts(between_dates(star.facts, start))
-    return _publish_daily(warehouse, recent, lambda mart, rows: replace_window(mart, rows, start))
+    return _publish_daily(warehouse, recent, lambda table, rows, keyed: replace_window(table, rows, start, keyed))
 
 
-def refresh_daily_dates(warehouse: Warehouse, star: Star, days: Collection[date], marks: Marks | None = None) -> int:
-    """Recompute just the given dates, however old. Returns the number of groups withheld."""
+def refresh_daily_dates(
+    warehouse: Warehouse, star: Star, days: Collection[date | None], marks: Marks | None = None
+) -> int:
+    """Recompute just the given dates, however old. Returns the number of their groups withheld."""
     chosen = star.with_facts(on_dates(star.facts, days))
-    return _publish_daily(warehouse, chosen, lambda mart, rows: replace_dates(mart, rows, days, marks))
+    return _publish_daily(warehouse, chosen, lambda table, rows, keyed: replace_dates(table, rows, days, marks, keyed))
 
 
 def add_to_daily_mart(warehouse: Warehouse, increment: Star, marks: Marks) -> None:
     """Add facts to the stored groups. ``marks`` number the increment, so that a repeat is ignored."""
 
-    def merge(mart: Table, added: DataFrame) -> None:
-        both = union_all([found_in(mart.read(), added, DAILY_MART.key), added])
-        totals = both.groupBy(*DAILY_MART.key).agg(*[F.sum(name).alias(name) for name in DAILY_SUMS])
-        upsert(mart, _with_ratios(totals, "tx_total", "sum_rub"), marks=marks)
+    def merge(table: Table, added: DataFrame, _keyed: bool) -> None:
+        if not table.has_reached(marks):
+            both = union_all([join_null_safe(table.read(), added, DAILY_MART.key, "left_semi"), added])
+            totals = both.groupBy(*DAILY_MART.key).agg(*[F.sum(name).alias(name) for name in DAILY_SUMS])
+            table.patch(_with_ratios(totals, "tx_total", "sum_rub"), marks=marks)
 
-    if not warehouse.daily_mart.has_reached(marks):
+    if not warehouse.table(DAILY_WITHHELD).has_reached(marks):
         _publish_daily(warehouse, increment, merge)
 
 
@@ -133,7 +144,7 @@ def add_to_client_mart(
 ) -> None:
     """Add facts to their clients' stored figures, and a row for each of ``new_clients``.
 
-    The outcome equals a rebuild, but no older fact is read and other clients' rows stay as they are.
+    The outcome equals a rebuild, but no older fact is read and only these clients' rows are written.
     ``marks`` number the increment, so that a repeat is ignored.
     """
     mart = warehouse.client_mart
@@ -146,7 +157,7 @@ def add_to_client_mart(
             .groupBy("client_id")
             .agg(*[F.sum(name).alias(name) for name in CLIENT_SUMS], F.max("last_tx_ts").alias("last_tx_ts"))
         )
-        upsert(mart, _describe_clients(increment.clients, totals, "inner"), marks=marks)
+        mart.patch(_describe_clients(increment.clients, totals, "inner"), marks=marks)
 
 
 def _unseen_by(warehouse: Warehouse, mart: Table) -> tuple[Star | None, Marks]:
@@ -163,24 +174,32 @@ def _unseen_by(warehouse: Warehouse, mart: Table) -> tuple[Star | None, Marks]:
     return None if any(rows is None for rows in gained) else Star(*gained), marks
 
 
-def catch_up_daily_mart(warehouse: Warehouse) -> None:
-    """Bring every date of the daily mart level with the stored star, reading only new facts where possible."""
+def catch_up_daily_mart(warehouse: Warehouse, rebuild: bool = False) -> None:
+    """Bring all dates of the daily mart level with the star, from new facts alone unless told to ``rebuild``."""
     gained, marks = _unseen_by(warehouse, warehouse.daily_mart)
-    if gained is None:
+    withheld_kept_up = warehouse.table(DAILY_WITHHELD).has_reached({"caught_up": marks["caught_up"] - 1})
+    if rebuild or gained is None or not withheld_kept_up:
         rebuild_daily_mart(warehouse, warehouse.star(), marks)
     elif not gained.facts.isEmpty():
         add_to_daily_mart(warehouse, warehouse.star().with_facts(gained.facts), marks)
 
 
-def catch_up_client_mart(warehouse: Warehouse) -> None:
-    """Bring the client mart level with the stored star, reading only new facts where possible."""
+def catch_up_client_mart(warehouse: Warehouse, rebuild: bool = False) -> None:
+    """Bring the client mart level with the stored star, from new facts alone unless told to ``rebuild``."""
     gained, marks = _unseen_by(warehouse, warehouse.client_mart)
-    if gained is None:
+    if rebuild or gained is None:
         rebuild_client_mart(warehouse, warehouse.star(), marks)
     elif not (gained.facts.isEmpty() and gained.clients.isEmpty()):
         add_to_client_mart(warehouse, warehouse.star().with_facts(gained.facts), marks, gained.clients)
 
 
+def restate_clients(warehouse: Warehouse, clients: DataFrame) -> None:
+    """Recompute the rows of ``clients``, the only ones whose facts have changed since the client mart caught up."""
+    star, (_, marks) = warehouse.star(), _unseen_by(warehouse, warehouse.client_mart)
+    chosen = Star(*[found_in(rows, clients, CLIENT_MART.key) for rows in (star.facts, star.clients)], star.merchants)
+    warehouse.client_mart.patch(client_rows(chosen), marks=marks)
+
+
 def daily_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The groups whose count or spend differs between two states of the daily mart."""
     key = list(DAILY_MART.key)

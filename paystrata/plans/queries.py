@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import schemas
-from paystrata.dataset import AS_OF, FIRST_LOAD_END, Dataset, loaded_before
+from paystrata.dataset import AS_OF, FIRST_LOAD_END, Dataset, loaded_before, run_summary
 from paystrata.functions.measures import money_total, or_zero, spend
 from paystrata.functions.times import hour_start
 from paystrata.operators.increments import (
@@ -25,8 +25,9 @@ from paystrata.plans.staging import stage_payments
 from paystrata.plans.warehouse import DAILY_MART, Warehouse
 from paystrata.quality.constraints import orphans, require_foreign_keys
 from paystrata.quality.monitors import with_hourly_watermark
-from paystrata.quality.reconcile import layers_by, row_counts
+from paystrata.quality.reconcile import layers_by
 from paystrata.schemas import COUNT, FLAG, ID, INT, TOTAL, schema
+from paystrata.scratch import pinned
 from paystrata.session import in_parallel, literal_rows
 from paystrata.sources.table import Table
 
@@ -35,11 +36,6 @@ MIDDLE_LOAD_END = date(2026, 10, 9)
 EARLY_APPEND_END = date(2026, 9, 15)
 
 
-def _run_summary(spark: SparkSession, runs: list[dict], **columns) -> DataFrame:
-    rows = [(number, *[run[name] for name in columns]) for number, run in enumerate(runs, start=1)]
-    return literal_rows(spark, schema(run_no=INT, **columns), rows)
-
-
 def _flag_added(stored: DataFrame, original: DataFrame, key: str, flag: str) -> DataFrame:
     return flag_found(stored, original, [key], flag).withColumn(flag, ~F.col(flag))
 
@@ -101,7 +97,7 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
         (fact_rub,) = warehouse.fact.read().agg(money_total("amount_rub")).first()
         runs.append(dict(result.figures, watermark=warehouse.fact.watermark(), fact_rub=fact_rub, passed=result.passed))
     counts = dict.fromkeys(("new_clients", "new_merchants", "new_facts", "staged_rows", "fact_rows"), COUNT)
-    return _run_summary(spark, runs, **counts, watermark=ID, fact_rub=TOTAL, passed=FLAG)
+    return run_summary(spark, runs, **counts, watermark=ID, fact_rub=TOTAL, passed=FLAG)
 
 
 def load_fact_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +131,7 @@ def repair_watermark_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped = arrived.where(~taken)
     for _ in range(2):
         insert_if_absent(warehouse.fact, to_facts(skipped))
-    counts = row_counts(staged=data.staged.where(present("loaded_at")), fact=warehouse.fact.read())
-    jobs.run_checks(warehouse, {"repaired fact": counts}, strict=True)
+    jobs.run_checks(warehouse, jobs.STAR_CHECK, staged=data.staged.where(present("loaded_at")))
     return skipped.select("tx_id", "loaded_at", "watermark")
 
 
@@ -176,7 +171,7 @@ def mart_daily_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client mart's rows, computed without storing anything."""
-    return marts.client_rows(Dataset(spark, data_dir).star().without_orphans()).select(*schemas.CLIENT_MART)
+    return marts.client_rows(Dataset(spark, data_dir).star().without_unknown_merchants()).select(*schemas.CLIENT_MART)
 
 
 def refresh_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,15 +193,15 @@ def refresh_client_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client mart built from the early facts and then replaced from all facts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     for staged in (data.first_load, data.staged):
-        marts.rebuild_client_mart(warehouse, data.star(staged).without_orphans())
+        marts.rebuild_client_mart(warehouse, data.star(staged).without_unknown_merchants())
     return warehouse.client_mart.read().select(*schemas.CLIENT_MART, "updated_at")
 
 
 def merge_client_mart_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client mart rows that the late facts changed when they were merged in, with the number of those facts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    marts.rebuild_client_mart(warehouse, data.star(data.first_load).without_orphans())
-    increment = data.star(data.second_load).without_orphans()
+    marts.rebuild_client_mart(warehouse, data.star(data.first_load).without_unknown_merchants())
+    increment = data.star(data.second_load).without_unknown_merchants()
     for _ in range(2):
         marts.add_to_client_mart(warehouse, increment, marks={"increment": 1})
     added = increment.facts.groupBy("client_id").agg(F.count("*").alias("new_tx"))
@@ -218,10 +213,12 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and totals after the star-to-marts job ran over the early facts, and again over all of them."""
     data, warehouse, runs = Dataset(spark, data_dir), Warehouse.temporary(spark), []
     for staged in (data.first_load, data.staged):
-        result = jobs.run_marts(warehouse, AS_OF, star=data.star(staged).without_orphans(), strict=False)
+        star = data.star(staged)
+        with pinned(star.without_orphans().facts.drop("tx_id", "amount", "currency")) as facts:
+            result = jobs.run_marts(warehouse, AS_OF, star=star.with_facts(facts), strict=False)
         runs.append(dict(result.figures, daily_rows=warehouse.daily_mart.read().count(), passed=result.passed))
     totals = dict.fromkeys(("fact_rub", "daily_rub", "client_rub"), TOTAL)
-    return _run_summary(spark, runs, daily_rows=COUNT, client_rows=COUNT, **totals, passed=FLAG)
+    return run_summary(spark, runs, daily_rows=COUNT, client_rows=COUNT, **totals, passed=FLAG)
 
 
 def load_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +268,7 @@ def incremental_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         result = jobs.run_cycle(warehouse, as_of, staged=staged, strict=False)
         runs.append(dict(result.figures, wide_rub=warehouse.wide.read().agg(spend()).first()[0]))
     totals = dict.fromkeys(("fact_rub", "daily_rub", "client_rub", "wide_rub"), TOTAL)
-    return _run_summary(spark, runs, fact_rows=COUNT, wide_rows=COUNT, **totals)
+    return run_summary(spark, runs, fact_rows=COUNT, wide_rows=COUNT, **totals)
 
 
 def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +283,7 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         **dict.fromkeys(("released_facts", "skipped_facts", "staged_rows", "fact_rows", "wide_rows"), COUNT),
         **dict.fromkeys(("fact_rub", "daily_rub", "client_rub"), TOTAL),
     }
-    return _run_summary(spark, [figures], **columns).drop("run_no")
+    return run_summary(spark, [figures], **columns).drop("run_no")
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

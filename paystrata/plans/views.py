@@ -1,27 +1,51 @@
-"""SQL access to the warehouse for analysts."""
+"""SQL access to the warehouse under fixed names.
+
+A view does not name the folders of one version. It looks up the newest version file each time it is
+queried and prunes the table's folders by it, so it shows every finished write of any job, and no other.
+"""
 
 from collections.abc import Iterable
 
 from paystrata.plans.warehouse import Warehouse
-from paystrata.sources.table import Table
+from paystrata.sources.table import VERSION_OF_ROW, Table
+
+SCHEMA_WRITE = "write=v00000000-schema"
+FOLDER_LISTS = "folders array<string>, patches array<string>"
+
+
+def _store_schema(table: Table) -> None:
+    """A file without rows, from which a view learns the columns even while the table is empty."""
+    levels = [f"{level}=0" for level in ("block", *table.layout.partition_columns)]
+    folder = table.data / "/".join([SCHEMA_WRITE, *levels])
+    table.read([]).select(*table.layout.schema.names).write.mode("ignore").parquet(str(folder))
 
 
 def _select_published(table: Table) -> str:
-    columns, folders = table.layout.stored_schema, table.folders()
-    if not folders:
-        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
-        return f"SELECT {nulls} WHERE false"
-    files = f"{table.data}/{{{','.join(folders)}}}"
-    return f"SELECT {', '.join(columns.names)} FROM parquet.`{files}` WITH (basePath = '{table.data}')"
+    """The versions come first, so that they are listed before the files that they name."""
+    layout = table.layout
+    folder = " || '/' || ".join(f"'{level}=' || {level}" for level in ("write", "block", *layout.partition_columns))
+
+    def rows_in(listed: str) -> str:
+        return f"(SELECT * FROM stored WHERE array_contains((SELECT state.{listed} FROM published), {folder}))"
+
+    same_key = " AND ".join(f"live.{name} <=> patch.{name}" for name in layout.key)
+    unpatched = f"ANTI JOIN {rows_in('patches')} AS patch ON {same_key} AND live.written_for < patch.written_for"
+    return f"""
+        WITH published AS (
+            SELECT from_json(max_by(value, _metadata.file_name), '{FOLDER_LISTS}') AS state FROM text.`{table.versions}`
+        ),
+        stored AS (SELECT *, {VERSION_OF_ROW} AS written_for FROM parquet.`{table.data}`)
+        SELECT {", ".join(layout.stored_schema.names)}
+        FROM {rows_in("folders")} AS live {unpatched if layout.key else ""}"""
 
 
 def publish_views(warehouse: Warehouse, tables: Iterable[Table], prefix: str = "") -> None:
-    """Point a catalog view such as ``mart.client_stats`` at each table's published version.
+    """Give each table a catalog view such as ``mart.client_stats``. Once is enough: the views stay current.
 
-    Run it after the jobs: a view keeps showing the version it was made for. ``prefix`` goes before each
-    schema's name, for catalogs that several warehouses share.
+    ``prefix`` goes before each schema's name, for catalogs that several warehouses share.
     """
     for table in tables:
         layer, _, name = table.layout.name.partition(".")
+        _store_schema(table)
         warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION '{warehouse.root}/catalog/{layer}'")
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {_select_published(table)}")

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.functions.money import FIXED_RATES, Rates
-from paystrata.functions.times import load_time
+from paystrata.functions.times import load_time, utc_now
 from paystrata.plans.layers import Star
 from paystrata.schemas import COUNT, FLAG, ID, TIME, schema
 from paystrata.scratch import scratch_folder
-from paystrata.sources.table import Layout, Table, by_hash, by_month
-
-BY_CLIENT = by_hash("client_id", 8)
+from paystrata.sources.table import Clock, Layout, Table, by_month
 
 
 def null() -> Column:
@@ -62,7 +60,6 @@ CLIENT_MART = Layout(
     "mart.client_stats",
     schema(**schemas.CLIENT_MART, updated_at=TIME, tx_declined=COUNT, tx_priced=COUNT),
     key=("client_id",),
-    partitioning=BY_CLIENT,
     sort_by=("client_id",),
     defaults={"updated_at": load_time},
 )
@@ -82,10 +79,11 @@ class Warehouse:
     """The tables under ``root``. All state lives there, so a new object carries on where any other stopped.
 
     Tables stay as this object found them, plus its own writes, until ``refresh`` or the start of a job.
+    ``clock`` dates the versions that they publish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rates: Rates = FIXED_RATES):
-        self.spark, self.root, self.rates = spark, str(root), rates
+    def __init__(self, spark: SparkSession, root: str, rates: Rates = FIXED_RATES, clock: Clock = utc_now):
+        self.spark, self.root, self.rates, self.clock = spark, str(root), rates, clock
         self._opened: dict[str, Table] = {}
 
     @classmethod
@@ -99,7 +97,7 @@ class Warehouse:
     def table(self, layout: Layout) -> Table:
         """Open a table, creating it empty if it is missing."""
         if layout.name not in self._opened:
-            self._opened[layout.name] = Table(self.spark, self.path_of(layout), layout).create()
+            self._opened[layout.name] = Table(self.spark, self.path_of(layout), layout, self.clock).create()
         return self._opened[layout.name]
 
     def has(self, layout: Layout) -> bool:

@@ -1,8 +1,10 @@
 """The wide table: facts with their city, segment and category, stored by month for ad hoc questions."""
 
+from pyspark.sql import Column
+
 from paystrata import schemas
 from paystrata.functions.times import load_time
-from paystrata.operators.increments import above_watermark
+from paystrata.operators.increments import is_above
 from paystrata.operators.keyed import absent_from, present
 from paystrata.operators.loads import admit
 from paystrata.plans.layers import Star
@@ -20,8 +22,8 @@ WIDE_QUARANTINE = Layout(
 )
 
 
-def _admit(warehouse: Warehouse, star: Star, by_key: bool) -> int:
-    return admit(warehouse.wide, warehouse.table(WIDE_QUARANTINE), star.wide_candidates(), by_key)
+def _admit(warehouse: Warehouse, star: Star, within: Column, by_key: bool = False) -> int:
+    return admit(warehouse.wide, warehouse.table(WIDE_QUARANTINE), star.wide_candidates(), within, by_key)
 
 
 def load_new_wide_rows(warehouse: Warehouse, star: Star) -> int:
@@ -29,13 +31,14 @@ def load_new_wide_rows(warehouse: Warehouse, star: Star) -> int:
 
     Facts that break a column rule, as any without a client or merchant does, go to the quarantine.
     """
-    increment = above_watermark(star.facts, warehouse.wide.watermark())
-    return 0 if increment.isEmpty() else _admit(warehouse, star.with_facts(increment), by_key=False)
+    is_new = is_above(warehouse.wide.watermark())
+    increment = star.facts.where(is_new)
+    return 0 if increment.isEmpty() else _admit(warehouse, star.with_facts(increment), is_new)
 
 
-def load_wide_rows_by_key(warehouse: Warehouse, star: Star) -> int:
-    """Append the facts whose id the wide table lacks, in whatever order the ids arrive."""
-    return _admit(warehouse, star, by_key=True)
+def load_wide_rows_by_key(warehouse: Warehouse, star: Star, within: Column) -> int:
+    """Append the facts whose id the wide table lacks, in whatever order. All their ids pass the filter ``within``."""
+    return _admit(warehouse, star, within, by_key=True)
 
 
 def repair_wide(warehouse: Warehouse) -> int:

@@ -30,9 +30,15 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def require_primary_key(rows: DataFrame, name: str, key: Sequence[str]) -> None:
-    counts = key_violations(rows, key).groupBy("problem").agg(F.sum("row_count"))
-    enforce([Check.from_violations(f"primary key of {name}", counts)])
+def require_primary_key(rows: DataFrame, name: str, key: Sequence[str]) -> int:
+    """Raise unless every row has a key of its own without nulls; return the number of rows."""
+    complete, count = present(*key), F.col("count")
+    problems = {"duplicate": complete & (count > 1), "null_key": ~complete}
+    sums = [F.sum(F.when(problem, count)) for problem in problems.values()]
+    total, *counts = rows.groupBy(*key).count().agg(F.sum(count), *sums).first()
+    found = {problem: rows for problem, rows in zip(problems, counts) if rows}
+    enforce([Check(f"primary key of {name}", not found, found)])
+    return total or 0
 
 
 def flag_unknown_keys(payments: DataFrame, clients: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ class Check:
     passed: bool
     measures: Mapping[str, object]
 
+    @classmethod
+    def of_equal(cls, name: str, measures: Mapping[str, object]) -> "Check":
+        """A check that passes if all the measures are equal."""
+        return cls(name, len(set(measures.values())) == 1, measures)
+
     @classmethod
     def from_report(cls, name: str, report: DataFrame) -> "Check":
         """Evaluate a one-row report that has a ``passed`` column."""

@@ -8,6 +8,7 @@ from paystrata.operators.keyed import flag_found, present, union_all
 from paystrata.plans import marts
 from paystrata.plans.warehouse import DAILY_MART
 from paystrata.quality import constraints, monitors, reconcile
+from paystrata.scratch import materialize
 
 INPUT_KEYS = {
     "transactions_raw": ("tx_id",),
@@ -52,9 +53,9 @@ def reconcile_stage_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_mart_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spend in the fact, the daily mart and the client mart, and whether the three agree."""
     star = Dataset(spark, data_dir).star()
-    accepted = star.without_orphans()
-    daily = marts.daily_rows(star).where(present(*DAILY_MART.key))
-    return reconcile.mart_totals(accepted.facts, daily, marts.client_rows(accepted))
+    accepted = materialize(star.accepted_and_joined().drop("tx_id", "amount", "currency", "segment"))
+    daily = marts.daily_groups(accepted).where(present(*DAILY_MART.key))
+    return reconcile.mart_totals(accepted, daily, marts.client_rows(star.with_facts(accepted)))
 
 
 def reconcile_fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:

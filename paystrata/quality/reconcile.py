@@ -14,11 +14,16 @@ def _all_equal(names: Sequence[str]) -> Column:
     return all_of(F.col(names[0]) == F.col(name) for name in names[1:])
 
 
+def side_by_side(*measures: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row aggregates."""
+    stacked = union_all(measures)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
 def _agree(*measures: DataFrame) -> DataFrame:
     """Lay one-value aggregates side by side and add ``passed``: whether they are all equal."""
-    stacked = union_all(measures)
-    row = stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
-    return row.withColumn("passed", _all_equal(stacked.columns))
+    row = side_by_side(*measures)
+    return row.withColumn("passed", _all_equal(row.columns))
 
 
 def row_counts(**layers: DataFrame) -> DataFrame:

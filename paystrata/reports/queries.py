@@ -51,7 +51,7 @@ def revalue_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clients with the highest spend."""
-    return clients.top_spenders(client_rows(Dataset(spark, data_dir).star().without_orphans()))
+    return clients.top_spenders(client_rows(Dataset(spark, data_dir).star().without_unknown_merchants()))
 
 
 def client_statements(spark: SparkSession, data_dir: str) -> DataFrame:

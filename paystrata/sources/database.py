@@ -1,12 +1,16 @@
 """A relational database reached over JDBC."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paystrata.schemas import ID
+from paystrata.session import literal_rows
 
 SETTINGS_PREFIX = "spark.paystrata.database"
 DEFAULT_CONNECTIONS = 8
@@ -31,9 +35,32 @@ class Database:
     def _reader(self, relation: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options, dbtable=relation, preferTimestampNTZ="true")
 
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(**self.options, dbtable=table)
+
+    def _quoted(self, table: str) -> dict[str, str]:
+        """How each of a table's columns must be written in a statement, by its lower-case name."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        return {name.lower(): dialect.quoteIdentifier(name) for name in self._reader(table).load().columns}
+
+    def _aggregate(self, table: str, *expressions: str) -> Row:
+        columns = ", ".join(f"{expression} AS figure{number}" for number, expression in enumerate(expressions))
+        return self._reader(f"(SELECT {columns} FROM {table}) figures").load().first()
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.createStatement().execute(statement)
+
     def largest(self, table: str, column: str) -> int | None:
         """The largest value of a column, computed inside the database."""
-        return self._reader(f"(SELECT MAX({column}) AS largest FROM {table}) bounds").load().first()[0]
+        return self._aggregate(table, f"MAX({self._quoted(table)[column]})")[0]
+
+    def count(self, table: str) -> int:
+        return self._aggregate(table, "COUNT(*)")[0]
 
     def read_above(self, relation: str, column: str, last_id: int, largest_id: int) -> DataFrame:
         """The rows of a table or subquery with ``last_id < column <= largest_id``, read in parallel ranges.
@@ -47,4 +74,26 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows by column name. Each task commits by itself, so give the table a primary key."""
-        rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()
+        self._writer(table, rows).mode("append").save()
+
+    def create_if_missing(self, table: str, columns: StructType) -> None:
+        self._writer(table, literal_rows(self.spark, columns)).mode("ignore").save()
+
+    def append_at_once(self, table: str, rows: DataFrame, key: str) -> int:
+        """``append`` all rows or none, as a watermark needs, and return their number.
+
+        Tasks fill a table of this call's own in parallel, and one statement then moves its rows over.
+        """
+        draft = f"draft_{uuid.uuid4().hex[:24]}"
+        self.create_if_missing(draft, rows.schema)
+        try:
+            self.append(draft, rows)
+            drafted, wanted = self._quoted(draft), self._quoted(table)
+            count, keys = self._aggregate(draft, "COUNT(*)", f"COUNT(DISTINCT {drafted[key]})")
+            if count != keys:
+                raise RuntimeError(f"{count} rows have {keys} keys, as after a retried task; {table} is unchanged")
+            targets, sources = (", ".join(names[name] for name in rows.columns) for names in (wanted, drafted))
+            self._execute(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {draft}")
+        finally:
+            self._execute(f"DROP TABLE {draft}")
+        return count

@@ -34,17 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def _matching(self, pattern: str) -> list:
-        return self._fs.globStatus((self / pattern)._path) or []
-
     def sizes(self, pattern: str) -> dict[str, int]:
         """Name and size in bytes of each entry that matches a glob pattern."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._matching(pattern)}
-
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries matching a glob pattern."""
-        entries = self._matching(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+        entries = self._fs.globStatus((self / pattern)._path) or []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from paystrata.functions.times import day_of
+from paystrata.operators.keyed import absent_from, found_in, present, union_all
 from paystrata.schemas import INPUTS, TEXT
 
 BATCH_SCHEMA = INPUTS["incoming_payments"]
+BAD_RECORD, FOREIGN_HEADER = "bad_record", "foreign_header"
 
 # Quoting as in RFC 4180, with padding kept. An empty field is null and "" is empty text.
 CSV_FORMAT = {
-    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,14 +26,14 @@ def write_landing_files(batches: DataFrame, landing: str) -> None:
     """Deliver rows with ``batch_ts`` and the payment columns to ``landing``."""
     dated = batches.select(*BATCH_SCHEMA.names, day_of(F.col("batch_ts")).alias("batch_date"))
     writer = dated.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date")
-    writer.options(**CSV_FORMAT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(landing)
+    writer.options(**CSV_FORMAT, header="true", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(landing)
 
 
 def stream_landing_files(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
     """The records of all files under ``landing`` as a stream, each with its ``source_file``.
 
     ``unreadable_record`` holds the text of a record that does not fit the schema, and is otherwise null.
-    A file whose header names other columns, or another order, stops the stream rather than being misread.
+    Headers come as such records too, for ``sort_out`` to judge. Lines may end in LF or in CRLF.
     """
     schema = StructType([*BATCH_SCHEMA, StructField("unreadable_record", TEXT)])
     # Spark reads any field equal to nullValue as null, by default also the quoted empty one. With a
@@ -41,7 +41,6 @@ def stream_landing_files(spark: SparkSession, landing: str, max_files: int) -> D
     reader = spark.readStream.schema(schema).options(
         **CSV_FORMAT,
         nullValue=uuid.uuid4().hex,
-        enforceSchema="false",
         multiLine="true",
         recursiveFileLookup="true",
         mode="PERMISSIVE",
@@ -50,3 +49,20 @@ def stream_landing_files(spark: SparkSession, landing: str, max_files: int) -> D
         maxFileAge="36500d",
     )
     return reader.csv(landing).withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def sort_out(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the records of whole files into payments, and refusals with a ``reason``.
+
+    A file whose header names other columns, or another order, could be misread. It is one refusal as a whole.
+    """
+    names = F.lower(F.regexp_replace("unreadable_record", '[\\s"\ufeff]', ""))
+    is_header, is_readable = names == ",".join(BATCH_SCHEMA.names), ~present("unreadable_record")
+    own_files = records.where(is_header)
+    trusted = found_in(records, own_files, ["source_file"])
+    foreign_files = absent_from(records.select("source_file").distinct(), own_files, ["source_file"])
+    refusals = [
+        trusted.where(~is_readable & ~is_header).withColumn("reason", F.lit(BAD_RECORD)),
+        foreign_files.withColumn("reason", F.lit(FOREIGN_HEADER)),
+    ]
+    return trusted.where(is_readable), union_all(refusals)

@@ -16,18 +16,24 @@ FORMS = {
     "amount": r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z",
     "tx_ts": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
 }
+# The next number outside a string, and all that leads up to it.
+NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    """Add ``_fields``, the payment fields as untyped values; null unless the payload is one whole JSON object.
+    """Add ``_fields``, the payment fields as they were written; null unless the payload is one whole JSON object.
 
     Spark's parser ignores whatever follows the first JSON value. So the payload is parsed as the first
     element of an array whose second element, a seal, is reached only if nothing stands in between.
+    Numbers are quoted first, because the parser would hand them on in a spelling of its own.
     """
-    seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    fields = ",".join(f"{name}:variant" for name in schemas.PAYMENT)
+    seal, quoted = F.md5("payload"), F.regexp_replace("payload", NEXT_NUMBER, '$1"$2"')
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    fields = ",".join(f"{name}:string" for name in schemas.PAYMENT)
     elements = F.col("_elements")
     whole = (F.size(elements) == 2) & (F.get(elements, 1)["seal"] == seal)
     parsed = messages.withColumn("_elements", F.from_json(sealed, f"array<struct<{fields},seal:string>>", STRICT_JSON))
@@ -35,18 +41,14 @@ def _with_fields(messages: DataFrame) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    return F.col("_fields")[name].cast("string")
+    return F.col("_fields")[name]
 
 
 def _typed(name: str) -> Column:
     """The field as its type, null if it is missing or unreadable."""
     if name not in FORMS:
         return _text(name)
-    well_formed = _text(name).rlike(FORMS[name])
-    if FORMS[name] == INTEGER_FORM:
-        # The number 5.0 has the text "5"; only its type shows that it was not written as an integer.
-        well_formed &= F.schema_of_variant(F.col("_fields")[name]).isin("BIGINT", "STRING")
-    return F.when(well_formed, _text(name).try_cast(schemas.PAYMENT[name]))
+    return F.when(_text(name).rlike(FORMS[name]), _text(name).try_cast(schemas.PAYMENT[name]))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -4,33 +4,40 @@ Plain Parquet has no transactions: a stopped append shows half its rows and a fa
 destroys the old ones. So every write goes to a folder of its own, and a small numbered file then
 names the folders that make up the table::
 
-    dds/fact_transactions/data/write=<id>/block=0/tx_month=202610/part-*.parquet
+    dds/fact_transactions/data/write=v00000007-<id>/block=0/tx_month=202610/part-*.parquet
     dds/fact_transactions/versions/00000007.json
 
-Readers take the highest number and so see a write entirely or not at all. Published files are
-never changed or removed. Of two writers that start from the same version, the second is refused.
+Readers take the highest number and so see a write entirely or not at all. Of two writers that start
+from the same version, the second is refused. Published files are never changed: an update appends the
+changed rows as a patch, readers take the newest row of each key, and compaction folds the patches in.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Container, Mapping
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from paystrata.functions.times import month_key
+from paystrata.functions.times import month_key, utc_now
+from paystrata.operators.keyed import all_of
 from paystrata.schemas import ID, INT
 from paystrata.session import literal_rows
 from paystrata.sources.files import Location
 
 Marks = Mapping[str, int]
+Clock = Callable[[], datetime]
 
-# A folder is the unit that an update rewrites, so even the largest write is divided into folders of bounded size.
+# Even the largest write is divided into folders that are quick to list.
 FILES_PER_FOLDER = 128
+# The start of a write's name tells the version that it was written for.
+VERSION_OF_ROW = "left(write, 9)"
 
 
 class WriteConflict(RuntimeError):
@@ -53,8 +60,9 @@ def by_month(source: str, name: str = "tx_month") -> Partitioning:
     return Partitioning(name, source, month_key)
 
 
-def by_hash(source: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", source, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
+def by_day(source: str, name: str) -> Partitioning:
+    """By days since 1970, for a time that is never null."""
+    return Partitioning(name, source, lambda moment: F.unix_date(moment.cast("date")))
 
 
 @dataclass(frozen=True)
@@ -93,19 +101,34 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``marks`` record how far each of its sources has been loaded."""
+    """One published state of a table. ``marks`` record how far each of its sources has been loaded.
+
+    A key in one of the ``patches`` folders hides that key's rows of earlier versions.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     largest_id: int | None = None
     marks: dict[str, int] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    published_at: str | None = None
 
-    def followed_by(self, folders: list[str], largest_id: int | None, marks: Marks | None) -> "Version":
+    def followed_by(
+        self, folders: list[str], largest_id: int | None, marks: Marks | None, patches: Collection[str] = ()
+    ) -> "Version":
         raised = {name: max(value, self.marks.get(name, value)) for name, value in (marks or {}).items()}
-        return Version(self.number + 1, folders, largest_id, {**self.marks, **raised})
+        oldest = min(map(version_of, folders), default=self.number + 1)
+        hiding = [name for name in (*self.patches, *patches) if version_of(name) > oldest]
+        return Version(self.number + 1, folders, largest_id, {**self.marks, **raised}, hiding)
+
+    def uses(self, folder: str) -> bool:
+        return folder in self.folders or folder in self.patches
 
 
 class Written(NamedTuple):
+    """Rows that are stored but not yet published, and the version that they are to follow."""
+
+    base: Version
     folders: list[str]
     rows: int
     largest_id: int | None
@@ -123,24 +146,30 @@ def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def version_of(folder: str) -> int:
+    """The number of the version that a folder was written for; 0 if its name does not tell."""
+    number = folder.removeprefix("write=v").partition("-")[0]
+    return int(number) if number.isdigit() else 0
+
+
 def have_disjoint_files(folders: Collection[str]) -> bool:
     """Whether the folders all come from one write that divided its rows into ranges of the sort key."""
     writes = {folder.partition("/")[0] for folder in folders}
-    return len(writes) == 1 and writes.pop().startswith("write=ranged-")
+    return len(writes) == 1 and "ranged-" in writes.pop()
 
 
 class Table:
     """A stored table as this object first found it, plus its own writes. ``refresh`` picks up other writers'."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.layout = layout
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, clock: Clock = utc_now):
+        self.spark, self.layout, self.clock = spark, layout, clock
         home = Location.at(spark, path)
-        self.data, self._versions = home / "data", home / "versions"
+        self.data, self.versions = home / "data", home / "versions"
+        self.own_writes: dict[str, Location] = {}
         self._current: Version | None = None
 
-    def exists(self) -> bool:
-        return (self._versions / _file_name(0)).exists()
+    def exists(self, version_number: int = 0) -> bool:
+        return (self.versions / _file_name(version_number)).exists()
 
     def create(self) -> "Table":
         """Create the table empty if it is missing; existing rows are kept."""
@@ -152,9 +181,12 @@ class Table:
     def refresh(self) -> None:
         self._current = None
 
-    def version(self) -> Version:
+    def version(self, number: int | None = None) -> Version:
+        """A published version, by default the current one."""
+        if number is not None:
+            return Version(**json.loads((self.versions / _file_name(number)).read_text()))
         if self._current is None:
-            self._current = self._load(self._versions.last_name("*.json"))
+            self._current = self.version(self._latest_number())
         return self._current
 
     def is_empty(self) -> bool:
@@ -173,35 +205,52 @@ class Table:
         """The published folders, or those of some partitions."""
         return [name for name in self.version().folders if partitions is None or partition_of(name) in partitions]
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The published rows, or those in ``folders``. Later writes do not affect the result."""
-        folders = self.folders() if folders is None else folders
+    def read(self, folders: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The published rows, or those in ``folders``, now or in a ``version``. Later writes do not affect them."""
+        version = version or self.version()
+        folders = version.folders if folders is None else folders
         if not folders:
             return literal_rows(self.spark, self.layout.stored_schema).limit(0)
-        return self._scan(folders).drop("write", "block")
+        return self._against_patches(folders, version, "left_anti").drop("write", "block")
 
-    def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders of the published rows that ``pick`` keeps."""
-        folders = self.folders()
-        if not folders:
-            return []
-        levels = ["write", "block", *self.layout.partition_columns]
-        found = pick(self._scan(folders)).select(*levels).distinct().collect()
-        return ["/".join(f"{level}={row[level]}" for level in levels) for row in found]
+    def superseded_rows(self) -> DataFrame:
+        """The stored rows that patches hide."""
+        version = self.version()
+        return self._against_patches(version.folders, version, "left_semi") if version.patches else self.read([])
 
     def appended_since(self, number: int) -> DataFrame | None:
         """The rows added after version ``number``; ``None`` if rows have also been replaced since."""
-        before, now = set(self._load(_file_name(number)).folders), set(self.folders())
-        return self.read(sorted(now - before)) if before <= now else None
+        before, now = self.version(number), self.version()
+        only_grew = set(before.folders) <= set(now.folders) and set(now.patches) <= set(before.patches)
+        return self.read(sorted(set(now.folders) - set(before.folders))) if only_grew else None
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
+    def append(self, rows: DataFrame | Written, marks: Marks | None = None) -> int:
         """Add rows by column name and return their number. An empty batch leaves the table untouched."""
+        base, folders, count, largest_id = rows if isinstance(rows, Written) else self.write(rows)
+        if count or marks:
+            self._publish(base.followed_by(base.folders + folders, _largest(base.largest_id, largest_id), marks))
+        return count
+
+    def patch(self, rows: DataFrame, removed: DataFrame | None = None, marks: Marks | None = None) -> int:
+        """Put ``rows``, each key once, in the place of stored rows with their keys, and return their number.
+
+        Stored rows with a key of ``removed`` go as well. Nothing but the rows given is written.
+        """
+        base, folders, count, largest_id = self.write(rows)
+        gone = Written(base, [], 0, None) if removed is None else self.write(removed)
+        largest_id = _largest(base.largest_id, largest_id)
+        version = base.followed_by(base.folders + folders, largest_id, marks, folders + gone.folders)
+        if None not in (gone.largest_id, base.largest_id) and gone.largest_id >= base.largest_id:
+            version = replace(version, largest_id=self._largest_id_in(self.read(version=version)))
+        if count or gone.rows or marks:
+            self._publish(version)
+        return count
+
+    def drop_patches(self) -> None:
+        """Stop consulting the patches, provided that none of them hides a row any more."""
         base = self.version()
-        written = self._write(rows)
-        if written.rows or marks:
-            largest_id = _largest(base.largest_id, written.largest_id)
-            self._publish(base.followed_by(base.folders + written.folders, largest_id, marks))
-        return written.rows
+        if base.patches and self.superseded_rows().isEmpty():
+            self._publish(replace(base, number=base.number + 1, patches=[]))
 
     def replace(
         self,
@@ -217,40 +266,72 @@ class Table:
         ``files`` asks for that many files with disjoint ranges of the sort key.
         """
         base = self.version()
-        written = self._write(rows, files)
+        written = self.write(rows, files)
         if audit:
             audit(self.read(written.folders))
         kept = [] if folders is None else sorted(set(base.folders) - set(folders))
         largest_id = _largest(base.largest_id, written.largest_id)
-        if largest_id != written.largest_id and self._largest_id_in(folders) == largest_id:
-            largest_id = _largest(self._largest_id_in(kept), written.largest_id)
+        if largest_id != written.largest_id and self._largest_id_in(self.read(folders)) == largest_id:
+            largest_id = _largest(self._largest_id_in(self.read(kept)), written.largest_id)
         self._publish(base.followed_by(kept + written.folders, largest_id, marks))
         return written.rows
 
-    def unused_folders(self) -> list[str]:
-        """Superseded or never published folders, for a retention policy to remove once no job uses them."""
-        writes = list(self.data.sizes("write=*"))
-        stored = [leaf for name in writes for leaf in self._leaves(name) or [name]]
-        return [f"{self.data}/{name}" for name in sorted(set(stored) - set(self.folders()))]
+    def write(self, rows: DataFrame, files: int | None = None) -> Written:
+        """Write rows to a new, unpublished folder, measuring them in the writing tasks themselves."""
+        layout, base, observation = self.layout, self.version(), Observation()
+        name = f"write=v{base.number + 1:08d}-{'ranged' if files else 'batch'}-{uuid.uuid4().hex}"
+        serial = F.col(layout.serial) if layout.serial else F.lit(None).cast(ID)
+        measures = F.count("*").alias("rows"), F.max(serial).alias("largest_id")
+        levels = ["block", *layout.partition_columns]
+        arranged = (
+            self._spread(rows, files)
+            .observe(observation, *measures)
+            .selectExpr("*", f"spark_partition_id() div {FILES_PER_FOLDER} AS block")
+            .sortWithinPartitions(*levels, *layout.sort_by)
+        )
+        folder = self.data / name
+        folder.make_new_folder()
+        self.own_writes[name] = folder
+        arranged.write.mode("append").partitionBy(*levels).parquet(str(folder))
+        measured = observation.get
+        if not measured["rows"]:
+            self.own_writes.pop(name).discard()
+            return Written(base, [], **measured)
+        return Written(base, self.folders_of(name), **measured)
 
-    def _load(self, file_name: str | None) -> Version:
-        if file_name is None:
-            raise FileNotFoundError(f"table {self.layout.name} has not been created")
-        return Version(**json.loads((self._versions / file_name).read_text()))
+    def folders_of(self, write: str) -> list[str]:
+        """The folders that a write has stored rows in."""
+        folders = [write]
+        for level in ("block", *self.layout.partition_columns):
+            folders = [f"{folder}/{name}" for folder in folders for name in (self.data / folder).sizes(f"{level}=*")]
+        return folders
 
-    def _largest_id_in(self, folders: Collection[str] | None) -> int | None:
-        return self.read(folders).agg(F.max(self.layout.serial)).first()[0]
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last however many there are."""
+        if not self.exists():
+            raise FileNotFoundError(f"table {self.layout.name} has not been created")
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self.exists(number)) - 1
+
+    def _largest_id_in(self, rows: DataFrame) -> int | None:
+        return rows.agg(F.max(self.layout.serial)).first()[0]
+
+    def _against_patches(self, folders: Collection[str], version: Version, how: str) -> DataFrame:
+        """Join the rows in ``folders`` to the later patches of their keys, if there can be any."""
+        rows, key, oldest = self._scan(folders), self.layout.key, min(map(version_of, folders))
+        patches = [name for name in version.patches if version_of(name) > oldest]
+        if not patches:
+            return rows
+        patched = self._scan(patches).selectExpr(f"struct({', '.join(key)}, {VERSION_OF_ROW} AS version) AS _patch")
+        same_key = all_of(F.col(name).eqNullSafe(F.col("_patch")[name]) for name in key)
+        return rows.join(patched, same_key & (F.expr(VERSION_OF_ROW) < F.col("_patch.version")), how)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", str(self.data))
         return reader.parquet(*[f"{self.data}/{name}" for name in folders])
 
-    def _leaves(self, write: str) -> list[str]:
-        folders = [write]
-        for level in ("block", *self.layout.partition_columns):
-            folders = [f"{folder}/{name}" for folder in folders for name in (self.data / folder).sizes(f"{level}=*")]
-        return folders
-
     def _spread(self, rows: DataFrame, files: int | None) -> DataFrame:
         """Deal rows to tasks, so that not every task writes a file to every partition.
 
@@ -261,31 +342,10 @@ class Table:
             return rows.repartitionByRange(files, *layout.partition_columns, *layout.sort_by)
         return rows.hint("rebalance", *layout.partition_columns) if layout.partitioning else rows
 
-    def _write(self, rows: DataFrame, files: int | None = None) -> Written:
-        """Write rows to a new, unpublished folder, measuring them in the writing tasks themselves."""
-        layout, observation = self.layout, Observation()
-        name = f"write={'ranged' if files else 'batch'}-{uuid.uuid4().hex}"
-        serial = F.col(layout.serial) if layout.serial else F.lit(None).cast(ID)
-        measures = F.count("*").alias("rows"), F.max(serial).alias("largest_id")
-        levels = ["block", *layout.partition_columns]
-        arranged = (
-            self._spread(rows, files)
-            .observe(observation, *measures)
-            .selectExpr("*", f"spark_partition_id() div {FILES_PER_FOLDER} AS block")
-            .sortWithinPartitions(*levels, *layout.sort_by)
-        )
-        folder = self.data / name
-        folder.make_new_folder()
-        arranged.write.mode("append").partitionBy(*levels).parquet(str(folder))
-        measured = observation.get
-        if not measured["rows"]:
-            folder.discard()
-            return Written([], **measured)
-        return Written(self._leaves(name), **measured)
-
     def _publish(self, version: Version) -> None:
+        version = replace(version, published_at=self.clock().isoformat())
         try:
-            self._versions.add_file(_file_name(version.number), json.dumps(asdict(version)).encode())
+            self.versions.add_file(_file_name(version.number), json.dumps(asdict(version)).encode())
         except FileExistsError as taken:
             raise WriteConflict(f"{self.layout.name} was published by another writer") from taken
         self._current = version

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import declines
 from paystrata.functions.times import slot_start
-from paystrata.operators.keyed import present
-from paystrata.operators.loads import bounds_of, swap_rows
+from paystrata.operators.keyed import found_in, present
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import COUNT, ID, TIME, schema
 from paystrata.scratch import pinned
-from paystrata.sources.table import Layout, Marks
+from paystrata.sources.table import Layout, Marks, Table, by_day
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
 
 SLOT_MINUTES = 15
@@ -23,7 +22,8 @@ MIN_DECLINES = 3
 SLOT_COUNTS = Layout(
     "mart.merchant_slot_counts",
     schema(merchant_id=ID, slot=TIME, tx_total=COUNT, tx_declined=COUNT),
-    sort_by=("slot",),
+    partitioning=by_day("slot", "slot_day"),
+    sort_by=("merchant_id", "slot"),
 )
 DECLINE_ALERTS = Layout(
     "mart.decline_alerts",
@@ -33,43 +33,36 @@ DECLINE_ALERTS = Layout(
 )
 
 
-def _suspect_windows(slots: DataFrame) -> DataFrame:
-    """The windows with enough declines. Declines are rare, so few slots are copied to their four windows."""
-    return (
-        slots.where(F.col("tx_declined") > 0)
-        .withColumn("offset", F.explode(F.lit(SLOT_OFFSETS)))
-        .groupBy("merchant_id", (F.col("slot") - F.col("offset")).alias("window_start"))
-        .agg(F.sum("tx_declined").alias("tx_declined"))
-        .where(F.col("tx_declined") >= MIN_DECLINES)
-    )
+def _touched_windows(payments: DataFrame) -> DataFrame:
+    """``merchant_id`` and ``window_start`` of each window that one of the payments falls in."""
+    slots = payments.select("merchant_id", "slot").distinct().withColumn("offset", F.explode(F.lit(SLOT_OFFSETS)))
+    return slots.select("merchant_id", (F.col("slot") - F.col("offset")).alias("window_start")).distinct()
 
 
-def _alerts(suspects: DataFrame, slots: DataFrame) -> DataFrame:
+def _alerts_among(windows: DataFrame, counts: Table) -> DataFrame:
+    """The windows that call for an alert, from the stored counts of just their days."""
+    slots = windows.withColumn("offset", F.explode(F.lit(SLOT_OFFSETS))).withColumn(
+        "slot", F.col("window_start") + F.col("offset")
+    )
+    days = {day for (day,) in slots.select(SLOT_COUNTS.partitioning.column()).distinct().collect()}
     return (
-        suspects.withColumn("offset", F.explode(F.lit(SLOT_OFFSETS)))
-        .withColumn("slot", F.col("window_start") + F.col("offset"))
-        .join(slots.drop("tx_declined"), ["merchant_id", "slot"])
-        .groupBy(*suspects.columns)
-        .agg(F.sum("tx_total").alias("tx_total"))
-        .where(2 * F.col("tx_declined") >= F.col("tx_total"))
+        slots.join(counts.read(counts.folders(days)), ["merchant_id", "slot"])
+        .groupBy(*windows.columns)
+        .agg(F.sum("tx_total").alias("tx_total"), F.sum("tx_declined").alias("tx_declined"))
+        .where((F.col("tx_declined") >= MIN_DECLINES) & (2 * F.col("tx_declined") >= F.col("tx_total")))
     )
 
 
 def update_alerts(warehouse: Warehouse, payments: DataFrame, marks: Marks) -> None:
-    """Count a micro-batch once, then judge anew the windows in the span of time that it touches.
-
-    Declines only accumulate, so every stored alert there is still a suspect: it is confirmed or withdrawn.
-    """
-    counts = warehouse.table(SLOT_COUNTS)
+    """Count a micro-batch once, then raise, confirm or withdraw the alert of each window that it touches."""
+    counts, alerts = warehouse.table(SLOT_COUNTS), warehouse.table(DECLINE_ALERTS)
     if not counts.has_reached(marks):
         counted = payments.groupBy("merchant_id", "slot").agg(
             F.count("*").alias("tx_total"), declines().alias("tx_declined")
         )
         counts.append(counted, marks)
-    (first, last), reach = bounds_of(payments, "slot"), SLOT_OFFSETS[-1]
-    slots = counts.read().where(F.col("slot").between(first - reach, last + reach))
-    with pinned(_suspect_windows(slots).where(F.col("window_start").between(first - reach, last))) as suspects:
-        swap_rows(warehouse.table(DECLINE_ALERTS), suspects, _alerts(suspects, slots), DECLINE_ALERTS.key)
+    with pinned(_touched_windows(payments)) as windows:
+        alerts.patch(_alerts_among(windows, counts), removed=found_in(alerts.read(), windows, DECLINE_ALERTS.key))
 
 
 def maintain_decline_alerts(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> None:

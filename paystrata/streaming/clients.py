@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.operators.keyed import last_per_key, present
-from paystrata.operators.loads import insert_if_absent, upsert
-from paystrata.plans.warehouse import BY_CLIENT, Warehouse, null
+from paystrata.operators.loads import insert_if_absent
+from paystrata.plans.warehouse import Warehouse, null
 from paystrata.schemas import ID, TIME, schema
 from paystrata.sources.table import Layout, Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
@@ -15,7 +15,6 @@ CURRENT_CLIENTS = Layout(
     "dds.client_current",
     schema(**schemas.CLIENT, export_id=ID, changed_at=TIME),
     key=("client_id",),
-    partitioning=BY_CLIENT,
     sort_by=("client_id",),
     defaults={"export_id": null, "changed_at": null},
 )
@@ -34,7 +33,7 @@ def apply_exports(warehouse: Warehouse, exports: DataFrame, marks: Marks) -> Non
     table, age = warehouse.table(CURRENT_CLIENTS), ["changed_at", "export_id"]
     stored = table.read().select("client_id", F.struct(*age).alias("stored"))
     newest = last_per_key(exports, CURRENT_CLIENTS.key, age).join(stored, "client_id", "left")
-    upsert(table, newest.where(F.col("stored").isNull() | (F.struct(*age) > F.col("stored"))), marks=marks)
+    table.patch(newest.where(F.col("stored").isNull() | (F.struct(*age) > F.col("stored"))), marks=marks)
 
 
 def maintain_current_clients(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> None:

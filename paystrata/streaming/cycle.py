@@ -6,7 +6,7 @@ from paystrata.operators.keyed import found_in
 from paystrata.operators.loads import insert_if_absent, range_of
 from paystrata.plans import marts
 from paystrata.plans.fact import load_facts_by_key
-from paystrata.plans.jobs import all_checks, run_checks
+from paystrata.plans.jobs import run_checks
 from paystrata.plans.warehouse import FACT, Warehouse
 from paystrata.plans.wide import load_wide_rows_by_key
 from paystrata.quality.gates import Check
@@ -15,7 +15,7 @@ from paystrata.sources.table import Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
 
 
-def load_delivery(warehouse: Warehouse, staged: DataFrame, _marks: Marks) -> None:
+def load_delivery(warehouse: Warehouse, staged: DataFrame) -> None:
     """Carry one delivery through all layers by key, so that neither a replay nor the order of ids matters.
 
     The wide table is offered all of the delivery's facts, new or not: an earlier attempt may have
@@ -26,22 +26,32 @@ def load_delivery(warehouse: Warehouse, staged: DataFrame, _marks: Marks) -> Non
         lambda: insert_if_absent(warehouse.staging, staged),
         lambda: load_facts_by_key(warehouse, staged),
     )
-    star = warehouse.star()
-    delivered = found_in(star.facts.where(range_of(staged, "tx_id")), staged, FACT.key)
+    star, in_range = warehouse.star(), range_of(staged, "tx_id")
+    delivered = found_in(star.facts.where(in_range), staged, FACT.key)
     in_parallel(
         warehouse.spark,
-        lambda: load_wide_rows_by_key(warehouse, star.with_facts(delivered)),
+        lambda: load_wide_rows_by_key(warehouse, star.with_facts(delivered), in_range),
         lambda: marts.catch_up_daily_mart(warehouse),
         lambda: marts.catch_up_client_mart(warehouse),
     )
 
 
-def maintain_warehouse(warehouse: Warehouse, inbox: str, pace: Pace = Pace(), strict: bool = True) -> list[Check]:
+def maintain_warehouse(
+    warehouse: Warehouse, inbox: str, pace: Pace = Pace(), strict: bool = True, check_every: int = 10
+) -> list[Check]:
     """Keep staging, fact, marts and wide table current from the staged payments that arrive in ``inbox``.
 
-    The checks between layers read all history, so they run once the inbox is drained, not per batch.
+    The checks between layers read all history, so they run when the stream ends and, while it runs
+    continuously, after one batch in ``check_every``. Those are recorded but do not stop the stream.
     """
+
+    def load_and_check(warehouse: Warehouse, staged: DataFrame, marks: Marks) -> None:
+        load_delivery(warehouse, staged)
+        (batch_number,) = marks.values()
+        if pace.every and batch_number % check_every == 0:
+            run_checks(warehouse, strict=False)
+
     warehouse.open_tables()
     staged = read_inbox(warehouse.spark, inbox, "transactions_raw", pace)
-    run_stream(warehouse, "warehouse", staged, load_delivery, pace)
-    return run_checks(warehouse, all_checks(warehouse, warehouse.staging.read()), strict)
+    run_stream(warehouse, "warehouse", staged, load_and_check, pace)
+    return run_checks(warehouse, strict=strict)

@@ -11,14 +11,14 @@ from paystrata.plans.staging import stage_payments
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import ID, TEXT, TIME, schema
 from paystrata.session import in_parallel
-from paystrata.sources.landing import stream_landing_files
+from paystrata.sources.landing import sort_out, stream_landing_files
 from paystrata.sources.messages import STAGED, parse_messages
 from paystrata.sources.table import Layout, Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
 
 UNREADABLE_RECORDS = Layout(
     "stg.unreadable_records",
-    schema(source_file=TEXT, unreadable_record=TEXT, loaded_at=TIME),
+    schema(source_file=TEXT, unreadable_record=TEXT, reason=TEXT, loaded_at=TIME),
     sort_by=("loaded_at",),
     defaults={"loaded_at": load_time},
 )
@@ -32,12 +32,12 @@ BAD_MESSAGES = Layout(
 
 
 def load_records(warehouse: Warehouse, records: DataFrame, marks: Marks) -> None:
-    """Stage a batch of CSV records and quarantine the unreadable ones."""
-    quarantine, unreadable = warehouse.table(UNREADABLE_RECORDS), present("unreadable_record")
+    """Stage a batch of CSV files, and quarantine unreadable records and files with a foreign header."""
+    quarantine, (payments, refusals) = warehouse.table(UNREADABLE_RECORDS), sort_out(records)
     if not quarantine.has_reached(marks):
-        quarantine.append(records.where(unreadable), marks)
+        quarantine.append(refusals, marks)
     if not warehouse.staging.has_reached(marks):
-        stage_payments(warehouse, records.where(~unreadable), marks)
+        stage_payments(warehouse, payments, marks)
 
 
 def ingest_files(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> None:

@@ -27,7 +27,7 @@ def maintain_daily_mart(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -
 
 def add_client_payments(warehouse: Warehouse, staged: DataFrame, marks: Marks) -> None:
     """Add a micro-batch to the client mart, with an empty row for each client that the mart lacks."""
-    increment = _star(warehouse, staged).without_orphans()
+    increment = _star(warehouse, staged).without_unknown_merchants()
     unlisted = absent_from(increment.clients, warehouse.client_mart.read(), CLIENT_MART.key)
     add_to_client_mart(warehouse, increment, marks, unlisted)
 

@@ -2,7 +2,7 @@
 
 Either side may come first and by any margin, so a stream-to-stream join would hold every payment in
 its state for good. Both sides are appended to narrow tables instead, and each micro-batch looks up
-only its own ids there.
+only its own ids there: among the many successes, only around the few ids that have a reversal.
 """
 
 from datetime import timedelta
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from paystrata.functions.measures import REVERSED, is_success
 from paystrata.functions.times import seconds_between
 from paystrata.operators.keyed import found_in, present, union_all
-from paystrata.operators.loads import insert_if_absent, range_of
+from paystrata.operators.loads import insert_if_absent, near_ids_of, range_of
 from paystrata.plans.layers import with_date_and_roubles
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import COUNT, ID, ROUBLES, TIME, schema
-from paystrata.scratch import pinned
+from paystrata.scratch import workspace
 from paystrata.sources.table import Layout, Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
 
@@ -42,14 +42,14 @@ def match_arrivals(warehouse: Warehouse, arrivals: DataFrame, marks: Marks) -> N
         if not table.has_reached(marks):
             table.append(arrivals.where(present(side)), marks)
     staged_at, reversed_at, in_range = F.col("staged_at"), F.col("reversed_at"), range_of(arrivals, "tx_id")
-    matches = (
-        found_in(reversals.read().where(in_range), arrivals.select("tx_id").distinct(), ["tx_id"])
-        .join(successes.read().where(in_range), "tx_id")
-        .where(reversed_at.between(staged_at, staged_at + MAX_DELAY))
-        .withColumn("delay_seconds", seconds_between(staged_at, reversed_at))
-    )
-    with pinned(matches) as found:
-        insert_if_absent(warehouse.table(REVERSED_PAYMENTS), found)
+    with workspace() as store:
+        touched = store(found_in(reversals.read().where(in_range), arrivals.select("tx_id").distinct(), ["tx_id"]))
+        matches = (
+            touched.join(successes.read().where(near_ids_of(touched, "tx_id")), "tx_id")
+            .where(reversed_at.between(staged_at, staged_at + MAX_DELAY))
+            .withColumn("delay_seconds", seconds_between(staged_at, reversed_at))
+        )
+        insert_if_absent(warehouse.table(REVERSED_PAYMENTS), store(matches))
 
 
 def match_reversals(warehouse: Warehouse, staged_inbox: str, resent_inbox: str, pace: Pace = Pace()) -> None:

@@ -5,6 +5,7 @@ Spark's state store could therefore never evict anything, and a stateful query a
 execution, which is what splits hot keys in joins. So the state of every job is kept in its tables.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,19 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import INPUTS
 from paystrata.scratch import pinned
+from paystrata.sources.files import Location
 from paystrata.sources.table import Marks
 
 
+class CheckpointReplaced(RuntimeError):
+    """The tables were fed from another checkpoint, so nothing tells which files of the inbox they already hold."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream is run.
 
     Without ``every`` it takes what has arrived and returns, which suits a scheduler. With an interval
     such as ``"1 minute"`` it runs until stopped. ``max_files`` bounds a micro-batch after a backlog.
+    ``new_checkpoint`` confirms that a lost checkpoint may be replaced, as the inbox holds only unloaded files.
     """
 
     every: str | None = None
     max_files: int = 10_000
+    new_checkpoint: bool = False
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
@@ -35,6 +43,19 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataF
     return spark.readStream.schema(INPUTS[table]).options(**options).parquet(inbox)
 
 
+def _stream_id(checkpoint: Location, known_ids: Location, accept_new: bool) -> str:
+    """The id that Spark gave a checkpoint, after making sure that it is the one that has fed the tables so far."""
+    stream_id, known = json.loads((checkpoint / "metadata").read_text())["id"], known_ids.sizes("[0-9a-f]*")
+    if stream_id not in known:
+        if known and not accept_new:
+            raise CheckpointReplaced(
+                f"{checkpoint} is not the checkpoint that fed the tables; restore that one, "
+                "or take the loaded files out of the inbox and confirm the new checkpoint"
+            )
+        known_ids.add_file(stream_id, b"")
+    return stream_id
+
+
 def run_stream(
     warehouse: Warehouse,
     name: str,
@@ -45,18 +66,22 @@ def run_stream(
     """Feed each micro-batch to ``load_batch``, resuming from the checkpoint that ``name`` has in the warehouse.
 
     After a stop Spark offers the last batch again. ``load_batch`` must either be repeatable, or
-    publish the marks it is given with its rows and skip a table that has reached them.
+    publish the marks it is given with its rows and skip a table that has reached them. Batch numbers
+    start again with every checkpoint, so the marks carry its id.
     """
+    root = Location.at(warehouse.spark, warehouse.root)
+    checkpoint = root / "checkpoints" / name
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stream_id = _stream_id(checkpoint, root / "streams" / name, pace.new_checkpoint)
         warehouse.refresh()
         # Read once, and moved from the stream's own copy of the session to that of the tables it will meet.
         with pinned(batch, warehouse.spark) as rows:
-            load_batch(warehouse, rows, {f"stream.{name}": batch_id})
+            load_batch(warehouse, rows, {f"stream.{name}.{stream_id}": batch_id})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.measures import money_total, spend
 from paystrata.functions.times import slot_start
 from paystrata.operators.keyed import present
-from paystrata.operators.loads import bounds_of, swap_rows
+from paystrata.operators.loads import bounds_of
 from paystrata.plans.layers import with_date_and_roubles
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import COUNT, ID, TIME, TOTAL, schema
@@ -80,7 +80,7 @@ def update_sessions(warehouse: Warehouse, payments: DataFrame, marks: Marks) ->
     if sessions.has_reached(marks):
         return
     with pinned(_within_reach(sessions.read(), payments)) as reopened:
-        swap_rows(sessions, reopened, _joined_up(reopened.unionByName(_fragments(payments))), SESSIONS.key, marks)
+        sessions.patch(_joined_up(reopened.unionByName(_fragments(payments))), reopened, marks)
 
 
 def maintain_sessions(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> None:

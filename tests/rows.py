@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paystrata.schemas import INPUTS
+from paystrata.sources.table import Table
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
@@ -51,5 +52,10 @@ def column(rows: DataFrame, name: str) -> list:
     return [value for (value,) in values(rows, name)]
 
 
+def rows_on_disk(table: Table) -> int:
+    """The rows in all files ever written to a table."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(str(table.data)).rglob("*.parquet"))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -20,9 +20,11 @@ from paystrata.reports.spend import by_city_and_category
 from paystrata.sources.table import WriteConflict
 from tests import example
 from tests.example import TODAY, payment, stage
-from tests.rows import column, frame, values
+from tests.rows import column, frame, rows_on_disk, values
 from tests.stops import Stopped, stopping_at_publish
 
+NEW_CLIENT = (1, 99, "Клиент 99", "Казань", "mass", None, None)
+
 
 def daily(warehouse: Warehouse) -> list[tuple]:
     return values(warehouse.daily_mart.read(), *schemas.DAILY_MART)
@@ -36,10 +38,14 @@ def failed(result: jobs.JobResult) -> list[str]:
     return [check.name for check in result.checks if not check.passed]
 
 
+def withheld(warehouse: Warehouse) -> list[tuple]:
+    return values(warehouse.table(marts.DAILY_WITHHELD).read(), *schemas.DAILY_MART)
+
+
 def assert_marts_equal_a_rebuild(warehouse: Warehouse) -> None:
-    maintained = daily(warehouse), client_stats(warehouse)
+    maintained = daily(warehouse), withheld(warehouse), client_stats(warehouse)
     jobs.run_marts(warehouse, TODAY, window_days=None, strict=False)
-    assert (daily(warehouse), client_stats(warehouse)) == maintained
+    assert (daily(warehouse), withheld(warehouse), client_stats(warehouse)) == maintained
 
 
 def test_the_three_jobs_give_the_worked_example(spark, staged_example):
@@ -65,13 +71,42 @@ def test_the_two_standard_reports_come_in_order(loaded_example):
     ]
 
 
-def test_analysts_query_the_tables_by_name_with_bound_parameters(spark, staged_example):
-    publish_views(staged_example, staged_example.open_tables(), prefix="example_")
-    assert spark.table("example_mart.client_stats").isEmpty()
-    jobs.run_cycle(staged_example, TODAY)
+def test_table_names_show_every_finished_write_and_no_other(spark, staged_example):
+    def seen(table: str, condition: str) -> list:
+        statement = f"SELECT client_id FROM example_{table} WHERE {condition}"
+        return column(reader.sql(statement, {"city": "Казань"}), "client_id")
+
     publish_views(staged_example, staged_example.open_tables(), prefix="example_")
-    found = spark.sql("SELECT client_id FROM example_mart.client_stats WHERE city = :city", {"city": "Казань"})
-    assert column(found, "client_id") == [2, 4]
+    reader, writer = spark.newSession(), Warehouse(spark, staged_example.root)
+    assert seen("mart.client_stats", "true") == []
+    jobs.run_cycle(writer, TODAY)
+    assert seen("mart.client_stats", "city = :city") == [2, 4]
+    writer.fact.write(writer.fact.read())
+    corrections.merge_corrections(writer, frame(spark, "transactions_resent", [(1, *payment(6, client=4))]))
+    assert seen("dds.fact_transactions", "tx_id = 6") == [4]
+
+
+def test_the_hourly_run_loads_a_new_clients_payment_at_once(spark, loaded_example):
+    payments = frame(spark, "incoming_payments", [("2026-10-10 13:00:00", *payment(0, client=99)[1:-1])])
+    exports = frame(spark, "client_exports", [NEW_CLIENT]), frame(spark, "merchant_exports", [])
+    figures = jobs.run_hour(loaded_example, TODAY, payments, *exports).figures
+    assert [figures[name] for name in ("new_staged", "new_clients", "new_facts", "new_wide_rows")] == [1, 1, 1, 1]
+
+
+def test_an_increment_and_a_correction_write_only_the_rows_they_change(spark, loaded_example):
+    def written() -> list[int]:
+        return [rows_on_disk(table) for table in (warehouse.fact, warehouse.wide, warehouse.client_mart)]
+
+    warehouse = loaded_example
+    assert written() == [8, 8, 4]
+    stage(warehouse, payment(10))
+    jobs.run_cycle(warehouse, TODAY)
+    assert written() == [9, 9, 5]
+    corrections.apply_corrections(warehouse, frame(spark, "transactions_resent", [(1, *payment(6, client=4))]))
+    assert written() == [10, 10, 7]
+    jobs.run_cycle(warehouse, TODAY)
+    assert written() == [10, 10, 7]
+    assert_marts_equal_a_rebuild(warehouse)
 
 
 def test_a_rerun_changes_nothing(loaded_example):
@@ -116,7 +151,8 @@ def test_a_late_lower_id_fails_the_count_check_until_it_is_repaired(loaded_examp
     stage(loaded_example, payment(8))
     with pytest.raises(CheckFailed, match="staged_rows=9, fact_rows=8"):
         jobs.run_cycle(loaded_example, TODAY)
-    assert jobs.run_repair(loaded_example).added == dict(released_facts=0, skipped_facts=1, new_wide_rows=1)
+    added = jobs.run_repair(loaded_example).added
+    assert added == dict(released_facts=0, skipped_facts=1, released_corrections=0, new_wide_rows=1)
 
 
 def test_a_payment_older_than_the_window_fails_the_sum_check_and_rolls_nothing_back(loaded_example):
@@ -135,8 +171,7 @@ def test_an_orphan_waits_in_quarantine_until_its_client_arrives(spark, loaded_ex
     reasons = values(quarantine.read(), "tx_id", "reason")
     assert reasons == [(11, "unknown_client"), (12, "unknown_client,unknown_merchant")]
 
-    export = frame(spark, "client_exports", [(1, 99, "Клиент 99", "Казань", "mass", None, None)])
-    dimensions.load_dimension(warehouse.clients, export)
+    dimensions.load_dimension(warehouse.clients, frame(spark, "client_exports", [NEW_CLIENT]))
     result = jobs.run_repair(warehouse, strict=False)
     assert (result.added["released_facts"], failed(result)) == (1, ["staging and fact row counts"])
     assert column(quarantine.read(), "tx_id") == [12]
@@ -186,6 +221,22 @@ def test_a_group_with_a_null_key_is_withheld_and_reported(spark, loaded_example)
     assert values(loaded_example.table(marts.DAILY_WITHHELD).read(), "city", "sum_rub") == [(None, "100.00")]
 
 
+def test_withheld_groups_are_kept_the_way_the_mart_is(spark, loaded_example):
+    warehouse = loaded_example
+    warehouse.clients.append(frame(spark, "dim_client", [(5, "Клиент 5", None, "mass", None)]))
+    stage(warehouse, payment(10, client=5, at="2026-05-01 10:00:00"), payment(11, at=None), payment(12, at=None))
+    jobs.run_cycle(warehouse, TODAY, window_days=None, strict=False)
+    before = withheld(warehouse)
+    stage(warehouse, payment(13, client=5))
+    with stopping_at_publish(table=DAILY_MART.name), pytest.raises(Stopped):
+        jobs.run_cycle(warehouse, TODAY, strict=False)
+    assert withheld(warehouse) == before
+    jobs.run_cycle(warehouse, TODAY, strict=False)
+    assert [row[0] for row in withheld(warehouse)] == [None, "2026-05-01", "2026-10-10"]
+    corrections.apply_corrections(warehouse, frame(spark, "transactions_resent", [(1, *payment(11))]))
+    assert_marts_equal_a_rebuild(warehouse)
+
+
 def test_the_window_drops_vanished_groups_and_freezes_older_rows(loaded_example):
     stamps_before = dict(values(loaded_example.daily_mart.read(), "report_date", "updated_at"))
     star = loaded_example.star()
@@ -252,10 +303,21 @@ def test_corrections_reach_every_layer_and_older_records_are_ignored(spark, load
         assert corrections.apply_corrections(warehouse, frame(spark, "transactions_resent", records)) == changed
     for table in (warehouse.fact, warehouse.wide):
         assert values(table.read().where("tx_id = 6"), "tx_date", "amount_rub") == [("2026-08-01", "31.00")]
-    jobs.run_checks(warehouse, jobs.all_checks(warehouse, warehouse.staging.read()), strict=True)
+    jobs.run_checks(warehouse)
     assert_marts_equal_a_rebuild(warehouse)
 
 
+def test_a_correction_to_an_unknown_client_waits_until_repair_can_apply_it(spark, loaded_example):
+    warehouse, correction = loaded_example, (1, *payment(1, client=99, amount="500.00"))
+    assert corrections.apply_corrections(warehouse, frame(spark, "transactions_resent", [correction])) == 0
+    constraints.require_foreign_keys(*warehouse.star())
+    dimensions.load_dimension(warehouse.clients, frame(spark, "client_exports", [NEW_CLIENT]))
+    figures = jobs.run_repair(warehouse).figures
+    assert (figures["released_corrections"], figures["client_rub"]) == (1, Decimal("3635.61"))
+    assert values(warehouse.wide.read().where("tx_id = 1"), "client_id", "city") == [(99, "Казань")]
+    assert warehouse.table(corrections.CORRECTION_QUARANTINE).read().isEmpty()
+
+
 def test_a_correction_that_overtakes_the_load_hides_no_waiting_payment(spark, loaded_example):
     stage(loaded_example, payment(10), payment(11))
     correction = frame(spark, "transactions_resent", [(1, *payment(11, amount="5.00"))])

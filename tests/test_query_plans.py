@@ -9,10 +9,12 @@ from paystrata.dataset import Dataset
 from paystrata.operators import pagerank
 from paystrata.operators.increments import above_watermark, between_dates
 from paystrata.plans import marts
+from paystrata.plans.queries import mart_client_stats, ordered_increment
 from paystrata.quality import monitors
 from paystrata.reports import queries, spend
 from paystrata.scratch import materialize_and_measure
-from tests.rows import plan_of
+from tests import example
+from tests.rows import plan_of, write_inputs
 
 
 @pytest.fixture
@@ -86,6 +88,19 @@ def test_reports_need_no_cross_join_forced_broadcast_or_python(shuffling_session
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", plan)
 
 
+@pytest.mark.parametrize("query", [queries.top_clients, mart_client_stats])
+def test_payments_are_summed_per_client_before_they_are_shuffled_by_client(shuffling_session, data, query):
+    plan = query(shuffling_session, data.folder)._jdf.queryExecution().executedPlan().toString()
+    fed_by = re.findall(r"Exchange hashpartitioning\(client_id.*\n[ :+-]*(\w+)", plan)
+    assert sorted(fed_by) == ["FileScan", "HashAggregate"]
+
+
+def test_an_increment_is_delivered_in_id_order(spark, tmp_path):
+    tables = dict(transactions_raw=example.PAYMENTS[::-1], dim_client=example.CLIENTS, dim_merchant=example.MERCHANTS)
+    ids = [row.tx_id for row in ordered_increment(spark, write_inputs(tmp_path, **tables)).collect()]
+    assert ids == [1, 2, 3, 4, 5, 6, 7, 9]
+
+
 def test_pagerank_does_not_shuffle_its_edges_in_every_iteration(shuffling_session, monkeypatch):
     plans = []
 

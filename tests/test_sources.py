@@ -2,16 +2,18 @@ import uuid
 from datetime import datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.dataset import Dataset
+from paystrata.plans import export, fact
 from paystrata.plans.extract import EXTRACTED, SourceTables, extract_new_payments
+from paystrata.quality.gates import CheckFailed
 from paystrata.sources import synthetic
 from paystrata.sources.database import SETTINGS_PREFIX, Database
 from paystrata.sources.messages import parse_messages
 from paystrata.streaming.intake import UNREADABLE_RECORDS, ingest_files
+from tests.example import payment, stage
 from tests.rows import column, frame, plan_of, values
 
 # Payloads made up for the test, most of them deliberately corrupted, with the outcome and any values read.
@@ -24,6 +26,8 @@ PAYLOADS = {
     '{"amount":9999999999.994}': ("staged", dict(amount="9999999999.99")),
     '{"amount":null,"currency":"","status":" \\"a\\"\\n"}': ("staged", dict(currency="", status=' "a"\n')),
     '{"tx_ts":"2026-03-08T02:30:00.5"}': ("staged", dict(tx_ts="2026-03-08 02:30:00.500000")),
+    '{"amount":12345678.1234567890123456789012345678901234}': ("staged", dict(amount="12345678.12")),
+    '{"currency":1.50,"status":"a:1,\\\\","extra":[1e999, -0 ]}': ("staged", dict(currency="1.50", status="a:1,\\")),
     "{}": ("staged", {}),
     **dict.fromkeys(
         [
@@ -36,6 +40,8 @@ PAYLOADS = {
             '{"amount":9999999999.995}',
             '{"amount":""}',
             '{"amount":"1e3"}',
+            '{"amount":1e3}',
+            '{"amount":1e7}',
             '{"amount":"NaN"}',
             '{"tx_ts":"2026-02-30T10:00:00"}',
             '{"tx_ts":"2026-02-03T24:00:00"}',
@@ -50,6 +56,7 @@ PAYLOADS = {
         [None, "", "null", "5", "[]", "[{}]", '{"amount":1', "{} x", "{}{}", "{},{}", "{},{}]", "{'a':1}", '{"a":NaN}'],
         ("bad_json", {}),
     ),
+    **dict.fromkeys(["{1:2}", '{"amount":01}', '{"amount":1.}', '{"amount":+1}', '{"amount":1 2}'], ("bad_json", {})),
 }
 
 
@@ -84,13 +91,21 @@ def test_unreadable_csv_records_are_quarantined_and_no_file_loads_twice(warehous
     ]
 
 
-def test_a_file_with_swapped_columns_is_not_loaded(warehouse, tmp_path):
-    landing = tmp_path / "landing"
+def test_crlf_files_load_and_one_with_swapped_columns_is_quarantined_beside_them(warehouse, tmp_path):
+    header, landing = "batch_ts,client_id,merchant_id,amount,currency,status,tx_ts", tmp_path / "landing"
+    files = {
+        "lf.csv": f'{header}\n,1,,,,"a\r\nb",\n',
+        "crlf.csv": f"\ufeff{header}\r\n,2,,,,ok,2026-10-11T00:15:00\r\n,3,,,,,\r\n",
+        "swapped.csv": "batch_ts,merchant_id,client_id,amount,currency,status,tx_ts\n,4,5,,,,\n",
+    }
     landing.mkdir()
-    (landing / "batch.csv").write_text("batch_ts,merchant_id,client_id,amount,currency,status,tx_ts\n,1,2,,,,\n")
-    with pytest.raises(StreamingQueryException, match="header does not conform"):
-        ingest_files(warehouse, str(landing))
-    assert warehouse.staging.is_empty()
+    for name, text in files.items():
+        (landing / name).write_bytes(text.encode())
+    ingest_files(warehouse, str(landing))
+    staged = values(warehouse.staging.read(), "client_id", "status", "tx_ts")
+    assert staged == [(1, "a\r\nb", None), (2, "ok", "2026-10-11 00:15:00"), (3, None, None)]
+    ((file, reason),) = values(warehouse.table(UNREADABLE_RECORDS).read(), "source_file", "reason")
+    assert (file.rpartition("/")[2], reason) == ("swapped.csv", "foreign_header")
 
 
 @pytest.fixture
@@ -120,6 +135,28 @@ def test_an_extract_in_two_steps_returns_every_value_unchanged(spark, warehouse,
     assert counts[::2] == [0, 0, 0] and sum(counts) == len(expected)
 
 
+@pytest.mark.parametrize("kind", ["database", "path"])
+def test_an_export_follows_the_targets_watermark_and_compares_counts(spark, loaded_example, database, tmp_path, kind):
+    def sent(**options) -> tuple:
+        return tuple(export.run_export(loaded_example, kind, **options).figures.values())
+
+    spark.conf.set(f"{export.SETTINGS_PREFIX}.{kind}.{kind}", "source" if kind == "database" else str(tmp_path / "out"))
+    assert [sent(), sent()] == [(0, 8, 8, 8), (9, 0, 8, 8)]
+    stage(loaded_example, payment(10, currency=None), payment(11))
+    fact.load_new_facts(loaded_example, loaded_example.staging.read())
+    with pytest.raises(CheckFailed, match="fact_rows=10, target_rows=9"):
+        sent()
+    assert sent(strict=False) == (11, 0, 10, 9)
+
+
+def test_a_database_gets_all_rows_of_an_append_or_none(spark, database):
+    merchants = frame(spark, "dim_merchant", [(1, "Магазин 1", None), (2, None, "Кафе")])
+    with pytest.raises(RuntimeError, match="4 rows have 2 keys"):
+        database.append_at_once("dim_merchant", merchants.union(merchants), "merchant_id")
+    assert database.append_at_once("dim_merchant", merchants.select(*reversed(merchants.columns)), "merchant_id") == 2
+    assert values(database.read_above("dim_merchant", "merchant_id", 0, 9)) == values(merchants)
+
+
 def test_the_watermark_is_applied_inside_the_database(database):
     increment = database.read_above(SourceTables().described_payments(), "tx_id", 100, 900)
     assert "*GreaterThan(TX_ID,100)" in plan_of(increment)

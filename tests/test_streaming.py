@@ -1,20 +1,27 @@
 """Streaming results do not depend on the order of arrival, on batching or on stops."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from paystrata import schemas
+from paystrata.dataset import Dataset
 from paystrata.definitions import definition_of
+from paystrata.operators.loads import near_ids_of
+from paystrata.plans.jobs import CHECK_LOG
+from paystrata.plans.marts import DAILY_WITHHELD, rebuild_daily_mart
 from paystrata.plans.warehouse import Warehouse
-from paystrata.streaming import alerts, cycle, intake, queries, reversals, sessions
+from paystrata.streaming import alerts, cycle, intake, marts, queries, reversals, sessions
 from paystrata.streaming.replay import replay
 from paystrata.streaming.runner import Pace
 from tests import example
 from tests.comparison import assert_matches_sql
 from tests.example import payment
-from tests.rows import column, values, write_rows
+from tests.rows import column, frame, rows_on_disk, values, write_rows
 from tests.stops import stopping_at_publish
 
 
@@ -90,25 +97,60 @@ def test_a_delivery_sent_twice_adds_nothing(staged_example, deliver):
     assert column(staged_example.client_mart.read(), "tx_count") == [0, 1, 3, 4]
 
 
-def test_a_continuous_stream_picks_up_deliveries_until_it_is_stopped(spark, warehouse, deliver):
-    inbox = deliver("transactions_raw")
+@contextmanager
+def running_continuously(job, warehouse: Warehouse, inbox: str):
+    """Yield the streaming query of a job that runs in the background until the block ends."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(sessions.maintain_sessions, warehouse, inbox, Pace(every="200 milliseconds"))
-        while not spark.streams.active and not running.done():
+        running = pool.submit(job, warehouse, inbox, Pace(every="200 milliseconds"))
+        while not warehouse.spark.streams.active and not running.done():
             wait([running], timeout=0.1)
-        for query in spark.streams.active:
-            try:
-                query.processAllAvailable()
-                deliver("transactions_raw", payment(1))
-                # The first wait may be answered by a listing that began before the file was there.
-                for _ in range(2):
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+        (query,) = warehouse.spark.streams.active
+        try:
+            yield query
+        finally:
+            query.stop()
     running.result()
+
+
+def test_a_continuous_stream_picks_up_deliveries_until_it_is_stopped(warehouse, deliver):
+    with running_continuously(sessions.maintain_sessions, warehouse, deliver("transactions_raw")) as query:
+        query.processAllAvailable()
+        deliver("transactions_raw", payment(1))
+        # The first wait may be answered by a listing that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
     assert column(warehouse.table(sessions.SESSIONS).read(), "tx_count") == [1]
 
 
+def test_checks_are_recorded_while_the_warehouse_stream_runs(spark, staged_example, deliver):
+    inbox = deliver("transactions_raw", *example.PAYMENTS)
+    with running_continuously(cycle.maintain_warehouse, staged_example, inbox) as query:
+        query.processAllAvailable()
+        assert column(Warehouse(spark, staged_example.root).table(CHECK_LOG).read(), "passed") == [True] * 3
+
+
+def test_a_lost_checkpoint_is_refused_until_confirmed_and_then_skips_nothing(spark, staged_example, deliver, tmp_path):
+    marts.maintain_daily_mart(staged_example, deliver("transactions_raw", payment(1)))
+    lost = shutil.copytree(staged_example.root, tmp_path / "lost", ignore=shutil.ignore_patterns("checkpoints"))
+    warehouse, inbox = Warehouse(spark, lost), tmp_path / "new inbox"
+    write_rows(inbox / "new.parquet", "transactions_raw", [payment(2), payment(3)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="not the checkpoint that fed the tables"):
+            marts.maintain_daily_mart(warehouse, str(inbox))
+    marts.maintain_daily_mart(warehouse, str(inbox), Pace(new_checkpoint=True))
+    assert column(warehouse.daily_mart.read(), "tx_total") == [3]
+
+
+def test_the_withheld_groups_of_a_stopped_stream_equal_those_of_a_rebuild(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    warehouse = data.warehouse_with_dimensions()
+    job = stopped_once_then_restarted(marts.maintain_daily_mart, "mart.daily_city_category", on_run=2)
+    replay(warehouse, job, data.staged.randomSplit([1.0, 1.0], seed=3))
+    streamed = values(warehouse.table(DAILY_WITHHELD).read(), *schemas.DAILY_MART)
+    assert rebuild_daily_mart(warehouse, data.star()) > 0
+    assert streamed == values(warehouse.table(DAILY_WITHHELD).read(), *schemas.DAILY_MART)
+
+
 def test_a_late_payment_joins_two_sessions(warehouse, deliver):
     def arrive(*times: str) -> list[tuple]:
         inbox = deliver("transactions_raw", *[payment(0, at=f"2026-03-08 {time}") for time in times])
@@ -129,6 +171,21 @@ def test_an_alert_is_withdrawn_when_later_payments_disprove_it(warehouse, delive
     assert arrive(4, "success", "12:30") == ["11:15", "11:30"]
 
 
+def test_a_very_late_payment_has_only_its_own_windows_judged_again(warehouse, deliver):
+    bad_hours = [payment(0, merchant=2, status="declined", at=f"2026-09-{day} 12:00:00") for day in ("01", "20")] * 3
+    alerts.maintain_decline_alerts(warehouse, deliver("transactions_raw", *bad_hours))
+    late_and_new = payment(0, at="2026-09-01 12:00:00"), payment(0, merchant=2, at="2026-10-11 12:00:00")
+    alerts.maintain_decline_alerts(warehouse, deliver("transactions_raw", *late_and_new))
+    table = warehouse.table(alerts.DECLINE_ALERTS)
+    assert table.read().count() == rows_on_disk(table) == 8
+
+
+def test_one_old_id_does_not_widen_a_lookup_to_all_ids_since(spark):
+    ids = frame(spark, "id bigint", [(5,), (99_990,), (99_999,)])
+    assert column(spark.range(100_000).where(near_ids_of(ids, "id")), "id") == [5, *range(99_990, 100_000)]
+    assert spark.range(10).where(near_ids_of(ids.limit(0), "id")).isEmpty()
+
+
 def test_a_reversal_may_arrive_before_its_payment(warehouse, deliver):
     def reversal(resend_id: int, loaded: str) -> tuple:
         return (resend_id, *payment(5, status="reversed", loaded=loaded))

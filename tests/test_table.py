@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from paystrata.operators import loads
 from paystrata.plans.compaction import compact
+from paystrata.plans.retention import expire, unused_folders
 from paystrata.quality.gates import CheckFailed
 from paystrata.schemas import DATE, ID, TEXT, schema
-from paystrata.scratch import materialize, pinned, scratch_folder
+from paystrata.scratch import materialize, pinned, release, scratch_folder
 from paystrata.sources.files import Location
 from paystrata.sources.table import Layout, Table, WriteConflict, by_month
-from tests.rows import column, frame, values
+from tests.rows import column, frame, plan_of, rows_on_disk, values
 from tests.stops import Stopped, stopping_at_publish
 
 NOTES = Layout(
@@ -74,7 +75,7 @@ def test_the_watermark_is_the_largest_stored_id(spark, table, notes, tmp_path):
 
 
 def test_the_watermark_falls_when_the_largest_id_is_removed(table, notes):
-    loads.swap_rows(table, notes(START[-1]), notes(), ["id"])
+    table.patch(notes(), removed=notes(START[-1]))
     assert table.watermark() == 3
     table.replace(notes())
     assert table.watermark() == 0
@@ -95,12 +96,33 @@ def test_a_failed_write_changes_nothing(table, write):
     assert stored(table) == START
 
 
-def test_files_written_before_a_stop_are_invisible_and_listed_as_unused(table, notes):
+def test_files_written_before_a_stop_are_invisible_and_unused_once_overtaken(table, notes):
     with stopping_at_publish(1), pytest.raises(Stopped):
         table.append(notes((50, "2026-04-01", "lost")))
     assert (stored(table), table.watermark()) == (START, 4)
-    (unused,) = table.unused_folders()
-    assert pq.read_table(unused)["id"].to_pylist() == [50]
+    assert unused_folders(table, timedelta()) == []
+    table.append(notes((5, None, "e")))
+    (unused,) = unused_folders(table, timedelta())
+    assert pq.read_table(str(table.data / unused.name))["id"].to_pylist() == [50]
+
+
+def test_age_counts_from_replacement_and_only_own_writes_are_removed(spark, notes, tmp_path):
+    now = datetime(2026, 1, 1)
+    earlier_run, table = (Table(spark, str(tmp_path), NOTES, lambda: now).create() for _ in range(2))
+    earlier_run.append(notes(START[0]))
+    for now in (datetime(2026, 1, day) for day in (10, 11, 12)):
+        table.replace(notes((now.day, None, "x")))
+    now = datetime(2026, 1, 14)
+    assert [folder.age.days for folder in unused_folders(table, timedelta())] == [4, 3, 2]
+    assert [folder.age.days for folder in expire(table, timedelta(days=3))] == [4]
+    assert [folder.age.days for folder in unused_folders(table, timedelta())] == [4, 2]
+    assert [column(table.read(version=table.version(number)), "id") for number in (1, 3, 4)] == [[1], [11], [12]]
+
+
+def test_the_latest_of_many_versions_is_found(spark, table, tmp_path):
+    for number in range(2, 19):
+        table._publish(table.version().followed_by([], None, None))
+        assert Table(spark, str(tmp_path), NOTES).version().number == number
 
 
 def test_a_write_that_another_has_overtaken_is_refused(spark, table, notes, tmp_path):
@@ -122,7 +144,7 @@ def test_appended_since_knows_when_rows_were_replaced(table, notes):
     seen = table.version().number
     table.append(notes((5, None, "e")))
     assert column(table.appended_since(seen), "id") == [5]
-    loads.upsert(table, notes((1, None, "moved")))
+    table.patch(notes((1, None, "moved")))
     assert table.appended_since(seen) is None
 
 
@@ -132,19 +154,22 @@ def test_insert_if_absent_keeps_stored_rows_and_takes_the_first_offer(table, not
     assert stored(table) == [(0, None, "y"), *START]
 
 
-def test_upsert_moves_a_row_and_rewrites_only_its_folder(table, notes):
-    before = set(table.folders())
-    loads.upsert(table, notes((2, "2026-01-09", "moved"), (8, "2026-06-01", "new")))
-    assert stored(table) == [START[0], (2, "2026-01-09", "moved"), *START[2:], (8, "2026-06-01", "new")]
-    assert [folder.rpartition("=")[2] for folder in before - set(table.folders())] == ["202602"]
+def test_a_patch_moves_inserts_and_removes_rows_and_the_newest_wins(table, notes):
+    table.patch(notes((2, "2026-03-09", "moved"), (8, "2026-06-01", "new")), removed=notes(START[2]))
+    table.patch(notes((2, "2026-01-09", "moved again")), removed=notes((2, None, None), START[3]))
+    table.append(notes(START[3]))
+    assert stored(table) == [START[0], (2, "2026-01-09", "moved again"), START[3], (8, "2026-06-01", "new")]
 
 
-def test_an_upsert_rewrites_only_a_bounded_part_of_a_large_partition(spark, table, notes, monkeypatch):
-    monkeypatch.setattr("paystrata.sources.table.FILES_PER_FOLDER", 2)
-    table.replace(spark.range(600).withColumn("day", F.lit(date(2026, 1, 1))), files=6)
-    before = set(table.folders())
-    loads.upsert(table, notes((599, None, "moved")))
-    assert (len(before), len(before - set(table.folders())), table.read().count()) == (3, 1, 600)
+def test_a_patch_writes_only_its_rows_until_compaction_folds_it_in(spark, table, notes):
+    table.replace(spark.range(600).withColumn("day", F.add_months(F.lit(date(2026, 1, 1)), F.col("id") % 2)), files=2)
+    before, january = rows_on_disk(table), table.folders({202601})
+    table.patch(notes((599, None, "moved")))
+    patched = stored(table)
+    assert (rows_on_disk(table) - before, len(patched), patched[-1]) == (1, 600, (599, None, "moved"))
+    compact(table)
+    assert stored(table) == patched and "Join" not in plan_of(table.read())
+    assert table.folders({202601}) == january
 
 
 def test_replace_window_drops_vanished_rows_and_keeps_older_ones(table, notes):
@@ -208,5 +233,7 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
     with pinned(session.range(3)) as rows:
         assert rows.count() == 3 and len(list(tmp_path.iterdir())) == 1
     assert not list(tmp_path.iterdir())
+    release(materialize(session.range(3)))
+    assert not list(tmp_path.iterdir())
     assert Path(str(scratch_folder(session))).parent == tmp_path
     assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())
