@@ -32,7 +32,7 @@ def range_of(rows: DataFrame, column: str) -> Column:
 def near_ids_of(rows: DataFrame, column: str, ranges: int = 32) -> Column:
     """``range_of`` for a few scattered ids: up to ``ranges`` tight ranges, so an old id opens only its own file."""
     low, high = (bound.cast("double") for bound in bounds_of(rows, column))
-    part = F.floor(F.try_divide(F.col(column) - low, high - low) * (ranges - 1))
+    part = F.round(F.try_divide(F.col(column) - low, high - low) * (ranges - 1))
     spans = rows.groupBy(part).agg(F.min(column), F.max(column)).collect()
     return any_of([F.lit(False), *[F.col(column).between(first, last) for _, first, last in spans]])
 
