@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.bitmaps import bitmap_of, most_shared
 from paystrata.functions.measures import or_zero
 from paystrata.operators.keyed import absent_from, found_in, top_per_group, union_all
 from paystrata.operators.ordered import running_count, scan_in_order
@@ -19,8 +20,6 @@ PAIR = ["item", "other_item"]
 HUB_DEGREE = 128
 SETS_PER_LANE = 1_000
 HUB_SETS_PER_LANE = 256
-# A set's hubs are folded into this many 64-bit words, from which the hubs that two sets share are bounded.
-SIGNATURE = [f"word_{number}" for number in range(4)]
 
 
 def _jaccard(shared: Column) -> Column:
@@ -45,13 +44,10 @@ def _count_shared(pairs: DataFrame, links: DataFrame, size: str) -> DataFrame:
 
 
 def _set_profiles(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Per set: its size, its number of hubs, and a 128-bit fingerprint and the signature of which hubs those are."""
-    is_hub, bit = F.isnotnull("rarity"), F.col("rarity") % (64 * len(SIGNATURE))
+    """Per set: its size, its number of hubs, and a 128-bit fingerprint and the bitmap of which hubs those are."""
+    is_hub = F.isnotnull("rarity")
     halves = [F.bit_xor(F.when(is_hub, F.xxhash64("member", F.lit(half)))).alias(half) for half in ("upper", "lower")]
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    digests = [F.struct(*halves).alias("fingerprint")]
-    for number, word in enumerate(SIGNATURE):
-        digests.append(F.bit_xor(F.when(F.floor(bit / 64) == number, mask).otherwise(0)).alias(word))
+    digests = F.struct(*halves).alias("fingerprint"), bitmap_of(F.col("rarity")).alias("bitmap")
     return (
         links.join(hubs, "member", "left")
         .groupBy("item")
@@ -93,7 +89,7 @@ def _hub_postings(hub_links: DataFrame, profiles: DataFrame, count: int) -> tupl
     """
     placed = scan_in_order(hub_links, ["item"], ["rarity"], place=running_count()).join(profiles, "item")
     left = (F.col("hubs") - F.col("place") + 1).alias("left")
-    postings = materialize(placed.select("member", "item", "size", "hubs", *SIGNATURE, left))
+    postings = materialize(placed.select("member", "item", "size", "hubs", "bitmap", left))
     sought = found_in(postings, top_per_group(profiles, ["hubs", "fingerprint"], ["size", "item"], count + 1), ["item"])
     lanes = materialize(sought.groupBy("member").agg(F.ceil(F.count("*") / HUB_SETS_PER_LANE).alias("lanes")))
     own_lane = F.pmod(F.xxhash64("item"), F.col("lanes"))
@@ -104,11 +100,9 @@ def _hub_postings(hub_links: DataFrame, profiles: DataFrame, count: int) -> tupl
 def _hub_meetings(seekers: DataFrame, sought: DataFrame, min_shared: int) -> DataFrame:
     """The pairs that meet in a hub's lane and whose ``best_case`` on hubs alone reaches the seeker's ``floor``.
 
-    They share no more hubs than either has left from their rarest common one on, and each differing bit
-    of their signatures is a hub that they do not share.
+    They share no more hubs than either has left from their rarest common one on, nor than their bitmaps allow.
     """
-    unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in SIGNATURE)
-    most = F.least("left", "other_left", F.shiftright(F.col("hubs") + F.col("other_hubs") - unshared, 1))
+    most = F.least("left", "other_left", most_shared(*map(F.col, ("bitmap", "hubs", "other_bitmap", "other_hubs"))))
     tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         # Few rows go into this join and many meet in it, so its tasks must not be merged by their bytes.

@@ -56,7 +56,7 @@ def test_nearest_sets_are_exact_whichever_members_are_hubs(spark, hub_degree):
 
 @pytest.mark.parametrize(("hubs", "most_counted"), [(40, 20), (600, 100)])
 def test_sets_with_all_different_hubs_are_exact_and_few_pairs_are_counted(spark, monkeypatch, hubs, most_counted):
-    """Six hundred hubs are more than a signature has bits."""
+    """Six hundred hubs are more than a bitmap has bits."""
     counted, count_shared = [], overlap._count_shared
 
     def counting(pairs, *rest):
