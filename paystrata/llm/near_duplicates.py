@@ -7,13 +7,14 @@ of the corpus, so its pairs are never listed:
 1. Each text is compared with the leaders of its buckets, and the links are closed into classes. The
    leader is the member that collides most, which in a family of edited copies is the original.
 2. A bucket whose other members now share a class has no more to give. The members of the remaining
-   buckets go through an exact prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-   Detection", 2008) that proposes only pairs from different classes which can still reach the threshold.
+   buckets go through an exact prefix filter, which proposes only pairs from different classes that can
+   still reach the threshold.
 
 So the classes are those that verifying all pairs of every bucket would give, and no bucket is capped.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,18 +24,16 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.bagminhash import Bags, band_keys, signatures, weighted_jaccard
 from paystrata.llm.corpus import content_address, doc_id, text_of, whole_row
+from paystrata.llm.prefix_filter import Store, is_mixed, possible_pairs, with_prefixes
 from paystrata.llm.workers import batch_function, lists_of
 from paystrata.operators.components import connected_components
-from paystrata.operators.keyed import found_in
+from paystrata.operators.keyed import found_in, last_per_key
 from paystrata.scratch import materialize, workspace
 
 # Up to this many 16-byte ids are sent to the documents. Beyond that the documents are shuffled to the ids.
 MAX_BROADCAST_IDS = 1_000_000
 SLICE_BYTES = 1 << 19
-# Keeps rounding from tightening a bound that a pair meets exactly.
-SLACK = 1e-6
-
-Store = Callable[[DataFrame], DataFrame]
+FEW_PAIRS_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -62,9 +61,6 @@ class Similarity:
     def between(self, texts: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array(weighted_jaccard(Bags.of(texts, self.shingle_words), Bags.of(others, self.shingle_words)))
 
-    def needed_overlap(self, size: Column, other_size: Column) -> Column:
-        return self.threshold / (1 + self.threshold) * (size + other_size) - SLACK
-
 
 def _text_id() -> Column:
     return content_address(text_of()).alias("text_id")
@@ -108,79 +104,35 @@ def _with_root(rows: DataFrame, components: DataFrame, node: str = "text_id") ->
     return found.withColumn("root", F.coalesce("found", node)).drop("found")
 
 
-def _is_mixed(name: str) -> Column:
-    return (F.min(name) != F.max(name)).alias("mixed")
-
-
 def _unsettled(followers: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """``text_id`` and ``root`` of the followers who share a bucket with a follower of another class."""
     rooted = store(_with_root(followers.drop("leader"), components))
-    mixed = store(rooted.groupBy("bucket").agg(_is_mixed("root")).where("mixed"))
+    mixed = store(rooted.groupBy("bucket").agg(is_mixed("root")).where("mixed"))
     return store(found_in(rooted, mixed, ["bucket"]).select("text_id", "root").distinct())
 
 
-def _prefixes(bags: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The rarest tokens of each bag, of which it must share one with any partner in another class.
+def _mergers(unsettled: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> Iterator[DataFrame]:
+    """The components that links between unsettled texts make of their classes, to be applied one after another.
 
-    Tokens that only one class has can be no part of such an overlap. ``reach`` counts the others from
-    this ``token`` on: the most that the bag can share with a partner if this is their first in common.
+    While possible pairs are many, only each text's most promising is verified. That joins a dense family
+    into one class, whose other pairs then no longer matter. Once that stops halving them, all are verified.
     """
-    postings = bags.select("text_id", F.xxhash64("root").alias("class"), F.explode("tokens").alias("token"))
-    spread = postings.groupBy("token").agg(F.count("*").alias("texts"), _is_mixed("class"))
-    rarest_first = (
-        postings.drop("class")
-        .join(store(spread.where("mixed").drop("mixed")), "token")
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "token")))["token"].alias("shared"))
-        .join(bags.drop("tokens"), "text_id")
-    )
-    length = F.size("shared") - F.ceil(similarity.threshold * F.col("size") - SLACK) + 1
-    prefix = F.slice("shared", 1, F.greatest(length, F.lit(0)).cast("int"))
-    return (
-        rarest_first.select("text_id", "root", "size", F.size("shared").alias("reach"), prefix.alias("prefix"))
-        .select("*", F.posexplode("prefix").alias("place", "token"))
-        .select("token", "text_id", "root", "size", (F.col("reach") - F.col("place")).alias("reach"))
-    )
-
-
-def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Texts ``one`` and ``other`` of different classes, with their roots, that meet in a prefix with enough reach.
-
-    Only texts outside a token's largest class look for partners, so that class is never paired with itself.
-    """
-    per_class = prefixes.groupBy("token", "root").agg(F.count("*").alias("texts"), F.min("size").alias("smallest"))
-    per_token = per_class.groupBy("token").agg(
-        F.count("*").alias("classes"),
-        F.max(F.struct("texts", "root"))["root"].alias("largest_class"),
-        F.min("smallest").alias("smallest"),
-    )
-    hopeful = store(
-        prefixes.join(store(per_token.where(F.col("classes") > 1)), "token")
-        .where(F.col("reach") >= similarity.needed_overlap(F.col("size"), F.col("smallest")))
-        .select(*prefixes.columns, (F.col("root") != F.col("largest_class")).alias("seeks"))
-    )
-    seeker, partner = F.col("seeker"), F.col("partner")
-    seekers = hopeful.where("seeks").select("token", F.struct("*").alias("seeker"))
-    partners = hopeful.select("token", F.struct("*").alias("partner"))
-    return (
-        seekers.join(partners, "token")
-        .where((seeker["root"] != partner["root"]) & (~partner["seeks"] | (seeker["text_id"] < partner["text_id"])))
-        .where(F.least(seeker["reach"], partner["reach"]) >= similarity.needed_overlap(seeker["size"], partner["size"]))
-        .select(seeker["text_id"], partner["text_id"], seeker["root"], partner["root"])
-        .toDF("one", "other", "one_root", "other_root")
-        .distinct()
-    )
-
-
-def _class_mergers(unsettled: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame | None:
-    """The components that links between unsettled texts make of their classes; ``None`` if there is no such link."""
     if unsettled.isEmpty():
-        return None
+        return
     tokens = batch_function(texts.sparkSession, similarity.tokens, "array<long>", SLICE_BYTES)
-    bags = unsettled.join(texts, "text_id").select("text_id", "root", tokens("text").alias("tokens"))
-    prefixes = store(_prefixes(store(bags.withColumn("size", F.size("tokens"))), similarity, store))
-    links = store(_verified(store(_pairs_across_classes(prefixes, similarity, store)), texts, similarity))
-    return None if links.isEmpty() else connected_components(links, "one_root", "other_root")
+    sets = unsettled.join(texts, "text_id").select("text_id", "root", tokens("text").alias("tokens"))
+    sets = store(with_prefixes(store(sets.withColumn("size", F.size("tokens"))), similarity.threshold, store))
+    few_pairs, count, is_last = FEW_PAIRS_PER_TEXT * sets.count(), math.inf, False
+    while not is_last:
+        meetings = possible_pairs(sets, similarity.threshold, store)
+        before, (count,) = count, meetings.agg(F.approx_count_distinct(F.xxhash64("one", "other"))).first()
+        is_last = count <= few_pairs or count > before / 2
+        pairs = meetings.drop("margin").distinct() if is_last else last_per_key(meetings, ["one"], ["margin"])
+        links = store(_verified(store(pairs), texts, similarity))
+        if not links.isEmpty():
+            components = connected_components(links, "one_root", "other_root")
+            yield components
+            sets = sets if is_last else store(_with_root(sets, components, "root"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -201,10 +153,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         texts = _texts_of(docs, followers, store)
         to_leaders = store(followers.select("leader", "text_id").toDF("one", "other").distinct())
         components = connected_components(_verified(to_leaders, texts, similarity), "one", "other")
-        mergers = _class_mergers(_unsettled(followers, components, store), texts, similarity, store)
-
         members = _with_root(signed.groupBy("doc_id", "text_id").count(), components)
-        members = materialize(members if mergers is None else _with_root(members, mergers, "root"))
+        for merger in _mergers(_unsettled(followers, components, store), texts, similarity, store):
+            members = _with_root(members, merger, "root")
+        members = materialize(members)
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_id")
     classes = materialize(members.groupBy("root").agg(F.min(rank).alias("first"), F.sum("count").alias("class_size")))
     class_id, kept = F.col("first.doc_id").alias("class_id"), (rank == F.col("first")).alias("kept")

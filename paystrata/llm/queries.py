@@ -49,7 +49,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_id")
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.llm import near_duplicates
+from paystrata.llm import near_duplicates, prefix_filter
 from paystrata.llm.bagminhash import Bags, signatures, weighted_jaccard
 from paystrata.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashing_columns, words_of
@@ -88,15 +88,32 @@ def test_links_that_miss_the_leader_of_their_only_bucket_are_found(spark):
     assert values(found, "doc_id", "class_id") == expected
 
 
-def test_large_families_and_a_common_passage_need_few_comparisons(spark, monkeypatch):
-    """All pairs within the three groups would be thirteen million comparisons."""
-    compared, verified = [], near_duplicates._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each round of verification."""
+    counts, verified = [], near_duplicates._verified
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_a_family_just_below_the_threshold_is_exact_without_comparing_its_pairs(spark, compared, monkeypatch):
+    """No original holds these copies together: of 45,000 pairs, only those whose edits nearly coincide link."""
+    monkeypatch.setattr(near_duplicates, "FEW_PAIRS_PER_TEXT", 0)
+    monkeypatch.setattr(prefix_filter, "SETS_PER_LANE", 50)
+    source, opening, closing = random.Random(1), prose("opening", 5), prose("closing", 5)
+    texts = [f"{opening} {edited(prose('family', 140), 3, source)} {closing}" for _ in range(300)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert values(found, "doc_id", "class_id") == brute_force_classes(texts)
+    assert len(compared) > 2 and sum(compared[1:]) < 3 * len(texts)
+
+
+def test_large_families_and_a_common_passage_need_few_comparisons(spark, compared):
+    """All pairs within the three groups would be thirteen million comparisons."""
     own_words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(15)), lambda n: F.concat_ws("-", "id", n)), " ")
     kinds = F.array(F.lit(prose(1, 60)), F.concat(F.lit(prose(2, 60)), "id"), F.concat(F.lit(prose(3, 60)), own_words))
     docs = spark.range(9000).select(F.col("id").alias("doc_id"), kinds[(F.col("id") % 3).cast("int")].alias("text"))
