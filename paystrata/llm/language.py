@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paystrata.llm.corpus import doc_id, label, text_of, whole_row
 from paystrata.llm.spectrum import Landmarks, Spectra
 from paystrata.llm.words import strings
-from paystrata.llm.workers import batch_function, ship_package, slices, struct_of
+from paystrata.llm.workers import batch_function, prepare_workers, slices, struct_of
 from paystrata.operators.keyed import top_per_group
 from paystrata.scratch import pinned
 
@@ -101,7 +101,7 @@ def train_language_model(
     model knows no language and answers ``und`` to everything.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with pinned(_training_sample(labelled, per_language, max_languages, seed)) as sample:
         languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
         if not languages:

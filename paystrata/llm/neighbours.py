@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from paystrata.llm.arrays import equal_runs
 from paystrata.llm.distances import NEIGHBOUR_COLUMNS, Neighbours, Vectors, closest, nearest
 from paystrata.llm.polytopes import CrossPolytopes
-from paystrata.llm.workers import lists_of, ship_package
+from paystrata.llm.workers import lists_of, prepare_workers
 from paystrata.operators.keyed import absent_from, found_in, top_per_group, union_all
 from paystrata.scratch import materialize
 
@@ -179,7 +179,7 @@ def build_index(embeddings: DataFrame, tables: int = 6, cell_rows: int = 64, see
     non-finite component, or if its length is not the most common one. A repeated id counts once, with its
     lowest vector. Other columns are ignored.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     usable = materialize(usable_vectors(embeddings))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paystrata.llm.arrays import starts_of
 from paystrata.llm.corpus import doc_id, text_of
 from paystrata.llm.vocabularies import LOOK_UP_BYTES, TOKEN_ID, load_vocabularies
-from paystrata.llm.workers import ship_package, slices
+from paystrata.llm.workers import prepare_workers, slices
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 DEALT_PIECES = pa.schema(
@@ -136,7 +136,7 @@ def pack_documents(
     Every input row is packed, also a repeated one or one with a null id. A null or empty text is the
     single token ``end_id``. Other columns are ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(doc_id(), text_of().alias("text"))
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 1
     shards = math.ceil(most_pieces / shard_pieces)

@@ -18,6 +18,7 @@ from paystrata.scratch import scratch_folder
 
 # The arrays derived from a text take up to a hundred times its bytes.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 PACKAGE = Path(__file__).parents[1]
 
 
@@ -29,8 +30,13 @@ def share_file(spark: SparkSession, suffix: str, content: bytes) -> str:
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on them.
+
+    Unless the session sets a size of its own, Arrow batches are also made small: each is held several times over.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     if not PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -46,16 +52,18 @@ def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Itera
     for column in columns:
         if column.type in (pa.string(), pa.large_string()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
+    parts = max(round(sizes.sum() / slice_bytes), 1)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) * parts // (sizes.sum() + 1))) + 1
     for start, end in pairwise([0, *cuts, len(sizes)]):
         yield [column[start:end] for column in columns]
+    pa.default_memory_pool().release_unused()
 
 
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of Arrow arrays."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*part) for part in slices(columns, slice_bytes)])
