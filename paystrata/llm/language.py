@@ -25,6 +25,7 @@ from paystrata.operators.keyed import top_per_group
 from paystrata.scratch import pinned
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 # Regression outputs aim at 1 for the language and 0 for the rest; this turns their differences into log odds.
 SHARPNESS = 12.0
 OVERSAMPLING = 1.25
@@ -55,7 +56,7 @@ def _training_sample(labelled: DataFrame, per_language: int, max_languages: int,
     """``lang``, ``text`` and ``draw`` of at most ``per_language`` rows each. Only a few more are ever shuffled."""
     draw = F.xxhash64(F.lit(seed), doc_id(), text_of()) / 2.0**64 + 0.5
     rows = labelled.select(label("lang"), text_of().alias("text"), draw.alias("draw"))
-    usable = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = rows.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     if not sizes:
         return usable.limit(0)
@@ -150,8 +151,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that score above ``min_score`` for one of ``languages`` (by default any), with ``lang`` set to it.
 
-    Null texts and those without letters go. All other columns, and repeated rows, stay as they are.
+    Null texts and those without letters go. A model that knows no language has no grounds to reject or relabel
+    any other. All other columns, and repeated rows, stay as they are.
     """
+    if not model.languages and languages is None:
+        return docs.where(text_of().rlike(LETTER))
     wanted = list(model.languages if languages is None else languages)
     return (
         docs.select(whole_row(), predicted_language(docs.sparkSession, model).alias("predicted"))

@@ -73,6 +73,8 @@ def test_odd_rows(odd_docs, model):
     ]
 
 
-def test_without_labels_nothing_is_identified(odd_docs, no_docs, model):
-    assert values(identify_languages(odd_docs, train_language_model(no_docs)).drop("doc_id").distinct()) == [("und", 0)]
+def test_without_labels_nothing_is_identified_and_no_writing_is_rejected(odd_docs, no_docs, model):
+    untrained = train_language_model(no_docs)
+    assert values(identify_languages(odd_docs, untrained).drop("doc_id").distinct()) == [("und", 0)]
+    assert keep_identified(odd_docs, untrained).count() == len(ODD_ROWS) - 4
     assert identify_languages(no_docs, model).collect() == []
