@@ -16,7 +16,7 @@ from paystrata.scratch import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, set ``lang`` to the prediction, and drop documents in none of them.
 
-    Null texts and texts without letters go. So does everything if no document has a label to learn from.
+    Null texts and texts without letters go. If no document has a label to learn from, all others stay.
     """
     return language.keep_identified(docs, language.train_language_model(docs))
 
