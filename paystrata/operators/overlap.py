@@ -16,10 +16,13 @@ from paystrata.operators.ordered import running_count, scan_in_order
 from paystrata.scratch import materialize, materialize_and_measure
 
 PAIR = ["item", "other_item"]
+DESCRIBED_PAIR = [*PAIR, "size", "other_size", "hubs", "other_hubs"]
 # A member of more sets than this is a hub, and the pairs among its sets are never listed.
 HUB_DEGREE = 128
 SETS_PER_LANE = 1_000
 HUB_SETS_PER_LANE = 256
+# Keeps rounding from tightening a bound that a pair meets exactly.
+SLACK = 1e-3
 
 
 def _jaccard(shared: Column) -> Column:
@@ -102,15 +105,17 @@ def _hub_meetings(seekers: DataFrame, sought: DataFrame, min_shared: int) -> Dat
 
     They share no more hubs than either has left from their rarest common one on, nor than their bitmaps allow.
     """
-    most = F.least("left", "other_left", most_shared(*map(F.col, ("bitmap", "hubs", "other_bitmap", "other_hubs"))))
+    both_left = F.least("left", "other_left")
+    by_bitmaps = most_shared(*map(F.col, ("bitmap", "hubs", "other_bitmap", "other_hubs")))
+    at_floor = F.col("floor") / (1 + F.col("floor")) * (F.col("size") + F.col("other_size")) - SLACK
+    needed = F.greatest(at_floor, F.lit(min_shared))
     tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         # Few rows go into this join and many meet in it, so its tasks must not be merged by their bytes.
         seekers.repartition(tasks, "member", "lane")
         .join(sought, ["member", "lane"])
-        .where((most >= min_shared) & (_jaccard(most) >= F.col("floor")) & (F.col("item") != F.col("other_item")))
-        .groupBy(*PAIR, "size", "other_size", "hubs", "other_hubs")
-        .agg(F.max(_jaccard(most)).alias("best_case"))
+        .where((both_left >= needed) & (by_bitmaps >= needed) & (F.col("item") != F.col("other_item")))
+        .select(*DESCRIBED_PAIR, _jaccard(F.least(both_left, by_bitmaps)).alias("best_case"))
     )
 
 
@@ -140,7 +145,8 @@ def _add_hubs(ordinary: DataFrame, profiles: DataFrame, hub_links: DataFrame, co
         .where((F.col("left") >= min_shared) & (F.col("left") / F.col("size") >= F.col("floor")))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     )
-    meetings = materialize(_hub_meetings(in_every_lane, sought, min_shared))
+    meetings = _hub_meetings(in_every_lane, sought, min_shared).groupBy(*DESCRIBED_PAIR)
+    meetings = materialize(meetings.agg(F.max("best_case").alias("best_case")))
     floors = _floors(union_all([known, most_promising(meetings)]), count, min_shared)
 
     best_case = _jaccard(F.col("shared") + F.least("hubs", "other_hubs"))
@@ -148,7 +154,7 @@ def _add_hubs(ordinary: DataFrame, profiles: DataFrame, hub_links: DataFrame, co
         union_all([ordinary.withColumn("best_case", best_case), meetings])
         .join(floors, "item", "left")
         .where(F.col("best_case") >= or_zero("floor"))
-        .groupBy(*PAIR, "size", "other_size", "hubs", "other_hubs")
+        .groupBy(*DESCRIBED_PAIR)
         .agg(or_zero(F.max("shared")).alias("shared"))
     )
 
