@@ -11,7 +11,7 @@ from paystrata.functions.times import month_of
 from paystrata.operators.keyed import absent_from, any_of, first_per_key, is_among, present
 from paystrata.quality.constraints import require_primary_key
 from paystrata.session import in_parallel
-from paystrata.sources.table import Marks, Table
+from paystrata.sources.table import Audit, Marks, Table
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -70,41 +70,38 @@ def admit(table: Table, quarantine: Table, flagged: DataFrame, within: Column, b
     return table.append(written)
 
 
-def _key_audit(table: Table):
+def key_audit(table: Table) -> Audit:
+    """What the replacing loads ask of new rows unless given another audit: that they keep the table's key."""
     return partial(require_primary_key, name=table.layout.name, key=table.layout.key)
 
 
-def full_refresh(table: Table, rows: DataFrame, marks: Marks | None = None) -> int:
-    """Replace the whole table, unless the new rows break its key."""
-    return table.replace(rows, marks=marks, audit=_key_audit(table))
+def full_refresh(table: Table, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> int:
+    """Replace the whole table, unless the new rows fail the audit."""
+    return table.replace(rows, marks=marks, audit=audit or key_audit(table))
 
 
-def replace_where(
-    table: Table,
-    fresh: DataFrame,
-    outdated: Column,
-    months: Container[int] | None,
-    marks: Marks | None = None,
-    keyed: bool = True,
+def _replace_where(
+    table: Table, fresh: DataFrame, outdated: Column, months: Container[int], marks: Marks | None, audit: Audit | None
 ) -> None:
-    """Replace the ``outdated`` rows, all of which lie in ``months``, unless that breaks the key of a ``keyed`` table.
-
-    Unlike a dynamic partition overwrite, this also drops rows that ``fresh`` no longer has.
-    """
     folders = table.folders(months)
-    rows = table.read(folders).where(~outdated.eqNullSafe(True)).unionByName(table.layout.conform(fresh))
-    table.replace(rows, folders, marks, audit=_key_audit(table) if keyed else None)
+    kept = table.read(folders).where(~outdated.eqNullSafe(True))
+    table.replace(kept.unionByName(table.layout.conform(fresh)), folders, marks, audit or key_audit(table))
 
 
-def replace_window(table: Table, fresh: DataFrame, start: date, keyed: bool = True) -> None:
-    """``replace_where`` for all rows of a monthly table from ``start`` on. Older and undated rows stay."""
+def replace_window(
+    table: Table, fresh: DataFrame, start: date, marks: Marks | None = None, audit: Audit | None = None
+) -> None:
+    """Replace all rows of a monthly table from ``start`` on, unless that fails the audit. Older rows stay.
+
+    Unlike a dynamic partition overwrite, this also drops rows that ``fresh`` no longer has.
+    """
     months = range(month_of(start), month_of(date.max) + 1)
-    replace_where(table, fresh, F.col(table.layout.partitioning.source) >= start, months, keyed=keyed)
+    _replace_where(table, fresh, F.col(table.layout.partitioning.source) >= start, months, marks, audit)
 
 
 def replace_dates(
-    table: Table, fresh: DataFrame, days: Collection[date | None], marks: Marks | None = None, keyed: bool = True
+    table: Table, rows: DataFrame, days: Collection[date | None], marks: Marks | None = None, audit: Audit | None = None
 ) -> None:
-    """``replace_where`` for all rows of a monthly table that are dated on one of ``days``; ``None`` is for undated."""
+    """Replace a monthly table's rows on ``days``, ``None`` being for undated ones, unless that fails the audit."""
     outdated = is_among(F.col(table.layout.partitioning.source), days)
-    replace_where(table, fresh, outdated, set(map(month_of, days)), marks, keyed)
+    _replace_where(table, rows, outdated, set(map(month_of, days)), marks, audit)

@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.measures import money_total, spend
+from paystrata.functions.measures import spent
 from paystrata.functions.times import load_time
-from paystrata.operators.increments import REFRESH_WINDOW_DAYS
+from paystrata.operators.increments import REFRESH_WINDOW_DAYS, window_start
 from paystrata.plans import marts
 from paystrata.plans.corrections import release_corrections, restate_corrected_wide_rows
 from paystrata.plans.dimensions import load_dimensions
@@ -23,10 +23,10 @@ from paystrata.plans.staging import stage_payments
 from paystrata.plans.warehouse import Warehouse
 from paystrata.plans.wide import load_new_wide_rows, repair_wide
 from paystrata.quality.gates import Check, enforce
-from paystrata.quality.reconcile import side_by_side
+from paystrata.quality.reconcile import totals_of
 from paystrata.schemas import FLAG, TEXT, TIME, schema
 from paystrata.session import in_parallel, literal_rows
-from paystrata.sources.table import Layout
+from paystrata.sources.table import Layout, Marks
 
 CHECK_LOG = Layout(
     "ops.check_log",
@@ -71,19 +71,19 @@ def run_checks(
     warehouse: Warehouse, wanted: Mapping[str, tuple[str, ...]] = ALL_CHECKS, strict: bool = True, **layers: DataFrame
 ) -> list[Check]:
     """Evaluate and record checks in one query that reads each layer once. ``layers`` stand in for stored ones."""
-    rows, names = F.count("*"), {name for figures in wanted.values() for name in figures}
-    measurable = {
-        "staged": (warehouse.staging, dict(staged_rows=rows)),
-        "fact": (warehouse.fact, dict(fact_rows=rows, fact_rub=spend())),
-        "daily": (warehouse.daily_mart, dict(daily_rub=money_total("sum_rub"))),
-        "client": (warehouse.client_mart, dict(client_rub=money_total("total_rub"))),
-        "wide": (warehouse.wide, dict(wide_rows=rows)),
+    row, names = F.lit(1), {name for figures in wanted.values() for name in figures}
+    summands = {
+        "staged": (warehouse.staging, dict(staged_rows=row)),
+        "fact": (warehouse.fact, dict(fact_rows=row, fact_rub=spent())),
+        "daily": (warehouse.daily_mart, dict(daily_rub=F.col("sum_rub"))),
+        "client": (warehouse.client_mart, dict(client_rub=F.col("total_rub"))),
+        "wide": (warehouse.wide, dict(wide_rows=row)),
     }
-    aggregates = []
-    for layer, (table, figures) in measurable.items():
+    parts = []
+    for layer, (table, figures) in summands.items():
         if needed := [value.alias(name) for name, value in figures.items() if name in names]:
-            aggregates.append((layers[layer] if layer in layers else table.read()).agg(*needed))
-    found = side_by_side(*aggregates).first()
+            parts.append((layers[layer] if layer in layers else table.read()).select(*needed))
+    found = totals_of(*parts).first()
     checks = [Check.of_equal(check, {name: found[name] for name in figures}) for check, figures in wanted.items()]
     return record_checks(warehouse, checks, strict)
 
@@ -103,11 +103,25 @@ def run_star(
     return JobResult(added, run_checks(warehouse, STAR_CHECK, strict, staged=staged))
 
 
-def _refresh_daily(warehouse: Warehouse, star: Star, as_of: date, window_days: int | None) -> int:
-    never_built = warehouse.daily_mart.version().number == 0
+def _refresh_daily(
+    warehouse: Warehouse, star: Star, as_of: date, window_days: int | None, marks: Marks | None = None
+) -> int:
+    never_built = warehouse.table(marts.DAILY_WITHHELD).version().number == 0
     if window_days is None or never_built:
-        return marts.rebuild_daily_mart(warehouse, star)
-    return marts.refresh_daily_window(warehouse, star, as_of, window_days)
+        return marts.rebuild_daily_mart(warehouse, star, marks)
+    return marts.refresh_daily_window(warehouse, star, as_of, window_days, marks)
+
+
+def _refresh_daily_if_stale(warehouse: Warehouse, star: Star, as_of: date, window_days: int | None) -> int:
+    """``_refresh_daily`` from the stored star, unless neither it nor the window has changed since the last time."""
+    if window_days is None:
+        return _refresh_daily(warehouse, star, as_of, None)
+    sources = warehouse.fact, warehouse.clients, warehouse.merchants
+    marks = {f"window.{source.layout.name}": source.version().number for source in sources}
+    marks["window.start"] = window_start(as_of, window_days).toordinal()
+    if marks.items() <= warehouse.table(marts.DAILY_WITHHELD).version().marks.items():
+        return 0
+    return _refresh_daily(warehouse, star, as_of, window_days, marks)
 
 
 def run_marts(
@@ -158,7 +172,7 @@ def run_cycle(
     star = warehouse.star()
     withheld, _, new_wide_rows = in_parallel(
         warehouse.spark,
-        lambda: _refresh_daily(warehouse, star, as_of, window_days),
+        lambda: _refresh_daily_if_stale(warehouse, star, as_of, window_days),
         lambda: marts.catch_up_client_mart(warehouse),
         lambda: load_new_wide_rows(warehouse, star),
     )

@@ -7,6 +7,7 @@ and sums. Either way a reader sees the old mart or the new one, never a mix.
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from paystrata.operators.loads import full_refresh, replace_dates, replace_windo
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import CLIENT_MART, DAILY_MART, Warehouse
 from paystrata.scratch import materialize_and_measure, pinned, release
-from paystrata.sources.table import Marks, Table
+from paystrata.session import meanwhile
+from paystrata.sources.table import Audit, Marks, Table
 
 # The groups that are left out of the daily mart for a null date, city or category.
 DAILY_WITHHELD = replace(DAILY_MART, name="mart.daily_withheld")
@@ -79,16 +81,16 @@ def client_rows(star: Star) -> DataFrame:
     return _describe_clients(star.clients, client_totals(star.facts), "left")
 
 
-def _publish_daily(warehouse: Warehouse, star: Star, publish: Callable[[Table, DataFrame, bool], object]) -> int:
-    """Have ``publish`` store the complete groups in the mart and then the others, in the same way, as withheld.
+def _publish_daily(warehouse: Warehouse, star: Star, publish: Callable[..., object]) -> int:
+    """Have ``publish`` store the complete groups in the mart, and the others in the same way as withheld.
 
-    Its last argument tells whether the table's key must hold. Returns the number of groups withheld.
+    The audit of the withheld groups holds them back until the mart is published. Returns their number.
     """
-    complete = present(*DAILY_MART.key)
+    mart, withheld, complete = warehouse.daily_mart, warehouse.table(DAILY_WITHHELD), present(*DAILY_MART.key)
     groups, measured = materialize_and_measure(daily_rows(star), withheld=F.count_if(~complete))
     try:
-        publish(warehouse.daily_mart, groups.where(complete), True)
-        publish(warehouse.table(DAILY_WITHHELD), groups.where(~complete), False)
+        with meanwhile(warehouse.spark, lambda: publish(mart, groups.where(complete))) as mart_published:
+            publish(withheld, groups.where(~complete), audit=lambda rows: mart_published.result())
     finally:
         release(groups)
     return measured["withheld"]
@@ -96,21 +98,19 @@ def _publish_daily(warehouse: Warehouse, star: Star, publish: Callable[[Table, D
 
 def rebuild_daily_mart(warehouse: Warehouse, star: Star, marks: Marks | None = None) -> int:
     """Recompute all dates, for a first load or after very late payments. Returns the number of groups withheld."""
+    return _publish_daily(warehouse, star, partial(full_refresh, marks=marks))
 
-    def rebuild(table: Table, rows: DataFrame, keyed: bool) -> int:
-        return full_refresh(table, rows, marks) if keyed else table.replace(rows, marks=marks)
 
-    return _publish_daily(warehouse, star, rebuild)
-
-
-def refresh_daily_window(warehouse: Warehouse, star: Star, as_of: date, days: int = REFRESH_WINDOW_DAYS) -> int:
+def refresh_daily_window(
+    warehouse: Warehouse, star: Star, as_of: date, days: int = REFRESH_WINDOW_DAYS, marks: Marks | None = None
+) -> int:
     """Recompute the dates from ``days`` before ``as_of`` on. Returns the number of their groups withheld.
 
     Older rows are frozen: a payment that arrives later than the window never reaches them.
     """
     start = window_start(as_of, days)
     recent = star.with_facts(between_dates(star.facts, start))
-    return _publish_daily(warehouse, recent, lambda table, rows, keyed: replace_window(table, rows, start, keyed))
+    return _publish_daily(warehouse, recent, partial(replace_window, start=start, marks=marks))
 
 
 def refresh_daily_dates(
@@ -118,16 +118,18 @@ def refresh_daily_dates(
 ) -> int:
     """Recompute just the given dates, however old. Returns the number of their groups withheld."""
     chosen = star.with_facts(on_dates(star.facts, days))
-    return _publish_daily(warehouse, chosen, lambda table, rows, keyed: replace_dates(table, rows, days, marks, keyed))
+    return _publish_daily(warehouse, chosen, partial(replace_dates, days=days, marks=marks))
 
 
 def add_to_daily_mart(warehouse: Warehouse, increment: Star, marks: Marks) -> None:
     """Add facts to the stored groups. ``marks`` number the increment, so that a repeat is ignored."""
 
-    def merge(table: Table, added: DataFrame, _keyed: bool) -> None:
+    def merge(table: Table, added: DataFrame, audit: Audit | None = None) -> None:
         if not table.has_reached(marks):
             both = union_all([join_null_safe(table.read(), added, DAILY_MART.key, "left_semi"), added])
             totals = both.groupBy(*DAILY_MART.key).agg(*[F.sum(name).alias(name) for name in DAILY_SUMS])
+            if audit:
+                audit(totals)
             table.patch(_with_ratios(totals, "tx_total", "sum_rub"), marks=marks)
 
     if not warehouse.table(DAILY_WITHHELD).has_reached(marks):

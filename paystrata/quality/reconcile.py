@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata import schemas
-from paystrata.functions.measures import money_total, or_zero, spend
+from paystrata.functions.measures import money_total, or_zero, spend, spent
 from paystrata.operators.keyed import all_of, union_all
 
 
@@ -14,30 +14,31 @@ def _all_equal(names: Sequence[str]) -> Column:
     return all_of(F.col(names[0]) == F.col(name) for name in names[1:])
 
 
-def side_by_side(*measures: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row aggregates."""
-    stacked = union_all(measures)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+def totals_of(*parts: DataFrame) -> DataFrame:
+    """One row with the sum of every column of the parts, 0 where there is nothing, from a single aggregation."""
+    stacked = union_all(parts)
+    return stacked.agg(*[or_zero(F.sum(name)).alias(name) for name in stacked.columns])
 
 
-def _agree(*measures: DataFrame) -> DataFrame:
-    """Lay one-value aggregates side by side and add ``passed``: whether they are all equal."""
-    row = side_by_side(*measures)
+def _agree(*parts: DataFrame) -> DataFrame:
+    """``totals_of`` the parts, and ``passed``: whether they are all equal."""
+    row = totals_of(*parts)
     return row.withColumn("passed", _all_equal(row.columns))
 
 
 def row_counts(**layers: DataFrame) -> DataFrame:
     """One row with ``<layer>_rows`` for each layer, and ``passed`` if the counts are equal."""
-    return _agree(*[rows.agg(F.count("*").alias(f"{name}_rows")) for name, rows in layers.items()])
+    return _agree(*[rows.select(F.lit(1).alias(f"{name}_rows")) for name, rows in layers.items()])
 
 
 def mart_totals(facts: DataFrame, daily_mart: DataFrame, client_mart: DataFrame) -> DataFrame:
     """One row with the spend in the fact and in each mart, and ``passed`` if the three are equal."""
-    return _agree(
-        facts.agg(spend().alias("fact_rub")),
-        daily_mart.agg(money_total("sum_rub").alias("daily_rub")),
-        client_mart.agg(money_total("total_rub").alias("client_rub")),
+    row = _agree(
+        facts.select(spent().alias("fact_rub")),
+        daily_mart.select(F.col("sum_rub").alias("daily_rub")),
+        client_mart.select(F.col("total_rub").alias("client_rub")),
     )
+    return row.withColumns({name: F.col(name).cast(schemas.TOTAL) for name in row.columns[:-1]})
 
 
 def layers_by(key: str, **layers: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Session settings and small helpers that need only a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,15 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[Future]:
+    """Run ``step`` beside the block, which can wait for it where it must. Both have ended when the block is left."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step))
+        yield running
+    running.result()
+
+
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A handful of values, such as a run summary, as a DataFrame that needs no Python workers."""
     records = [

@@ -33,6 +33,7 @@ from paystrata.sources.files import Location
 
 Marks = Mapping[str, int]
 Clock = Callable[[], datetime]
+Audit = Callable[[DataFrame], object]
 
 # Even the largest write is divided into folders that are quick to list.
 FILES_PER_FOLDER = 128
@@ -257,7 +258,7 @@ class Table:
         rows: DataFrame,
         folders: Collection[str] | None = None,
         marks: Marks | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audit: Audit | None = None,
         files: int | None = None,
     ) -> int:
         """Swap the whole table, or the rows in ``folders``, for ``rows`` and return their number.
