@@ -39,8 +39,11 @@ WIDENING = 4
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``id`` and ``vector`` of the rows that can take part; of several with one id, the lowest vector."""
-    kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
-    typed = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(kind).alias("vector"))
+    stored_as = dict(rows.dtypes)["embedding"]
+    # A Parquet column that holds only nulls may have no type, and is then read as integers.
+    vector = F.lit(None) if stored_as == "int" else F.col("embedding")
+    kind = "array<float>" if stored_as == "array<float>" else "array<double>"
+    typed = rows.select(F.col("vec_id").cast("long").alias("id"), vector.cast(kind).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = typed.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))

@@ -82,6 +82,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert values(found) == [(0, 1, 1, 2.0), (0, 2, 2, 5.0)]
 
 
-def test_no_vectors_give_no_neighbours(spark):
-    rows = frame(spark, EMBEDDINGS, [])
+@pytest.mark.parametrize("table", [(EMBEDDINGS, []), ("vec_id bigint, embedding int", [(0, None)])])
+def test_no_vectors_give_no_neighbours(spark, table):
+    rows = frame(spark, *table)
     assert values(nearest_neighbours(build_index(rows), rows)) == []
