@@ -7,7 +7,7 @@ import pytest
 from paystrata.plans.layers import Star
 from paystrata.reports import estimates, queries
 from tests.comparison import query_layers
-from tests.rows import values
+from tests.rows import values, write_inputs
 
 AUDIENCES = """(SELECT * FROM successes JOIN dim_merchant USING (merchant_id)
                 WHERE client_id IS NOT NULL AND category IS NOT NULL)"""
@@ -18,6 +18,10 @@ def data_dir(request, data_root, awkward_dir) -> str:
     return awkward_dir if request.param == "awkward" else str(data_root / "sf0.1")
 
 
+def test_without_payments_there_is_still_an_overall_row(spark, tmp_path):
+    assert values(queries.approx_distinct_clients(spark, write_inputs(tmp_path))) == [(None, None, 0)]
+
+
 def test_distinct_clients_are_within_five_percent(spark, data_dir):
     exact = query_layers(
         data_dir,
