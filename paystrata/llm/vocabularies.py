@@ -23,9 +23,9 @@ from paystrata.llm.words import Words, strings
 from paystrata.llm.workers import lists_of
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 24 << 20
 # Every look-up passes over all remembered words, so it pays to look up much text at once.
-LOOK_UP_BYTES = 4 << 20
+LOOK_UP_BYTES = 2 << 20
 WORDS_PER_CALL = 128
 # How byte-level vocabularies in the rank-file format split text before merging.
 RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,8 +72,9 @@ class Vocabulary(ABC):
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words; those not met before are encoded and remembered."""
         while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+            # Frequent words are met early, so the older ones are those worth keeping.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         rows, places = np.full(len(words), -1), pc.index_in(self._words, value_set=words)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         unknown = words.filter(rows < 0)
@@ -82,7 +83,8 @@ class Vocabulary(ABC):
             spelled, starts = strings(unknown), range(0, len(unknown), WORDS_PER_CALL)
             encoded = [self._encode_each(spelled[start : start + WORDS_PER_CALL]) for start in starts]
             ids = lists_of(*map(np.concatenate, zip(*encoded)))
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, ids])
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._ids = pa.concat_arrays([self._ids, ids])
         return self._ids.take(rows)
 
 
