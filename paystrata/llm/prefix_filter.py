@@ -5,6 +5,7 @@ exact, so no pair that reaches the threshold is lost. Knowing the classes sharpe
 one class has can be no part of an overlap between two, and a class need never be paired with itself.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.bitmaps import bitmap_of, most_shared
 
-SETS_PER_LANE = 1024
+SETS_PER_LANE = 64
 # Keeps rounding from tightening a bound that a pair meets exactly.
 SLACK = 1e-6
 
@@ -52,19 +53,24 @@ def with_prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     )
 
 
-def _hopeful_postings(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+def _hopeful_postings(sets: DataFrame, threshold: float, max_lanes: int, store: Store) -> DataFrame:
     """Each ``set`` under the prefix tokens at which even the smallest partner would not be out of its ``reach``.
 
     The reach is the most that a set can share with a partner if this ``token`` is their rarest in common.
     A set ``seeks`` partners unless it is of the token's largest class.
     """
+
+    def lanes_for(count: Column) -> Column:
+        return F.least(F.ceil(count / SETS_PER_LANE), F.lit(max_lanes))
+
     postings = sets.select("text_id", "root", "size", "shared", F.posexplode("prefix").alias("place", "token"))
     per_class = postings.groupBy("token", "root").agg(F.count("*").alias("sets"), F.min("size").alias("smallest"))
     per_token = per_class.groupBy("token").agg(
         F.count("*").alias("classes"),
         F.max(F.struct("sets", "root"))["root"].alias("largest_class"),
         F.min("smallest").alias("smallest"),
-        F.ceil(F.sum("sets") / SETS_PER_LANE).alias("lanes"),
+        lanes_for(F.sum("sets") - F.max("sets")).alias("seeker_lanes"),
+        lanes_for(F.sum("sets")).alias("partner_lanes"),
     )
     reach, seeks = F.col("shared") - F.col("place"), F.col("root") != F.col("largest_class")
     described = F.struct("text_id", "root", "size", "shared", "bitmap", reach.alias("reach"), seeks.alias("seeks"))
@@ -72,27 +78,33 @@ def _hopeful_postings(sets: DataFrame, threshold: float, store: Store) -> DataFr
         postings.join(store(per_token.where(F.col("classes") > 1)), "token")
         .where(reach >= _needed_overlap(threshold, F.col("size"), F.col("smallest")))
         .join(sets.select("text_id", "bitmap"), "text_id")
-        .select("token", "lanes", described.alias("set"))
+        .select("token", "seeker_lanes", "partner_lanes", described.alias("set"))
     )
 
 
+def _on_grid(postings: DataFrame, role: str, other_role: str) -> DataFrame:
+    """Each set in one lane of its own ``role`` and in every lane of the other, so that any two meet in one cell."""
+    own_lane = F.pmod(F.xxhash64("set.text_id"), f"{role}_lanes").alias(f"{role}_lane")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col(f"{other_role}_lanes") - 1)).alias(f"{other_role}_lane")
+    return postings.select("token", own_lane, every_lane, F.col("set").alias(role))
+
+
 def possible_pairs(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Texts ``one`` and ``other`` of ``with_prefixes``, their roots, and the ``margin`` by which they might be linked.
 
-    A pair comes once for each prefix token that it meets at. A common token's partners are dealt to lanes.
+    A pair comes once for each prefix token that it meets at. A common token is spread over a grid of
+    cells, up to about one for each task.
     """
-    hopeful, one, other = _hopeful_postings(sets, threshold, store), F.col("seeker"), F.col("partner")
-    every_lane, own_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), F.pmod(F.hash("set.text_id"), "lanes")
-    seekers = hopeful.where("set.seeks").select("token", every_lane.alias("lane"), F.col("set").alias("seeker"))
-    partners = hopeful.select("token", own_lane.alias("lane"), F.col("set").alias("partner"))
-
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hopeful, cell = _hopeful_postings(sets, threshold, math.isqrt(tasks) + 1, store), ["seeker_lane", "partner_lane"]
+    seekers = _on_grid(hopeful.where("set.seeks"), "seeker", "partner")
+    one, other = F.col("seeker"), F.col("partner")
     most = F.least(one.reach, other.reach, most_shared(one.bitmap, one.shared, other.bitmap, other.shared))
     margin = most - _needed_overlap(threshold, one.size, other.size)
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         # Few rows go into this join and many may meet in it, so its tasks must not be merged by their bytes.
-        seekers.repartition(tasks, "token", "lane")
-        .join(partners, ["token", "lane"])
+        seekers.repartition(tasks, "token", *cell)
+        .join(_on_grid(hopeful, "partner", "seeker"), ["token", *cell])
         .where((one.root != other.root) & (~other.seeks | (one.text_id < other.text_id)) & (margin >= 0))
         .select(one.text_id, other.text_id, one.root, other.root, margin)
         .toDF("one", "other", "one_root", "other_root", "margin")
