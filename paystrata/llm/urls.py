@@ -1,6 +1,6 @@
 """Allowing and blocking URLs by host and path, against rule lists of any length.
 
-The rules become arrays sorted by 64-bit xxhash, in files that every executor fetches once and maps into
+Tasks sort the rules by 64-bit xxhash into arrays, in files that every executor fetches once and maps into
 memory, so its workers share one copy and read only the pages they probe. Spark derives and hashes the
 rules that could fit a URL; a vectorised binary search finds their digests, and the stored rule is
 compared in full, so a collision can never decide a verdict. The pages themselves are not shuffled.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import changes
 from paystrata.llm.corpus import text_of
-from paystrata.llm.workers import batch_function, share_file, struct_of
-from paystrata.scratch import pinned
+from paystrata.llm.workers import batch_function, prepare_workers, struct_of
+from paystrata.scratch import pinned, scratch_folder
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 BYTES_BESIDE_RULE = 13
@@ -39,7 +39,7 @@ class DigestArray:
 
     @classmethod
     def mapped(cls, path: str) -> "DigestArray":
-        return cls(pa.ipc.open_file(pa.memory_map(path)).get_batch(0))
+        return cls(pa.ipc.open_stream(pa.memory_map(path)).read_next_batch())
 
     def find(self, keys: pa.Array, digests: np.ndarray) -> np.ndarray:
         """The position of each key, or -1. Entries that share a digest are tried one after another."""
@@ -55,9 +55,13 @@ class DigestArray:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """``files`` by the remainder of their digests, and the (host labels, path length) ``shapes`` that rules have."""
+    """The ``files`` of a rule list, and the (host labels, path length) ``shapes`` that its rules have.
 
-    files: tuple[str | None, ...]
+    A file holds the digests that leave the same remainder when divided by ``parts``.
+    """
+
+    files: tuple[str, ...]
+    parts: int
     shapes: tuple[tuple[int, int], ...]
 
     def candidates(self, host: Column, path: Column) -> Column:
@@ -70,16 +74,27 @@ class RuleIndex:
         return F.array_distinct(F.transform(shapes, rule_of))
 
 
-def _share_array(rules: DataFrame) -> str | None:
-    """Sort rules into a file for the executors, and return its name; ``None`` without rules."""
-    table, content = rules.orderBy("digest").toArrow().combine_chunks(), pa.BufferOutputStream()
-    if not table.num_rows:
-        return None
-    with pa.ipc.new_file(content, table.schema) as writer:
+def _array_file(rules: pa.Table) -> pa.Table:
+    """One row with the ``content`` of a file: these rules, sorted by digest, as an Arrow stream."""
+    table, content = rules.drop_columns("part").sort_by("digest").combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, table.schema) as writer:
         writer.write_table(table)
-    path = share_file(rules.sparkSession, ".arrow", content.getvalue().to_pybytes())
-    rules.sparkSession.sparkContext.addFile(path)
-    return path.rpartition("/")[2]
+    return pa.table({"content": [content.getvalue().to_pybytes()]})
+
+
+def _share_arrays(rules: DataFrame, parts: int) -> tuple[str, ...]:
+    """Have tasks write a file for each part of the rules, offer the files to the executors, and return their names."""
+    spark = rules.sparkSession
+    prepare_workers(spark)
+    dealt = rules.select("digest", "rule", "blocks", F.pmod("digest", F.lit(parts)).alias("part"))
+    contents = dealt.groupBy("part").applyInArrow(_array_file, "content binary")
+    folder = scratch_folder(spark) / "arrays"
+    # The text sink stores a value's bytes as they are, on any file system. Its line end lies beyond the stream's end.
+    contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(str(folder), "none")
+    names = tuple(name for name, size in folder.sizes("part-*").items() if size)
+    for name in names:
+        spark.sparkContext.addFile(str(folder / name))
+    return names
 
 
 def index_rules(rules: DataFrame, file_bytes: int = 64 << 20) -> RuleIndex:
@@ -87,7 +102,7 @@ def index_rules(rules: DataFrame, file_bytes: int = 64 << 20) -> RuleIndex:
 
     A null or empty path fits every path. A rule given with both verdicts blocks. A rule without a host,
     with another verdict or with a path that does not start with ``/`` raises ``ValueError``.
-    The list is divided into files of about ``file_bytes``, and only one of them is in memory at a time.
+    The list is divided into files of about ``file_bytes``, and a task holds one of them at a time.
     """
     host, path, verdict = _ascii_lower(text_of("host")), text_of("path"), text_of("verdict")
     is_valid = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & verdict.isin("allow", "block")
@@ -103,22 +118,21 @@ def index_rules(rules: DataFrame, file_bytes: int = 64 << 20) -> RuleIndex:
         ).first()
         if malformed is not None:
             raise ValueError(f"malformed URL rule: {malformed!r}")
-        count, entries = math.ceil((size or 1) / file_bytes), hashed.select("digest", "rule", "blocks")
-        files = [_share_array(entries.where(F.pmod("digest", F.lit(count)) == number)) for number in range(count)]
-    return RuleIndex(tuple(files), tuple(map(tuple, shapes)))
+        parts = math.ceil((size or 1) / file_bytes)
+        return RuleIndex(_share_arrays(hashed, parts), parts, tuple(map(tuple, shapes)))
 
 
-def _longest_rules(keys: pa.ListArray, digests: pa.ListArray, files: tuple[str | None, ...]) -> pa.StructArray:
+def _longest_rules(keys: pa.ListArray, digests: pa.ListArray, index: RuleIndex) -> pa.StructArray:
     """For each URL, the longest of its candidate ``keys`` that is a rule, and whether that blocks."""
     flat_keys, flat_digests = keys.flatten(), digests.flatten().to_numpy()
     is_rule, blocks = np.zeros((2, len(flat_keys)), bool)
-    remainders = flat_digests % len(files)
-    for number, name in enumerate(files):
-        if name:
-            array, asked = DigestArray.mapped(SparkFiles.get(name)), np.flatnonzero(remainders == number)
-            found = array.find(flat_keys.take(asked), flat_digests[asked])
-            is_rule[asked[found >= 0]] = True
-            blocks[asked[found >= 0]] = np.asarray(array.blocks.take(found[found >= 0]))
+    remainders = flat_digests % index.parts
+    for name in index.files:
+        array = DigestArray.mapped(SparkFiles.get(name))
+        asked = np.flatnonzero(remainders == array.digests[0] % index.parts)
+        found = array.find(flat_keys.take(asked), flat_digests[asked])
+        is_rule[asked[found >= 0]] = True
+        blocks[asked[found >= 0]] = np.asarray(array.blocks.take(found[found >= 0]))
     urls, lengths = pc.list_parent_indices(keys).to_numpy(), pc.utf8_length(flat_keys).to_numpy()
     hits = np.flatnonzero(is_rule)
     hits = hits[np.lexsort((-lengths[hits], urls[hits]))]
@@ -139,9 +153,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow", key:
     A URL that is null or has no ``://`` has an empty host and path. Every input row gives one row, also
     a repeated one or one with a null key. Other columns are ignored, and no rows give no rows.
     """
-    probe = batch_function(
-        pages.sparkSession, partial(_longest_rules, files=index.files), "struct<rule: string, blocks: boolean>"
-    )
+    probe = batch_function(pages.sparkSession, partial(_longest_rules, index=index), "rule string, blocks boolean")
     host, path = (F.regexp_extract(text_of("url"), HOST_AND_PATH, group) for group in (1, 2))
     verdict = F.when(F.col("match.blocks"), "block").when(~F.col("match.blocks"), "allow").otherwise(default)
     return (

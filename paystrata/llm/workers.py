@@ -22,7 +22,7 @@ BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 PACKAGE = Path(__file__).parents[1]
 
 
-def share_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+def _share_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Write a file to the shared scratch space under a name of its own, and return its path."""
     folder, name = scratch_folder(spark), f"{uuid.uuid4().hex}{suffix}"
     folder.add_file(name, content)
@@ -43,7 +43,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(share_file(spark, ".zip", content.getvalue()))
+    spark.sparkContext.addPyFile(_share_file(spark, ".zip", content.getvalue()))
 
 
 def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:

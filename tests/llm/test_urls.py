@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 
 from paystrata.llm.queries import URL_RULES
 from paystrata.llm.urls import DigestArray, index_rules, judge_urls
@@ -59,6 +60,18 @@ def test_a_long_list_in_several_files_equals_trying_every_rule(spark):
     assert len(index.files) > 1 and values(judge_urls(pages, index, default="block")) == expected
 
 
+def test_files_hold_every_rule_once_in_digest_order_and_are_mapped_without_a_copy(spark):
+    rules = spark.range(50_000).selectExpr("'block' AS verdict", "'хост' || id || '.test' AS host", "'/' AS path")
+    index = index_rules(rules, file_bytes=200_000)
+    allocated = pa.total_allocated_bytes()
+    arrays = [DigestArray.mapped(SparkFiles.get(name)) for name in index.files]
+    assert pa.total_allocated_bytes() <= allocated
+    assert sorted(part for array in arrays for part in set(array.digests % index.parts)) == list(range(index.parts))
+    assert all((array.digests[:-1] <= array.digests[1:]).all() for array in arrays)
+    stored = sorted(rule for array in arrays for rule in array.rules.to_pylist())
+    assert stored == sorted(f"хост{number}.test/" for number in range(50_000))
+
+
 def test_no_rules_decide_nothing_and_malformed_ones_are_refused(spark):
     pages = frame(spark, PAGES, [(1, "http://a.com/")])
     assert values(judge_urls(pages, index_rules(frame(spark, RULES, [])))) == [(1, "a.com", "/", None, "allow")]
