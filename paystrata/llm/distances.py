@@ -27,6 +27,12 @@ class Vectors(NamedTuple):
     def take(self, rows) -> "Vectors":
         return Vectors(self.ids[rows], self.values[rows])
 
+    def kinds(self) -> np.ndarray:
+        """A number for each vector, which only its exact copies share."""
+        as_bytes = pa.binary(self.values[0].nbytes)
+        rows = pa.Array.from_buffers(as_bytes, len(self.ids), [None, pa.py_buffer(self.values.ravel())])
+        return rows.dictionary_encode().indices.to_numpy()
+
 
 class Neighbours(NamedTuple):
     query_id: np.ndarray = np.empty(0, np.int64)

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import equal_runs
+from paystrata.llm.arrays import equal_runs, places_in
 from paystrata.llm.distances import NEIGHBOUR_COLUMNS, Neighbours, Vectors, closest, nearest
 from paystrata.llm.polytopes import CrossPolytopes
 from paystrata.llm.workers import lists_of, prepare_workers
@@ -80,15 +80,21 @@ def _compare_with_all(batches: Iterator[pa.RecordBatch], queries: Broadcast, cou
 
 
 class _Shard:
-    """The indexed vectors of one shard, by cell."""
+    """The indexed vectors of one shard, by cell, for finding ``count`` neighbours.
 
-    def __init__(self, members: pa.RecordBatch):
-        cells = members["cells"].flatten().to_numpy()
-        order = np.argsort(cells)
-        self._cells, self._vectors = cells[order], Vectors.of(members).take(order)
+    Equal vectors tie for every query, so only their lowest ids can be among its nearest: ``count`` of them,
+    and one more in case the query is one. A group of copies therefore costs no more however large it is.
+    """
+
+    def __init__(self, members: pa.RecordBatch, count: int):
+        cells, vectors = members["cells"].flatten().to_numpy(), Vectors.of(members)
+        kinds = vectors.kinds()
+        order = np.lexsort((vectors.ids, kinds, cells))
+        order = order[places_in(equal_runs(cells[order], kinds[order])[1]) <= count]
+        self._cells, self._vectors, self._count = cells[order], vectors.take(order), count
 
-    def search(self, visitors: pa.RecordBatch, count: int) -> Neighbours:
-        queries, cells = Vectors.of(visitors), visitors["cells"].flatten().to_numpy()
+    def search(self, visitors: pa.RecordBatch) -> Neighbours:
+        queries, cells, count = Vectors.of(visitors), visitors["cells"].flatten().to_numpy(), self._count
         order = np.argsort(cells)
         cells, askers = cells[order], pc.list_parent_indices(visitors["cells"]).to_numpy()[order]
         found = []
@@ -110,9 +116,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa
         shard = None
         for is_query, parts in groupby(of_shard, lambda run: run["is_query"][0].as_py()):
             if not is_query:
-                shard = _Shard(pa.concat_batches(list(parts)))
+                shard = _Shard(pa.concat_batches(list(parts)), count)
             elif shard:
-                yield from (shard.search(block, count).as_batch() for part in parts for block in _blocks(part))
+                yield from (shard.search(block).as_batch() for part in parts for block in _blocks(part))
 
 
 @dataclass(frozen=True)

@@ -74,6 +74,14 @@ def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(spark, monkeypatc
     assert found == brute_force(vectors, 0) + brute_force(vectors, 300)
 
 
+def test_large_groups_of_copies_give_the_same_neighbours_as_brute_force(spark):
+    vectors = np.random.default_rng(3).normal(size=(900, 8))
+    vectors[::3], vectors[1::3], vectors[2] = vectors[0], vectors[0] + 1e-9, vectors[0] + 3e-9
+    rows, asked = frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), [0, 1, 2, 30, 33, 897]
+    found = values(nearest_neighbours(build_index(rows), rows.where(rows.vec_id.isin(asked))))
+    assert found == [row for query in asked for row in brute_force(vectors, query)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (2, [4.0, 4.0]), (2, [5.0, 5.0])]
     broken = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
