@@ -26,27 +26,32 @@ from paystrata.llm.arrays import equal_runs, places_in
 from paystrata.llm.distances import NEIGHBOUR_COLUMNS, Neighbours, Vectors, closest, nearest
 from paystrata.llm.polytopes import CrossPolytopes
 from paystrata.llm.workers import lists_of, prepare_workers
-from paystrata.operators.keyed import absent_from, found_in, top_per_group, union_all
-from paystrata.scratch import materialize
+from paystrata.operators.keyed import absent_from, first_per_key, found_in, top_per_group, union_all
+from paystrata.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
 LANE_ROWS = 512
-SHARD_VALUES = 1 << 20
+# A query is sent to every shard that it probes, so shards are as large as a task comfortably holds.
+SHARD_VALUES = 1 << 23
 QUERY_BLOCK = 1024
 WIDENING = 4
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``id`` and ``vector`` of the rows that can take part; of several with one id, the lowest vector."""
+    """``id`` and ``vector`` of the rows that can take part, stored; of several with one id, the lowest vector.
+
+    Unless an id repeats, only the ids are shuffled.
+    """
     stored_as = dict(rows.dtypes)["embedding"]
     # A Parquet column that holds only nulls may have no type, and is then read as integers.
     vector = F.lit(None) if stored_as == "int" else F.col("embedding")
     kind = "array<float>" if stored_as == "array<float>" else "array<double>"
     typed = rows.select(F.col("vec_id").cast("long").alias("id"), vector.cast(kind).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    usable = typed.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    usable = materialize(typed.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0)))
+    repeated = usable.groupBy("id").count().where(F.col("count") > 1)
+    return usable if repeated.isEmpty() else materialize(first_per_key(usable, ["id"]))
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
@@ -188,13 +193,15 @@ def build_index(embeddings: DataFrame, tables: int = 6, cell_rows: int = 64, see
     non-finite component, or if its length is not the most common one. A repeated id counts once, with its
     lowest vector. Other columns are ignored.
     """
-    prepare_workers(embeddings.sparkSession)
-    usable = materialize(usable_vectors(embeddings))
+    spark = embeddings.sparkSession
+    prepare_workers(spark)
+    usable = usable_vectors(embeddings)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
     hashes = CrossPolytopes(dimension, tables, max(math.ceil(math.log2(rows / cell_rows)), 1), seed)
     vectors = materialize(_with_cells(usable.where(F.size("vector") == dimension), hashes, 1))
-    shards = math.ceil(rows * tables * dimension / SHARD_VALUES)
+    release(usable)
+    shards = max(math.ceil(rows * tables * dimension / SHARD_VALUES), spark.sparkContext.defaultParallelism)
     sizes = vectors.select(F.explode("cells").alias("cell")).groupBy("cell").count()
     lanes = F.least(F.ceil(F.col("count") / LANE_ROWS), F.lit(shards))
     crowded = materialize(sizes.select("cell", lanes.alias("lanes")).where(F.col("lanes") > 1))
@@ -213,7 +220,7 @@ def nearest_neighbours(
     The probes are chosen for ``recall`` on ``sample_size`` queries. Cells go by direction, so vectors
     whose lengths differ widely need more of them.
     """
-    waiting = materialize(usable_vectors(queries).where(F.size("vector") == index.hashes.dimension))
+    waiting = usable_vectors(queries).where(F.size("vector") == index.hashes.dimension)
     probes, answers = index.probes_needed(waiting, count, recall, sample_size), []
     while True:
         log.info("probing %d of %d cells in each table", probes, index.hashes.cells_per_table)
