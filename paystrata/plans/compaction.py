@@ -1,17 +1,23 @@
-"""Merging the small files that repeated appends leave behind, and dropping the rows that patches superseded."""
+"""Merging the small files that repeated appends leave behind, and dropping the rows that patches superseded.
+
+Compaction publishes versions but changes no row. A mark counts those versions, so that the jobs
+that follow a table incrementally can see through them instead of starting over.
+"""
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.quality.gates import Check, enforce
 from paystrata.quality.reconcile import row_counts
-from paystrata.sources.table import Table, have_disjoint_files, partition_of
+from paystrata.sources.table import Marks, Table, Version, have_disjoint_files, partition_of, version_of
 
 TARGET_FILE_BYTES = 256 * 2**20
+COMPACTIONS = "compactions"
 
 
 @dataclass(frozen=True)
@@ -23,6 +29,38 @@ class Compaction:
     files_after: int
 
 
+def revision_of(version: Version) -> int:
+    """How many writes other than compactions have led to a version."""
+    return version.number - version.marks.get(COMPACTIONS, 0)
+
+
+def gained_since(table: Table, number: int) -> DataFrame | None:
+    """The rows added after version ``number``, also if they have been compacted since.
+
+    ``None`` if rows have also been changed, or if the folders that the new ones came in are no longer stored.
+    """
+    now = table.version()
+    if table.version(number).marks.get(COMPACTIONS) == now.marks.get(COMPACTIONS):
+        return table.appended_since(number)
+    steps = pairwise(map(table.version, range(number, now.number + 1)))
+    appends = [after.appended_to(before) for before, after in steps if revision_of(after) > revision_of(before)]
+    if None in appends:
+        return None
+    folders = [folder for added in appends for folder in added]
+    return table.read(folders) if all((table.data / folder).exists() for folder in folders) else None
+
+
+def _one_more_compaction(table: Table) -> Marks:
+    return {COMPACTIONS: table.version().marks.get(COMPACTIONS, 0) + 1}
+
+
+def _folders_by_partition(table: Table) -> dict[int | None, list[str]]:
+    grouped = {} if table.layout.partitioning else {None: []}
+    for folder in table.folders():
+        grouped.setdefault(partition_of(folder) if table.layout.partitioning else None, []).append(folder)
+    return grouped
+
+
 def _file_sizes(table: Table, folders: list[str]) -> list[int]:
     return [size for folder in folders for size in (table.data / folder).sizes("*.parquet").values()]
 
@@ -31,6 +69,11 @@ def _require_same_count(old: DataFrame, new: DataFrame) -> None:
     enforce([Check.from_report("compaction", row_counts(old=old, new=new))])
 
 
+def _rewrite(table: Table, folders: list[str], sizes: list[int], target_bytes: int) -> None:
+    rows, files = table.read(folders), min(len(sizes), math.ceil(sum(sizes) / target_bytes))
+    table.replace(rows, folders, _one_more_compaction(table), partial(_require_same_count, rows), files)
+
+
 def compact_partition(
     table: Table, partition: int | None, target_bytes: int = TARGET_FILE_BYTES, force: bool = False
 ) -> Compaction:
@@ -43,8 +86,7 @@ def compact_partition(
     folders = table.folders(chosen)
     sizes = _file_sizes(table, folders)
     if force or (len(sizes) > 1 and not have_disjoint_files(folders)):
-        rows, files = table.read(folders), min(len(sizes), math.ceil(sum(sizes) / target_bytes))
-        table.replace(rows, folders, audit=partial(_require_same_count, rows), files=files)
+        _rewrite(table, folders, sizes, target_bytes)
     return Compaction(partition, len(sizes), len(_file_sizes(table, table.folders(chosen))))
 
 
@@ -57,8 +99,29 @@ def _patched_partitions(table: Table) -> set[int | None]:
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
     """Compact every partition. Each is published by itself, so a stopped run keeps its progress."""
-    partitions = sorted(set(map(partition_of, table.folders()))) if table.layout.partitioning else [None]
-    patched = _patched_partitions(table)
+    partitions, patched = sorted(_folders_by_partition(table)), _patched_partitions(table)
     done = [compact_partition(table, partition, target_bytes, partition in patched) for partition in partitions]
-    table.drop_patches()
+    table.drop_patches(_one_more_compaction(table))
     return done
+
+
+def _writes_since_compaction(folders: list[str]) -> int:
+    compacted = max((version_of(folder) for folder in folders if have_disjoint_files([folder])), default=0)
+    return sum(number > compacted for number in set(map(version_of, folders)))
+
+
+def compact_piled_up(table: Table, max_writes: int, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """The least compaction that keeps a table quick to read, for a writer to call after every write.
+
+    Once ``max_writes`` patches have piled up, they are folded into the partitions whose rows they hide. Once a
+    partition has had that many writes, its folders below ``target_bytes`` are merged; larger ones are not read.
+    """
+    if len(set(map(version_of, table.version().patches))) >= max_writes:
+        for partition in _patched_partitions(table):
+            compact_partition(table, partition, target_bytes, force=True)
+        table.drop_patches(_one_more_compaction(table))
+    for folders in _folders_by_partition(table).values():
+        if _writes_since_compaction(folders) >= max_writes:
+            small = [folder for folder in folders if sum(_file_sizes(table, [folder])) < target_bytes]
+            if len(small) > 1:
+                _rewrite(table, small, _file_sizes(table, small), target_bytes)

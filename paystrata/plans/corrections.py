@@ -9,6 +9,7 @@ from paystrata import schemas
 from paystrata.operators.keyed import found_in, last_per_key, present, union_all
 from paystrata.operators.loads import insert_if_absent, range_of
 from paystrata.plans import marts
+from paystrata.plans.compaction import gained_since
 from paystrata.plans.fact import flag_orphans, load_new_facts
 from paystrata.plans.layers import with_date_and_roubles
 from paystrata.plans.warehouse import FACT, Warehouse
@@ -55,8 +56,8 @@ def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
 
 def _corrections_unseen_by(warehouse: Warehouse, follower: Table) -> tuple[DataFrame, Marks]:
     log = warehouse.table(CORRECTION_LOG)
-    unseen = log.appended_since(follower.version().marks.get(CORRECTION_LOG.name, 0))
-    # A compacted log no longer tells what is new, and restating an old correction again does no harm.
+    unseen = gained_since(log, follower.version().marks.get(CORRECTION_LOG.name, 0))
+    # If the log no longer tells what is new, restating an old correction again does no harm.
     return log.read() if unseen is None else unseen, {CORRECTION_LOG.name: log.version().number}
 
 

@@ -16,6 +16,7 @@ from paystrata.functions import measures
 from paystrata.operators.increments import REFRESH_WINDOW_DAYS, between_dates, on_dates, window_start
 from paystrata.operators.keyed import found_in, join_null_safe, present, union_all
 from paystrata.operators.loads import full_refresh, replace_dates, replace_window
+from paystrata.plans.compaction import gained_since, revision_of
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import CLIENT_MART, DAILY_MART, Warehouse
 from paystrata.scratch import materialize_and_measure, pinned, release
@@ -166,13 +167,13 @@ def _unseen_by(warehouse: Warehouse, mart: Table) -> tuple[Star | None, Marks]:
     """What the star has gained since ``mart`` last caught up, and the marks of having caught up now.
 
     There is no such increment, and a rebuild is due, if rows of the star have been replaced or
-    another job has written to the mart in the meantime.
+    another job has written to the mart in the meantime. Compaction counts as neither.
     """
     sources, state = (warehouse.fact, warehouse.clients, warehouse.merchants), mart.version()
-    marks = {source.layout.name: source.version().number for source in sources} | {"caught_up": state.number + 1}
-    if state.marks.get("caught_up") != state.number:
+    marks = {source.layout.name: source.version().number for source in sources} | {"caught_up": revision_of(state) + 1}
+    if state.marks.get("caught_up") != revision_of(state):
         return None, marks
-    gained = [source.appended_since(state.marks[source.layout.name]) for source in sources]
+    gained = [gained_since(source, state.marks[source.layout.name]) for source in sources]
     return None if any(rows is None for rows in gained) else Star(*gained), marks
 
 

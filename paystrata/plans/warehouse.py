@@ -103,6 +103,10 @@ class Warehouse:
     def has(self, layout: Layout) -> bool:
         return Table(self.spark, self.path_of(layout), layout).exists()
 
+    def write_counts(self) -> dict[Table, int]:
+        """How many writes this object has stored in each table that it has opened."""
+        return {table: len(table.own_writes) for table in self._opened.values()}
+
     def refresh(self) -> None:
         """Pick up what other writers have published."""
         for table in self._opened.values():

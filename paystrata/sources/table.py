@@ -125,6 +125,11 @@ class Version:
     def uses(self, folder: str) -> bool:
         return folder in self.folders or folder in self.patches
 
+    def appended_to(self, earlier: "Version") -> list[str] | None:
+        """The folders added since ``earlier``; ``None`` if rows have also been replaced."""
+        only_grew = set(earlier.folders) <= set(self.folders) and set(self.patches) <= set(earlier.patches)
+        return sorted(set(self.folders) - set(earlier.folders)) if only_grew else None
+
 
 class Written(NamedTuple):
     """Rows that are stored but not yet published, and the version that they are to follow."""
@@ -221,9 +226,8 @@ class Table:
 
     def appended_since(self, number: int) -> DataFrame | None:
         """The rows added after version ``number``; ``None`` if rows have also been replaced since."""
-        before, now = self.version(number), self.version()
-        only_grew = set(before.folders) <= set(now.folders) and set(now.patches) <= set(before.patches)
-        return self.read(sorted(set(now.folders) - set(before.folders))) if only_grew else None
+        added = self.version().appended_to(self.version(number))
+        return None if added is None else self.read(added)
 
     def append(self, rows: DataFrame | Written, marks: Marks | None = None) -> int:
         """Add rows by column name and return their number. An empty batch leaves the table untouched."""
@@ -247,11 +251,11 @@ class Table:
             self._publish(version)
         return count
 
-    def drop_patches(self) -> None:
+    def drop_patches(self, marks: Marks | None = None) -> None:
         """Stop consulting the patches, provided that none of them hides a row any more."""
         base = self.version()
         if base.patches and self.superseded_rows().isEmpty():
-            self._publish(replace(base, number=base.number + 1, patches=[]))
+            self._publish(replace(base.followed_by(base.folders, base.largest_id, marks), patches=[]))
 
     def replace(
         self,

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystrata.plans.compaction import compact_piled_up
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import INPUTS
 from paystrata.scratch import pinned
@@ -29,11 +30,13 @@ class Pace:
     Without ``every`` it takes what has arrived and returns, which suits a scheduler. With an interval
     such as ``"1 minute"`` it runs until stopped. ``max_files`` bounds a micro-batch after a backlog.
     ``new_checkpoint`` confirms that a lost checkpoint may be replaced, as the inbox holds only unloaded files.
+    A stream is its tables' only writer, so it compacts them itself whenever ``max_writes`` have piled up.
     """
 
     every: str | None = None
     max_files: int = 10_000
     new_checkpoint: bool = False
+    max_writes: int = 64
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
@@ -75,9 +78,13 @@ def run_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = _stream_id(checkpoint, root / "streams" / name, pace.new_checkpoint)
         warehouse.refresh()
+        writes_before = warehouse.write_counts()
         # Read once, and moved from the stream's own copy of the session to that of the tables it will meet.
         with pinned(batch, warehouse.spark) as rows:
             load_batch(warehouse, rows, {f"stream.{name}.{stream_id}": batch_id})
+        for table, writes in warehouse.write_counts().items():
+            if writes > writes_before.get(table, 0):
+                compact_piled_up(table, pace.max_writes)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

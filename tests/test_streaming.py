@@ -3,6 +3,7 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,6 +98,20 @@ def test_a_delivery_sent_twice_adds_nothing(staged_example, deliver):
     assert column(staged_example.client_mart.read(), "tx_count") == [0, 1, 3, 4]
 
 
+def test_a_stream_compacts_its_own_tables_without_rebuilding_the_marts(staged_example, deliver, monkeypatch):
+    pace = Pace(max_writes=2)
+    # Staging holds all the payments from the start, so the layers agree only after the last delivery.
+    cycle.maintain_warehouse(staged_example, deliver("transactions_raw", *example.PAYMENTS[:3]), pace, strict=False)
+    for rebuild in ("rebuild_daily_mart", "rebuild_client_mart"):
+        monkeypatch.delattr(f"paystrata.plans.marts.{rebuild}")
+    for delivery in (example.PAYMENTS[3:5], example.PAYMENTS[5:7], example.PAYMENTS[7:]):
+        inbox = deliver("transactions_raw", *delivery)
+    checks = cycle.maintain_warehouse(staged_example, inbox, replace(pace, max_files=1))
+    assert [check.passed for check in checks] == [True] * 3
+    assert column(staged_example.client_mart.read(), "tx_count") == [0, 1, 3, 4]
+    assert len(staged_example.fact.folders()) == 1 and len(staged_example.client_mart.version().patches) < 2
+
+
 @contextmanager
 def running_continuously(job, warehouse: Warehouse, inbox: str):
     """Yield the streaming query of a job that runs in the background until the block ends."""

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from paystrata.operators import loads
-from paystrata.plans.compaction import compact
+from paystrata.plans.compaction import compact, compact_piled_up, gained_since
 from paystrata.plans.retention import expire, unused_folders
 from paystrata.quality.gates import CheckFailed
 from paystrata.schemas import DATE, ID, TEXT, schema
@@ -148,6 +148,43 @@ def test_appended_since_knows_when_rows_were_replaced(table, notes):
     assert table.appended_since(seen) is None
 
 
+def test_new_rows_are_found_across_compaction_until_their_folders_expire(table, notes):
+    seen = table.version().number
+    table.append(notes((5, "2026-01-06", "e")))
+    compact(table)
+    table.append(notes((6, "2026-01-07", "f")))
+    assert column(gained_since(table, seen), "id") == [5, 6]
+    expire(table, timedelta())
+    assert gained_since(table, seen) is None
+
+
+def test_a_change_is_not_mistaken_for_new_rows_once_it_is_folded_in(table, notes):
+    seen = table.version().number
+    table.patch(notes((2, "2026-02-06", "changed")))
+    compact(table)
+    assert not table.version().patches and gained_since(table, seen) is None
+
+
+def test_only_small_folders_are_merged_and_only_once_they_pile_up(spark, table, notes):
+    table.append(spark.range(100, 20_000).withColumn("day", F.lit(date(2026, 3, 1))))
+    large, others, counts = table.folders({202603}), table.folders({202601, 202602}), []
+    for number in range(5, 9):
+        table.append(notes((number, "2026-03-02", "small")))
+        compact_piled_up(table, max_writes=4, target_bytes=10_000)
+        counts.append(len(table.folders({202603})))
+    assert counts == [2, 3, 2, 3] and {*large, *others} <= set(table.folders())
+    assert (table.read().count(), table.watermark()) == (19_908, 19_999)
+
+
+def test_patches_that_pile_up_are_folded_in_even_if_no_row_is_left(table, notes):
+    table.patch(notes(), removed=notes(*START[:2]))
+    compact_piled_up(table, max_writes=2)
+    assert table.version().patches and stored(table) == START[2:]
+    table.patch(notes(), removed=notes(*START[2:]))
+    compact_piled_up(table, max_writes=2)
+    assert not table.version().patches and table.is_empty()
+
+
 def test_insert_if_absent_keeps_stored_rows_and_takes_the_first_offer(table, notes):
     offers = notes((2, None, "ignored"), (0, None, "z"), (0, None, "y"), (0, None, "y"), (None, None, "no key"))
     assert [loads.insert_if_absent(table, offers, ["note"]) for _ in range(2)] == [1, 0]
