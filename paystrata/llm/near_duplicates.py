@@ -70,23 +70,29 @@ def _broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
-def _followers(signed: DataFrame, store: Store) -> DataFrame:
-    """``bucket``, its ``leader`` and the ``text_id`` of each other member, for buckets with several texts.
+def _crowded_seats(signed: DataFrame, store: Store) -> DataFrame:
+    """``bucket`` and ``text_id`` for buckets with several texts, and the text's ``collisions`` in all of them.
 
-    Totals per bucket are stored before they are joined, which lets adaptive execution split a hot bucket.
+    One seat of each text ``is_first``. Totals per bucket are stored before they are joined, here and below,
+    which lets adaptive execution split a hot bucket.
     """
     seats = signed.dropDuplicates(["text_id"]).select("text_id", F.explode("buckets").alias("bucket"))
     crowded = store(seats.groupBy("bucket").count().where(F.col("count") > 1))
-    collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("text_id"))
-    members = store(seats.join(crowded, "bucket").select("bucket", "text_id", collisions.alias("collisions")))
+    of_text = Window.partitionBy("text_id")
+    collisions = F.sum(F.col("count") - 1).over(of_text).alias("collisions")
+    is_first = (F.col("bucket") == F.min("bucket").over(of_text)).alias("is_first")
+    return store(seats.join(crowded, "bucket").select("bucket", "text_id", collisions, is_first))
+
+
+def _followers(seats: DataFrame, store: Store) -> DataFrame:
+    """``bucket``, its ``leader`` and the ``text_id`` of each other member."""
     leader = F.max(F.struct("collisions", "text_id"))["text_id"]
-    leaders = store(members.groupBy("bucket").agg(leader.alias("leader")))
-    return store(members.join(leaders, "bucket").where(F.col("text_id") != F.col("leader")).drop("collisions"))
+    leaders = store(seats.groupBy("bucket").agg(leader.alias("leader")))
+    return store(seats.select("bucket", "text_id").join(leaders, "bucket").where(F.col("text_id") != F.col("leader")))
 
 
-def _texts_of(docs: DataFrame, followers: DataFrame, store: Store) -> DataFrame:
-    """``text_id`` and ``text``, once for each text that shares a bucket."""
-    ids = store(followers.select(F.explode(F.array("text_id", "leader")).alias("text_id")).distinct())
+def _texts_of(docs: DataFrame, ids: DataFrame, store: Store) -> DataFrame:
+    """``text_id`` and ``text``, once for each of the ``ids``."""
     wanted = docs.select(_text_id(), text_of().alias("text")).join(_broadcast_if_few(ids), "text_id", "left_semi")
     return store(wanted.dropDuplicates(["text_id"]))
 
@@ -126,11 +132,12 @@ def _mergers(unsettled: DataFrame, texts: DataFrame, similarity: Similarity, sto
     while not is_last:
         meetings = possible_pairs(sets, similarity.threshold, store)
         before, (count,) = count, meetings.agg(F.approx_count_distinct(F.xxhash64("one", "other"))).first()
+        if not count:
+            return
         is_last = count <= few_pairs or count > before / 2
         pairs = meetings.drop("margin").distinct() if is_last else last_per_key(meetings, ["one"], ["margin"])
-        links = store(_verified(store(pairs), texts, similarity))
-        if not links.isEmpty():
-            components = connected_components(links, "one_root", "other_root")
+        components = connected_components(_verified(store(pairs), texts, similarity), "one_root", "other_root")
+        if not components.isEmpty():
             yield components
             sets = sets if is_last else store(_with_root(sets, components, "root"))
 
@@ -149,8 +156,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     buckets = batch_function(docs.sparkSession, similarity.buckets, "array<long>", SLICE_BYTES)
     with workspace() as store:
         signed = store(docs.select(doc_id(), _text_id(), buckets(text_of()).alias("buckets")))
-        followers = _followers(signed.drop("doc_id"), store)
-        texts = _texts_of(docs, followers, store)
+        seats = _crowded_seats(signed.drop("doc_id"), store)
+        followers = _followers(seats, store)
+        texts = _texts_of(docs, seats.where("is_first").select("text_id"), store)
         to_leaders = store(followers.select("leader", "text_id").toDF("one", "other").distinct())
         components = connected_components(_verified(to_leaders, texts, similarity), "one", "other")
         members = _with_root(signed.groupBy("doc_id", "text_id").count(), components)
