@@ -1,7 +1,7 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by hooking every node to its lowest neighbour and shortcutting.
 
-After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
-never grows, and a chain of any length collapses in a logarithmic number of steps in practice.
+After Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). The number
+of edges never grows, and a chain of any length collapses in a logarithmic number of steps in practice.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,35 +10,40 @@ from pyspark.sql import functions as F
 from paystrata.scratch import materialize, materialize_and_measure, release
 
 
-def _rewired(edges: DataFrame, end: str, high: Column, low: Column) -> tuple[DataFrame, int]:
-    """New edges, which may use the ``lowest`` neighbour of each old one's ``end``, and how many have moved."""
-    # Materialized, so that adaptive execution can split a hub's edges in the join.
-    lowest = materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
-    joined = edges.join(lowest, F.col(end) == F.col("node"), "left")
-    moved = (high != F.col("high")) | (low != F.col("low"))
-    distinct = joined.groupBy(high.alias("high"), low.alias("low")).agg(F.max(moved).alias("moved"))
-    stored, measured = materialize_and_measure(distinct, moves=F.count_if("moved"))
-    release(lowest, edges)
-    return stored, measured["moves"]
+def _edges(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    """``high`` and ``low`` of every link between two different nodes, stored."""
+    ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return materialize(ends.where(F.col("high") > F.col("low")))
+
 
+def _parents(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Each ``node`` with a lower neighbour and the lowest, its ``parent``; and whether none has another neighbour.
 
-def _large_star(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Every node hands its higher neighbours to its lowest one."""
-    return _rewired(edges, "low", F.col("high"), F.coalesce("lowest", "low"))
+    Stored, so that adaptive execution can split a hub's edges in the joins that follow.
+    """
+    both_ways = edges.toDF("node", "neighbour").union(edges.select("low", "high"))
+    nodes = both_ways.groupBy("node").agg(F.min("neighbour").alias("parent"), F.max("neighbour").alias("highest"))
+    is_leaf = (F.col("parent") == F.col("highest")).alias("is_leaf")
+    hooked = nodes.where(F.col("parent") < F.col("node")).select("node", "parent", is_leaf)
+    stored, measured = materialize_and_measure(hooked, inner=F.count_if(~F.col("is_leaf")))
+    return stored, not measured["inner"]
 
 
-def _small_star(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Every node hands its other lower neighbours to its lowest one."""
-    handed = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _rewired(edges, "high", handed, F.col("lowest"))
+def _shortened(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Link every node to its grandparent, and move both ends of every other edge to their parents."""
+    hooks = parents.select("node", "parent")
+    others = edges.join(hooks.toDF("high", "parent"), "high").where(F.col("low") != F.col("parent"))
+    halfway = hooks.toDF("one", "other").union(others.select("parent", "low"))
+    return _edges(halfway.join(hooks.toDF("other", "parent"), "other", "left"), "one", F.coalesce("parent", "other"))
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``root``, the lowest id of its component, for every linked node that is not a root itself."""
-    ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(ends.where(F.col("high") > F.col("low")).distinct())
+    edges = _edges(links, one, other)
     while True:
-        edges, small_moves = _small_star(edges)
-        edges, large_moves = _large_star(edges)
-        if not small_moves and not large_moves:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        parents, are_stars = _parents(edges)
+        if are_stars:
+            release(edges)
+            return parents.select("node", F.col("parent").alias("root"))
+        longer, edges = edges, _shortened(edges, parents)
+        release(longer, parents)

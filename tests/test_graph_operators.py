@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from paystrata.operators import overlap
+from paystrata.operators import components, overlap
 from paystrata.operators.communities import find_communities
 from paystrata.operators.components import connected_components
 from paystrata.operators.overlap import nearest_sets, similar_sets
@@ -98,6 +99,30 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert values(connected_components(frame(spark, "a bigint, b bigint", links), "a", "b")) == expected
 
 
+def test_components_of_a_random_graph_equal_merging_sets_one_link_at_a_time(spark):
+    source, groups = random.Random(1), {node: {node} for node in range(400)}
+    links = [tuple(source.choices(range(400), k=2)) for _ in range(260)]
+    for one, other in links:
+        merged = groups[one] | groups[other]
+        groups |= dict.fromkeys(merged, merged)
+    rows = frame(spark, "a bigint, b bigint", [*links, *links[:50], (None, 3), (None, None)])
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    assert values(connected_components(rows, "a", "b")) == expected
+
+
+@pytest.mark.parametrize(
+    ("links", "steps"),
+    [([], 0), ([(0, 1), (1, 0), (2, 0)], 0), (list(pairwise(range(65))), 6)],
+    ids=["empty", "star", "chain"],
+)
+def test_components_take_no_step_beyond_the_last_that_changes_something(spark, monkeypatch, links, steps):
+    shortened = Mock(wraps=components._shortened)
+    monkeypatch.setattr(components, "_shortened", shortened)
+    found = connected_components(frame(spark, "a bigint, b bigint", links), "a", "b")
+    assert values(found) == sorted({(max(link), 0) for link in links})
+    assert shortened.call_count == steps
+
+
 def dense_pagerank(nodes: list[int], weights: dict[tuple, int], iterations: int) -> list[tuple]:
     matrix = np.array([[weights.get((source, target), 0) for target in nodes] for source in nodes])
     leaving = matrix.sum(axis=1, keepdims=True)
