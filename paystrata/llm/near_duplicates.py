@@ -92,9 +92,11 @@ def _followers(seats: DataFrame, store: Store) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame, store: Store) -> DataFrame:
-    """``text_id`` and ``text``, once for each of the ``ids``."""
-    wanted = docs.select(_text_id(), text_of().alias("text")).join(_broadcast_if_few(ids), "text_id", "left_semi")
-    return store(wanted.dropDuplicates(["text_id"]))
+    """``text_id`` and ``text``, once for each of the ``ids``. Either way, copies collapse before texts are shuffled."""
+    texts = docs.select(_text_id(), text_of().alias("text"))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return store(texts.join(F.broadcast(ids), "text_id", "left_semi").dropDuplicates(["text_id"]))
+    return store(found_in(texts.dropDuplicates(["text_id"]), ids, ["text_id"]))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

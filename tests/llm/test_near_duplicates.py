@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import near_duplicates, prefix_filter
 from paystrata.llm.bagminhash import Bags, signatures, weighted_jaccard
+from paystrata.llm.corpus import content_address
 from paystrata.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashing_columns, words_of
-from tests.rows import values
+from tests.rows import plan_of, values
 
 
 def bag(text: str) -> Counter:
@@ -122,6 +123,17 @@ def test_large_families_and_a_common_passage_need_few_comparisons(spark, compare
     assert sum(compared) < 30_000
 
 
+def test_copies_collapse_before_the_join_when_the_ids_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(3000).select((F.col("id") % 3).cast("string").alias("text"))
+    ids = session.range(2).select(content_address(F.col("id").cast("string")).alias("text_id"))
+    texts = near_duplicates._texts_of(docs, ids, store=lambda rows: rows)
+    assert plan_of(texts).index("LeftSemi") < plan_of(texts).index("Aggregate")
+    assert values(texts, "text") == [("0",), ("1",)]
+
+
 def test_odd_rows_keep_one_whole_row_per_class(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", 0)
     copies = [(20, f"{LONG_TEXT} and more", "en", "a"), (None, prose(6), "en", "a"), (21, prose("first", lang="de"))]
