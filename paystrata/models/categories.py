@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paystrata.models.features import amount_band, is_weekend
 from paystrata.operators.keyed import present
+from paystrata.operators.sizing import spread_by, task_rows
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize
 
@@ -22,11 +23,20 @@ def _trait_shares(facts: DataFrame, merchants: DataFrame) -> DataFrame:
     """The share of each merchant's payments that has each trait.
 
     Every payment has the trait ``any``, through which every merchant meets every category.
+    The few merchants whose payments would fill more than a task are counted in several lanes.
     """
     facets = dict(amount=amount_band(), hour=F.hour("tx_ts"), weekend=is_weekend(F.col("tx_date")), any=F.lit(1))
-    traits = [F.concat_ws(":", F.lit(name), value.cast("string")) for name, value in facets.items()]
+    traits = [F.concat_ws(":", F.lit(name), F.col(name).cast("string")) for name in facets]
+    lanes = F.ceil(F.col("tx_count") / task_rows(facts.sparkSession)).alias("lanes")
+    large = merchants.select("merchant_id", lanes).where(F.col("lanes") > 1).distinct()
+    described = facts.join(F.broadcast(large), "merchant_id", "left").select(
+        "merchant_id",
+        F.pmod(F.xxhash64("tx_id"), F.col("lanes")).alias("lane"),
+        *[value.alias(name) for name, value in facets.items()],
+    )
     return (
-        facts.select("merchant_id", F.explode(F.array(*traits)).alias("trait"))
+        spread_by(described, ["merchant_id", "lane"], facts.count())
+        .select("merchant_id", F.explode(F.array(*traits)).alias("trait"))
         .groupBy("merchant_id", "trait")
         .count()
         .join(merchants, "merchant_id")
@@ -48,21 +58,26 @@ def _category_profiles(shares: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def _scores(shares: DataFrame, profiles: DataFrame) -> DataFrame:
+def _scores(shares: DataFrame, profiles: DataFrame, merchants: int) -> DataFrame:
     """The log posterior of each candidate category for each merchant, up to a constant per merchant."""
     own = F.col("category").eqNullSafe(F.col("candidate")).cast("int")
     share, peers = F.col("share"), F.col("peers")
     among_peers = F.greatest(F.col("summed_share") - own * share, F.lit(0.0))
     support = F.sum(share * F.log1p(among_peers / (PRIOR_MERCHANTS * F.col("usual_share"))))
-    facets = shares.groupBy("merchant_id").agg(F.round(F.sum("share")).alias("facets"))
+    facets = F.round(F.sum("share").over(Window.partitionBy("merchant_id")))
     likelihood = F.col("support") - F.col("facets") * F.log1p(peers / PRIOR_MERCHANTS)
     weight = 1 / (1 / F.col("tx_count") + 1 / EFFECTIVE_PAYMENTS)
+    profile_rows, candidates = profiles.agg(F.count("*"), F.count_distinct("candidate")).first()
+    if profile_rows <= task_rows(shares.sparkSession):
+        profiles = F.broadcast(profiles)
     return (
-        shares.join(profiles, "trait")
-        .groupBy("merchant_id", "tx_count", "candidate", (F.col("members") - own).alias("peers"))
+        # With all of a merchant's traits in one task, no other task holds sums for that merchant.
+        spread_by(shares, ["merchant_id"], merchants * candidates)
+        .withColumn("facets", facets)
+        .join(profiles, "trait")
+        .groupBy("merchant_id", "tx_count", "facets", "candidate", (F.col("members") - own).alias("peers"))
         .agg(support.alias("support"))
         .where(peers > 0)
-        .join(facets, "merchant_id")
         .select("merchant_id", "candidate", (F.log(peers) + weight * likelihood).alias("score"))
     )
 
@@ -73,7 +88,7 @@ def inferred_categories(star: Star, min_payments: int = 30) -> DataFrame:
     busy = counts.where(F.col("tx_count") >= min_payments)
     merchants = materialize(busy.join(star.merchants.select("merchant_id", "category"), "merchant_id"))
     shares = materialize(_trait_shares(star.facts, merchants))
-    scores = _scores(shares, materialize(_category_profiles(shares, merchants)))
+    scores = _scores(shares, materialize(_category_profiles(shares, merchants)), merchants.count())
     behind = F.col("score") - F.max("score").over(Window.partitionBy("merchant_id"))
     predictions = (
         scores.withColumn("behind", F.round(behind, 9))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.communities import find_communities
-from paystrata.operators.keyed import absent_from, flag_found, last_per_key, top_per_group
+from paystrata.operators.keyed import flag_found, last_per_key, top_per_group, union_all
 from paystrata.operators.ordered import running_count, scan_in_order
+from paystrata.operators.sizing import never_broadcast, spread_by
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize, materialize_and_measure
 
@@ -48,11 +49,14 @@ def recommend(paid: DataFrame, count: int = 5) -> DataFrame:
     """``client_id, place, merchant_id, score``: each client's best unpaid merchants, from distinct ``paid`` pairs."""
     paid = materialize(paid.select(*PAIR))
     audiences = materialize(paid.groupBy("merchant_id").agg(F.count("*").alias("audience")))
-    homes, measured = materialize_and_measure(_home_markets(paid, audiences), clients=F.count("*"))
+    entries = F.col("merchants") + count
+    homes, measured = materialize_and_measure(
+        _home_markets(paid, audiences), clients=F.count("*"), entries=F.sum(entries)
+    )
 
     nationwide = PRIOR_CLIENTS * F.col("audience") / max(measured["clients"], 1)
     local_offers = (
-        paid.join(homes, "client_id")
+        paid.join(never_broadcast(homes), "client_id")
         .groupBy("market", "merchant_id")
         .agg(F.count("*").alias("local_clients"))
         .join(audiences, "merchant_id")
@@ -60,14 +64,20 @@ def recommend(paid: DataFrame, count: int = 5) -> DataFrame:
     )
     other_offers = audiences.select("merchant_id", nationwide.alias("appeal"))
 
-    wanted = homes.withColumn("entry", F.explode(F.sequence(F.lit(1), F.col("merchants") + count)))
-    candidates = (
-        wanted.join(_ranked(local_offers, ["market"]), ["market", "entry"])
-        .unionByName(wanted.join(_ranked(other_offers, []), "entry"))
-        .groupBy(*PAIR, "market")
-        .agg(F.max("appeal").alias("appeal"))
+    # The planner takes these rows for as few as the clients, though they outnumber the paid pairs.
+    wanted = never_broadcast(homes.withColumn("entry", F.explode(F.sequence(F.lit(1), entries))))
+    sources = [
+        wanted.join(_ranked(local_offers, ["market"]), ["market", "entry"]),
+        wanted.join(_ranked(other_offers, []), "entry"),
+        paid.withColumn("is_paid", F.lit(True)),
+    ]
+    unpaid = (
+        spread_by(union_all(sources), ["client_id"], len(sources) * (measured["entries"] or 0))
+        .groupBy(*PAIR)
+        .agg(*[F.max(name).alias(name) for name in ("market", "appeal", "is_paid")])
+        .where(F.col("is_paid").isNull())
     )
-    best = top_per_group(absent_from(candidates, paid, PAIR), ["client_id"], [F.desc("appeal"), "merchant_id"], count)
+    best = top_per_group(unpaid, ["client_id"], [F.desc("appeal"), "merchant_id"], count)
     market_sizes = materialize(homes.groupBy("market").agg(F.count("*").alias("market_clients")))
     score = F.col("appeal") / (F.col("market_clients") + PRIOR_CLIENTS)
     return best.join(market_sizes, "market").select("client_id", "place", "merchant_id", score.alias("score"))

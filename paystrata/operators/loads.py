@@ -1,6 +1,6 @@
 """The ways in which rows enter a stored table. Each is safe to repeat and publishes a table at most once."""
 
-from collections.abc import Collection, Container, Sequence
+from collections.abc import Callable, Collection, Container, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import month_of
-from paystrata.operators.keyed import absent_from, any_of, first_per_key, is_among, present
+from paystrata.operators.keyed import absent_from, any_of, first_per_key, is_among, present, union_all
+from paystrata.operators.sizing import task_rows
 from paystrata.quality.constraints import require_primary_key
 from paystrata.session import in_parallel
-from paystrata.sources.table import Audit, Marks, Table
+from paystrata.sources.table import Audit, Marks, Table, Written
+
+# Files of at least this share of a task's rows are not worth a shuffle to merge.
+FAIR_FILE_SHARE = 1 / 8
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -49,23 +53,53 @@ def new_rows(table: Table, rows: DataFrame, first_by: Sequence[str] = (), within
     return absent_from(offered, table.read().where(range_of(rows, key[0]) if within is None else within), key)
 
 
+def are_new_ids(table: Table, rows: DataFrame, within: Column) -> bool:
+    """Whether no serial id of ``rows``, which all pass the filter ``within``, repeats or is stored already.
+
+    Ids travel as bits of 64-bit words, so runs of them cost next to nothing to shuffle.
+    """
+    serial = F.col(table.layout.serial).cast("long")
+    word = F.shiftright(serial, 6).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), serial.bitwiseAND(63).cast("int"))
+    sides = rows.select(word, bit.alias("offered")), table.read().where(within).select(word, bit.alias("stored"))
+    offered, stored = F.bit_or("offered"), F.bit_or("stored")
+    clashes = (F.count("offered") > F.bit_count(offered)) | (offered.bitwiseAND(stored) != 0)
+    return union_all(sides).groupBy("word").agg(clashes.alias("clashes")).where("clashes").isEmpty()
+
+
+def new_serial_rows(table: Table, rows: DataFrame, within: Column, ids: DataFrame | None = None) -> DataFrame:
+    """``new_rows`` for a table keyed by its serial id. A batch that is new as a whole is not shuffled.
+
+    ``ids`` may stand in for ``rows`` in finding that out, if it has each of their ids at least as often.
+    """
+    if are_new_ids(table, rows if ids is None else ids, within):
+        return rows.where(present(*table.layout.key))
+    return new_rows(table, rows, within=within)
+
+
 def insert_if_absent(table: Table, rows: DataFrame, first_by: Sequence[str] = ()) -> int:
     """Append each unknown key once and return how many there were. The stored row always wins."""
+    if table.layout.key == (table.layout.serial,) and not first_by:
+        return table.append(new_serial_rows(table, rows, range_of(rows, table.layout.serial)))
     return table.append(new_rows(table, rows, first_by))
 
 
-def admit(table: Table, quarantine: Table, flagged: DataFrame, within: Column, by_key: bool = False) -> int:
-    """Append the rows without a ``reason`` and return their number; keep the others in ``quarantine``.
+def fill_files_in_place(table: Table, rows: DataFrame) -> bool:
+    """Whether the tasks that hold ``rows`` would write files of a fair size to a partitioned table."""
+    files = rows.select(F.spark_partition_id().alias("task"), table.layout.partitioning.column())
+    (mean_rows,) = files.groupBy(*files.columns).count().agg(F.avg("count")).first()
+    return (mean_rows or 0) >= FAIR_FILE_SHARE * task_rows(table.spark)
+
+
+def admit(table: Table, write: Callable[[], Written], quarantine: Table, refused: DataFrame, within: Column) -> int:
+    """Append the rows that ``write`` stores and return their number; keep the ``refused`` in ``quarantine``.
 
     Both are written side by side, but the quarantine is published first. Were it second, a stop in between
     would leave the table's watermark beyond rows that are stored nowhere. ``within`` is a filter that all
-    the keys pass, and ``by_key`` skips keys that the table already has.
+    the keys pass.
     """
-    accepted, refused = flagged.where(~present("reason")), flagged.where(present("reason"))
     written, _ = in_parallel(
-        table.spark,
-        lambda: table.write(new_rows(table, accepted, within=within) if by_key else accepted),
-        lambda: quarantine.append(new_rows(quarantine, refused, within=within)),
+        table.spark, write, lambda: quarantine.append(new_rows(quarantine, refused, within=within))
     )
     return table.append(written)
 

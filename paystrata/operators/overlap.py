@@ -13,6 +13,7 @@ from paystrata.functions.bitmaps import bitmap_of, most_shared
 from paystrata.functions.measures import or_zero
 from paystrata.operators.keyed import absent_from, found_in, top_per_group, union_all
 from paystrata.operators.ordered import running_count, scan_in_order
+from paystrata.operators.sizing import spread_by
 from paystrata.scratch import materialize, materialize_and_measure
 
 PAIR = ["item", "other_item"]
@@ -58,21 +59,33 @@ def _set_profiles(links: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
-def _ordinary_overlaps(links: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
+def _ordinary_overlaps(links: DataFrame, profiles: DataFrame, min_shared: int, work: dict[str, int]) -> DataFrame:
     """The pairs that share an ordinary member and could reach ``min_shared``, in both directions.
 
-    An ordinary member's list of sets is bounded, so the work is linear in the number of links.
+    An ordinary member's list of sets is bounded, so the work is linear in the number of links. A pair is
+    counted only in the task of its smaller set, which leaves the largest sets the least to count.
+    ``work`` holds the numbers of ``links`` and of ``meetings`` between two sets.
     """
-    meetings = (
-        links.join(profiles, "item")
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "item", "hubs")), asc=False)
+    with_larger = (
+        spread_by(links.join(profiles, "item"), ["member"], work["links"])
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "size", "hubs"))).alias("sets"))
-        .select("sets", F.posexplode("sets").alias("earlier", "two"))
-        .select("two", F.explode(F.slice("sets", 1, "earlier")).alias("one"))
-        .select("one.*", *[F.col("two")[name].alias(f"other_{name}") for name in ("item", "size", "hubs")])
+        .agg(largest_first.alias("sets"))
+        .select(F.col("sets.item").alias("items"), "sets")
+        .select("items", F.posexplode("sets").alias("earlier", "one"))
+        .where(F.col("earlier") > 0)
+        .select("one.*", F.slice("items", 1, "earlier").alias("larger"))
     )
-    counted = meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared"))
-    kept = materialize(counted.where(F.col("shared") + F.least("hubs", "other_hubs") >= min_shared))
+    counted = (
+        spread_by(with_larger, ["item"], work["meetings"])
+        .select("item", "size", "hubs", F.explode("larger").alias("other_item"))
+        .groupBy("item", "size", "hubs", "other_item")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + F.col("hubs") >= min_shared)
+        .join(_as_other(profiles), "other_item")
+        .select("item", "size", "hubs", "other_item", "other_size", "other_hubs", "shared")
+    )
+    kept = materialize(counted.where(F.col("shared") + F.col("other_hubs") >= min_shared))
     return kept.unionByName(kept.toDF("other_item", "other_size", "other_hubs", "item", "size", "hubs", "shared"))
 
 
@@ -166,11 +179,18 @@ def nearest_sets(links: DataFrame, count: int, min_shared: int, hub_degree: int
     like any other member, but through bounds and lookups instead of the pairs among their sets.
     """
     links = materialize(links)
-    crowded = links.groupBy("member").count().where(F.col("count") > hub_degree)
-    crowded, measured = materialize_and_measure(crowded, hubs=F.count("*"))
+    is_hub = F.col("count") > hub_degree
+    degree = F.when(~is_hub, F.col("count"))
+    degrees, measured = materialize_and_measure(
+        links.groupBy("member").count(),
+        hubs=F.count_if(is_hub),
+        links=or_zero(F.sum(degree)),
+        meetings=or_zero(F.sum(F.shiftright(degree * (degree - 1), 1))),
+    )
+    crowded = materialize(degrees.where(is_hub))
     hubs = scan_in_order(crowded, [], ["count", "member"], rarity=running_count()).drop("count")
     profiles = materialize(_set_profiles(links, hubs))
-    overlaps = _ordinary_overlaps(absent_from(links, crowded, ["member"]), profiles, min_shared)
+    overlaps = _ordinary_overlaps(absent_from(links, crowded, ["member"]), profiles, min_shared, measured)
     if measured["hubs"]:
         overlaps = _add_hubs(overlaps, profiles, materialize(links.join(hubs, "member")), count, min_shared)
     scored = overlaps.where(F.col("shared") >= min_shared).select(
@@ -192,11 +212,12 @@ def _rarest_first(links: DataFrame) -> DataFrame:
     return placed.select("item", "size", "member", (F.col("size") - F.col("place")).alias("after"))
 
 
-def _prefix_candidates(ranked: DataFrame, threshold: Fraction, sets_per_lane: int) -> DataFrame:
+def _prefix_candidates(ranked: DataFrame, bitmaps: DataFrame, threshold: Fraction, sets_per_lane: int) -> DataFrame:
     """The pairs that meet twice among their rare members, early enough to still reach the threshold.
 
     If two sets share k members, the second of these in any common order has k - 2 more after it in
     both. The commonest members, which would pair everyone with everyone, therefore never take part.
+    Pairs whose ``bitmaps`` differ too much are dropped where they meet, before anything is shuffled for them.
     """
     of_both_sizes = threshold / (1 + threshold)
     larger = ranked.where(F.col("after") + 2 >= _at_least(threshold, F.col("size")))
@@ -205,13 +226,16 @@ def _prefix_candidates(ranked: DataFrame, threshold: Fraction, sets_per_lane: in
     lanes = materialize(smaller.groupBy("member").agg(F.ceil(F.count("*") / sets_per_lane).alias("lanes")))
     in_every_lane = larger.join(lanes, "member").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     in_one_lane = smaller.join(lanes, "member").withColumn("lane", F.pmod(F.xxhash64("item"), F.col("lanes")))
+    in_every_lane, in_one_lane = (rows.join(bitmaps, "item") for rows in (in_every_lane, in_one_lane))
 
+    by_bitmaps = most_shared(*map(F.col, ("bitmap", "size", "other_bitmap", "other_size")))
     needed = _at_least(of_both_sizes, F.col("size") + F.col("other_size"))
     same_size = F.col("other_size") == F.col("size")
     is_smaller = (F.col("other_size") < F.col("size")) | (same_size & (F.col("other_item") < F.col("item")))
     return (
         in_every_lane.join(_as_other(in_one_lane, "member", "lane"), ["member", "lane"])
         .where(is_smaller & (F.col("other_size") >= needed) & (F.least("after", "other_after") + 2 >= needed))
+        .where(by_bitmaps >= needed)
         .groupBy(*PAIR, "size", "other_size")
         .agg(F.count("*").alias("meetings"))
         .where(F.col("meetings") >= F.least(needed, F.lit(2)))
@@ -224,13 +248,14 @@ def similar_sets(
     """Every pair of sets of at least ``min_size`` members whose similarity reaches ``threshold``.
 
     Returns ``item, other_item, shared, similarity`` with ``item < other_item``. Candidates come from
-    prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008),
-    which misses no pair, and are then counted exactly.
+    prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
+    and a bitmap bound, neither of which misses a pair, and are then counted exactly.
     """
     links = materialize(links)
-    sizes = materialize(links.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
-    ranked = materialize(_rarest_first(links.join(sizes, "item")))
-    candidates = materialize(_prefix_candidates(ranked, threshold, sets_per_lane))
+    sets = links.groupBy("item").agg(F.count("*").alias("size"), bitmap_of(F.xxhash64("member")).alias("bitmap"))
+    sets = materialize(sets.where(F.col("size") >= min_size))
+    ranked = materialize(_rarest_first(links.join(sets.drop("bitmap"), "item")))
+    candidates = materialize(_prefix_candidates(ranked, sets.drop("size"), threshold, sets_per_lane))
     shared = F.col("shared")
     union_size = F.col("size") + F.col("other_size") - shared
     return (

@@ -12,11 +12,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.sizing import task_rows
 from paystrata.quality.gates import Check, enforce
 from paystrata.quality.reconcile import row_counts
 from paystrata.sources.table import Marks, Table, Version, have_disjoint_files, partition_of, version_of
 
 TARGET_FILE_BYTES = 256 * 2**20
+# A sort can spill cheaply, so it is given the rows of this many hash tables.
+TASKS_PER_SORT = 4
 COMPACTIONS = "compactions"
 
 
@@ -70,7 +73,9 @@ def _require_same_count(old: DataFrame, new: DataFrame) -> None:
 
 
 def _rewrite(table: Table, folders: list[str], sizes: list[int], target_bytes: int) -> None:
-    rows, files = table.read(folders), min(len(sizes), math.ceil(sum(sizes) / target_bytes))
+    """One task sorts each file, so a file is full at ``target_bytes`` or at the rows that a task should sort."""
+    rows, target_rows = table.read(folders), TASKS_PER_SORT * task_rows(table.spark)
+    files = min(len(sizes), math.ceil(max(sum(sizes) / target_bytes, rows.count() / target_rows)))
     table.replace(rows, folders, _one_more_compaction(table), partial(_require_same_count, rows), files)
 
 
@@ -79,6 +84,7 @@ def compact_partition(
 ) -> Compaction:
     """Rewrite a partition into files near ``target_bytes`` that cover disjoint ranges of the sort key.
 
+    Files are smaller where that size would hold more rows than one task should sort.
     The old files stay in use until the new ones are complete and counted. Without ``force`` a single file
     is left alone, and so is a partition that has gained nothing since it was last compacted.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paystrata import schemas
 from paystrata.operators.keyed import found_in, last_per_key, present, union_all
 from paystrata.operators.loads import insert_if_absent, range_of
+from paystrata.operators.sieve import possibly_in
 from paystrata.plans import marts
 from paystrata.plans.compaction import gained_since
 from paystrata.plans.fact import flag_orphans, load_new_facts
@@ -39,10 +40,8 @@ def merge_corrections(warehouse: Warehouse, resent: DataFrame) -> int:
     """
     fact = warehouse.fact
     newest = with_date_and_roubles(last_per_key(resent, FACT.key, ["resend_id"]), warehouse.rates)
-    stored = (
-        fact.read()
-        .where(range_of(resent, "tx_id"))
-        .select("tx_id", F.col("resend_id").alias("applied_id"), F.col("tx_date").alias("old_date"))
+    stored = possibly_in(fact.read().where(range_of(resent, "tx_id")), resent, FACT.key).select(
+        "tx_id", F.col("resend_id").alias("applied_id"), F.col("tx_date").alias("old_date")
     )
     unapplied = newest.join(stored, "tx_id", "left").where(
         F.col("applied_id").isNull() | (F.col("applied_id") < F.col("resend_id"))
@@ -81,7 +80,8 @@ def restate_corrected_wide_rows(warehouse: Warehouse) -> None:
     if corrections.isEmpty():
         return
     star = warehouse.star()
-    corrected = star.with_facts(found_in(star.facts.where(range_of(corrections, "tx_id")), corrections, FACT.key))
+    nearby = possibly_in(star.facts.where(range_of(corrections, "tx_id")), corrections, FACT.key)
+    corrected = star.with_facts(found_in(nearby, corrections, FACT.key))
     with pinned(corrected.wide_candidates()) as rows:
         refused, accepted = rows.where(present("reason")), rows.where(~present("reason"))
         warehouse.table(WIDE_QUARANTINE).patch(refused, removed=accepted)

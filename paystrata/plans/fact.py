@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from paystrata import schemas
 from paystrata.functions.times import hour_start, load_time
 from paystrata.operators.increments import is_above
-from paystrata.operators.keyed import absent_from, present
-from paystrata.operators.loads import admit, insert_if_absent, range_of
+from paystrata.operators.keyed import present
+from paystrata.operators.loads import admit, fill_files_in_place, insert_if_absent, new_serial_rows, range_of
+from paystrata.operators.sieve import few_absent_from
 from paystrata.plans.layers import to_facts
 from paystrata.plans.warehouse import FACT, Warehouse
-from paystrata.quality.constraints import flag_unknown_keys, require_primary_key
+from paystrata.quality.constraints import flag_unknown_keys, require_primary_key, unknown_keys_flagged
 from paystrata.schemas import TEXT, TIME, schema
 from paystrata.scratch import materialize, pinned
-from paystrata.sources.table import Layout
+from paystrata.sources.table import Layout, Written
 
 FACT_QUARANTINE = Layout(
     "dds.fact_quarantine",
@@ -30,8 +31,17 @@ def flag_orphans(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
 
 
 def _admit(warehouse: Warehouse, staged: DataFrame, within: Column, by_key: bool = False) -> int:
-    flagged = flag_orphans(warehouse, to_facts(staged, warehouse.rates))
-    return admit(warehouse.fact, warehouse.table(FACT_QUARANTINE), flagged, within, by_key)
+    table, facts = warehouse.fact, to_facts(staged, warehouse.rates)
+    with unknown_keys_flagged(facts, warehouse.clients.read(), warehouse.merchants.read()) as flagged:
+        accepted, refused = flagged.where(~present("reason")), flagged.where(present("reason"))
+
+        def write() -> Written:
+            if not by_key:
+                return table.write(accepted)
+            rows = new_serial_rows(table, accepted, within, ids=facts)
+            return table.write(rows, in_place=fill_files_in_place(table, facts))
+
+        return admit(table, write, warehouse.table(FACT_QUARANTINE), refused, within)
 
 
 def load_new_facts(warehouse: Warehouse, staged: DataFrame) -> int:
@@ -52,7 +62,8 @@ def load_facts_by_key(warehouse: Warehouse, staged: DataFrame) -> int:
 
 def repair_fact(warehouse: Warehouse, staged: DataFrame) -> int:
     """Load whatever the watermark loads have skipped, anywhere in the history of staging."""
-    return _admit(warehouse, absent_from(staged, warehouse.fact.read(), FACT.key), F.lit(True))
+    with few_absent_from(staged, warehouse.fact.read(), FACT.key) as lacking, pinned(lacking) as skipped:
+        return _admit(warehouse, skipped, F.lit(True))
 
 
 def release_quarantine(warehouse: Warehouse) -> int:

@@ -18,11 +18,13 @@ from paystrata.operators.increments import (
 )
 from paystrata.operators.keyed import flag_found, found_in, join_null_safe, present, union_all
 from paystrata.operators.loads import insert_if_absent
+from paystrata.operators.sizing import spread_by
 from paystrata.plans import corrections, dimensions, fact, history, jobs, marts
 from paystrata.plans.compaction import compact
 from paystrata.plans.layers import to_facts
 from paystrata.plans.staging import stage_payments
 from paystrata.plans.warehouse import DAILY_MART, Warehouse
+from paystrata.plans.wide import write_wide_rows
 from paystrata.quality.constraints import orphans, require_foreign_keys
 from paystrata.quality.monitors import with_hourly_watermark
 from paystrata.quality.reconcile import layers_by
@@ -244,7 +246,8 @@ def compact_wide_months(spark: SparkSession, data_dir: str) -> DataFrame:
         table.append(data.star(staged).wide())
     outcomes = [(done.partition, done.files_before, done.files_after) for done in compact(table)]
     files = literal_rows(spark, schema(tx_month=INT, files_before=COUNT, files_after=COUNT), outcomes)
-    contents = table.read().groupBy("tx_month").agg(
+    stored = table.read()
+    contents = spread_by(stored, ["tx_id"], stored.count()).groupBy("tx_month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("tx_id").alias("distinct_ids"),
         F.min("tx_id").alias("min_tx_id"),
@@ -315,7 +318,9 @@ def restate_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_with_dimensions()
     in_parallel(
-        spark, lambda: warehouse.fact.append(to_facts(data.staged)), lambda: warehouse.wide.append(data.star().wide())
+        spark,
+        lambda: warehouse.fact.append(to_facts(data.staged)),
+        lambda: warehouse.wide.append(write_wide_rows(warehouse.wide, data.star())),
     )
     before = warehouse.wide.read()
     corrections.merge_corrections(warehouse, data.resent)

@@ -30,13 +30,19 @@ def _select_published(table: Table) -> str:
 
     same_key = " AND ".join(f"live.{name} <=> patch.{name}" for name in layout.key)
     unpatched = f"ANTI JOIN {rows_in('patches')} AS patch ON {same_key} AND live.written_for < patch.written_for"
+    rows = f"SELECT {', '.join(layout.stored_schema.names)} FROM {rows_in('folders')} AS live"
+    if layout.key:
+        # Only folders older than the last patch take part in the join, so an unpatched table is never shuffled.
+        last_write = "SELECT substring_index(array_max(state.patches), 'write=', -1) AS write FROM published"
+        last_patch = f"(SELECT coalesce({VERSION_OF_ROW}, '') FROM ({last_write}))"
+        rows = f"""{rows} WHERE live.written_for >= {last_patch}
+        UNION ALL {rows} {unpatched} WHERE live.written_for < {last_patch}"""
     return f"""
         WITH published AS (
             SELECT from_json(max_by(value, _metadata.file_name), '{FOLDER_LISTS}') AS state FROM text.`{table.versions}`
         ),
         stored AS (SELECT *, {VERSION_OF_ROW} AS written_for FROM parquet.`{table.data}`)
-        SELECT {", ".join(layout.stored_schema.names)}
-        FROM {rows_in("folders")} AS live {unpatched if layout.key else ""}"""
+        {rows}"""
 
 
 def publish_views(warehouse: Warehouse, tables: Iterable[Table], prefix: str = "") -> None:

@@ -1,17 +1,24 @@
 """The wide table: facts with their city, segment and category, stored by month for ad hoc questions."""
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 
 from paystrata import schemas
 from paystrata.functions.times import load_time
 from paystrata.operators.increments import is_above
-from paystrata.operators.keyed import absent_from, present
-from paystrata.operators.loads import admit
+from paystrata.operators.keyed import all_of, present
+from paystrata.operators.loads import admit, new_serial_rows
+from paystrata.operators.sieve import few_absent_from
+from paystrata.operators.sizing import never_broadcast, task_rows
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import WIDE, Warehouse
+from paystrata.quality.constraints import WIDE_RULES, unknown_keys_flagged
 from paystrata.schemas import TEXT, TIME, schema
 from paystrata.scratch import pinned
-from paystrata.sources.table import Layout
+from paystrata.sources.table import Layout, Table, Written
 
 WIDE_QUARANTINE = Layout(
     "dwh.wide_quarantine",
@@ -22,8 +29,35 @@ WIDE_QUARANTINE = Layout(
 )
 
 
+def write_wide_rows(table: Table, star: Star, new_within: Column | None = None) -> Written:
+    """Store the wide rows of ``star`` unpublished; given a filter that all their ids pass, only the new ones.
+
+    Many payments of many clients have to be shuffled for their join, so its tasks write them as well.
+    """
+    in_place = all(rows.count() > task_rows(table.spark) for rows in (star.clients, star.facts))
+    rows = (star._replace(clients=never_broadcast(star.clients)) if in_place else star).wide()
+    if new_within is not None:
+        rows = new_serial_rows(table, rows, new_within, ids=star.joined())
+    return table.write(rows, in_place=in_place)
+
+
+def _obeys_own_rules(rows: DataFrame) -> Column:
+    return all_of(rule.holds() for rule in WIDE_RULES if rule.column in rows.columns)
+
+
+@contextmanager
+def _refused_rows(star: Star) -> Iterator[DataFrame]:
+    """The rows that break a rule, with their ``reason``. No other payment is joined to the dimensions for this."""
+    usable = [members.where(_obeys_own_rules(members)) for members in (star.clients, star.merchants)]
+    with unknown_keys_flagged(star.facts, *usable) as flagged:
+        refused = flagged.where(present("reason") | ~_obeys_own_rules(star.facts)).drop("reason")
+        yield star.with_facts(refused).wide_candidates()
+
+
 def _admit(warehouse: Warehouse, star: Star, within: Column, by_key: bool = False) -> int:
-    return admit(warehouse.wide, warehouse.table(WIDE_QUARANTINE), star.wide_candidates(), within, by_key)
+    write = partial(write_wide_rows, warehouse.wide, star, within if by_key else None)
+    with _refused_rows(star) as refused:
+        return admit(warehouse.wide, write, warehouse.table(WIDE_QUARANTINE), refused, within)
 
 
 def load_new_wide_rows(warehouse: Warehouse, star: Star) -> int:
@@ -44,8 +78,10 @@ def load_wide_rows_by_key(warehouse: Warehouse, star: Star, within: Column) -> i
 def repair_wide(warehouse: Warehouse) -> int:
     """Judge anew every stored fact that the wide table lacks, be it skipped or quarantined; return how many load."""
     star = warehouse.star()
-    lacking = star.with_facts(absent_from(star.facts, warehouse.wide.read(), WIDE.key))
-    with pinned(lacking.wide_candidates()) as rows:
+    with (
+        few_absent_from(star.facts, warehouse.wide.read(), WIDE.key) as lacking,
+        pinned(star.with_facts(lacking).wide_candidates()) as rows,
+    ):
         loaded = warehouse.wide.append(rows.where(~present("reason")))
         warehouse.table(WIDE_QUARANTINE).replace(rows.where(present("reason")))
     return loaded

@@ -29,7 +29,8 @@ def wide_date_range_report(
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, distinct clients and spend by month, city, segment and category, with all subtotals."""
-    return spend.cube(Dataset(spark, data_dir).star().wide())
+    star = Dataset(spark, data_dir).star()
+    return spend.cube(star.wide(), star.facts.count())
 
 
 def rolling_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:

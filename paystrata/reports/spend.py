@@ -10,6 +10,7 @@ from paystrata.functions.money import HOME_CURRENCY, round_money
 from paystrata.operators.asof import asof_join
 from paystrata.operators.increments import between_dates
 from paystrata.operators.keyed import present
+from paystrata.operators.sizing import spread_by
 from paystrata.plans.layers import Star
 from paystrata.schemas import INT, RATE, TOTAL
 from paystrata.scratch import materialize
@@ -39,31 +40,37 @@ def by_day_segment_and_currency(wide: DataFrame, first: date, last: date) -> Dat
     )
 
 
-def cube(wide: DataFrame) -> DataFrame:
+def cube(wide: DataFrame, payments: int | None = None) -> DataFrame:
     """Payments, exact distinct clients and spend for all 16 subsets of month, city, segment and category.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for those columns, in that order, when they are left out.
     A client has one city and one segment, so distinct clients simply add up along these two. Only month
     and category have to be rolled up per client, which takes four copies of its totals rather than sixteen.
+    ``payments`` is about how many rows ``wide`` has. It only sizes the tasks, and saves counting them.
     """
-
-    def with_subtotals(rows: DataFrame, fixed: list[str], one: str, other: str):
-        subsets = [[*fixed, *kept] for kept in ([one, other], [one], [other], [])]
-        return rows.groupingSets(subsets, *fixed, one, other)
-
+    payments = wide.count() if payments is None else payments
+    client, so_far = ["client_id", "city", "segment"], F.col("rolled_so_far")
     sums = [F.sum(name).alias(name) for name in ("tx_total", "tx_declined", "sum_rub")]
-    finest = wide.groupBy("client_id", "city", "segment", "tx_month", "category").agg(
-        F.count("*").alias("tx_total"), declines().alias("tx_declined"), spend().alias("sum_rub")
+    finest = (
+        spread_by(wide, ["client_id", "tx_month", "category"], payments)
+        .groupBy(*client, "tx_month", "category")
+        .agg(F.count("*").alias("tx_total"), declines().alias("tx_declined"), spend().alias("sum_rub"))
     )
-    per_client = with_subtotals(finest, ["client_id", "city", "segment"], "tx_month", "category").agg(
-        (8 * F.grouping("tx_month") + F.grouping("category")).alias("rolled_so_far"), *sums
-    )
-    per_place = per_client.groupBy("rolled_so_far", "tx_month", "category", "city", "segment").agg(
-        F.count("*").alias("clients"), *sums
+    per_client = (
+        spread_by(finest, ["client_id"], 4 * payments)
+        # Unlike grouping sets, these copies are summed in the task that makes them.
+        .withColumn("rolled_so_far", F.explode(F.lit([0, 1, 8, 9])))
+        .withColumn("tx_month", F.when(so_far.bitwiseAND(8) == 0, F.col("tx_month")))
+        .withColumn("category", F.when(so_far.bitwiseAND(1) == 0, F.col("category")))
+        .groupBy(*client, "rolled_so_far", "tx_month", "category")
+        .agg(*sums)
     )
-    rolled_up = (F.col("rolled_so_far") + 4 * F.grouping("city") + 2 * F.grouping("segment")).cast(INT)
+    fixed = ["rolled_so_far", "tx_month", "category"]
+    per_place = per_client.groupBy(*fixed, "city", "segment").agg(F.count("*").alias("clients"), *sums)
+    subsets = [[*fixed, *kept] for kept in (["city", "segment"], ["city"], ["segment"], [])]
+    rolled_up = (so_far + 4 * F.grouping("city") + 2 * F.grouping("segment")).cast(INT)
     return (
-        with_subtotals(per_place, ["rolled_so_far", "tx_month", "category"], "city", "segment")
+        per_place.groupingSets(subsets, *fixed, "city", "segment")
         .agg(rolled_up.alias("rolled_up"), F.sum("clients").alias("clients"), *sums)
         .select("rolled_up", "tx_month", "city", "segment", "category", "tx_total", "tx_declined", "clients", "sum_rub")
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import declines
 from paystrata.functions.times import slot_start
-from paystrata.operators.keyed import found_in, present
+from paystrata.operators.keyed import found_in, present, union_all
+from paystrata.operators.sieve import possibly_in
+from paystrata.operators.sizing import never_broadcast
 from paystrata.plans.warehouse import Warehouse
 from paystrata.schemas import COUNT, ID, TIME, schema
 from paystrata.scratch import pinned
@@ -17,6 +19,7 @@ from paystrata.streaming.runner import Pace, read_inbox, run_stream
 SLOT_MINUTES = 15
 SLOT_OFFSETS = [timedelta(minutes=minutes) for minutes in range(0, 60, SLOT_MINUTES)]
 MIN_DECLINES = 3
+SLOT = ["merchant_id", "slot"]
 
 # What each micro-batch counted per merchant and quarter of an hour. A window is the sum of four slots.
 SLOT_COUNTS = Layout(
@@ -33,23 +36,40 @@ DECLINE_ALERTS = Layout(
 )
 
 
-def _touched_windows(payments: DataFrame) -> DataFrame:
-    """``merchant_id`` and ``window_start`` of each window that one of the payments falls in."""
-    slots = payments.select("merchant_id", "slot").distinct().withColumn("offset", F.explode(F.lit(SLOT_OFFSETS)))
-    return slots.select("merchant_id", (F.col("slot") - F.col("offset")).alias("window_start")).distinct()
+def _counts_around(payments: DataFrame, counts: Table) -> DataFrame:
+    """The stored counts of just the days that the payments' windows reach into."""
+    slot, reach = F.col("slot"), max(SLOT_OFFSETS)
+    ends = payments.select(F.explode(F.array(slot - reach, slot + reach)).alias("slot"))
+    days = {day for (day,) in ends.select(SLOT_COUNTS.partitioning.column()).distinct().collect()}
+    return counts.read(counts.folders(days))
 
 
-def _alerts_among(windows: DataFrame, counts: Table) -> DataFrame:
-    """The windows that call for an alert, from the stored counts of just their days."""
-    slots = windows.withColumn("offset", F.explode(F.lit(SLOT_OFFSETS))).withColumn(
-        "slot", F.col("window_start") + F.col("offset")
+def _suspect_slots(counts: DataFrame) -> DataFrame:
+    """The four slots of each window that has enough declines for an alert.
+
+    Declines are only ever added, so no other window can need an alert or have one to withdraw.
+    """
+    each_offset, offset = F.explode(F.lit(SLOT_OFFSETS)), F.col("offset")
+    return (
+        counts.where(F.col("tx_declined") > 0)
+        .withColumn("offset", each_offset)
+        .groupBy("merchant_id", (F.col("slot") - offset).alias("window_start"))
+        .agg(F.sum("tx_declined").alias("tx_declined"))
+        .where(F.col("tx_declined") >= MIN_DECLINES)
+        .withColumn("offset", each_offset)
+        .select("merchant_id", "window_start", (F.col("window_start") + offset).alias("slot"))
     )
-    days = {day for (day,) in slots.select(SLOT_COUNTS.partitioning.column()).distinct().collect()}
+
+
+def _touched_windows(suspects: DataFrame, counts: DataFrame, payments: DataFrame) -> DataFrame:
+    """The totals of each suspect window that one of the payments falls in."""
+    slots = union_all([counts, payments.select(*SLOT, F.lit(True).alias("touched"))])
     return (
-        slots.join(counts.read(counts.folders(days)), ["merchant_id", "slot"])
-        .groupBy(*windows.columns)
-        .agg(F.sum("tx_total").alias("tx_total"), F.sum("tx_declined").alias("tx_declined"))
-        .where((F.col("tx_declined") >= MIN_DECLINES) & (2 * F.col("tx_declined") >= F.col("tx_total")))
+        possibly_in(slots, suspects, SLOT)
+        .join(never_broadcast(suspects), SLOT)
+        .groupBy("merchant_id", "window_start")
+        .agg(*[F.sum(name).alias(name) for name in ("tx_total", "tx_declined")], F.bool_or("touched").alias("touched"))
+        .where("touched")
     )
 
 
@@ -61,8 +81,11 @@ def update_alerts(warehouse: Warehouse, payments: DataFrame, marks: Marks) -> No
             F.count("*").alias("tx_total"), declines().alias("tx_declined")
         )
         counts.append(counted, marks)
-    with pinned(_touched_windows(payments)) as windows:
-        alerts.patch(_alerts_among(windows, counts), removed=found_in(alerts.read(), windows, DECLINE_ALERTS.key))
+    nearby = _counts_around(payments, counts)
+    with pinned(_suspect_slots(nearby)) as suspects, pinned(_touched_windows(suspects, nearby, payments)) as windows:
+        mostly_declined = 2 * F.col("tx_declined") >= F.col("tx_total")
+        disproved = found_in(alerts.read(), never_broadcast(windows.where(~mostly_declined)), DECLINE_ALERTS.key)
+        alerts.patch(windows.where(mostly_declined), removed=disproved)
 
 
 def maintain_decline_alerts(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> None:

@@ -1,15 +1,18 @@
 """The whole warehouse, fed by a stream of staged payments."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from paystrata.operators.keyed import found_in
-from paystrata.operators.loads import insert_if_absent, range_of
+from paystrata.operators.loads import are_new_ids, insert_if_absent, range_of
 from paystrata.plans import marts
 from paystrata.plans.fact import load_facts_by_key
 from paystrata.plans.jobs import run_checks
 from paystrata.plans.warehouse import FACT, Warehouse
 from paystrata.plans.wide import load_wide_rows_by_key
 from paystrata.quality.gates import Check
+from paystrata.scratch import pinned
 from paystrata.session import in_parallel
 from paystrata.sources.table import Marks
 from paystrata.streaming.runner import Pace, read_inbox, run_stream
@@ -19,21 +22,24 @@ def load_delivery(warehouse: Warehouse, staged: DataFrame) -> None:
     """Carry one delivery through all layers by key, so that neither a replay nor the order of ids matters.
 
     The wide table is offered all of the delivery's facts, new or not: an earlier attempt may have
-    stopped right after the fact.
+    stopped right after the fact. Unless one did, they are just the rows that the fact has gained.
     """
+    fact, in_range = warehouse.fact, range_of(staged, "tx_id")
+    before, all_new = fact.version().number, are_new_ids(fact, staged, in_range)
     in_parallel(
         warehouse.spark,
         lambda: insert_if_absent(warehouse.staging, staged),
         lambda: load_facts_by_key(warehouse, staged),
     )
-    star, in_range = warehouse.star(), range_of(staged, "tx_id")
-    delivered = found_in(star.facts.where(in_range), staged, FACT.key)
-    in_parallel(
-        warehouse.spark,
-        lambda: load_wide_rows_by_key(warehouse, star.with_facts(delivered), in_range),
-        lambda: marts.catch_up_daily_mart(warehouse),
-        lambda: marts.catch_up_client_mart(warehouse),
-    )
+    star = warehouse.star()
+    stored = found_in(star.facts.where(in_range), staged, FACT.key)
+    with nullcontext(fact.appended_since(before)) if all_new else pinned(stored) as delivered:
+        in_parallel(
+            warehouse.spark,
+            lambda: load_wide_rows_by_key(warehouse, star.with_facts(delivered), in_range),
+            lambda: marts.catch_up_daily_mart(warehouse),
+            lambda: marts.catch_up_client_mart(warehouse),
+        )
 
 
 def maintain_warehouse(
