@@ -8,9 +8,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.paystrata.taskRows"
 TASK_ROWS = 500_000
+# A sort can spill cheaply, so it is given the rows of this many hash tables.
+TASKS_PER_SORT = 4
+SAMPLES_PER_TASK = 100
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -27,6 +31,17 @@ def spread_by(rows: DataFrame, keys: Sequence[Column | str], work: int) -> DataF
     return rows.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(work / task_rows(spark))), *keys)
 
 
+def large_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The non-null values of ``key`` that would each fill a task, with about how many rows they have.
+
+    There are no more of them than tasks. They are judged from a sample, so they may decide only where rows go.
+    """
+    limit = task_rows(rows.sparkSession)
+    share = min(1.0, SAMPLES_PER_TASK / limit)
+    sampled = rows.select(key).where(F.col(key).isNotNull()).sample(share, seed=0).groupBy(key).count()
+    return {value: round(count / share) for value, count in sampled.where(F.col("count") > share * limit).collect()}
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the join that takes ``rows`` shuffle both of its sides, however small they look."""
     return rows.hint("merge")

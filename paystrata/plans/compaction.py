@@ -12,14 +12,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.sizing import task_rows
+from paystrata.operators.sizing import TASKS_PER_SORT, task_rows
 from paystrata.quality.gates import Check, enforce
 from paystrata.quality.reconcile import row_counts
 from paystrata.sources.table import Marks, Table, Version, have_disjoint_files, partition_of, version_of
 
 TARGET_FILE_BYTES = 256 * 2**20
-# A sort can spill cheaply, so it is given the rows of this many hash tables.
-TASKS_PER_SORT = 4
 COMPACTIONS = "compactions"
 
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.functions.times import load_time
@@ -12,7 +13,7 @@ from paystrata.operators.increments import is_above
 from paystrata.operators.keyed import all_of, present
 from paystrata.operators.loads import admit, new_serial_rows
 from paystrata.operators.sieve import few_absent_from
-from paystrata.operators.sizing import never_broadcast, task_rows
+from paystrata.operators.sizing import TASKS_PER_SORT, large_keys, never_broadcast, spread_by, task_rows
 from paystrata.plans.layers import Star
 from paystrata.plans.warehouse import WIDE, Warehouse
 from paystrata.quality.constraints import WIDE_RULES, unknown_keys_flagged
@@ -29,13 +30,33 @@ WIDE_QUARANTINE = Layout(
 )
 
 
+def _wide_in_even_tasks(star: Star) -> DataFrame:
+    """``star.wide()`` in tasks that can each sort their rows twice: for the join, and for the files.
+
+    The payments of a client who would fill a task are dealt by id instead, and that client's row comes to them.
+    """
+
+    def dealt(facts: DataFrame, key: str, count: int) -> DataFrame:
+        return spread_by(facts, [key], 2 * count // TASKS_PER_SORT)
+
+    facts, clients, merchants = star
+    large = large_keys(facts, "client_id")
+    is_large, large_rows = F.col("client_id").isin(list(large)), sum(large.values())
+    by_client = dealt(facts.where(~is_large), "client_id", facts.count() - large_rows)
+    rows = Star(by_client, never_broadcast(clients), merchants).wide()
+    if not large:
+        return rows
+    by_id = dealt(facts.where(is_large), "tx_id", large_rows)
+    return rows.unionByName(Star(by_id, F.broadcast(clients.where(is_large)), merchants).wide())
+
+
 def write_wide_rows(table: Table, star: Star, new_within: Column | None = None) -> Written:
     """Store the wide rows of ``star`` unpublished; given a filter that all their ids pass, only the new ones.
 
     Many payments of many clients have to be shuffled for their join, so its tasks write them as well.
     """
     in_place = all(rows.count() > task_rows(table.spark) for rows in (star.clients, star.facts))
-    rows = (star._replace(clients=never_broadcast(star.clients)) if in_place else star).wide()
+    rows = _wide_in_even_tasks(star) if in_place else star.wide()
     if new_within is not None:
         rows = new_serial_rows(table, rows, new_within, ids=star.joined())
     return table.write(rows, in_place=in_place)

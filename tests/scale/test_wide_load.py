@@ -1,6 +1,9 @@
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from paystrata import schemas
+from paystrata.operators.sizing import TASK_ROWS_SETTING
 from paystrata.plans.wide import WIDE_QUARANTINE, load_new_wide_rows
 from tests.rows import values
 from tests.scale.work import measured, payments, star_of, warehouse_for
@@ -21,3 +24,14 @@ def test_only_refused_payments_are_joined_for_the_quarantine(session):
     refused, columns = star.wide_candidates().where("reason IS NOT NULL"), [*schemas.WIDE, "reason"]
     assert values(warehouse.table(WIDE_QUARANTINE).read(), *columns) == values(refused, *columns)
     assert work.shuffled_rows < 3 * 100_000
+
+
+@pytest.mark.parametrize("clients", ["nullif(id % 1001, 5)", "if(id % 2 = 0, 1, nullif(id % 1001, 5))"])
+def test_no_task_sorts_more_than_its_share_of_a_large_load(session, clients):
+    session.conf.set(TASK_ROWS_SETTING, "250")
+    star = star_of(payments(session, 12_000, client_id=clients), clients=1_000)
+    warehouse = warehouse_for(star)
+    load_new_wide_rows(warehouse, star)
+    stored = warehouse.wide.read()
+    assert values(stored, *schemas.WIDE) == values(star.wide(), *schemas.WIDE)
+    assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) < 1_000
