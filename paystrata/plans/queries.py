@@ -243,7 +243,7 @@ def compact_wide_months(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), Warehouse.temporary(spark).wide
     early = loaded_before(EARLY_APPEND_END)
     for staged in (data.first_load.where(early), data.first_load.where(~early), data.second_load):
-        table.append(data.star(staged).wide())
+        table.append(write_wide_rows(table, data.star(staged)))
     outcomes = [(done.partition, done.files_before, done.files_after) for done in compact(table)]
     files = literal_rows(spark, schema(tx_month=INT, files_before=COUNT, files_after=COUNT), outcomes)
     stored = table.read()

@@ -2,9 +2,10 @@ import pyarrow.parquet as pq
 
 from paystrata.operators.sizing import TASK_ROWS_SETTING
 from paystrata.plans.compaction import compact
+from paystrata.plans.queries import compact_wide_months
 from paystrata.plans.warehouse import Warehouse
-from tests.rows import column
-from tests.scale.work import payments, star_of
+from tests.rows import column, values
+from tests.scale.work import measured, payments, star_of
 
 
 def test_a_month_that_compresses_well_is_not_sorted_by_one_task(session):
@@ -15,3 +16,17 @@ def test_a_month_that_compresses_well_is_not_sorted_by_one_task(session):
     assert [(done.files_before, done.files_after) for done in compact(table)] == [(4, 3)]
     assert max(pq.read_metadata(file).num_rows for file in table.read().inputFiles()) < 1_500
     assert column(table.read(), "tx_id") == list(range(1, 3_001))
+
+
+def test_large_appends_before_a_compaction_are_shuffled_once(session, tmp_path):
+    session.conf.set(TASK_ROWS_SETTING, "5000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    staged = payments(session, 100_000, client_id="id % 20000")
+    star = star_of(staged, clients=20_000)
+    for name, rows in dict(transactions_raw=staged, dim_client=star.clients, dim_merchant=star.merchants).items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    with measured(session) as work:
+        months = values(compact_wide_months(session, str(tmp_path)), "tx_month", "row_count", "distinct_ids")
+    assert months == [(202610, 100_000, 100_000)]
+    # Once each to meet their clients, to be compacted and to count their ids.
+    assert work.shuffled_rows < 4 * 100_000
