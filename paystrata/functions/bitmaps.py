@@ -23,3 +23,10 @@ def most_shared(bitmap: Column, size: Column, other_bitmap: Column, other_size:
     """An upper bound of the members that two sets share; exact if no two members have the same bit."""
     unshared = sum(F.bit_count(bitmap[word].bitwiseXOR(other_bitmap[word])) for word in WORDS)
     return F.shiftright(size + other_size - unshared, 1)
+
+
+def word_and_bit(number: Column) -> tuple[Column, Column]:
+    """An integer's place in a bitmap without end, where no two share a bit: its ``word`` and its mask in that word."""
+    number = number.cast("long")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6).alias("word"), mask

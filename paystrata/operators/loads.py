@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.bitmaps import word_and_bit
 from paystrata.functions.times import month_of
 from paystrata.operators.keyed import absent_from, any_of, first_per_key, is_among, present, union_all
 from paystrata.operators.sizing import task_rows
@@ -58,9 +59,7 @@ def are_new_ids(table: Table, rows: DataFrame, within: Column) -> bool:
 
     Ids travel as bits of 64-bit words, so runs of them cost next to nothing to shuffle.
     """
-    serial = F.col(table.layout.serial).cast("long")
-    word = F.shiftright(serial, 6).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), serial.bitwiseAND(63).cast("int"))
+    word, bit = word_and_bit(F.col(table.layout.serial))
     sides = rows.select(word, bit.alias("offered")), table.read().where(within).select(word, bit.alias("stored"))
     offered, stored = F.bit_or("offered"), F.bit_or("stored")
     clashes = (F.count("offered") > F.bit_count(offered)) | (offered.bitwiseAND(stored) != 0)

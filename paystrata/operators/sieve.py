@@ -10,8 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from paystrata.operators.keyed import absent_from, join_null_safe
+from paystrata.functions.bitmaps import word_and_bit
+from paystrata.functions.measures import or_zero
+from paystrata.operators.keyed import absent_from, join_null_safe, present, union_all
 from paystrata.operators.sizing import never_broadcast
 from paystrata.scratch import pinned
 
@@ -39,8 +42,26 @@ def possibly_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFr
     return sift(rows, other, key)[0]
 
 
+def _lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``absent_from``. Integer ids travel as bits of 64-bit words, so runs of them shuffle few rows."""
+    name, *more = key
+    if more or not all(isinstance(side.schema[name].dataType, IntegralType) for side in (rows, other)):
+        return absent_from(rows.select(*key), other, key)
+    word, bit = word_and_bit(F.col(name))
+    lacking = (
+        union_all([rows.select(word, bit.alias("offered")), other.select(word, bit.alias("stored"))])
+        .groupBy("word")
+        .agg(F.bit_or("offered").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("stored")))).alias("bits"))
+        .where(F.col("bits") != 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "place") == 1)
+        .select((F.shiftleft("word", 6) + F.col("place")).alias(name))
+    )
+    return lacking.unionByName(rows.select(name).where(~present(name)))
+
+
 @contextmanager
 def few_absent_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
     """``absent_from`` for the length of a block, where ``other`` has most keys: of those, only the key is shuffled."""
-    with pinned(absent_from(rows.select(*key), other, key)) as lacking:
+    with pinned(_lacking_keys(rows, other, key)) as lacking:
         yield join_null_safe(possibly_in(rows, lacking, key), never_broadcast(lacking), key, "left_semi")

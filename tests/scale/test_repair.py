@@ -1,5 +1,10 @@
+import pytest
+
+from paystrata.operators.keyed import absent_from
+from paystrata.operators.sieve import few_absent_from
 from paystrata.plans.fact import load_new_facts, repair_fact
 from paystrata.plans.wide import load_new_wide_rows, repair_wide
+from tests.rows import column, frame
 from tests.scale.work import measured, payments, star_of, warehouse_for
 
 
@@ -12,3 +17,18 @@ def test_a_repair_shuffles_only_the_ids_of_payments_that_are_in_place(shuffling)
     with measured(shuffling) as work:
         assert (repair_fact(warehouse, staged), repair_wide(warehouse)) == (3, 3)
     assert work.shuffled_bytes < 64 * 5_000
+
+
+def test_runs_of_ids_are_compared_without_shuffling_each_id(shuffling):
+    rows = shuffling.range(20_000)
+    with measured(shuffling) as work, few_absent_from(rows, rows.where("id != 77"), ["id"]) as lacking:
+        assert column(lacking, "id") == [77]
+    assert work.shuffled_rows < 20_000 / 10
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_null_repeated_negative_and_extreme_ids_are_found_lacking(spark, kind):
+    ids = [None, None, -(2**63), -65, -64, -1, 0, 5, 5, 63, 63, 64, 10**12, 2**63 - 1]
+    rows, other = (frame(spark, f"id {kind}", zip(each)) for each in (ids, [None, -64, 0, 0, 6, 63, 2**63 - 2]))
+    with few_absent_from(rows, other, ["id"]) as lacking:
+        assert column(lacking, "id") == column(absent_from(rows, other, ["id"]), "id")
