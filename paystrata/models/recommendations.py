@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.communities import find_communities
 from paystrata.operators.keyed import flag_found, last_per_key, top_per_group, union_all
 from paystrata.operators.ordered import running_count, scan_in_order
-from paystrata.operators.sizing import never_broadcast, spread_by
+from paystrata.operators.sizing import never_broadcast, shuffled_if_many, spread_by
 from paystrata.plans.layers import Star
 from paystrata.scratch import materialize, materialize_and_measure
 
@@ -23,21 +23,21 @@ PAIR = ["client_id", "merchant_id"]
 PRIOR_CLIENTS = 5.0
 
 
-def _home_markets(paid: DataFrame, audiences: DataFrame) -> DataFrame:
+def _home_markets(paid: DataFrame, audiences: DataFrame, merchants: int) -> DataFrame:
     """Each client's ``market`` and number of ``merchants``. Small merchants say most about where a client shops."""
     communities = find_communities(paid.toDF("member", "item")).select(F.col("item").alias("merchant_id"), "community")
-    markets = audiences.join(communities, "merchant_id", "left").select(
+    markets = audiences.join(never_broadcast(communities), "merchant_id", "left").select(
         "merchant_id", "audience", F.coalesce("community", "merchant_id").alias("market")
     )
     # Decimal weights add up to the same number in any order, so equal evidence stays a tie.
     weight = F.pow("audience", -0.5).cast("decimal(10,9)")
     evidence = (
-        paid.join(materialize(markets), "merchant_id")
+        paid.join(shuffled_if_many(materialize(markets), merchants), "merchant_id")
         .groupBy("client_id", "market")
         .agg(F.sum(weight).alias("evidence"))
     )
     homes = last_per_key(evidence, ["client_id"], ["evidence", "market"]).drop("evidence")
-    return homes.join(paid.groupBy("client_id").agg(F.count("*").alias("merchants")), "client_id")
+    return never_broadcast(homes).join(paid.groupBy("client_id").agg(F.count("*").alias("merchants")), "client_id")
 
 
 def _ranked(offers: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,9 +49,9 @@ def recommend(paid: DataFrame, count: int = 5) -> DataFrame:
     """``client_id, place, merchant_id, score``: each client's best unpaid merchants, from distinct ``paid`` pairs."""
     paid = materialize(paid.select(*PAIR))
     audiences = materialize(paid.groupBy("merchant_id").agg(F.count("*").alias("audience")))
-    entries = F.col("merchants") + count
+    merchants, entries = audiences.count(), F.col("merchants") + count
     homes, measured = materialize_and_measure(
-        _home_markets(paid, audiences), clients=F.count("*"), entries=F.sum(entries)
+        _home_markets(paid, audiences, merchants), clients=F.count("*"), entries=F.sum(entries)
     )
 
     nationwide = PRIOR_CLIENTS * F.col("audience") / max(measured["clients"], 1)
@@ -59,7 +59,7 @@ def recommend(paid: DataFrame, count: int = 5) -> DataFrame:
         paid.join(never_broadcast(homes), "client_id")
         .groupBy("market", "merchant_id")
         .agg(F.count("*").alias("local_clients"))
-        .join(audiences, "merchant_id")
+        .join(shuffled_if_many(audiences, merchants), "merchant_id")
         .select("market", "merchant_id", (F.col("local_clients") + nationwide).alias("appeal"))
     )
     other_offers = audiences.select("merchant_id", nationwide.alias("appeal"))
@@ -80,7 +80,8 @@ def recommend(paid: DataFrame, count: int = 5) -> DataFrame:
     best = top_per_group(unpaid, ["client_id"], [F.desc("appeal"), "merchant_id"], count)
     market_sizes = materialize(homes.groupBy("market").agg(F.count("*").alias("market_clients")))
     score = F.col("appeal") / (F.col("market_clients") + PRIOR_CLIENTS)
-    return best.join(market_sizes, "market").select("client_id", "place", "merchant_id", score.alias("score"))
+    sized = best.join(shuffled_if_many(market_sizes, merchants), "market")
+    return sized.select("client_id", "place", "merchant_id", score.alias("score"))
 
 
 def backtested_recommendations(star: Star, trained_before: date, count: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.sizing import shuffled_if_many
 from paystrata.scratch import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
@@ -24,11 +25,11 @@ def _best_label(gain: Column) -> Column:
     return F.min(F.struct(-gain, "label"))["label"].alias("label")
 
 
-def _tally(links: DataFrame, labels: DataFrame, total_strength: int) -> tuple[DataFrame, DataFrame, float]:
+def _tally(links: DataFrame, labels: DataFrame, total_strength: int, nodes: int) -> tuple[DataFrame, DataFrame, float]:
     """Each member's items per label, each label's strength, and the modularity of the labelling."""
-    items = F.col("items")
+    items, labelled = F.col("items"), links.join(shuffled_if_many(labels, nodes), "item")
     counts, inside = materialize_and_measure(
-        links.join(labels, "item").groupBy("member", "degree", "label").agg(F.count("*").alias("items")),
+        labelled.groupBy("member", "degree", "label").agg(F.count("*").alias("items")),
         share=F.sum(items * (items - 1) / total_strength),
     )
     strengths, by_chance = materialize_and_measure(
@@ -38,21 +39,21 @@ def _tally(links: DataFrame, labels: DataFrame, total_strength: int) -> tuple[Da
     return counts, strengths, inside["share"] - by_chance["share"]
 
 
-def _relabel(links: DataFrame, counts: DataFrame, strengths: DataFrame, total_strength: int) -> DataFrame:
+def _relabel(links: DataFrame, counts: DataFrame, strengths: DataFrame, total_strength: int, nodes: int) -> DataFrame:
     """Members take the label most over-represented among their items, then items that among their members."""
     degree = F.col("degree")
     choices = materialize(
-        counts.join(strengths, "label")
+        counts.join(shuffled_if_many(strengths, nodes), "label")
         .groupBy("member", "degree")
         .agg(_best_label(F.col("items") - degree * F.col("label_share")))
     )
     turnout = choices.groupBy("label").agg(F.sum(degree * (degree - 1) / total_strength).alias("label_share"))
     turnout = materialize(turnout)
     labels = materialize(
-        links.join(choices.drop("degree"), "member")
+        links.join(shuffled_if_many(choices.drop("degree"), nodes), "member")
         .groupBy("item", "strength", "label")
         .agg(F.sum(degree - 1).alias("votes"))
-        .join(turnout, "label")
+        .join(shuffled_if_many(turnout, nodes), "label")
         .groupBy("item", "strength")
         .agg(_best_label(F.col("votes") - F.col("strength") * F.col("label_share")))
     )
@@ -68,28 +69,33 @@ def find_communities(links: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     modularity is never negative. A warning is logged if it is still rising after ``max_iterations``.
     """
     links = materialize(links)
-    degrees = materialize(links.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1))
-    shared = links.join(degrees, "member")
+    degrees, members = materialize_and_measure(
+        links.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1), count=F.count("*")
+    )
+    shared = links.join(shuffled_if_many(degrees, members["count"]), "member")
     items, measured = materialize_and_measure(
-        shared.groupBy("item").agg(F.sum(F.col("degree") - 1).alias("strength")), total=F.sum("strength")
+        shared.groupBy("item").agg(F.sum(F.col("degree") - 1).alias("strength")),
+        total=F.sum("strength"),
+        count=F.count("*"),
     )
     if not measured["total"]:
         return items.withColumn("community", F.col("item"))
-    shared = materialize(shared.join(items, "item"))
+    nodes = max(members["count"], measured["count"])
+    shared = materialize(shared.join(shuffled_if_many(items, measured["count"]), "item"))
 
     best, best_modularity = items.withColumn("label", F.lit(0)), 0.0
     labels, previous = items.withColumn("label", F.col("item")), float("-inf")
     for _ in range(max_iterations):
-        counts, strengths, modularity = _tally(shared.drop("strength"), labels, measured["total"])
+        counts, strengths, modularity = _tally(shared.drop("strength"), labels, measured["total"], nodes)
         if modularity > best_modularity:
             release(best)
             best, best_modularity = labels, modularity
         if modularity < previous + MIN_GAIN:
             break
-        labels, previous = _relabel(shared, counts, strengths, measured["total"]), modularity
+        labels, previous = _relabel(shared, counts, strengths, measured["total"], nodes), modularity
         release(counts, strengths)
     else:
         log.warning("the search for communities was stopped after %d iterations", max_iterations)
 
     names = materialize(best.groupBy("label").agg(F.min("item").alias("community")))
-    return best.join(names, "label").select("item", "strength", "community")
+    return best.join(shuffled_if_many(names, measured["count"]), "label").select("item", "strength", "community")

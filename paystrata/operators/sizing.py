@@ -45,3 +45,12 @@ def large_keys(rows: DataFrame, key: str) -> dict[object, int]:
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the join that takes ``rows`` shuffle both of its sides, however small they look."""
     return rows.hint("merge")
+
+
+def shuffled_if_many(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """``never_broadcast`` for more rows than a hash table should hold, since the driver would have to build it.
+
+    The rows are counted unless ``at_most``, a known bound of their number, settles the matter.
+    """
+    limit = task_rows(rows.sparkSession)
+    return never_broadcast(rows) if at_most > limit and rows.count() > limit else rows

@@ -10,6 +10,7 @@ from paystrata.functions.measures import is_success
 from paystrata.functions.money import FIXED_RATES, Rates, to_roubles
 from paystrata.functions.times import day_of, month_key, whole_seconds
 from paystrata.operators.keyed import flag_found, present
+from paystrata.operators.sizing import shuffled_if_many
 from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules, flag_unknown_keys, obeying
 
 
@@ -72,7 +73,8 @@ class Star(NamedTuple):
     def paid_pairs(self) -> DataFrame:
         """Each known client and known merchant between whom a payment succeeded, once."""
         pairs = self.facts.where(is_success()).select("client_id", "merchant_id").distinct()
-        return self.with_facts(pairs).joined().select("client_id", "merchant_id")
+        clients, merchants = map(shuffled_if_many, (self.clients, self.merchants))
+        return Star(pairs, clients, merchants).joined().select("client_id", "merchant_id")
 
     def wide(self) -> DataFrame:
         """The rows that the wide table takes."""

@@ -1,4 +1,10 @@
+import re
+
+from paystrata import scratch
 from paystrata.models.recommendations import recommend
+from paystrata.operators.sizing import TASK_ROWS_SETTING
+from tests.rows import plan_of, values
+from tests.scale.work import payments, star_of
 
 
 def broadcast_parts(plan) -> list[str]:
@@ -14,3 +20,20 @@ def test_the_list_entries_of_all_clients_are_never_broadcast(session):
     parts = broadcast_parts(offers._jdf.queryExecution().executedPlan().initialPlan())
     assert not [part for part in parts if "explode" in part]
     assert offers.count() == 100
+
+
+def test_no_step_broadcasts_more_clients_or_merchants_than_a_task_should_hold(session, monkeypatch):
+    staged = payments(session, 900, client_id="id div 3", merchant_id="id div 15 * 5 + id % 5")
+    star, plans, write = star_of(staged, clients=300, merchants=300), [], scratch._write_and_reread
+    expected = values(recommend(star.paid_pairs()))
+
+    def write_and_note_plan(rows, *arguments):
+        plans.append(plan_of(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_write_and_reread", write_and_note_plan)
+    session.conf.set(TASK_ROWS_SETTING, "299")
+    offers = recommend(star.paid_pairs())
+    join_keys = set(re.findall(r"BroadcastHashJoin.*\nLeft keys.*?: \[(\w+)", "".join([*plans, plan_of(offers)])))
+    assert join_keys == {"label", "market"}
+    assert values(offers) == expected
