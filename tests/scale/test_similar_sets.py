@@ -1,8 +1,9 @@
 import random
+import re
 from fractions import Fraction
 
 from paystrata.operators.overlap import similar_sets
-from tests.rows import frame, values
+from tests.rows import frame, plan_of, values
 from tests.scale.work import measured
 
 
@@ -13,3 +14,12 @@ def test_sets_that_only_share_some_rare_members_are_not_counted_out(shuffling):
         pairs = values(similar_sets(frame(shuffling, "item long, member long", links), Fraction(1, 2)))
     assert pairs == [(0, 600, 20, 1.0)]
     assert work.shuffled_rows < 15 * len(links)
+
+
+def test_only_the_links_of_candidates_are_moved_for_the_exact_count(session):
+    links = session.range(10_000).selectExpr("id div 10 AS item", "id % 9990 AS member")
+    pairs = similar_sets(links, Fraction(1, 2))
+    assert not re.search(r"BroadcastHashJoin.*\nLeft keys.*?: \[(walked|probed)", plan_of(pairs))
+    with measured(session) as work:
+        assert values(pairs) == [(0, 999, 10, 1.0)]
+    assert work.shuffled_rows < 1_000
