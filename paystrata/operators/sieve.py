@@ -42,13 +42,19 @@ def possibly_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFr
     return sift(rows, other, key)[0]
 
 
-def _lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of ``absent_from``. Integer ids travel as bits of 64-bit words, so runs of them shuffle few rows."""
-    name, *more = key
-    if more or not all(isinstance(side.schema[name].dataType, IntegralType) for side in (rows, other)):
-        return absent_from(rows.select(*key), other, key)
+def is_integer(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.select(name).schema[0].dataType, IntegralType)
+
+
+def lacking_ids(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """Each non-null ``name`` that ``other`` lacks, once.
+
+    Integers travel as bits of 64-bit words, so runs of them shuffle few rows.
+    """
+    if not (is_integer(rows, name) and is_integer(other, name)):
+        return absent_from(rows.where(present(name)).select(name).distinct(), other, [name])
     word, bit = word_and_bit(F.col(name))
-    lacking = (
+    return (
         union_all([rows.select(word, bit.alias("offered")), other.select(word, bit.alias("stored"))])
         .groupBy("word")
         .agg(F.bit_or("offered").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("stored")))).alias("bits"))
@@ -57,7 +63,14 @@ def _lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Data
         .where(F.getbit("bits", "place") == 1)
         .select((F.shiftleft("word", 6) + F.col("place")).alias(name))
     )
-    return lacking.unionByName(rows.select(name).where(~present(name)))
+
+
+def _lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``absent_from``."""
+    name, *more = key
+    if more:
+        return absent_from(rows.select(*key), other, key)
+    return lacking_ids(rows, other, name).unionByName(rows.select(name).where(~present(name)))
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from paystrata import schemas
 from paystrata.operators.keyed import absent_from, all_of, flag_found, present, union_all
+from paystrata.operators.sieve import lacking_ids
 from paystrata.quality.gates import Check, enforce
 from paystrata.scratch import pinned
 
@@ -64,13 +65,10 @@ def flag_unknown_keys(payments: DataFrame, clients: DataFrame, merchants: DataFr
 def unknown_keys_flagged(payments: DataFrame, clients: DataFrame, merchants: DataFrame) -> Iterator[DataFrame]:
     """``flag_unknown_keys`` for the length of a block, for payments that are costly to shuffle.
 
-    Only their distinct keys meet the dimensions. The payments meet just the unknown ones, which are
+    Only bitmaps of their keys meet the dimensions. The payments meet just the unknown ones, which are
     usually few enough to broadcast however large the dimensions are.
     """
-    missing = union_all(
-        absent_from(payments.where(present(key)).select(key).distinct(), members, [key])
-        for key, members in (("client_id", clients), ("merchant_id", merchants))
-    )
+    missing = union_all([lacking_ids(payments, clients, "client_id"), lacking_ids(payments, merchants, "merchant_id")])
     with pinned(missing) as unknown:
         flagged = flag_found(payments, unknown, ["client_id"], "_client")
         flagged = flag_found(flagged, unknown, ["merchant_id"], "_merchant")
