@@ -46,6 +46,13 @@ def is_integer(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.select(name).schema[0].dataType, IntegralType)
 
 
+def count_ids(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, its ``rows`` and its exact number of distinct non-null integer ``ids``, which travel as bits."""
+    word, bit = word_and_bit(F.col(name))
+    words = rows.groupBy(*by, word).agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids"))
+    return words.groupBy(*by).agg(*[or_zero(F.sum(figure)).alias(figure) for figure in ("rows", "ids")])
+
+
 def lacking_ids(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     """Each non-null ``name`` that ``other`` lacks, once.
 

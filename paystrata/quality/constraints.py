@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from paystrata import schemas
 from paystrata.operators.keyed import absent_from, all_of, flag_found, present, union_all
-from paystrata.operators.sieve import lacking_ids
+from paystrata.operators.sieve import count_ids, is_integer, lacking_ids
 from paystrata.quality.gates import Check, enforce
 from paystrata.scratch import pinned
 
@@ -35,6 +35,10 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_primary_key(rows: DataFrame, name: str, key: Sequence[str]) -> int:
     """Raise unless every row has a key of its own without nulls; return the number of rows."""
+    if len(key) == 1 and is_integer(rows, *key):
+        total, ids = count_ids(rows, *key).first()
+        if total == ids:
+            return total
     complete, count = present(*key), F.col("count")
     problems = {"duplicate": complete & (count > 1), "null_key": ~complete}
     sums = [F.sum(F.when(problem, count)) for problem in problems.values()]

@@ -1,5 +1,8 @@
-from paystrata.quality.constraints import unknown_keys_flagged
-from tests.rows import values
+import pytest
+
+from paystrata.quality.constraints import require_primary_key, unknown_keys_flagged
+from paystrata.quality.gates import CheckFailed
+from tests.rows import frame, values
 from tests.scale.work import measured, payments, star_of
 
 
@@ -10,3 +13,17 @@ def test_foreign_keys_are_checked_without_a_row_per_client_and_task(session):
     with measured(session) as work, unknown_keys_flagged(*star) as flagged:
         assert values(flagged.where("reason IS NOT NULL"), "tx_id", "reason") == [(1, "unknown_client")]
     assert work.shuffled_rows < 20_000 / 4
+
+
+def test_a_sound_primary_key_is_checked_without_shuffling_every_id(session):
+    staged = payments(session, 40_000, tx_id="id - 20000")
+    with measured(session) as work:
+        assert require_primary_key(staged, "staging", ["tx_id"]) == 40_000
+    assert work.shuffled_rows < 40_000 / 20
+
+
+@pytest.mark.parametrize("extra, problem", [(-(2**63), "duplicate=2"), (63, "duplicate=2"), (None, "null_key=1")])
+def test_one_bad_id_among_scattered_ones_breaks_the_key(spark, extra, problem):
+    ids = [-(2**63), -1, 0, 63, 64, 2**63 - 1, extra]
+    with pytest.raises(CheckFailed, match=problem):
+        require_primary_key(frame(spark, "id long", zip(ids)), "ids", ["id"])
