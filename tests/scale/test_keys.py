@@ -1,5 +1,6 @@
 import pytest
 
+from paystrata.operators.sieve import count_ids
 from paystrata.quality.constraints import require_primary_key, unknown_keys_flagged
 from paystrata.quality.gates import CheckFailed
 from tests.rows import frame, values
@@ -27,3 +28,12 @@ def test_one_bad_id_among_scattered_ones_breaks_the_key(spark, extra, problem):
     ids = [-(2**63), -1, 0, 63, 64, 2**63 - 1, extra]
     with pytest.raises(CheckFailed, match=problem):
         require_primary_key(frame(spark, "id long", zip(ids)), "ids", ["id"])
+
+
+def test_doubled_and_null_ids_show_in_the_counts_of_their_month(session):
+    once = session.range(40_000).selectExpr("id div 20000 AS tx_month", "id AS tx_id")
+    extra = frame(session, "tx_month long, tx_id long", [(0, 63), (1, 63), (1, -1), (2, None)])
+    with measured(session) as work:
+        counts = values(count_ids(once.union(extra), "tx_id", ["tx_month"]))
+    assert counts == [(0, 20_001, 20_000), (1, 20_002, 20_002), (2, 1, 0)]
+    assert work.shuffled_rows < 40_000 / 20
