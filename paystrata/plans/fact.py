@@ -37,7 +37,9 @@ def _admit(warehouse: Warehouse, staged: DataFrame, within: Column, by_key: bool
 
         def write() -> Written:
             if not by_key:
-                return table.write(accepted)
+                # Deriving the date and the rouble value after the shuffle keeps them out of it.
+                by_month = accepted.hint("rebalance", *FACT.partition_columns)
+                return table.write(to_facts(by_month, warehouse.rates), in_place=True)
             rows = new_serial_rows(table, accepted, within, ids=facts)
             return table.write(rows, in_place=fill_files_in_place(table, facts))
 

@@ -1,4 +1,5 @@
 from paystrata.plans.fact import FACT_QUARANTINE, load_new_facts
+from paystrata.plans.layers import to_facts
 from tests.rows import values
 from tests.scale.work import measured, payments, star_of, warehouse_for
 
@@ -16,3 +17,14 @@ def test_checking_foreign_keys_does_not_shuffle_the_payments(session):
     ]
     # The clients once, the payments' ids for their primary key, and the payments by month.
     assert work.shuffled_rows < 3.5 * 100_000
+
+
+def test_derived_columns_are_not_shuffled_on_the_way_to_the_fact(session):
+    staged = payments(session, 50_000, amount="pmod(hash(id), 1000000) / 100", currency="'USD'")
+    warehouse, facts = warehouse_for(star_of(staged)), to_facts(staged)
+    with measured(session) as whole_rows:
+        warehouse.fact.write(facts)
+    with measured(session) as work:
+        assert load_new_facts(warehouse, staged) == 50_000
+    assert facts.exceptAll(warehouse.fact.read().select(*facts.columns)).isEmpty()
+    assert work.shuffled_bytes < 0.9 * whole_rows.shuffled_bytes
