@@ -1,7 +1,7 @@
 """Ruling rows out of a join before they are shuffled.
 
 The keys of the other side are folded into a Bloom filter: a table of 64-bit words, in one of which each
-key sets two bits. It never has more than ``WORDS`` rows, so it is safe to broadcast. Many millions of keys
+key sets two bits. It never has more than ``WORDS`` words, so it is safe to broadcast. Many millions of keys
 make it let more rows through, but it never stops a row that has a match. An exact join must follow.
 """
 
@@ -18,7 +18,9 @@ from paystrata.operators.keyed import absent_from, join_null_safe, present, unio
 from paystrata.operators.sizing import never_broadcast
 from paystrata.scratch import pinned
 
-WORDS = 2**19
+WORDS = 2**21
+# A broadcast row takes several times the memory of a word, so the words share rows.
+WORDS_PER_ROW = 16
 
 
 def _word_and_bits(key: Sequence[Column]) -> tuple[Column, Column]:
@@ -31,9 +33,12 @@ def _word_and_bits(key: Sequence[Column]) -> tuple[Column, Column]:
 def sift(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide rows into those whose key ``other`` may have and those whose key it surely lacks. Nulls are equal."""
     word, bits = _word_and_bits([F.col(name).try_cast(rows.schema[name].dataType) for name in key])
-    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    place = (word % WORDS_PER_ROW).cast("int")
+    in_row = F.array(*[F.expr(f"bit_or(if(place = {number}, bits, 0))") for number in range(WORDS_PER_ROW)])
+    placed = other.select((word - place).alias("_word"), place.alias("place"), bits.alias("bits"))
+    words = placed.groupBy("_word").agg(in_row.alias("_bits"))
+    probed = rows.join(F.broadcast(words), word - place == F.col("_word"), "left")
+    passes = F.get("_bits", place).bitwiseAND(bits).eqNullSafe(bits)
     return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 
 
