@@ -50,12 +50,21 @@ def _wide_in_even_tasks(star: Star) -> DataFrame:
     return rows.unionByName(Star(by_id, F.broadcast(clients.where(is_large)), merchants).wide())
 
 
+def _joins_by_shuffle(star: Star) -> bool:
+    return all(rows.count() > task_rows(rows.sparkSession) for rows in (star.clients, star.facts))
+
+
+def wide_in_bounded_tasks(star: Star) -> DataFrame:
+    """``star.wide()``; where the clients are too many to broadcast, more payments make more tasks, not larger ones."""
+    return _wide_in_even_tasks(star) if _joins_by_shuffle(star) else star.wide()
+
+
 def write_wide_rows(table: Table, star: Star, new_within: Column | None = None) -> Written:
     """Store the wide rows of ``star`` unpublished; given a filter that all their ids pass, only the new ones.
 
     Many payments of many clients have to be shuffled for their join, so its tasks write them as well.
     """
-    in_place = all(rows.count() > task_rows(table.spark) for rows in (star.clients, star.facts))
+    in_place = _joins_by_shuffle(star)
     rows = _wide_in_even_tasks(star) if in_place else star.wide()
     if new_within is not None:
         rows = new_serial_rows(table, rows, new_within, ids=star.joined())

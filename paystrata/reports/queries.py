@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.dataset import AS_OF, Dataset
 from paystrata.plans.marts import client_rows
 from paystrata.plans.warehouse import Warehouse
+from paystrata.plans.wide import wide_in_bounded_tasks
 from paystrata.reports import clients, estimates, merchants, risk, spend
 
 REPORT_FIRST_DAY = date(2026, 8, 25)
@@ -30,7 +31,7 @@ def wide_date_range_report(
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, distinct clients and spend by month, city, segment and category, with all subtotals."""
     star = Dataset(spark, data_dir).star()
-    return spend.cube(star.wide(), star.facts.count())
+    return spend.cube(wide_in_bounded_tasks(star), star.facts.count())
 
 
 def rolling_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:

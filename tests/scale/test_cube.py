@@ -1,6 +1,7 @@
 import re
 
 from paystrata.operators.sizing import TASK_ROWS_SETTING
+from paystrata.reports.queries import spend_cube
 from paystrata.reports.spend import cube
 from tests.rows import plan_of, values
 from tests.scale.work import payments, star_of
@@ -14,3 +15,15 @@ def test_more_payments_are_rolled_up_by_more_tasks(session):
         tasks.append(max(map(int, re.findall(r"hashpartitioning\(client_id.*?, (\d+)\)", plan_of(totals)))))
         assert values(totals.where("rolled_up = 15"), "tx_total", "clients") == [(count, 50)]
     assert tasks[1] == 3 * tasks[0]
+
+
+def test_the_join_to_many_clients_is_sized_by_the_payments(shuffling, tmp_path):
+    shuffling.conf.set(TASK_ROWS_SETTING, "150")
+    staged = payments(shuffling, 3_000, client_id="id % 600")
+    star = star_of(staged, clients=600)
+    for name, rows in dict(transactions_raw=staged, dim_client=star.clients, dim_merchant=star.merchants).items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    totals = spend_cube(shuffling, str(tmp_path))
+    join_tasks = re.findall(r"hashpartitioning\(client_id#\w+, (\d+)\), ENSURE_REQUIREMENTS", plan_of(totals))
+    assert join_tasks == [str(max(10, shuffling.sparkContext.defaultParallelism))]
+    assert values(totals) == values(cube(star.wide()))
