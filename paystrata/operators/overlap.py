@@ -13,7 +13,6 @@ from paystrata.functions.bitmaps import bitmap_of, most_shared
 from paystrata.functions.measures import or_zero
 from paystrata.operators.keyed import absent_from, found_in, top_per_group, union_all
 from paystrata.operators.ordered import running_count, scan_in_order
-from paystrata.operators.sieve import possibly_in
 from paystrata.operators.sizing import never_broadcast, spread_by
 from paystrata.scratch import materialize, materialize_and_measure
 
@@ -257,7 +256,7 @@ def similar_sets(
     sets = materialize(sets.where(F.col("size") >= min_size))
     ranked = materialize(_rarest_first(links.join(sets.drop("bitmap"), "item")))
     candidates = materialize(_prefix_candidates(ranked, sets.drop("size"), threshold, sets_per_lane))
-    involved = possibly_in(ranked, candidates.select(F.explode(F.array(*PAIR)).alias("item")), ["item"])
+    involved = found_in(ranked, candidates.select(F.explode(F.array(*PAIR)).alias("item")).distinct(), ["item"])
     shared = F.col("shared")
     union_size = F.col("size") + F.col("other_size") - shared
     return (
