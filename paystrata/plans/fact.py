@@ -1,5 +1,7 @@
 """Moving staged payments into the fact table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from paystrata.operators.increments import is_above
 from paystrata.operators.keyed import present
 from paystrata.operators.loads import admit, fill_files_in_place, insert_if_absent, new_serial_rows, range_of
 from paystrata.operators.sieve import few_absent_from
+from paystrata.operators.sizing import TASKS_PER_SORT, task_rows
 from paystrata.plans.layers import to_facts
 from paystrata.plans.warehouse import FACT, Warehouse
 from paystrata.quality.constraints import flag_unknown_keys, require_primary_key, unknown_keys_flagged
@@ -30,7 +33,17 @@ def flag_orphans(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     return flag_unknown_keys(payments, warehouse.clients.read(), warehouse.merchants.read())
 
 
-def _admit(warehouse: Warehouse, staged: DataFrame, within: Column, by_key: bool = False) -> int:
+def _period_of_load(warehouse: Warehouse, count: int) -> Sequence[str]:
+    """What to deal ``count`` payments to their writing tasks by: the month, or the day in a large load.
+
+    Rebalancing cannot split what one reading task sends to one period, and staging is stored in time order.
+    """
+    spark = warehouse.spark
+    sorted_at_once = spark.sparkContext.defaultParallelism * TASKS_PER_SORT * task_rows(spark)
+    return ["tx_date"] if count > sorted_at_once else FACT.partition_columns
+
+
+def _admit(warehouse: Warehouse, staged: DataFrame, within: Column, by_key: bool = False, count: int = 0) -> int:
     table, facts = warehouse.fact, to_facts(staged, warehouse.rates)
     with unknown_keys_flagged(facts, warehouse.clients.read(), warehouse.merchants.read()) as flagged:
         accepted, refused = flagged.where(~present("reason")), flagged.where(present("reason"))
@@ -38,8 +51,8 @@ def _admit(warehouse: Warehouse, staged: DataFrame, within: Column, by_key: bool
         def write() -> Written:
             if not by_key:
                 # Deriving the date and the rouble value after the shuffle keeps them out of it.
-                by_month = accepted.hint("rebalance", *FACT.partition_columns)
-                return table.write(to_facts(by_month, warehouse.rates), in_place=True)
+                by_period = accepted.hint("rebalance", *_period_of_load(warehouse, count))
+                return table.write(to_facts(by_period, warehouse.rates), in_place=True)
             rows = new_serial_rows(table, accepted, within, ids=facts)
             return table.write(rows, in_place=fill_files_in_place(table, facts))
 
@@ -54,7 +67,8 @@ def load_new_facts(warehouse: Warehouse, staged: DataFrame) -> int:
     """
     is_new = is_above(warehouse.fact.watermark())
     increment = staged.where(is_new)
-    return _admit(warehouse, increment, is_new) if require_primary_key(increment, FACT.name, FACT.key) else 0
+    count = require_primary_key(increment, FACT.name, FACT.key)
+    return _admit(warehouse, increment, is_new, count=count) if count else 0
 
 
 def load_facts_by_key(warehouse: Warehouse, staged: DataFrame) -> int:

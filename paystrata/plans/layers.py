@@ -10,7 +10,7 @@ from paystrata.functions.measures import is_success
 from paystrata.functions.money import FIXED_RATES, Rates, to_roubles
 from paystrata.functions.times import day_of, month_key, whole_seconds
 from paystrata.operators.keyed import flag_found, present
-from paystrata.operators.sizing import shuffled_if_many
+from paystrata.operators.sizing import shuffled_if_many, task_rows
 from paystrata.quality.constraints import WIDE_RULES, flag_broken_rules, flag_unknown_keys, obeying
 
 
@@ -36,6 +36,10 @@ class Star(NamedTuple):
     def with_facts(self, facts: DataFrame) -> "Star":
         return self._replace(facts=facts)
 
+    def is_large(self) -> bool:
+        """Whether both the clients and the payments are more than a hash table should hold."""
+        return all(rows.count() > task_rows(rows.sparkSession) for rows in (self.clients, self.facts))
+
     def without_orphans(self) -> "Star":
         """Leave out the payments that the fact's foreign keys refuse."""
         return self.with_facts(flag_unknown_keys(*self).where(F.col("reason").isNull()).drop("reason"))
@@ -56,14 +60,17 @@ class Star(NamedTuple):
             .drop("_client", "_merchant")
         )
 
+    def joined_to_clients(self, how: str = "inner") -> DataFrame:
+        """Payments with ``city`` and ``segment``."""
+        return self.facts.join(self.clients.select("client_id", "city", "segment"), "client_id", how)
+
     def joined(self, keep_unmatched: bool = False) -> DataFrame:
         """Payments with ``city``, ``segment`` and ``category``.
 
         Those with a null or unknown key drop out, or with ``keep_unmatched`` get nulls.
         """
         how = "left" if keep_unmatched else "inner"
-        with_client = self.facts.join(self.clients.select("client_id", "city", "segment"), "client_id", how)
-        return with_client.join(self.merchants.select("merchant_id", "category"), "merchant_id", how)
+        return self.joined_to_clients(how).join(self.merchants.select("merchant_id", "category"), "merchant_id", how)
 
     def categorised(self) -> DataFrame:
         """Payments to merchants that have a ``category``, whoever the client is."""
@@ -78,12 +85,17 @@ class Star(NamedTuple):
 
     def wide(self) -> DataFrame:
         """The rows that the wide table takes."""
-        return _in_wide_shape(obeying(self.joined(), WIDE_RULES))
+        return to_wide(self.joined())
 
     def wide_candidates(self) -> DataFrame:
         """Every payment in the shape of the wide table, with the ``reason`` if the table must refuse it."""
         return _in_wide_shape(flag_broken_rules(self.joined(keep_unmatched=True), WIDE_RULES), "reason")
 
 
+def to_wide(joined: DataFrame) -> DataFrame:
+    """The rows that the wide table takes of payments with city, segment and category."""
+    return _in_wide_shape(obeying(joined, WIDE_RULES))
+
+
 def _in_wide_shape(joined: DataFrame, *extra: str) -> DataFrame:
     return joined.withColumn("tx_ts", whole_seconds(F.col("tx_ts"))).select(*schemas.WIDE, "tx_month", *extra)

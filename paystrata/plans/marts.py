@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paystrata.functions import measures
 from paystrata.operators.increments import REFRESH_WINDOW_DAYS, between_dates, on_dates, window_start
 from paystrata.operators.keyed import found_in, join_null_safe, present, union_all
+from paystrata.operators.labels import labeller
 from paystrata.operators.loads import full_refresh, replace_dates, replace_window
 from paystrata.plans.compaction import gained_since, revision_of
 from paystrata.plans.layers import Star
@@ -53,7 +54,11 @@ def daily_groups(joined: DataFrame) -> DataFrame:
 
 def daily_rows(star: Star) -> DataFrame:
     """``daily_groups`` of the payments that have a known client and a known merchant."""
-    return daily_groups(star.joined())
+    if not star.is_large():
+        return daily_groups(star.joined())
+    with_city = labeller(star.clients, "client_id", "city")
+    with_category = labeller(star.merchants, "merchant_id", "category")
+    return daily_groups(with_category(with_city(star.facts)))
 
 
 def client_totals(facts: DataFrame) -> DataFrame:

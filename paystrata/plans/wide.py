@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from paystrata import schemas
 from paystrata.functions.times import load_time
 from paystrata.operators.increments import is_above
-from paystrata.operators.keyed import all_of, present
+from paystrata.operators.keyed import all_of, present, union_all
+from paystrata.operators.labels import labeller
 from paystrata.operators.loads import admit, new_serial_rows
 from paystrata.operators.sieve import few_absent_from
 from paystrata.operators.sizing import TASKS_PER_SORT, large_keys, never_broadcast, spread_by, task_rows
-from paystrata.plans.layers import Star
+from paystrata.plans.layers import Star, to_wide
 from paystrata.plans.warehouse import WIDE, Warehouse
 from paystrata.quality.constraints import WIDE_RULES, unknown_keys_flagged
 from paystrata.schemas import TEXT, TIME, schema
@@ -40,23 +41,19 @@ def _wide_in_even_tasks(star: Star) -> DataFrame:
         return spread_by(facts, [key], 2 * count // TASKS_PER_SORT)
 
     facts, clients, merchants = star
-    large = large_keys(facts, "client_id")
+    large, with_category = large_keys(facts, "client_id"), labeller(merchants, "merchant_id", "category")
     is_large, large_rows = F.col("client_id").isin(list(large)), sum(large.values())
     by_client = dealt(facts.where(~is_large), "client_id", facts.count() - large_rows)
-    rows = Star(by_client, never_broadcast(clients), merchants).wide()
-    if not large:
-        return rows
-    by_id = dealt(facts.where(is_large), "tx_id", large_rows)
-    return rows.unionByName(Star(by_id, F.broadcast(clients.where(is_large)), merchants).wide())
-
-
-def _joins_by_shuffle(star: Star) -> bool:
-    return all(rows.count() > task_rows(rows.sparkSession) for rows in (star.clients, star.facts))
+    parts = [Star(by_client, never_broadcast(clients), merchants)]
+    if large:
+        by_id = dealt(facts.where(is_large), "tx_id", large_rows)
+        parts.append(Star(by_id, F.broadcast(clients.where(is_large)), merchants))
+    return union_all(to_wide(with_category(part.joined_to_clients())) for part in parts)
 
 
 def wide_in_bounded_tasks(star: Star) -> DataFrame:
     """``star.wide()``; where the clients are too many to broadcast, more payments make more tasks, not larger ones."""
-    return _wide_in_even_tasks(star) if _joins_by_shuffle(star) else star.wide()
+    return _wide_in_even_tasks(star) if star.is_large() else star.wide()
 
 
 def write_wide_rows(table: Table, star: Star, new_within: Column | None = None) -> Written:
@@ -64,7 +61,7 @@ def write_wide_rows(table: Table, star: Star, new_within: Column | None = None)
 
     Many payments of many clients have to be shuffled for their join, so its tasks write them as well.
     """
-    in_place = _joins_by_shuffle(star)
+    in_place = star.is_large()
     rows = _wide_in_even_tasks(star) if in_place else star.wide()
     if new_within is not None:
         rows = new_serial_rows(table, rows, new_within, ids=star.joined())

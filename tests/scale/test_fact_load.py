@@ -1,3 +1,6 @@
+import pyarrow.parquet as pq
+
+from paystrata.operators.sizing import TASK_ROWS_SETTING
 from paystrata.plans.fact import FACT_QUARANTINE, load_new_facts
 from paystrata.plans.layers import to_facts
 from tests.rows import values
@@ -28,3 +31,13 @@ def test_derived_columns_are_not_shuffled_on_the_way_to_the_fact(session):
         assert load_new_facts(warehouse, staged) == 50_000
     assert facts.exceptAll(warehouse.fact.read().select(*facts.columns)).isEmpty()
     assert work.shuffled_bytes < 0.9 * whole_rows.shuffled_bytes
+
+
+def test_a_large_month_that_one_task_reads_is_sorted_by_several(session):
+    session.conf.set(TASK_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    staged = payments(session, 6_000, tx_ts="make_date(2026, 9, 1 + id div 200)").coalesce(1)
+    warehouse = warehouse_for(star_of(staged))
+    assert load_new_facts(warehouse, staged) == 6_000
+    assert max(pq.read_metadata(file).num_rows for file in warehouse.fact.read().inputFiles()) <= 2_000
